@@ -4,7 +4,6 @@ from datetime import date, timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType, StructField
 
 from eventstrata.jobs.lake import Lake
 from eventstrata.operators.dedup import clean
@@ -12,12 +11,10 @@ from eventstrata.operators.enrich import enrich_again, user_changes
 from eventstrata.operators.merge import merge_by_date
 from eventstrata.operators.quarantine import repaired_events
 from eventstrata.runtime import materialise
+from eventstrata.schemas import REPLAYED
 from eventstrata.sources.events import STANDARD_FORMAT, EventFormat
 from eventstrata.sources.table import DatedTable, Dates, distinct_dates
 
-# The bronze column that is true for rows won back from quarantine, and null for all others.
-REPLAYED = StructField("replayed", BooleanType())
-
 
 def backfill(lake: Lake, users: DataFrame, first: date, last: date) -> None:
     """Rebuild silver and gold from bronze for the days `first` to `last`, both included."""

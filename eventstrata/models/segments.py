@@ -24,15 +24,17 @@ def segment_users(bronze: DataFrame, segments: int = 5, seed: int = 0) -> DataFr
         .toDF("user_id", *_FIGURES)
     )
     users = materialise(totals, "user-totals")
-    logs = [F.log1p(name) for name in _FIGURES]
-    scales = users.agg(*(F.struct(F.avg(log), F.stddev_pop(log)) for log in logs)).first()
-    if not any(deviation for _, deviation in scales):
+    points = users.groupBy(*_FIGURES).count()
+    clusters = points.limit(segments).count()
+    if clusters < 2:
         return users.withColumn("segment", F.lit(0))
 
+    logs = [F.log1p(name) for name in _FIGURES]
+    scales = users.agg(*(F.struct(F.avg(log), F.stddev_pop(log)) for log in logs)).first()
     scaled = ((log - mean) / (sd or 1.0) for log, (mean, sd) in zip(logs, scales, strict=True))
     point = array_to_vector(F.array(*scaled))
-    points = users.groupBy(*_FIGURES).count().withColumn("features", point)
-    model = KMeans(k=segments, weightCol="count", seed=seed, maxIter=200, tol=1e-4).fit(points)
+    learner = KMeans(k=clusters, weightCol="count", seed=seed, maxIter=200)
+    model = learner.fit(points.withColumn("features", point))
 
     activity = [centre.sum() for centre in model.clusterCenters()]
     ranking = sorted(range(len(activity)), key=activity.__getitem__)

@@ -103,12 +103,11 @@ def estimate_heavy_users(events: DataFrame, share: float = 0.005) -> DataFrame:
             F.count("*").alias("rows"),
         )
     )
-    merged = groups.agg(
+    # With a grouping key, an empty input gives no row instead of a sketch that can't be read.
+    merged = groups.groupBy(F.lit("all")).agg(
         F.expr(f"approx_top_k_combine(sketch, {TRACKED_IDS})").alias("sketch"),
         F.sum("rows").alias("total_rows"),
     )
     top = F.expr(f"approx_top_k_estimate(sketch, {min(most, TRACKED_IDS)})")
-    return (
-        merged.select(F.inline(top).alias("user_id", "approx_rows"), "total_rows")
-        .where(F.col("approx_rows") >= (share - error) * F.col("total_rows"))
-    )
+    counts = merged.select(F.inline(top).alias("user_id", "approx_rows"), "total_rows")
+    return counts.where(F.col("approx_rows") >= (share - error) * F.col("total_rows"))

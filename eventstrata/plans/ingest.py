@@ -3,14 +3,14 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from eventstrata.jobs.medallion import ingest
-from eventstrata.jobs.repair import REPLAYED, replay_quarantine
+from eventstrata.jobs.repair import replay_quarantine
 from eventstrata.operators.dedup import clean
 from eventstrata.operators.quarantine import quarantine_corrupt, rejected_lines
 from eventstrata.operators.users import typed_users
 from eventstrata.plans import sql_terms as sql
 from eventstrata.plans.inputs import Inputs, new_lake, new_quarantine
 from eventstrata.runtime import side_by_side
-from eventstrata.schemas import BRONZE, EVENT
+from eventstrata.schemas import EVENT, REPLAYED
 from eventstrata.sources.events import EventFormat, read_events
 from eventstrata.sources.inference import infer_event_schema
 from eventstrata.sources.users import read_users

@@ -53,6 +53,13 @@ QUARANTINE = schema_of(
 
 BRONZE = schema_of(*EVENT, event_date=DateType())
 
+# The bronze column that is true for rows won back from quarantine, and null for all others.
+REPLAYED = StructField("replayed", BooleanType())
+
+# What normalising would hide. Versions are compared as delivered, and in a stream a rival may
+# arrive in any later micro-batch, so streamed rows keep these columns.
+AS_SENT = schema_of(sent_type=StringType(), value_was_missing=BooleanType())
+
 SILVER = schema_of(
     BRONZE["user_id"],
     *(field for field in BRONZE if field.name != "user_id"),

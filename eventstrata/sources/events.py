@@ -20,14 +20,14 @@ from dataclasses import dataclass, field
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DateType, StringType, StructType
+from pyspark.sql.types import DateType, StringType, StructField, StructType
 
 from eventstrata.functions.dates import calendar_date
 from eventstrata.functions.json_lines import STRICT_JSON, is_complete_json, json_objects
 from eventstrata.runtime import empty_frame
 from eventstrata.schemas import EVENT, schema_of
 from eventstrata.sources import files
-from eventstrata.sources.inference import storable_schema
+from eventstrata.sources.inference import FAULT, storable_schema
 
 log = logging.getLogger(__name__)
 
@@ -42,7 +42,6 @@ ORIGIN = ("file_name", "batch_date")
 LINES = schema_of(line=StringType(), batch_date=DateType(), file_name=StringType())
 
 _DELIVERY_FOLDERS = "value string, batch_date date, file_name string"
-_FAULT = "_fault"
 _DATE_START = r"\s*\d{4}-\d\d?-\d"
 _DECIMAL = r"\A-?\d+(\.\d+)?\z"
 
@@ -119,7 +118,8 @@ def parse_lines(lines: DataFrame, form: EventFormat = STANDARD_FORMAT) -> DataFr
         .withColumn("fields", F.explode(F.array(_parse(text, form.schema, form.zone))))
         .withColumn("reason", _reason(text, F.col("fields")))
     )
-    values = {name: F.col("fields")[name] for name in form.schema.names}
+    values = {name: F.col("fields")[name] for name in storable_schema(form.schema).names}
+    values["event_ts"] = F.when(~F.col("reason").eqNullSafe(BAD_TIMESTAMP), values["event_ts"])
     if form.quoted_numbers:
         parsed = parsed.withColumn(
             "unquoted", F.when(F.col("reason") == BAD_VALUE, _unquoted_value(text, form))
@@ -128,10 +128,7 @@ def parse_lines(lines: DataFrame, form: EventFormat = STANDARD_FORMAT) -> DataFr
 
     is_readable = ~F.col("reason").eqNullSafe(MALFORMED)
     return parsed.select(
-        *(
-            F.when(is_readable, value).cast(column.dataType).alias(column.name)
-            for value, column in zip(values.values(), storable_schema(form.schema), strict=True)
-        ),
+        *(F.when(is_readable, value).alias(name) for name, value in values.items()),
         F.when(F.col("reason").isNotNull(), line).alias("corrupt_record"),
         "reason",
         *ORIGIN,
@@ -160,8 +157,10 @@ def _with_origin(text: DataFrame) -> DataFrame:
 
 
 def _parse(text: Column, schema: StructType, zone: str) -> Column:
-    options = {**STRICT_JSON, "timeZone": zone, "columnNameOfCorruptRecord": _FAULT}
-    return F.from_json(text, schema_of(*schema, **{_FAULT: StringType()}), options)
+    """The fields of `schema` under their storable names, and FAULT if any could not be read."""
+    options = {**STRICT_JSON, "timeZone": zone, "columnNameOfCorruptRecord": FAULT.name}
+    fields = F.from_json(text, schema_of(*schema, FAULT), options)
+    return fields.cast(schema_of(*storable_schema(schema), FAULT))
 
 
 def _reason(text: Column, fields: Column) -> Column:
@@ -170,7 +169,7 @@ def _reason(text: Column, fields: Column) -> Column:
     Spark reads "2026" and "10:00" as times, the latter on the day of the run, and takes epoch
     milliseconds for a date tens of thousands of years ahead. All of these count as unreadable.
     """
-    failed = fields[_FAULT].isNotNull()
+    failed = fields[FAULT.name].isNotNull()
     in_calendar = F.unix_seconds(fields["event_ts"]).between(_FIRST_SECOND, _LAST_SECOND)
     lacks_date = text.rlike(rf'"event_ts"\s*:\s*"(?!{_DATE_START})')
     sent_time = F.from_json(text, "event_ts string", STRICT_JSON)["event_ts"]
@@ -189,7 +188,8 @@ def _reason(text: Column, fields: Column) -> Column:
 
 def _unquoted_value(text: Column, form: EventFormat) -> Column:
     """The number in a quoted `value`, provided that the record has no other fault."""
-    others = [column for column in form.schema if column.name != "value"]
-    fields = _parse(text, schema_of(*others, value=StringType()), form.zone)
-    is_number = fields["value"].rlike(_DECIMAL) & fields[_FAULT].isNull()
+    as_text = StructField("value", StringType())
+    columns = (as_text if column.name == "value" else column for column in form.schema)
+    fields = _parse(text, schema_of(*columns), form.zone)
+    is_number = fields["value"].rlike(_DECIMAL) & fields[FAULT.name].isNull()
     return F.when(is_number, fields["value"].try_cast("double"))

@@ -32,3 +32,8 @@ def visible_names(spark: SparkSession, folder: str) -> Iterator[str]:
 def is_missing_path(error: AnalysisException) -> bool:
     """Whether a read failed only because its path doesn't exist."""
     return error.getCondition() == "PATH_NOT_FOUND"
+
+
+def is_without_files(error: AnalysisException) -> bool:
+    """Whether a read failed only because there was no file to take a schema from."""
+    return error.getCondition() == "UNABLE_TO_INFER_SCHEMA"

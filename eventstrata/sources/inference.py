@@ -6,14 +6,16 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import SparkSession
 from pyspark.sql.types import ArrayType, DataType, StringType, StructField, StructType
 
-from eventstrata.schemas import EVENT, QUARANTINE, SILVER, schema_of
+from eventstrata.schemas import AS_SENT, EVENT, QUARANTINE, REPLAYED, SILVER, schema_of
 from eventstrata.sources import files
 
+# The field in which Spark's JSON parser leaves text that it could not read.
+FAULT = StructField("_fault", StringType())
+
 _CASE_SENSITIVE = "spark.sql.caseSensitive"
-_UNPARSED = "_fault"
 
 # Names of the columns that the layers add; a producer's field of such a name is renamed.
-_RESERVED = {*QUARANTINE.names, *SILVER.names}.difference(EVENT.names)
+_RESERVED = {c.name for c in (*QUARANTINE, *SILVER, *AS_SENT, REPLAYED, FAULT)} - set(EVENT.names)
 
 
 def infer_event_schema(
@@ -29,10 +31,10 @@ def infer_event_schema(
     was_sensitive = spark.conf.get(_CASE_SENSITIVE)
     spark.conf.set(_CASE_SENSITIVE, True)
     try:
-        found = spark.read.json(path, columnNameOfCorruptRecord=_UNPARSED, allowSingleQuotes=False)
-        others = [c for c in found.schema if c.name not in (*known.names, _UNPARSED)]
+        found = spark.read.json(path, columnNameOfCorruptRecord=FAULT.name, allowSingleQuotes=False)
+        others = [c for c in found.schema if c.name not in (*known.names, FAULT.name)]
     except AnalysisException as error:
-        if not files.is_missing_path(error):
+        if not (files.is_missing_path(error) or files.is_without_files(error)):
             raise
         others = []
     finally:

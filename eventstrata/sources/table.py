@@ -74,7 +74,7 @@ class DatedTable:
         try:
             stored = self._reader().parquet(*folders, mergeSchema=True)
         except AnalysisException as error:
-            if error.getCondition() != "UNABLE_TO_INFER_SCHEMA":
+            if not files.is_without_files(error):
                 raise
             return declared
         rows = stored.select("*", *_position_columns(positions))

@@ -35,10 +35,12 @@ def read_users(spark: SparkSession, path: str, schema: StructType | None = USER_
         else:
             cells = reader.csv(path, schema=schema, enforceSchema=False)
     except AnalysisException as error:
-        if not files.is_missing_path(error):
+        if not (files.is_missing_path(error) or files.is_without_files(error)):
             raise
-        log.warning("The users path %s does not exist; every country will be unknown", path)
+        log.warning("There is no users file at %s; every country will be unknown", path)
         return empty_frame(spark, schema or USER_CELLS)
+    if not cells.columns:
+        return empty_frame(spark, USER_CELLS)
     # Files that were joined end to end repeat their header.
     names = USER_CELLS.names
     texts = F.array(*(F.col(name).cast("string") for name in names))

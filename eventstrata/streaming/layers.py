@@ -5,7 +5,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
-from pyspark.sql.types import BooleanType, DateType, StringType
+from pyspark.sql.types import DateType
 
 from eventstrata.jobs.lake import Lake
 from eventstrata.jobs.medallion import split_records
@@ -18,14 +18,10 @@ from eventstrata.operators.merge import (
     upsert_into_dates,
 )
 from eventstrata.runtime import cached
-from eventstrata.schemas import EVENT, schema_of
+from eventstrata.schemas import AS_SENT, EVENT, schema_of
 from eventstrata.sources.table import DatedTable, distinct_dates
 from eventstrata.streaming.runner import BatchLog, for_each_batch
 
-# What normalising would hide. Versions are compared as delivered, and a rival may arrive in any
-# later micro-batch, so streamed rows keep these columns.
-AS_SENT = schema_of(sent_type=StringType(), value_was_missing=BooleanType())
-
 
 def ingest_stream(
     records: DataFrame, bronze: DatedTable, quarantine: DatedTable, checkpoint: str

@@ -9,6 +9,7 @@ from pyspark.sql import SparkSession
 
 from eventstrata.operators.skew import CROWDED_ROWS_SETTING
 from eventstrata.session import build_session
+from tests.awkward import write_awkward_dataset, write_dataset
 
 
 @pytest.fixture(scope="session")
@@ -25,6 +26,16 @@ def data_root() -> Path:
     return Path(os.environ["TEST_DATA_DIR"])
 
 
+@pytest.fixture(scope="session")
+def awkward_data(tmp_path_factory: pytest.TempPathFactory) -> str:
+    return write_awkward_dataset(tmp_path_factory.mktemp("awkward"))
+
+
+@pytest.fixture(scope="session")
+def empty_data(tmp_path_factory: pytest.TempPathFactory) -> str:
+    return write_dataset(tmp_path_factory.mktemp("empty"))
+
+
 @pytest.fixture
 def configure(spark: SparkSession) -> Iterator[Callable[[str, object], None]]:
     """Change session settings for the length of one test."""
