@@ -32,12 +32,15 @@ def json_objects(line: Column) -> Column:
     """The texts of the objects on a line that is an object or an array of objects, else null.
 
     The usual line, whose only closing brace is its last character, can have nothing after its
-    object. It is passed on unchecked, so that it is parsed just once, by the caller.
+    object. It is passed on unchecked, so that it is parsed just once, by the caller. Plain text
+    and cut-off lines are refused at a glance, which spares the parser an exception for each.
     """
-    is_flat = line.startswith("{") & (F.instr(line, "}") == F.length(line))
+    is_flat = line.rlike(r"\A\{[^}]*+\}\z")
+    is_bracketed = line.rlike(r"(?s)\A\s*+[{\[].*[}\]]\s*+\z")
     elements = F.from_json(line, "array<map<string,string>>", STRICT_JSON)
     return (
         F.when(is_flat, F.array(line))
+        .when(~is_bracketed, None)
         .when(~is_complete_json(line), None)
         .when(line.rlike(r"\A\s*\{"), F.array(line))
         .when(F.forall(elements, F.isnotnull), F.from_json(line, "array<string>", STRICT_JSON))

@@ -112,7 +112,7 @@ def parse_lines(lines: DataFrame, form: EventFormat = STANDARD_FORMAT) -> DataFr
     line, text = F.col("line"), F.col("text")
     texts = F.coalesce(json_objects(line), F.array(F.lit(None).cast("string")))
     parsed = (
-        lines.where(F.btrim(line, F.lit(" \t\r")) != "")
+        lines.where(line.startswith("{") | line.rlike(r"\S"))
         .withColumn("text", F.explode(texts))
         # Filters can't be pushed through a generator, so they never repeat the parsing.
         .withColumn("fields", F.explode(F.array(_parse(text, form.schema, form.zone))))
@@ -146,9 +146,11 @@ def valid_events(records: DataFrame) -> DataFrame:
 
 
 def _with_origin(text: DataFrame) -> DataFrame:
+    escaped = F.col("_metadata.file_name")
+    unescaped = F.url_decode(F.replace(escaped, F.lit("+"), F.lit("%2B")))
     of_the_file = {
         "batch_date": calendar_date("_metadata.file_modification_time"),
-        "file_name": F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B"))),
+        "file_name": F.when(escaped.contains("%"), unescaped).otherwise(escaped),
     }
     return text.select(
         F.col("value").alias("line"),
