@@ -35,7 +35,8 @@ def json_objects(line: Column) -> Column:
     object. It is passed on unchecked, so that it is parsed just once, by the caller. Plain text
     and cut-off lines are refused at a glance, which spares the parser an exception for each.
     """
-    is_flat = line.rlike(r"\A\{[^}]*+\}\z")
+    before_brace = F.substring_index(line, "}", 1)
+    is_flat = line.startswith("{") & (F.octet_length(before_brace) == F.octet_length(line) - 1)
     is_bracketed = line.rlike(r"(?s)\A\s*+[{\[].*[}\]]\s*+\z")
     elements = F.from_json(line, "array<map<string,string>>", STRICT_JSON)
     return (

@@ -1,6 +1,6 @@
 """Expressions for the values of events and users."""
 
-from collections.abc import Collection
+from collections.abc import Callable, Collection
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -13,6 +13,11 @@ def column_named(name: str) -> Column:
     return F.col("`" + name.replace("`", "``") + "`")
 
 
+def computed_once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """`use(value)` for a costly `value`, which Spark would otherwise compute at each mention."""
+    return F.transform(F.array(value), use)[0]
+
+
 def is_among(name: str, values: Collection) -> Column:
     """Whether the column holds one of `values`, where None matches null; never null itself."""
     known = [value for value in values if value is not None]

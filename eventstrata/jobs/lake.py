@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from eventstrata.operators.enrich import enrich
 from eventstrata.operators.gold import GRAIN, country_daily, days_to_purchase, sql_metric
-from eventstrata.operators.merge import merge_into_dates
+from eventstrata.operators.merge import merge_into_dates, supersedes
+from eventstrata.operators.skew import fits_broadcast
 from eventstrata.runtime import side_by_side
 from eventstrata.schemas import BRONZE, COUNTRY_DAILY, DAYS_TO_PURCHASE, SILVER
 from eventstrata.sources.table import DatedTable, Dates
@@ -27,17 +28,23 @@ class Lake:
         """Merge the stored bronze rows of `dates` into silver and recompute their gold.
 
         Silver is merged rather than replaced, so that it keeps events which bronze has expired.
+        Usually bronze supersedes all of it, and then the wide rows needn't meet in a shuffle.
         """
         dates = dates - {None}
-        if dates:
-            merge_into_dates(self.silver, enrich(self.bronze.read_evolved(dates), users), dates)
-            self.publish(self.silver.read(dates), dates)
+        history = dates & self.silver.dates()
+        if not history or supersedes(self.bronze.read(dates), self.silver.read(history)):
+            self.rebuild(dates, users)
+            return
+        merge_into_dates(self.silver, enrich(self.bronze.read_evolved(dates), users), dates)
+        self.publish(self.silver.read(dates), dates)
 
     def rebuild(self, dates: Dates, users: DataFrame) -> None:
         """Make silver and gold of `dates` exactly what their bronze rows and `users` give."""
         dates = dates - {None}
         if dates:
-            self.silver.replace(enrich(self.bronze.read_evolved(dates), users), dates)
+            rows = enrich(self.bronze.read_evolved(dates), users)
+            # Joined to a broadcast, the rows stay grouped by date as bronze stores them.
+            self.silver.replace(rows, dates, grouped=fits_broadcast(users))
             self.publish(self.silver.read(dates), dates)
 
     def publish(self, silver: DataFrame, dates: Dates = frozenset()) -> None:
@@ -54,7 +61,7 @@ class Lake:
     def publish_metric(
         self, name: str, statement: str, silver: DataFrame, dates: Dates = frozenset()
     ) -> DatedTable:
-        """Publish a further gold table from a SELECT over `{silver}`; a faulty one writes nothing."""
+        """Publish a gold table from a SELECT over `{silver}`; a faulty one writes nothing."""
         metric = sql_metric(silver, statement)
         table = DatedTable(self.spark, self._gold_path(name), metric.schema)
         table.replace(metric, dates)

@@ -18,7 +18,7 @@ from eventstrata.operators.merge import merge_by_date
 from eventstrata.operators.quality import ALL_BAD, ALL_GOOD, EMPTY, SOME_BAD
 from eventstrata.operators.quarantine import quarantine_corrupt, quarantine_table
 from eventstrata.operators.users import user_dimension
-from eventstrata.runtime import cached, side_by_side
+from eventstrata.runtime import checkpointed, side_by_side
 from eventstrata.schemas import USER_CELLS
 from eventstrata.sources.events import (
     STANDARD_FORMAT,
@@ -110,13 +110,13 @@ def split_records(
     zone: str = "UTC",
 ) -> IngestReport:
     """Parse once, then send corrupt records to `quarantine` and any valid events to `store`."""
-    with cached(records):
-        total, corrupt = records.agg(F.count("*"), F.count_if(is_corrupt())).first()
-        dates, _ = side_by_side(
-            records.sparkSession,
-            lambda: store(valid_events(records)) if total > corrupt else set(),
-            lambda: quarantine_corrupt(quarantine, records, zone) if corrupt else None,
-        )
+    records = checkpointed(records)
+    total, corrupt = records.agg(F.count("*"), F.count_if(is_corrupt())).first()
+    dates, _ = side_by_side(
+        records.sparkSession,
+        lambda: store(valid_events(records)) if total > corrupt else set(),
+        lambda: quarantine_corrupt(quarantine, records, zone) if corrupt else None,
+    )
     report = IngestReport(total, corrupt, dates)
     log.log(
         _LOG_LEVELS[report.verdict], "%s: %d of %d records corrupt", report.verdict, corrupt, total

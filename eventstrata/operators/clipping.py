@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from eventstrata.functions.values import is_finite
 from eventstrata.operators.skew import lookup
-from eventstrata.runtime import materialise
+from eventstrata.runtime import materialise, sent_by_value
 from eventstrata.schemas import PURCHASE
 
 DEVIATIONS = 3
@@ -46,6 +46,7 @@ def _is_outlier(value, mean, count, squares):
     return (value - mean) * (value - mean) * (count - 1) > DEVIATIONS**2 * squares
 
 
+@sent_by_value
 def _clip_in_task(histogram: pd.DataFrame) -> pd.DataFrame:
     histogram = histogram.sort_values("value")
     values, counts = histogram["value"].to_numpy(), histogram["count"].to_numpy()

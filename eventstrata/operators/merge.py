@@ -12,19 +12,25 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from eventstrata.operators.dedup import keep_greatest
-from eventstrata.runtime import cached
+from eventstrata.runtime import checkpointed, materialise
 from eventstrata.sources.table import DatedTable, Dates, distinct_dates
 
+Order = Sequence[Column | str]
+
 # A batch row and a stored row of one event are compared by these; the batch wins a tie.
 MERGE_ORDER = ("event_ts", "value")
 
 
-def resolve(
-    batch: DataFrame, stored: DataFrame, order: Sequence[Column | str] = MERGE_ORDER
-) -> DataFrame:
+def resolve(batch: DataFrame, stored: DataFrame) -> DataFrame:
     """One whole row per `event_id` among the batch and the stored rows."""
-    rivals = batch.withColumn("_is_new", F.lit(True)).unionByName(stored, allowMissingColumns=True)
-    return keep_greatest(rivals, ["event_id"], [*order, "_is_new"]).drop("_is_new")
+    return _winners(_rivals(batch, stored), MERGE_ORDER).drop("_is_new")
+
+
+def supersedes(batch: DataFrame, stored: DataFrame) -> bool:
+    """Whether `resolve` would keep no stored row. Only ids, times and values are shuffled."""
+    versions = (rows.select("event_id", *MERGE_ORDER) for rows in (batch, stored))
+    winners = _winners(_rivals(*versions), MERGE_ORDER)
+    return winners.where(~F.col("_is_new")).count() == 0
 
 
 def merge_by_date(table: DatedTable, batch: DataFrame) -> Dates:
@@ -36,9 +42,9 @@ def merge_by_date(table: DatedTable, batch: DataFrame) -> Dates:
     if not table.dates():
         table.replace(batch)
         return table.dates()
-    with cached(batch):
-        dates = distinct_dates(batch)
-        merge_into_dates(table, batch, dates)
+    batch = checkpointed(batch)
+    dates = distinct_dates(batch)
+    merge_into_dates(table, batch, dates)
     return dates
 
 
@@ -52,41 +58,45 @@ def merge_into_dates(table: DatedTable, batch: DataFrame, dates: Dates) -> None:
     table.replace(merged, with_history)
 
 
-def merge_by_key(
-    table: DatedTable, batch: DataFrame, order: Sequence[Column | str] = MERGE_ORDER
-) -> Dates:
+def merge_by_key(table: DatedTable, batch: DataFrame, order: Order = MERGE_ORDER) -> Dates:
     """Leave one row for each id of the batch, on whatever date, and return the dates rewritten."""
     if not table.dates():
         table.replace(batch)
         return table.dates()
-    with cached(batch):
-        dates = distinct_dates(contested_dates(table, batch))
-        upsert_into_dates(table, batch, dates, order)
-    return dates
+    upsert = Upsert(table, batch, order)
+    upsert.apply()
+    return upsert.dates
 
 
-def contested_dates(table: DatedTable, batch: DataFrame) -> DataFrame:
-    """The dates of a batch and those that hold one of its ids. Reads only the table's ids."""
-    holders = filter_by(table.read(), batch, ["event_id"], "semi")
-    return holders.select("event_date").union(batch.select("event_date")).distinct()
+class Upsert:
+    """A merge by id in two steps, for callers that must know its `dates` before they change.
 
+    The first step reads only the table's ids, to find those that the batch has too. Just the rows
+    of these few ids are then compared; all other rows, stored or new, pass by.
+    """
 
-def upsert_into_dates(
-    table: DatedTable, batch: DataFrame, dates: Dates, order: Sequence[Column | str] = MERGE_ORDER
-) -> None:
-    """Rewrite the `contested_dates`. Stored rows whose id is not in the batch all stay."""
-    stored = table.read_evolved(dates)
-    winners = resolve(batch, filter_by(stored, batch, ["event_id"], "semi"), order)
-    bystanders = filter_by(stored, batch, ["event_id"], "anti")
-    table.replace(winners.unionByName(bystanders, allowMissingColumns=True), dates)
+    def __init__(self, table: DatedTable, batch: DataFrame, order: Order = MERGE_ORDER) -> None:
+        self._table, self._order = table, order
+        self._batch = materialise(batch, "batch")
+        stored = table.read().select("event_id", "event_date")
+        contested = filter_by(stored, self._batch, ["event_id"], "semi").distinct()
+        self._contested = materialise(contested, "contested-ids")
+        self.dates = distinct_dates(self._batch.select(stored.columns).union(self._contested))
+
+    def apply(self) -> None:
+        """Rewrite `dates`: those of the batch, and those that hold one of its ids."""
+        rows = _rivals(self._batch, self._table.read_evolved(self.dates))
+        winners = _winners(filter_by(rows, self._contested, ["event_id"], "semi"), self._order)
+        others = filter_by(rows, self._contested, ["event_id"], "anti")
+        self._table.replace(winners.unionByName(others).drop("_is_new"), self.dates)
 
 
 def append_unseen(table: DatedTable, rows: DataFrame, keys: Sequence[str]) -> None:
     """Append the rows whose `keys` aren't stored under their date yet. No file is rewritten."""
-    with cached(rows):
-        dates = distinct_dates(rows)
-        if dates:
-            table.append(filter_by(rows, table.read(dates), [*keys, "event_date"], "anti"))
+    rows = checkpointed(rows)
+    dates = distinct_dates(rows)
+    if dates:
+        table.append(filter_by(rows, table.read(dates), [*keys, "event_date"], "anti"))
 
 
 def filter_by(
@@ -99,3 +109,13 @@ def filter_by(
     """
     known = others.select(*(F.col(key).alias(f"_known_{key}") for key in keys)).distinct()
     return rows.join(known, [F.col(key).eqNullSafe(F.col(f"_known_{key}")) for key in keys], how)
+
+
+def _rivals(batch: DataFrame, stored: DataFrame) -> DataFrame:
+    return batch.withColumn("_is_new", F.lit(True)).unionByName(
+        stored.withColumn("_is_new", F.lit(False)), allowMissingColumns=True
+    )
+
+
+def _winners(rivals: DataFrame, order: Order) -> DataFrame:
+    return keep_greatest(rivals, ["event_id"], [*order, "_is_new"])

@@ -14,7 +14,7 @@ from eventstrata.operators.engagement import user_events
 from eventstrata.operators.sessions import IDLE_SECONDS
 from eventstrata.operators.skew import lookup
 from eventstrata.operators.timelines import with_successor
-from eventstrata.runtime import materialise
+from eventstrata.runtime import materialise, sent_by_value
 from eventstrata.schemas import PURCHASE
 
 # A country with at most this many types is solved directly, as one dense linear system.
@@ -61,6 +61,7 @@ def purchase_reach(transitions: DataFrame, max_direct_types: int = MAX_DIRECT_TY
     )
 
 
+@sent_by_value
 def _solve_directly(transitions: pd.DataFrame) -> pd.DataFrame:
     types = pd.Index(sorted(set(transitions["event_type"])))
     # The end of a visit has index -1 and so lands in the extra, last column.

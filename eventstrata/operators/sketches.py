@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, DateType
 
 from eventstrata.operators.gold import GRAIN
-from eventstrata.runtime import cached
+from eventstrata.runtime import checkpointed
 from eventstrata.schemas import PURCHASE, schema_of
 from eventstrata.sources.table import DatedTable, distinct_dates
 
@@ -49,9 +49,9 @@ def user_sketch_table(spark: SparkSession, path: str) -> DatedTable:
 def fold_users(sketches: DatedTable, events: DataFrame) -> None:
     """Add the users of dated events to the stored sketches. Adding them twice does no harm."""
     dated = events.where(F.col("event_date").isNotNull())
-    with cached(dated.groupBy("event_date").agg(user_sketch().alias("users"))) as fresh:
-        both = fresh.unionByName(sketches.read(distinct_dates(fresh)))
-        sketches.replace(both.groupBy("event_date").agg(F.hll_union_agg("users").alias("users")))
+    fresh = checkpointed(dated.groupBy("event_date").agg(user_sketch().alias("users")))
+    both = fresh.unionByName(sketches.read(distinct_dates(fresh)))
+    sketches.replace(both.groupBy("event_date").agg(F.hll_union_agg("users").alias("users")))
 
 
 def estimate_rolling_users(sketches: DataFrame, spans: Sequence[int] = (7, 28)) -> DataFrame:

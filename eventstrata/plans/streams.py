@@ -10,7 +10,6 @@ from itertools import batched
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
 
 from eventstrata.plans import sql_terms as sql
 from eventstrata.plans.inputs import Inputs, new_lake, new_quarantine
@@ -20,12 +19,12 @@ from eventstrata.sources.landing import land_event_lines
 from eventstrata.streaming import layers, monitors
 from eventstrata.streaming.attribution import ClickAttribution
 from eventstrata.streaming.lateness import LateRouter
-from eventstrata.streaming.runner import drain, stream_deliveries
+from eventstrata.streaming.runner import StreamingJob, stream_deliveries
 from eventstrata.streaming.sessions import SessionTracker
 
 WAVES = 3
 
-Job = Callable[[DataFrame], DataStreamWriter]
+Job = Callable[[DataFrame], StreamingJob]
 
 
 def _waves(deliveries: DataFrame) -> Iterator[DataFrame]:
@@ -38,14 +37,14 @@ def _feed_records(inputs: Inputs, job: Job) -> None:
     inbox = new_workspace(inputs.spark, "inbox")
     for wave in _waves(inputs.event_lines()):
         land_event_lines(wave, inbox)
-        drain(job(parse_lines(stream_lines(inputs.spark, inbox, delivery_folders=True))))
+        job(parse_lines(stream_lines(inputs.spark, inbox, delivery_folders=True))).drain()
 
 
 def _feed_events(inputs: Inputs, job: Job) -> None:
     inbox = new_workspace(inputs.spark, "inbox")
     for wave in _waves(inputs.raw_events()):
         wave.write.mode("append").parquet(inbox)
-        drain(job(stream_deliveries(inputs.spark, inbox)))
+        job(stream_deliveries(inputs.spark, inbox)).drain()
 
 
 def stream_bronze_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -129,7 +128,7 @@ GROUP BY 1, 2"""
 def stream_late_cutoff(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per delivery, the rows accepted and those set aside as undated or over two days behind."""
     router = LateRouter(spark, new_workspace(spark, "routing"))
-    _feed_events(Inputs(spark, data_dir), router.writer)
+    _feed_events(Inputs(spark, data_dir), router.job)
     return router.summary()
 
 
@@ -147,7 +146,7 @@ GROUP BY 1, 2"""
 def stream_user_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """User visits maintained from the stream; a late event joins the two that it bridges."""
     tracker = SessionTracker(spark, new_workspace(spark, "visits"))
-    _feed_events(Inputs(spark, data_dir), tracker.writer)
+    _feed_events(Inputs(spark, data_dir), tracker.job)
     names = {"event_count": "row_count", "purchases": "purchase_rows"}
     return tracker.sessions().withColumnsRenamed(names).drop("purchase_value")
 
@@ -161,7 +160,7 @@ FROM {sql.in_sessions("raw_events")} GROUP BY user_id, session_number"""
 def stream_purchase_last_click(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each streamed purchase with the same user's last click in the half hour before it."""
     attribution = ClickAttribution(spark, new_workspace(spark, "attribution"))
-    _feed_events(Inputs(spark, data_dir), attribution.writer)
+    _feed_events(Inputs(spark, data_dir), attribution.job)
     return attribution.credits.read().drop("event_date")
 
 

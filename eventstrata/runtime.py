@@ -1,5 +1,10 @@
-"""Working storage, caching and concurrency for jobs of more than one step."""
+"""Working storage and concurrency for jobs of more than one step.
 
+Whatever a job needs twice is kept in the shared folder rather than on executors, so that losing
+an executor costs only the tasks that it was running.
+"""
+
+import sys
 import tempfile
 import uuid
 from collections.abc import Callable, Iterator
@@ -7,7 +12,7 @@ from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from typing import Any
 
-from pyspark import inheritable_thread_target
+from pyspark import cloudpickle, inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -33,10 +38,20 @@ def new_workspace(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark).rstrip('/')}/{purpose}-{uuid.uuid4().hex}"
 
 
+def checkpointed(rows: DataFrame) -> DataFrame:
+    """Compute `rows` once and keep them in the shared folder, in Spark's own row format."""
+    spark = rows.sparkSession
+    folder = shared_folder(spark)
+    if spark.sparkContext.getCheckpointDir() is None:
+        spark.sparkContext.setCheckpointDir(folder)
+    return rows.checkpoint()
+
+
 def materialise(rows: DataFrame, purpose: str) -> DataFrame:
-    """Cut lineage by writing `rows` to the shared folder and reading them back.
+    """Compute `rows` once and keep them in the shared folder as Parquet.
 
-    The copy outlives any executor, and its size on disk lets later joins choose their strategy.
+    That is slower to write than a checkpoint, but later steps read only the columns they need,
+    and joins choose their strategy by its true size instead of an estimate.
     """
     spark = rows.sparkSession
     path = new_workspace(spark, purpose)
@@ -44,19 +59,6 @@ def materialise(rows: DataFrame, purpose: str) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
-@contextmanager
-def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep `rows` cached for the length of the block; a cache the caller made is left alone."""
-    level = rows.storageLevel
-    if level.useMemory or level.useDisk:
-        yield rows
-        return
-    try:
-        yield rows.persist()
-    finally:
-        rows.unpersist()
-
-
 def side_by_side(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
     """Run independent steps at once; wait for all, then return their results or raise."""
     with ThreadPoolExecutor(len(steps)) as pool:
@@ -64,6 +66,23 @@ def side_by_side(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
     return [step.result() for step in running]
 
 
+@contextmanager
+def setting(spark: SparkSession, key: str, value: str | int | bool) -> Iterator[None]:
+    """Change one of Spark's SQL settings for the length of the block."""
+    before = spark.conf.get(key)
+    spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        spark.conf.set(key, before)
+
+
+def sent_by_value(function: Callable) -> Callable:
+    """Mark a function that runs in tasks, so that executors need no copy of this package."""
+    cloudpickle.register_pickle_by_value(sys.modules[function.__module__])
+    return function
+
+
 def empty_frame(spark: SparkSession, schema: StructType) -> DataFrame:
     """A frame that the optimiser knows to be empty, so that joins and unions with it vanish."""
     columns = [F.lit(None).cast(field.dataType).alias(field.name) for field in schema]

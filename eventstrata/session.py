@@ -14,6 +14,9 @@ SETTINGS = {
     "spark.sql.autoBroadcastJoinThreshold": "15MB",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # A run, or a micro-batch, generates more classes than Spark keeps by default.
+    "spark.sql.codegen.cache.maxEntries": "2000",
 }
 
 LOCAL_SETTINGS = {

@@ -24,6 +24,7 @@ from pyspark.sql.types import DateType, StringType, StructField, StructType
 
 from eventstrata.functions.dates import calendar_date
 from eventstrata.functions.json_lines import STRICT_JSON, is_complete_json, json_objects
+from eventstrata.functions.values import computed_once
 from eventstrata.runtime import empty_frame
 from eventstrata.schemas import EVENT, schema_of
 from eventstrata.sources import files
@@ -109,30 +110,11 @@ def parse_lines(lines: DataFrame, form: EventFormat = STANDARD_FORMAT) -> DataFr
     A blank line gives none, an array of objects one per element and any other line one. An
     unreadable time or value nulls only that field; a malformed line nulls them all.
     """
-    line, text = F.col("line"), F.col("text")
+    line = F.col("line")
     texts = F.coalesce(json_objects(line), F.array(F.lit(None).cast("string")))
-    parsed = (
-        lines.where(line.startswith("{") | line.rlike(r"\S"))
-        .withColumn("text", F.explode(texts))
-        # Filters can't be pushed through a generator, so they never repeat the parsing.
-        .withColumn("fields", F.explode(F.array(_parse(text, form.schema, form.zone))))
-        .withColumn("reason", _reason(text, F.col("fields")))
-    )
-    values = {name: F.col("fields")[name] for name in storable_schema(form.schema).names}
-    values["event_ts"] = F.when(~F.col("reason").eqNullSafe(BAD_TIMESTAMP), values["event_ts"])
-    if form.quoted_numbers:
-        parsed = parsed.withColumn(
-            "unquoted", F.when(F.col("reason") == BAD_VALUE, _unquoted_value(text, form))
-        ).withColumn("reason", F.when(F.col("unquoted").isNull(), F.col("reason")))
-        values["value"] = F.coalesce(values["value"], "unquoted")
-
-    is_readable = ~F.col("reason").eqNullSafe(MALFORMED)
-    return parsed.select(
-        *(F.when(is_readable, value).alias(name) for name, value in values.items()),
-        F.when(F.col("reason").isNotNull(), line).alias("corrupt_record"),
-        "reason",
-        *ORIGIN,
-    )
+    # All parsing happens within one generator, which no filter of the caller can be pushed into.
+    records = F.inline(F.transform(texts, lambda text: _record(text, line, form)))
+    return lines.where(line.startswith("{") | line.rlike(r"\S")).select(records, *ORIGIN)
 
 
 def is_corrupt() -> Column:
@@ -158,6 +140,31 @@ def _with_origin(text: DataFrame) -> DataFrame:
     )
 
 
+def _record(text: Column, line: Column, form: EventFormat) -> Column:
+    """The record for the `text` of one object on a `line`; a null text is a malformed line."""
+
+    def assemble(fields: Column, reason: Column) -> Column:
+        values = {name: fields[name] for name in storable_schema(form.schema).names}
+        values["event_ts"] = F.when(~reason.eqNullSafe(BAD_TIMESTAMP), values["event_ts"])
+        if form.quoted_numbers:
+            unquoted = F.when(reason == BAD_VALUE, _unquoted_value(text, form))
+            values["value"] = F.coalesce(values["value"], unquoted)
+            fault = F.when(unquoted.isNull(), reason)
+        else:
+            fault = reason
+        is_readable = ~reason.eqNullSafe(MALFORMED)
+        return F.struct(
+            *(F.when(is_readable, value).alias(name) for name, value in values.items()),
+            F.when(fault.isNotNull(), line).alias("corrupt_record"),
+            fault.alias("reason"),
+        )
+
+    def judge(fields: Column) -> Column:
+        return computed_once(_reason(text, fields), lambda reason: assemble(fields, reason))
+
+    return computed_once(_parse(text, form.schema, form.zone), judge)
+
+
 def _parse(text: Column, schema: StructType, zone: str) -> Column:
     """The fields of `schema` under their storable names, and FAULT if any could not be read."""
     options = {**STRICT_JSON, "timeZone": zone, "columnNameOfCorruptRecord": FAULT.name}
@@ -190,8 +197,11 @@ def _reason(text: Column, fields: Column) -> Column:
 
 def _unquoted_value(text: Column, form: EventFormat) -> Column:
     """The number in a quoted `value`, provided that the record has no other fault."""
+
+    def number(fields: Column) -> Column:
+        is_number = fields["value"].rlike(_DECIMAL) & fields[FAULT.name].isNull()
+        return F.when(is_number, fields["value"].try_cast("double"))
+
     as_text = StructField("value", StringType())
     columns = (as_text if column.name == "value" else column for column in form.schema)
-    fields = _parse(text, schema_of(*columns), form.zone)
-    is_number = fields["value"].rlike(_DECIMAL) & fields[FAULT.name].isNull()
-    return F.when(is_number, fields["value"].try_cast("double"))
+    return computed_once(_parse(text, schema_of(*columns), form.zone), number)

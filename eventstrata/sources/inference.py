@@ -6,14 +6,14 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import SparkSession
 from pyspark.sql.types import ArrayType, DataType, StringType, StructField, StructType
 
+from eventstrata.functions.json_lines import STRICT_JSON
+from eventstrata.runtime import setting
 from eventstrata.schemas import AS_SENT, EVENT, QUARANTINE, REPLAYED, SILVER, schema_of
 from eventstrata.sources import files
 
 # The field in which Spark's JSON parser leaves text that it could not read.
 FAULT = StructField("_fault", StringType())
 
-_CASE_SENSITIVE = "spark.sql.caseSensitive"
-
 # Names of the columns that the layers add; a producer's field of such a name is renamed.
 _RESERVED = {c.name for c in (*QUARANTINE, *SILVER, *AS_SENT, REPLAYED, FAULT)} - set(EVENT.names)
 
@@ -28,18 +28,16 @@ def infer_event_schema(
     """
     known = schema_of(*EVENT, **dict.fromkeys(text_fields, StringType()))
     # JSON names are case-sensitive; otherwise Spark refuses a feed with both `value` and `Value`.
-    was_sensitive = spark.conf.get(_CASE_SENSITIVE)
-    spark.conf.set(_CASE_SENSITIVE, True)
     try:
-        found = spark.read.json(path, columnNameOfCorruptRecord=FAULT.name, allowSingleQuotes=False)
-        others = [c for c in found.schema if c.name not in (*known.names, FAULT.name)]
+        with setting(spark, "spark.sql.caseSensitive", True):
+            found = spark.read.options(**STRICT_JSON).json(
+                path, columnNameOfCorruptRecord=FAULT.name
+            )
     except AnalysisException as error:
         if not (files.is_missing_path(error) or files.is_without_files(error)):
             raise
-        others = []
-    finally:
-        spark.conf.set(_CASE_SENSITIVE, was_sensitive)
-    return schema_of(*known, *others)
+        return known
+    return schema_of(*known, *(c for c in found.schema if c.name not in (*known.names, FAULT.name)))
 
 
 def storable_schema(schema: StructType) -> StructType:

@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, DataFrameReader, DataFrameWriter, Spa
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
+from eventstrata.functions.values import column_named
 from eventstrata.runtime import empty_frame
 from eventstrata.schemas import schema_of
 from eventstrata.sources import files
@@ -26,6 +27,12 @@ def distinct_dates(rows: DataFrame) -> Dates:
     return {row.event_date for row in rows.select("event_date").distinct().collect()}
 
 
+def dates_frame(spark: SparkSession, dates: Dates) -> DataFrame:
+    """A frame with one row, of the column `event_date`, for each of `dates`."""
+    listed = F.lit(list(dates)).cast("array<date>")
+    return spark.range(1, numPartitions=1).select(F.explode(listed).alias("event_date"))
+
+
 @dataclass(frozen=True)
 class DatedTable:
     """A table whose unit of reading and replacing is the date.
@@ -83,16 +90,19 @@ class DatedTable:
 
     def append(self, rows: DataFrame) -> None:
         """Add `rows` to their dates."""
-        _by_date(rows).write.mode("append").partitionBy("event_date").parquet(self.path)
+        self._by_date(rows).write.mode("append").partitionBy("event_date").parquet(self.path)
 
-    def replace(self, rows: DataFrame, dates: Iterable[date | None] = ()) -> None:
+    def replace(
+        self, rows: DataFrame, dates: Iterable[date | None] = (), grouped: bool = False
+    ) -> None:
         """Replace the dates that occur in `rows`, and empty those of `dates` that don't.
 
         `rows` may be computed from the partitions that they replace. Dates are emptied last, so
         a stop in between leaves outdated rows for a rerun to replace rather than a hole.
+        `grouped` says that each task already holds few dates, which spares the write a shuffle.
         """
         old_files = {day: self._any_file(day) for day in dates}
-        self.overwriter(_by_date(rows)).parquet(self.path)
+        self.overwriter(rows if grouped else self._by_date(rows)).parquet(self.path)
         for day, old_file in old_files.items():
             if old_file and files.exists(self.spark, old_file):
                 self._nothing().drop("event_date").write.mode("overwrite").parquet(self.folder(day))
@@ -120,10 +130,12 @@ class DatedTable:
         name = next(files.visible_names(self.spark, self.folder(day)), None)
         return name and f"{self.folder(day)}/{name}"
 
-
-def _by_date(rows: DataFrame) -> DataFrame:
-    # Rebalancing gives a small date one file and spreads a large one over many tasks.
-    return rows.hint("rebalance", "event_date")
+    def _by_date(self, rows: DataFrame) -> DataFrame:
+        """Give a small date one task, and so one file, and spread a large date over many."""
+        if rows.sparkSession.conf.get("spark.sql.adaptive.enabled") == "true":
+            return rows.hint("rebalance", "event_date")
+        # Spark ignores that hint without adaptive execution, as in the batches of a stateful stream.
+        return rows.repartitionByRange("event_date", F.hash(*map(column_named, self.schema.names)))
 
 
 def _position_columns(wanted: bool) -> list[Column]:

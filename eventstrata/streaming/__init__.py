@@ -1,4 +1,4 @@
-"""Streaming jobs. Each takes a stream and returns a writer for the caller to trigger and start.
+"""Streaming jobs. Each takes a stream and returns a `StreamingJob` for the caller to start.
 
 No job drops an event for being late, so none uses a watermark. State that grows with the number of
 events therefore lives in date-partitioned tables, of which a micro-batch reads only the dates it

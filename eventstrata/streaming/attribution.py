@@ -4,7 +4,6 @@ from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import DateType, StringType, TimestampType
 
 from eventstrata.functions.dates import MINUTE, calendar_date, within
@@ -13,10 +12,10 @@ from eventstrata.operators.dedup import normalise
 from eventstrata.operators.engagement import user_events
 from eventstrata.operators.merge import filter_by
 from eventstrata.operators.timelines import as_of_join
-from eventstrata.runtime import cached
+from eventstrata.runtime import checkpointed
 from eventstrata.schemas import BRONZE, CLICK, PURCHASE, schema_of
 from eventstrata.sources.table import DatedTable, distinct_dates
-from eventstrata.streaming.runner import for_each_batch
+from eventstrata.streaming.runner import StreamingJob
 
 LOOKBACK_SECONDS = 30 * MINUTE
 
@@ -66,20 +65,20 @@ class ClickAttribution:
         self.credits = DatedTable(spark, f"{root}/credits", _CREDITS)
         self._checkpoint = f"{root}/checkpoint"
 
-    def writer(self, events: DataFrame) -> DataStreamWriter:
+    def job(self, events: DataFrame) -> StreamingJob:
         """The streaming job."""
-        return for_each_batch(events, lambda batch, _: self.absorb(batch), self._checkpoint)
+        return StreamingJob(events, lambda batch, _: self.absorb(batch), self._checkpoint)
 
     def absorb(self, batch: DataFrame) -> None:
         """Process one micro-batch."""
         kind = F.col("event_type")
         usable = normalise(user_events(batch).where(is_filled("event_id")))
-        touches = usable.where(kind.isin(CLICK, PURCHASE)).select(_TOUCHES.names).distinct()
+        touches = usable.where(kind.isin(CLICK, PURCHASE)).select(_TOUCHES.names)
+        touches = checkpointed(touches.distinct())
         reach = F.col("event_ts") + F.lit(timedelta(seconds=LOOKBACK_SECONDS))
-        with cached(touches):
-            days = F.array("event_date", F.when(kind == CLICK, calendar_date(reach)))
-            dates = distinct_dates(touches.select(F.explode(days).alias("event_date"))) - {None}
-            self.touches.append(filter_by(touches, self.touches.read(dates), _TOUCHES.names, "anti"))
+        days = F.array("event_date", F.when(kind == CLICK, calendar_date(reach)))
+        dates = distinct_dates(touches.select(F.explode(days).alias("event_date"))) - {None}
+        self.touches.append(filter_by(touches, self.touches.read(dates), _TOUCHES.names, "anti"))
         days_before = {day - timedelta(days=1) for day in dates if day > date.min}
         known = self.touches.read(dates | days_before)
         purchases = known.where((kind == PURCHASE) & F.col("event_date").isin(dates))

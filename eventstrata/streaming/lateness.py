@@ -4,12 +4,11 @@ from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import DateType, TimestampType
 
 from eventstrata.runtime import side_by_side
 from eventstrata.schemas import DELIVERED_EVENT, schema_of
-from eventstrata.streaming.runner import BatchLog, for_each_batch
+from eventstrata.streaming.runner import BatchLog, StreamingJob
 
 _ROUTED = schema_of(*DELIVERED_EVENT, cutoff=TimestampType())
 _PEAKS = schema_of(batch_date=DateType(), peak=TimestampType(), cutoff=TimestampType())
@@ -33,9 +32,9 @@ class LateRouter:
         self._checkpoint = f"{root}/checkpoint"
         self._allowed_delay = allowed_delay
 
-    def writer(self, deliveries: DataFrame) -> DataStreamWriter:
+    def job(self, deliveries: DataFrame) -> StreamingJob:
         """The streaming job."""
-        return for_each_batch(deliveries, self.route, self._checkpoint)
+        return StreamingJob(deliveries, self.route, self._checkpoint)
 
     def route(self, batch: DataFrame, number: int) -> None:
         """Process one micro-batch."""

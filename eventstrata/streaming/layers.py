@@ -2,30 +2,23 @@
 
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import DateType
 
 from eventstrata.jobs.lake import Lake
 from eventstrata.jobs.medallion import split_records
 from eventstrata.operators.dedup import latest_versions, normalise
 from eventstrata.operators.enrich import enrich
-from eventstrata.operators.merge import (
-    append_unseen,
-    contested_dates,
-    merge_by_key,
-    upsert_into_dates,
-)
-from eventstrata.runtime import cached
+from eventstrata.operators.merge import Order, Upsert, append_unseen, merge_by_key
 from eventstrata.schemas import AS_SENT, EVENT, schema_of
-from eventstrata.sources.table import DatedTable, distinct_dates
-from eventstrata.streaming.runner import BatchLog, for_each_batch
+from eventstrata.sources.table import DatedTable, dates_frame, distinct_dates
+from eventstrata.streaming.runner import BatchLog, StreamingJob
 
 
 def ingest_stream(
     records: DataFrame, bronze: DatedTable, quarantine: DatedTable, checkpoint: str
-) -> DataStreamWriter:
+) -> StreamingJob:
     """Keep one row per event in bronze, on whatever date, and corrupt records in quarantine."""
 
     def handle(batch: DataFrame, _: int) -> None:
@@ -33,12 +26,12 @@ def ingest_stream(
             batch, quarantine, lambda events: merge_by_key(bronze, _clean(events), _sent_order())
         )
 
-    return for_each_batch(records, handle, checkpoint)
+    return StreamingJob(records, handle, checkpoint)
 
 
 def version_log_stream(
     events: DataFrame, load_users: Callable[[], DataFrame], silver: DatedTable, checkpoint: str
-) -> DataStreamWriter:
+) -> StreamingJob:
     """Append each distinct version of an event to `silver` once, enriched with current users.
 
     Copies of a version share its date, so only that date is searched for them, however long ago
@@ -50,12 +43,12 @@ def version_log_stream(
         versions = _normalise(batch.select(EVENT.names).distinct())
         append_unseen(log, enrich(versions, load_users()), [*EVENT.names, *AS_SENT.names])
 
-    return for_each_batch(events, handle, checkpoint)
+    return StreamingJob(events, handle, checkpoint)
 
 
 def gold_stream(
     events: DataFrame, load_users: Callable[[], DataFrame], lake: Lake, checkpoint: str
-) -> DataStreamWriter:
+) -> StreamingJob:
     """Upsert events into the lake's bronze, and recompute both gold tables on the dates affected.
 
     A better version takes the earlier one out of its date. Those dates are noted before bronze
@@ -64,14 +57,16 @@ def gold_stream(
     affected = BatchLog(lake.spark, f"{checkpoint}/dates", schema_of(event_date=DateType()))
 
     def handle(batch: DataFrame, number: int) -> None:
-        with cached(_clean(batch.select(EVENT.names))) as versions:
-            if not affected.has(number):
-                affected.write(number, contested_dates(lake.bronze, versions))
-            dates = distinct_dates(affected.read(number))
-            upsert_into_dates(lake.bronze, versions, dates, _sent_order())
+        upsert = Upsert(lake.bronze, _clean(batch.select(EVENT.names)), _sent_order())
+        dates = upsert.dates
+        if affected.has(number):
+            dates = dates | distinct_dates(affected.read(number))
+        else:
+            affected.write(number, dates_frame(lake.spark, dates))
+        upsert.apply()
         lake.publish(enrich(lake.bronze.read(dates), load_users()), dates)
 
-    return for_each_batch(events, handle, checkpoint)
+    return StreamingJob(events, handle, checkpoint)
 
 
 def _clean(events: DataFrame) -> DataFrame:
@@ -83,7 +78,7 @@ def _normalise(events: DataFrame) -> DataFrame:
     return normalise(events.withColumns(as_sent))
 
 
-def _sent_order() -> list[Column | str]:
+def _sent_order() -> Order:
     """The order of versions as delivered; rows that a batch job stored count as they are."""
     sent_value = F.when(~F.col("value_was_missing").eqNullSafe(True), F.col("value"))
     return ["event_ts", sent_value, "user_id", F.coalesce("sent_type", "event_type")]

@@ -2,17 +2,16 @@
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import BooleanType, DateType, DoubleType, LongType, StringType, TimestampType
 
 from eventstrata.functions.dates import calendar_date
 from eventstrata.operators.dedup import keep_greatest, normalise
 from eventstrata.operators.quality import delivery_quality
-from eventstrata.runtime import cached
+from eventstrata.runtime import checkpointed
 from eventstrata.schemas import schema_of
 from eventstrata.sources.events import REASONS
 from eventstrata.sources.table import DatedTable, distinct_dates
-from eventstrata.streaming.runner import BatchLog, for_each_batch
+from eventstrata.streaming.runner import BatchLog, StreamingJob
 
 _QUALITY = schema_of(
     batch_date=DateType(),
@@ -35,11 +34,14 @@ def quality_board(spark: SparkSession, path: str) -> BatchLog:
     return BatchLog(spark, path, _QUALITY)
 
 
-def quality_stream(records: DataFrame, board: BatchLog, checkpoint: str) -> DataStreamWriter:
+def quality_stream(records: DataFrame, board: BatchLog, checkpoint: str) -> StreamingJob:
     """After each micro-batch, publish the records, faults and alert of every delivery day."""
-    counts = delivery_quality(records)
-    writer = for_each_batch(counts, lambda rows, number: board.write(number, rows), checkpoint)
-    return writer.outputMode("complete")
+
+    def publish(counts: DataFrame, number: int) -> None:
+        board.write(number, counts)
+
+    # The state is one row per day of delivery, to which each task adds its own partial counts.
+    return StreamingJob(delivery_quality(records), publish, checkpoint, "complete", 1)
 
 
 def traffic_table(spark: SparkSession, path: str) -> DatedTable:
@@ -53,8 +55,13 @@ def traffic_stream(
     checkpoint: str,
     length: str = "1 hour",
     slide: str = "15 minutes",
-) -> DataStreamWriter:
-    """After each micro-batch, publish the rows and value per type of each window that changed."""
+    state_partitions: int = 4,
+) -> StreamingJob:
+    """After each micro-batch, publish the rows and value per type of each window that changed.
+
+    The state is one row per window and type, however many events there are, so it needs few
+    partitions.
+    """
     windows = (
         normalise(events)
         .groupBy(F.window("event_ts", length, slide)["start"].alias("window_start"), "event_type")
@@ -63,9 +70,9 @@ def traffic_stream(
     )
 
     def publish(changed: DataFrame, _: int) -> None:
-        with cached(changed):
-            both = changed.unionByName(table.read(distinct_dates(changed)))
-            # Counts only rise, so the larger of two is the newer.
-            table.replace(keep_greatest(both, ["window_start", "event_type"], ["row_count"]))
+        changed = checkpointed(changed)
+        both = changed.unionByName(table.read(distinct_dates(changed)))
+        # Counts only rise, so the larger of two is the newer.
+        table.replace(keep_greatest(both, ["window_start", "event_type"], ["row_count"]))
 
-    return for_each_batch(windows, publish, checkpoint).outputMode("update")
+    return StreamingJob(windows, publish, checkpoint, "update", state_partitions)

@@ -4,13 +4,14 @@ from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from eventstrata.runtime import empty_frame
+from eventstrata.runtime import empty_frame, setting
 from eventstrata.schemas import DELIVERED_EVENT
 from eventstrata.sources import files
 
+_PARTITIONS = "spark.sql.shuffle.partitions"
 _PREFIX = "micro_batch="
 
 
@@ -19,16 +20,34 @@ def stream_deliveries(spark: SparkSession, path: str, **options: str | int) -> D
     return spark.readStream.schema(DELIVERED_EVENT).options(**options).parquet(path)
 
 
-def for_each_batch(
-    stream: DataFrame, handle: Callable[[DataFrame, int], None], checkpoint: str
-) -> DataStreamWriter:
-    """A writer that passes each micro-batch and its number to `handle`."""
-    return stream.writeStream.option("checkpointLocation", checkpoint).foreachBatch(handle)
-
+@dataclass(frozen=True)
+class StreamingJob:
+    """A stream, and what is done with each of its micro-batches.
+
+    Attributes:
+        handle: takes a micro-batch and its number; it must do no harm if called twice.
+        checkpoint: the folder in which Spark records how far the job has come.
+        output_mode: which rows of a streaming aggregate a micro-batch holds.
+        state_partitions: the partitions of such an aggregate, fixed when the job first starts.
+            By default as many as the session has shuffle partitions.
+    """
 
-def drain(writer: DataStreamWriter) -> None:
-    """Start or resume a job, process all that has arrived and stop. A failure is raised."""
-    writer.trigger(availableNow=True).start().awaitTermination()
+    stream: DataFrame
+    handle: Callable[[DataFrame, int], None]
+    checkpoint: str
+    output_mode: str = "append"
+    state_partitions: int | None = None
+
+    def start(self, **trigger: str | bool) -> StreamingQuery:
+        """Start or resume the job, with a trigger such as `processingTime="1 minute"`."""
+        spark = self.stream.sparkSession
+        writer = self.stream.writeStream.outputMode(self.output_mode).foreachBatch(self.handle)
+        with setting(spark, _PARTITIONS, self.state_partitions or spark.conf.get(_PARTITIONS)):
+            return writer.trigger(**trigger).start(checkpointLocation=self.checkpoint)
+
+    def drain(self) -> None:
+        """Start or resume the job, process all that has arrived and stop. A failure is raised."""
+        self.start(availableNow=True).awaitTermination()
 
 
 @dataclass(frozen=True)

@@ -2,16 +2,15 @@
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import DateType, DoubleType, LongType, StringType, TimestampType
 
 from eventstrata.functions.dates import calendar_date
 from eventstrata.operators.dedup import normalise
 from eventstrata.operators.sessions import IDLE_SECONDS, join_pieces, session_pieces
-from eventstrata.runtime import cached
+from eventstrata.runtime import checkpointed
 from eventstrata.schemas import schema_of
 from eventstrata.sources.table import DatedTable, distinct_dates
-from eventstrata.streaming.runner import for_each_batch
+from eventstrata.streaming.runner import StreamingJob
 
 _DAILY_SESSIONS = schema_of(
     user_id=StringType(),
@@ -38,22 +37,22 @@ class SessionTracker:
         self._checkpoint = f"{root}/checkpoint"
         self._idle_seconds = idle_seconds
 
-    def writer(self, events: DataFrame) -> DataStreamWriter:
+    def job(self, events: DataFrame) -> StreamingJob:
         """The streaming job."""
-        return for_each_batch(events, self.absorb, self._checkpoint)
+        return StreamingJob(events, self.absorb, self._checkpoint)
 
     def absorb(self, batch: DataFrame, number: int) -> None:
         """Process one micro-batch."""
         pieces = session_pieces(normalise(batch), self._idle_seconds)
-        with cached(pieces.withColumn("event_date", calendar_date("session_start"))) as fresh:
-            dates = distinct_dates(fresh)
-            stored = self.table.read(dates)
-            pending = dates - distinct_dates(stored.where(F.col("micro_batch") == number))
-            both = fresh.unionByName(stored.drop("micro_batch"))
-            joined = join_pieces(
-                both.where(F.col("event_date").isin(pending)), self._idle_seconds, "event_date"
-            )
-            self.table.replace(joined.withColumn("micro_batch", F.lit(number).cast("long")))
+        fresh = checkpointed(pieces.withColumn("event_date", calendar_date("session_start")))
+        dates = distinct_dates(fresh)
+        stored = self.table.read(dates)
+        pending = dates - distinct_dates(stored.where(F.col("micro_batch") == number))
+        both = fresh.unionByName(stored.drop("micro_batch"))
+        joined = join_pieces(
+            both.where(F.col("event_date").isin(pending)), self._idle_seconds, "event_date"
+        )
+        self.table.replace(joined.withColumn("micro_batch", F.lit(number).cast("long")))
 
     def sessions(self) -> DataFrame:
         """All sessions so far, open ones too, joined across midnight."""

@@ -61,11 +61,9 @@ def purchase(event_id, time, **fields):
     return event(event_id, time, kind="PURCHASE", **fields)
 
 
-def test_clean_input_writes_no_quarantine_and_leaves_nothing_cached(spark, site):
-    spark.catalog.clearCache()
+def test_clean_input_writes_no_quarantine(site):
     assert site.run("first", event("a", at(2))).verdict == "all_good"
     assert not Path(site.quarantine.path).exists()
-    assert spark._jsparkSession.sharedState().cacheManager().isEmpty()
 
 
 def test_runs_without_valid_records_write_to_no_layer(site, caplog):

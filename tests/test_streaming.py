@@ -1,11 +1,11 @@
 """Streaming jobs under late events, restarts and repeated micro-batches. All input is made up."""
 
 from collections.abc import Callable
+from dataclasses import replace
 from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
-from pyspark.sql.streaming import DataStreamWriter
 
 from eventstrata.jobs.lake import Lake
 from eventstrata.operators.quarantine import quarantine_table
@@ -15,7 +15,7 @@ from eventstrata.sources.table import DatedTable
 from eventstrata.streaming import layers, monitors
 from eventstrata.streaming.attribution import ClickAttribution
 from eventstrata.streaming.lateness import LateRouter
-from eventstrata.streaming.runner import drain, stream_deliveries
+from eventstrata.streaming.runner import StreamingJob, stream_deliveries
 from eventstrata.streaming.sessions import SessionTracker
 from tests.builders import at, bag, data_files, event, frame, march, rows_of, write_lines
 
@@ -23,8 +23,8 @@ from tests.builders import at, bag, data_files, event, frame, march, rows_of, wr
 class Feed:
     """A watched folder whose job fails at the end of every micro-batch and has to repeat it."""
 
-    def __init__(self, spark, folder: Path, monkeypatch: pytest.MonkeyPatch) -> None:
-        self.spark, self.inbox, self._monkeypatch = spark, folder / "inbox", monkeypatch
+    def __init__(self, spark, folder: Path) -> None:
+        self.spark, self.inbox = spark, folder / "inbox"
         self.root, self.checkpoint = str(folder / "out"), str(folder / "checkpoint")
 
     def put(self, *events: tuple, day: int = 1) -> None:
@@ -36,32 +36,26 @@ class Feed:
 
     def events(self, job: Callable, *events: tuple, day: int = 1) -> None:
         self.put(*events, day=day)
-        self._fail_and_resume(lambda: job(self.stream()))
+        self._fail_and_resume(job(self.stream()))
 
     def lines(self, job: Callable, name: str, *lines: tuple | str) -> None:
         write_lines(self.inbox / name, *lines)
-        self._fail_and_resume(lambda: job(parse_lines(stream_lines(self.spark, str(self.inbox)))))
+        self._fail_and_resume(job(parse_lines(stream_lines(self.spark, str(self.inbox)))))
 
-    def _fail_and_resume(self, build: Callable[[], DataStreamWriter]) -> None:
-        register = DataStreamWriter.foreachBatch
+    @staticmethod
+    def _fail_and_resume(job: StreamingJob) -> None:
+        def handle_and_fail(batch, number):
+            job.handle(batch, number)
+            raise InterruptedError("made-up stop")
 
-        def register_failing(writer, handle):
-            def handle_and_fail(batch, number):
-                handle(batch, number)
-                raise InterruptedError("made-up stop")
-
-            return register(writer, handle_and_fail)
-
-        with self._monkeypatch.context() as patched:
-            patched.setattr(DataStreamWriter, "foreachBatch", register_failing)
-            with pytest.raises(StreamingQueryException, match="made-up stop"):
-                drain(build())
-        drain(build())
+        with pytest.raises(StreamingQueryException, match="made-up stop"):
+            replace(job, handle=handle_and_fail).drain()
+        job.drain()
 
 
 @pytest.fixture
-def feed(spark, tmp_path, monkeypatch):
-    return Feed(spark, tmp_path, monkeypatch)
+def feed(spark, tmp_path):
+    return Feed(spark, tmp_path)
 
 
 @pytest.fixture
@@ -116,8 +110,8 @@ def test_gold_loses_a_moved_event_despite_a_stop_after_bronze(spark, feed, load_
     feed.put(event("a", at(3), user="v"))
     with monkeypatch.context() as patched, pytest.raises(StreamingQueryException, match="made-up"):
         patched.setattr(Lake, "publish", stop)
-        drain(job(feed.stream()))
-    drain(job(feed.stream()))
+        job(feed.stream()).drain()
+    job(feed.stream()).drain()
 
     assert rows_of(lake.gold()) == bag(
         (march(3), "DE", 1, 1.0, 0, 1, None), (march(5), "FR", 1, 1.0, 0, 1, None)
@@ -169,7 +163,7 @@ ROUTES = bag((march(1), None, 2, 0, 1), (march(2), at(8), 1, 1, 0), (march(3), a
 
 def test_cutoff_survives_restarts(spark, feed):
     for day, events in DELIVERIES:
-        feed.events(LateRouter(spark, feed.root).writer, *events, day=day)
+        feed.events(LateRouter(spark, feed.root).job, *events, day=day)
     router = LateRouter(spark, feed.root)
     assert rows_of(router.summary()) == ROUTES
     set_aside = rows_of(router.side.read_all(), "event_id")
@@ -181,31 +175,31 @@ def test_cutoff_ignores_how_much_is_read_at_once(spark, feed, files_at_once):
     for day, events in DELIVERIES:
         feed.put(*events, day=day)
     router = LateRouter(spark, feed.root)
-    drain(router.writer(feed.stream(maxFilesPerTrigger=files_at_once)))
+    router.job(feed.stream(maxFilesPerTrigger=files_at_once)).drain()
     assert rows_of(router.summary()) == ROUTES
 
 
 def test_late_event_joins_two_sessions_across_midnight(spark, feed):
     tracker = SessionTracker(spark, feed.root)
     columns = ("session_start", "session_end", "event_count", "purchases")
-    feed.events(tracker.writer, event("a", at(1, "23:20")), event("b", at(2, "00:20")))
+    feed.events(tracker.job, event("a", at(1, "23:20")), event("b", at(2, "00:20")))
     assert tracker.sessions().count() == 2
-    feed.events(tracker.writer, *(2 * [event("c", at(1, "23:50"), kind="purchase")]))
+    feed.events(tracker.job, *(2 * [event("c", at(1, "23:50"), kind="purchase")]))
     assert rows_of(tracker.sessions(), *columns) == bag((at(1, "23:20"), at(2, "00:20"), 4, 2))
 
 
 def test_sessions_count_once_when_only_some_dates_were_written(spark, feed, monkeypatch):
-    tracker, replace = SessionTracker(spark, feed.root), DatedTable.replace
+    tracker, replace_dates = SessionTracker(spark, feed.root), DatedTable.replace
 
     def replace_one_date(table, rows):
-        replace(table, rows.where(rows.event_date == march(1)))
+        replace_dates(table, rows.where(rows.event_date == march(1)))
         raise InterruptedError("made-up stop")
 
     feed.put(event("a", at(1)), event("b", at(2)))
     with monkeypatch.context() as patched, pytest.raises(StreamingQueryException, match="made-up"):
         patched.setattr(DatedTable, "replace", replace_one_date)
-        drain(tracker.writer(feed.stream()))
-    drain(tracker.writer(feed.stream()))
+        tracker.job(feed.stream()).drain()
+    tracker.job(feed.stream()).drain()
     assert rows_of(tracker.sessions(), "session_start", "event_count") == bag((at(1), 1), (at(2), 1))
 
 
@@ -215,9 +209,9 @@ def test_click_that_arrives_later_is_credited_across_midnight(spark, feed):
         event("in-time", at(2, "00:10"), kind="purchase"),
         event("too-late", at(2, "00:10:00.000001"), kind="purchase"),
     ]
-    feed.events(attribution.writer, *purchases, *purchases)
+    feed.events(attribution.job, *purchases, *purchases)
     assert rows_of(attribution.credits.read(), "click_id") == {(None,): 2}
-    feed.events(attribution.writer, *(event(name, at(1, "23:40"), kind="click") for name in "ab"))
+    feed.events(attribution.job, *(event(name, at(1, "23:40"), kind="click") for name in "ab"))
     assert rows_of(attribution.credits.read(), "purchase_id", "click_id") == bag(
         ("in-time", "b"), ("too-late", None)
     )
