@@ -1,94 +1,133 @@
-"""Run the jobs that keep a lake current. A failed job ends with a non-zero exit code."""
+"""Keep a lake of events current, or run a query. A failed job ends with a non-zero exit code."""
 
 import argparse
+import inspect
 import logging
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
 from datetime import date
-from pathlib import Path
 
-import yaml
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 
-from eventstrata.jobs import medallion, repair
-from eventstrata.jobs.lake import Lake
+from eventstrata.installation import PATHS, Site, read_settings
+from eventstrata.jobs import medallion, removal, repair
 from eventstrata.operators.compaction import compact
-from eventstrata.operators.quarantine import quarantine_table
-from eventstrata.operators.users import user_dimension
+from eventstrata.plans.catalogue import ready_made_queries
 from eventstrata.session import build_session
-from eventstrata.sources.events import EventFormat
+from eventstrata.sources.events import EventFormat, parse_lines, stream_lines
 from eventstrata.sources.inference import infer_event_schema
-from eventstrata.sources.users import read_users
+from eventstrata.streaming.layers import medallion_stream
 
-_PATHS = ("raw_events", "users", "output", "quarantine")
+Options = argparse.Namespace
 
 
-@dataclass(frozen=True)
-class Site:
-    """Where one installation keeps its data, and the zone in which it cuts days."""
-
-    raw_events: str
-    users: str
-    output: str
-    quarantine: str
-    zone: str = "UTC"
-
-    @classmethod
-    def from_yaml(cls, path: str) -> "Site":
-        """Read the four paths under `paths`, and an optional `zone`."""
-        try:
-            settings = yaml.safe_load(Path(path).read_text(encoding="utf-8"))
-            return cls(*(settings["paths"][name] for name in _PATHS), settings.get("zone", "UTC"))
-        except (OSError, yaml.YAMLError) as error:
-            raise argparse.ArgumentTypeError(str(error)) from error
-        except (KeyError, TypeError) as error:
-            raise argparse.ArgumentTypeError(f"`paths` must give {', '.join(_PATHS)}") from error
-
-    def load_users(self, spark: SparkSession) -> DataFrame:
-        """The user dimension as the users file now gives it."""
-        return user_dimension(read_users(spark, self.users))
-
-
-def _run(spark: SparkSession, site: Site, options: argparse.Namespace) -> None:
+def _run(site: Site, options: Options) -> None:
+    """Ingest the event files and update every layer."""
     form = EventFormat(zone=site.zone)
     if options.infer_schema:
-        form = EventFormat(infer_event_schema(spark, site.raw_events), site.zone, True)
+        schema = infer_event_schema(site.spark, site.raw_events)
+        form = EventFormat(schema, site.zone, quoted_numbers=True)
 
     def may_publish(report: medallion.IngestReport) -> bool:
         return report.corrupt_records <= options.max_corrupt_share * report.records
 
     paths = (site.raw_events, site.users, site.output, site.quarantine)
-    medallion.run(spark, *paths, form=form, may_publish=may_publish)
+    medallion.run(site.spark, *paths, form=form, may_publish=may_publish)
+
+
+def _follow(site: Site, options: Options) -> None:
+    """Update every layer from just the event files that no earlier `follow` has read."""
+    lake = site.lake()
+    records = parse_lines(stream_lines(site.spark, site.raw_events), EventFormat(zone=site.zone))
+    checkpoint = f"{lake.root}/checkpoint"
+    job = medallion_stream(records, site.load_users, lake, site.rejects(), checkpoint, site.zone)
+    if options.every:
+        job.start(processingTime=options.every).awaitTermination()
+    else:
+        job.drain()
+
+
+def _backfill(site: Site, options: Options) -> None:
+    """Rebuild silver and gold from bronze for a range of days."""
+    repair.backfill(site.lake(), site.load_users(), options.first, options.last)
+
+
+def _reenrich(site: Site, _: Options) -> None:
+    """Carry a corrected users file into silver and gold, on the days that it changes."""
+    lake = site.lake()
+    repair.reenrich(lake.silver, site.load_users(), lake.publish)
 
 
-def _backfill(spark: SparkSession, site: Site, options: argparse.Namespace) -> None:
-    repair.backfill(Lake(spark, site.output), site.load_users(spark), options.first, options.last)
+def _replay(site: Site, _: Options) -> None:
+    """Win back quarantined records whose amount was sent in quotes."""
+    lake, form = site.lake(), EventFormat(zone=site.zone)
+    dates = repair.replay_quarantine(site.rejects(), lake.bronze, form=form)
+    lake.promote(dates, site.load_users())
 
 
-def _replay(spark: SparkSession, site: Site, _: argparse.Namespace) -> None:
-    lake, quarantine = Lake(spark, site.output), quarantine_table(spark, site.quarantine)
-    dates = repair.replay_quarantine(quarantine, lake.bronze, form=EventFormat(zone=site.zone))
-    lake.promote(dates, site.load_users(spark))
+def _sweep(site: Site, _: Options) -> None:
+    """Remove the copies that events left behind when they moved to another day."""
+    removal.sweep_outdated_copies(site.lake())
 
 
-def _compact(spark: SparkSession, site: Site, _: argparse.Namespace) -> None:
-    lake = Lake(spark, site.output)
-    for table in (quarantine_table(spark, site.quarantine), lake.bronze, lake.silver):
+def _erase(site: Site, options: Options) -> None:
+    """Remove all events of some users from the quarantine and every layer."""
+    user_ids = site.spark.read.text(options.user_ids).toDF("user_id").where("user_id <> ''")
+    removal.erase_users(site.lake(), site.rejects(), user_ids)
+
+
+def _compact(site: Site, _: Options) -> None:
+    """Merge the small files of quarantine, bronze and silver."""
+    lake = site.lake()
+    for table in (site.rejects(), lake.bronze, lake.silver):
         compact(table)
 
 
+def _list(_: Options) -> None:
+    """List the ready-made queries."""
+    for name, query in ready_made_queries().items():
+        print(f"{name:30}{inspect.getdoc(query)}")
+
+
+def _query(options: Options) -> None:
+    """Run a ready-made query on a dataset folder."""
+    result = ready_made_queries()[options.name](_session(options), options.dataset)
+    if options.save:
+        result.write.parquet(options.save)
+    else:
+        result.show()
+
+
+def _session(options: Options) -> SparkSession:
+    return build_session(local_cores=options.local)
+
+
+def _site_settings(options: Options) -> dict[str, str]:
+    settings = read_settings(options.config) if options.config else {}
+    settings |= {name: value for name in (*PATHS, "zone") if (value := getattr(options, name))}
+    if missing := [name for name in PATHS if name not in settings]:
+        raise ValueError(f"no path is given for {', '.join(missing)}")
+    return settings
+
+
 def _parser() -> argparse.ArgumentParser:
+    with_spark = argparse.ArgumentParser(add_help=False)
+    with_spark.add_argument("--local", type=int, metavar="CORES", help="run on this machine")
+    with_site = argparse.ArgumentParser(add_help=False, parents=[with_spark])
+    with_site.add_argument("--config", metavar="FILE", help="a YAML file of the settings below")
+    for name, content in PATHS.items():
+        with_site.add_argument(f"--{name.replace('_', '-')}", metavar="PATH", help=content)
+    with_site.add_argument("--zone", help="the time zone in which days are cut; by default UTC")
+
     parser = argparse.ArgumentParser(prog="eventstrata", description=__doc__)
-    commands = parser.add_subparsers(required=True, metavar="job")
+    commands = parser.add_subparsers(required=True, metavar="command")
 
-    def command(name: str, job: Callable, purpose: str) -> argparse.ArgumentParser:
-        arguments = commands.add_parser(name, help=purpose, description=purpose)
-        arguments.set_defaults(job=job)
-        arguments.add_argument("--config", type=Site.from_yaml, required=True, help="a YAML file")
-        arguments.add_argument("--local", type=int, metavar="CORES", help="run on this machine")
+    def command(action: Callable, *parents: argparse.ArgumentParser) -> argparse.ArgumentParser:
+        name, purpose = action.__name__.removeprefix("_"), action.__doc__
+        arguments = commands.add_parser(name, help=purpose, description=purpose, parents=parents)
+        arguments.set_defaults(action=action, needs_site=with_site in parents)
         return arguments
 
-    run = command("run", _run, "ingest the event files and update every layer")
+    run = command(_run, with_site)
     run.add_argument("--infer-schema", action="store_true", help="keep every field found")
     run.add_argument(
         "--max-corrupt-share",
@@ -97,17 +136,33 @@ def _parser() -> argparse.ArgumentParser:
         metavar="SHARE",
         help="fail before silver if more than this share of the records is corrupt",
     )
-    backfill = command("backfill", _backfill, "rebuild silver and gold for a range of days")
+    follow = command(_follow, with_site)
+    follow.add_argument("--every", metavar="INTERVAL", help='keep running, such as "5 minutes"')
+    backfill = command(_backfill, with_site)
     backfill.add_argument("first", type=date.fromisoformat, help="the first day, as yyyy-mm-dd")
     backfill.add_argument("last", type=date.fromisoformat, help="the last day, included")
-    command("replay", _replay, "win back quarantined records whose amount was sent in quotes")
-    command("compact", _compact, "merge the small files of quarantine, bronze and silver")
+    for action in (_reenrich, _replay, _sweep, _compact):
+        command(action, with_site)
+    command(_erase, with_site).add_argument("user_ids", help="a text file with one id per line")
+    command(_list)
+    query = command(_query, with_spark)
+    query.add_argument("name", choices=ready_made_queries(), metavar="name", help="see `list`")
+    query.add_argument("dataset", help="the folder of input tables")
+    query.add_argument("--save", metavar="PATH", help="store the whole result in this new folder")
     return parser
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
-    """Run the job that the command line names."""
-    options = _parser().parse_args(arguments)
+    """Do what the command line says."""
+    parser = _parser()
+    options = parser.parse_args(arguments)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("eventstrata").setLevel(logging.INFO)
-    options.job(build_session(local_cores=options.local), options.config, options)
+    if not options.needs_site:
+        options.action(options)
+        return
+    try:
+        settings = _site_settings(options)
+    except ValueError as error:
+        parser.error(str(error))
+    options.action(Site(_session(options), **settings), options)

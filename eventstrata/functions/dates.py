@@ -1,5 +1,7 @@
 """Calendar expressions whose results don't depend on the session's time zone."""
 
+from datetime import timedelta
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -30,6 +32,11 @@ def within(seconds: int, earlier: Column | str, later: Column | str) -> Column:
     return F.unix_micros(later) - F.unix_micros(earlier) <= seconds * MICROS_PER_SECOND
 
 
+def shifted(instant: Column | str, span: timedelta) -> Column:
+    """`instant` plus an exact `span`; adding an interval would follow the session's wall clock."""
+    return F.timestamp_micros(F.unix_micros(instant) + span // timedelta(microseconds=1))
+
+
 def strict_date(text: Column) -> Column:
     """The date if `text` is exactly a real yyyy-MM-dd date, else null."""
     return F.when(text.rlike(r"\A(?!0000)\d{4}-\d\d-\d\d\z"), text.try_cast("date"))

@@ -7,14 +7,13 @@ STRICT_JSON = {"mode": "PERMISSIVE", "allowSingleQuotes": "false"}
 
 _END_MARK = "end of line"
 
-# The JSON type that each possible first character announces; anything else starts a number.
-_TYPE_BY_FIRST_CHARACTER = {
-    '"': "string",
-    "{": "object",
-    "[": "array",
-    "t": "boolean",
-    "f": "boolean",
-    "n": "null",
+# The JSON types by Spark's names for them; any other name is that of a number.
+_JSON_TYPES = {
+    "STRING": "string",
+    "BOOLEAN": "boolean",
+    "VOID": "null",
+    "OBJECT": "object",
+    "ARRAY": "array",
 }
 
 
@@ -48,8 +47,16 @@ def json_objects(line: Column) -> Column:
     )
 
 
-def json_type(variant: Column) -> Column:
-    """Name a variant's JSON type: string, number, boolean, null, object or array."""
-    first = F.substring(F.to_json(variant), 1, 1)
-    types = F.create_map(*(F.lit(x) for pair in _TYPE_BY_FIRST_CHARACTER.items() for x in pair))
-    return F.when(variant.isNull(), "null").otherwise(F.coalesce(types[first], F.lit("number")))
+def json_objects_among_others(line: Column) -> Column:
+    """As `json_objects`, but an array may have other elements too, which are left out."""
+    elements = F.transform(F.from_json(line, "array<variant>", STRICT_JSON), lambda v: F.to_json(v))
+    objects = F.filter(elements, lambda text: text.startswith("{"))
+    is_array = line.rlike(r"\A\s*\[") & is_complete_json(line)
+    return F.coalesce(json_objects(line), F.when(is_array, objects))
+
+
+def json_type(variant_schema: Column) -> Column:
+    """The JSON type of a value, given what `schema_of_variant` says of it."""
+    name = F.substring_index(F.coalesce(variant_schema, F.lit("VOID")), "<", 1)
+    types = F.create_map(*(F.lit(text) for pair in _JSON_TYPES.items() for text in pair))
+    return F.coalesce(types[name], F.lit("number"))

@@ -1,5 +1,6 @@
 """Jobs that correct what is already stored."""
 
+from collections.abc import Callable
 from datetime import date, timedelta
 
 from pyspark.sql import DataFrame
@@ -10,6 +11,7 @@ from eventstrata.operators.dedup import clean
 from eventstrata.operators.enrich import enrich_again, user_changes
 from eventstrata.operators.merge import merge_by_date
 from eventstrata.operators.quarantine import repaired_events
+from eventstrata.operators.skew import fits_broadcast
 from eventstrata.runtime import materialise
 from eventstrata.schemas import REPLAYED
 from eventstrata.sources.events import STANDARD_FORMAT, EventFormat
@@ -38,14 +40,22 @@ def replay_quarantine(
     return merge_by_date(bronze, batch.withColumn(REPLAYED.name, F.lit(True)))
 
 
-def reenrich(silver: DatedTable, users: DataFrame) -> DataFrame:
+def reenrich(
+    silver: DatedTable,
+    users: DataFrame,
+    publish: Callable[[DataFrame, Dates], None] | None = None,
+) -> DataFrame:
     """Carry corrected users into stored silver, and return the rows that changed.
 
-    Only dates that hold a changed row are rewritten.
+    Only dates that hold a changed row are rewritten. `publish`, such as that of a lake, gets their
+    new rows first, because once silver has them a restarted job would find nothing left to do.
     """
     # The list is stored first, since the rewrite replaces the files that it is computed from.
     changes = materialise(user_changes(silver.read(), users), "user-changes")
     dates = distinct_dates(changes)
     if dates:
-        silver.replace(enrich_again(silver.read_evolved(dates), users))
+        rows = enrich_again(silver.read_evolved(dates), users)
+        if publish:
+            publish(rows, dates)
+        silver.replace(rows, grouped=fits_broadcast(users))
     return changes

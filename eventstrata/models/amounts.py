@@ -64,7 +64,10 @@ class AmountModel:
         ).first()
 
         level = (F.sum("own_level") + PRIOR_BUYERS * overall) / (F.count("*") + PRIOR_BUYERS)
-        countries = _with_country(buyers, users).groupBy("country").agg(level.alias("country_level"))
+        residents = buyers.join(users.select("user_id", "country"), "user_id", "left")
+        countries = residents.groupBy(country_or_unknown().alias("country")).agg(
+            level.alias("country_level")
+        )
         return cls(overall, prior_purchases, countries, buyers.drop("variance"))
 
     def fill(self, deliveries: DataFrame, users: DataFrame) -> DataFrame:
@@ -77,11 +80,8 @@ class AmountModel:
         base = F.coalesce("country_level", F.lit(self.overall))
         trust = F.col("own_purchases") / (F.col("own_purchases") + self.prior_purchases)
         estimate = F.exp(base + F.coalesce(trust * (F.col("own_level") - base), F.lit(0.0)))
-        return lookup(known, self.countries, "country").select(
-            *columns, estimate.alias("estimate"), F.coalesce("value", estimate).alias("filled_value")
+        return (
+            lookup(known, self.countries, "country")
+            .select(*columns, estimate.alias("estimate"))
+            .withColumn("filled_value", F.coalesce("value", "estimate"))
         )
-
-
-def _with_country(buyers: DataFrame, users: DataFrame) -> DataFrame:
-    joined = buyers.join(users.select("user_id", "country"), "user_id", "left")
-    return joined.withColumn("country", country_or_unknown())

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from eventstrata.functions.dates import HOUR, MINUTE, time_bucket
 from eventstrata.functions.values import is_finite, is_purchase, sum_or_zero
 from eventstrata.operators.engagement import user_events
-from eventstrata.runtime import materialise
+from eventstrata.runtime import checkpointed
 from eventstrata.schemas import CLICK, VIEW
 
 TRAITS = (
@@ -56,7 +56,7 @@ def unusual_accounts(bronze: DataFrame, top: int = 100) -> DataFrame:
 
 def score_accounts(bronze: DataFrame) -> DataFrame:
     """Every account's `score`, and the trait in which it is furthest from the norm."""
-    accounts = _traits(materialise(_totals(bronze), "accounts"))
+    accounts = checkpointed(_traits(checkpointed(_totals(bronze))))
     centre, covariance = _moments(accounts)
     floor = np.diag(_VARIANCE_FLOOR * covariance.diagonal() + 1e-12)
     for _ in range(REFITS):
@@ -80,7 +80,7 @@ def score_accounts(bronze: DataFrame) -> DataFrame:
 
 
 def _totals(bronze: DataFrame) -> DataFrame:
-    """One row of counts per account, reduced from minutes to hours to the whole history."""
+    """One row of counts per account, reduced from minutes to days to the whole history."""
     amount = F.when(is_purchase() & is_finite("value") & (F.col("value") > 0), F.log1p("value"))
     counts = {
         "events": F.count("*"),
@@ -102,12 +102,16 @@ def _totals(bronze: DataFrame) -> DataFrame:
         *(F.max(name).alias(name) for name in ("peak", "largest")),
     ]
     hour = F.floor(F.col("minute") / (HOUR // MINUTE))
-    hours = minutes.groupBy("user_id", hour.alias("hour")).agg(*merged)
-    at_clock_hour = (F.count_if(F.pmod("hour", F.lit(24)) == clock) for clock in range(24))
-    return hours.groupBy("user_id").agg(
+    # Bit n of `hours` says whether the account was active in that day's hour n.
+    hour_bit = F.call_function("shiftleft", F.lit(1), F.pmod(hour, F.lit(24)).cast("int"))
+    days = minutes.groupBy("user_id", F.floor(hour / 24)).agg(
+        *merged, F.bit_or(hour_bit).alias("hours")
+    )
+    at_clock_hour = (F.sum(F.bit_get("hours", F.lit(clock))) for clock in range(24))
+    return days.groupBy("user_id").agg(
         *merged,
-        F.count("*").alias("active_hours"),
-        F.size(F.collect_set(F.floor(F.col("hour") / 24))).cast("long").alias("active_days"),
+        F.sum(F.bit_count("hours")).alias("active_hours"),
+        F.count("*").alias("active_days"),
         F.greatest(*at_clock_hour).alias("days_at_usual_hour"),
     )
 
@@ -142,8 +146,10 @@ def _moments(accounts: DataFrame) -> tuple[np.ndarray, np.ndarray]:
     size = len(TRAITS)
     rows, columns = np.triu_indices(size)
     products = (f"{TRAITS[i]} * {TRAITS[j]}" for i, j in zip(rows, columns, strict=True))
-    averages = accounts.selectExpr(*(f"coalesce(avg({x}), 0)" for x in (*TRAITS, *products))).first()
-    centre, second = np.array(averages[:size]), np.zeros((size, size))
+    sums = (f"coalesce(sum({term}), 0)" for term in (*TRAITS, *products))
+    count, *totals = accounts.selectExpr("count(*)", *sums).first()
+    averages = np.array(totals) / max(count, 1)
+    centre, second = averages[:size], np.zeros((size, size))
     second[rows, columns] = second[columns, rows] = averages[size:]
     return centre, second - np.outer(centre, centre)
 
@@ -153,7 +159,7 @@ def _distance(centre: np.ndarray, covariance: np.ndarray) -> Column:
     whitening = np.linalg.inv(np.linalg.cholesky(covariance))
     offsets = [F.col(trait) - mean for trait, mean in zip(TRAITS, centre.tolist(), strict=True)]
     axes = (
-        reduce(add, (offset * weight for offset, weight in zip(offsets, row, strict=True) if weight))
-        for row in np.tril(whitening).tolist()
+        reduce(add, (offset * weight for offset, weight in zip(offsets, row[:number])))
+        for number, row in enumerate(whitening.tolist(), start=1)
     )
     return F.sqrt(reduce(add, (axis**2 for axis in axes)))

@@ -62,7 +62,7 @@ def _clip_in_task(histogram: pd.DataFrame) -> pd.DataFrame:
 
 
 def _clip_across_tasks(histogram: DataFrame) -> DataFrame:
-    """What remains of a country is always a range of values, so only that range is carried along."""
+    """What remains of a country is always a range of values, so only that range is carried on."""
     value, count = F.col("value"), F.col("count")
 
     def describe(values: DataFrame, *keys: str) -> DataFrame:

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from eventstrata.operators.skew import lookup
-from eventstrata.runtime import materialise
+from eventstrata.runtime import checkpointed, materialise
 from eventstrata.sources.table import DatedTable, Dates, distinct_dates
 
 MAX_ROWS_PER_FILE = 1_000_000
@@ -26,7 +26,7 @@ def layout(table: DatedTable) -> DataFrame:
 
 def compact_and_report(table: DatedTable, max_rows: int = MAX_ROWS_PER_FILE) -> DataFrame:
     """Compact a table of events; per date, its files before and after and what it then holds."""
-    before = materialise(layout(table).select("event_date", F.col("files").alias("before")), "files")
+    before = checkpointed(layout(table).select("event_date", F.col("files").alias("before")))
     compact(table, max_rows)
     after = layout(table)
     return before.join(after, before.event_date.eqNullSafe(after.event_date)).select(

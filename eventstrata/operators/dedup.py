@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from eventstrata.functions.dates import calendar_date
 from eventstrata.functions.values import column_named
+from eventstrata.operators.skew import lookup
+from eventstrata.runtime import materialise
 
 # Versions of one event are compared by these columns, as delivered; the greatest wins.
 VERSION_ORDER = ("event_ts", "value", "user_id", "event_type")
@@ -46,6 +48,16 @@ def latest_versions(events: DataFrame, **summaries: Column) -> DataFrame:
     return keep_greatest(events, ["event_id"], VERSION_ORDER, **summaries)
 
 
+def repeated_rows(events: DataFrame) -> DataFrame:
+    """The rows whose non-null `event_id` occurs more than once.
+
+    Nearly all ids come once, so counting them alone first keeps most rows out of later shuffles.
+    """
+    ids = events.where(F.col("event_id").isNotNull()).groupBy("event_id").count()
+    repeated = materialise(ids.where(F.col("count") > 1).toDF("event_id", "_copies"), "repeats")
+    return lookup(events, repeated, "event_id").where(F.isnotnull("_copies")).drop("_copies")
+
+
 def with_event_date(events: DataFrame, zone: str = "UTC") -> DataFrame:
     """Add `event_date`, the day of `event_ts` in `zone`; null for an event without a time."""
     return events.withColumn("event_date", calendar_date("event_ts", zone))

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from eventstrata.functions.values import is_filled
+from eventstrata.operators.dedup import repeated_rows
 from eventstrata.operators.skew import lookup
 from eventstrata.runtime import materialise
 
@@ -15,13 +16,10 @@ def linked_users(deliveries: DataFrame) -> DataFrame:
     the links grow with the rows and never with the square of a group.
     """
     named = deliveries.where(is_filled("user_id"))
-    senders = named.where(is_filled("event_id")).select("event_id", "user_id").distinct()
-    shared_events = (
-        senders.groupBy("event_id")
-        .agg(F.min("user_id").alias("low"), F.count("*").alias("senders"))
-        .where(F.col("senders") > 1)
-    )
-    links = lookup(senders, shared_events, "event_id").select(F.col("user_id").alias("high"), "low")
+    shared = repeated_rows(named.where(is_filled("event_id")).select("event_id", "user_id"))
+    senders = materialise(shared.distinct(), "senders")
+    least = senders.groupBy("event_id").agg(F.min("user_id").alias("low"))
+    links = lookup(senders, least, "event_id").select(F.col("user_id").alias("high"), "low")
     members = components(links.where(F.col("high") > F.col("low"))).toDF("user_id", "group_id")
 
     sizes = members.groupBy("group_id").agg((F.count("*") + 1).alias("group_size"))

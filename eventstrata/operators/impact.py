@@ -1,4 +1,4 @@
-"""What a batch would do to the stored layers, worked out without changing them."""
+"""What deliveries do to the stored layers, worked out without changing them."""
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -9,7 +9,7 @@ from eventstrata.operators.dedup import VERSION_ORDER
 from eventstrata.operators.enrich import enrich
 from eventstrata.operators.gold import GRAIN, country_daily
 from eventstrata.operators.merge import resolve
-from eventstrata.runtime import materialise
+from eventstrata.runtime import checkpointed
 from eventstrata.sources.table import DatedTable, distinct_dates
 
 VALUE_TOLERANCE = 0.001
@@ -25,7 +25,7 @@ _FIGURES = {
 
 def merge_size(table: DatedTable, batch: DataFrame) -> DataFrame:
     """Per date that a batch touches, its rows and the history that a merge would rewrite."""
-    incoming = materialise(batch.groupBy("event_date").agg(F.count("*").alias("batch_rows")), "dates")
+    incoming = checkpointed(batch.groupBy("event_date").agg(F.count("*").alias("batch_rows")))
     stored = table.read(distinct_dates(incoming)).select("event_date", "value")
     return (
         incoming.unionByName(stored, allowMissingColumns=True)
@@ -71,9 +71,39 @@ def restatement(batch: DataFrame, stored: DataFrame, users: DataFrame) -> DataFr
 
     Only dates that the batch touches can change, so no others are enriched or aggregated.
     """
-    touched = stored.where(is_among("event_date", distinct_dates(batch)))
-    before, after = touched, resolve(batch, touched)
-    return changed_figures(country_daily(enrich(before, users)), country_daily(enrich(after, users)))
+    batch = checkpointed(batch)
+    before = stored.where(is_among("event_date", distinct_dates(batch)))
+    after = resolve(batch, before)
+    return changed_figures(*(country_daily(enrich(rows, users)) for rows in (before, after)))
+
+
+def revision_history(deliveries: DataFrame) -> DataFrame:
+    """How each date's number of events changed from delivery to delivery.
+
+    An event counts on the date of its latest version so far. `added` are the events that a
+    delivery brings to a date, `withdrawn` those that it moves away, and `final_share` compares
+    the date's `total_events` then with those in the end.
+    """
+    timed = deliveries.where(F.col("event_id").isNotNull() & F.col("event_ts").isNotNull())
+    # An id has at most one row per day of delivery here, however often it was sent.
+    sent = timed.groupBy("event_id", "batch_date").agg(F.max(calendar_date("event_ts")).alias("to"))
+    earlier = (
+        Window.partitionBy("event_id")
+        .orderBy("batch_date")
+        .rowsBetween(Window.unboundedPreceding, -1)
+    )
+    whole_date = Window.partitionBy("event_date")
+    net = F.sum(F.col("added") - F.col("withdrawn"))
+    return (
+        sent.withColumn("from", F.max("to").over(earlier))
+        .where(F.isnull("from") | (F.col("to") > F.col("from")))
+        .select("batch_date", F.posexplode(F.array("to", "from")).alias("leaves", "event_date"))
+        .where(F.col("event_date").isNotNull())
+        .groupBy("event_date", "batch_date")
+        .agg(F.sum(1 - F.col("leaves")).alias("added"), F.sum("leaves").alias("withdrawn"))
+        .withColumn("total_events", net.over(whole_date.orderBy("batch_date")))
+        .withColumn("final_share", F.try_divide("total_events", net.over(whole_date)))
+    )
 
 
 def changed_figures(before: DataFrame, after: DataFrame) -> DataFrame:

@@ -115,7 +115,8 @@ def top_spenders(days: DataFrame, places: int = 10) -> DataFrame:
     """
     # The inner rounding removes the noise of adding doubles, which could tip an exact half.
     spent = F.round(F.round(F.sum("purchase_value"), 8), 2)
-    ranking = Window.partitionBy("week_start", "country").orderBy(F.desc("purchase_value"), "user_id")
+    league = Window.partitionBy("week_start", "country")
+    ranking = league.orderBy(F.desc("purchase_value"), "user_id")
     return (
         days.groupBy(week_start("event_date").alias("week_start"), "country", "user_id")
         .agg(F.sum("purchases").alias("purchases"), spent.alias("purchase_value"))

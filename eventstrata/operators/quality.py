@@ -4,8 +4,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from eventstrata.functions.dates import calendar_date
-from eventstrata.functions.json_lines import STRICT_JSON, json_objects, json_type
-from eventstrata.operators.dedup import VERSION_ORDER, with_event_date
+from eventstrata.functions.json_lines import STRICT_JSON, json_objects_among_others, json_type
+from eventstrata.operators.dedup import VERSION_ORDER, repeated_rows, with_event_date
 from eventstrata.schemas import EVENT
 from eventstrata.sources.events import REASONS, is_corrupt
 
@@ -38,20 +38,24 @@ def delivery_quality(records: DataFrame, alert_percent: int = 3) -> DataFrame:
 
 def field_drift(lines: DataFrame) -> DataFrame:
     """How many objects carry each top-level field and JSON type per day, and since when."""
+    objects = json_objects_among_others(F.col("line"))
     entries = F.map_entries(F.from_json("text", "map<string,variant>", STRICT_JSON))
     since_ever = Window.partitionBy("field_name", "json_type")
     return (
-        lines.select("batch_date", F.explode(json_objects(F.col("line"))).alias("text"))
-        .select("batch_date", F.inline(F.array_distinct(F.transform(entries, _name_and_type))))
+        lines.select("batch_date", F.explode(objects).alias("text"))
+        # Producers send few shapes of object, so these are counted before they are taken apart.
+        .groupBy("batch_date", F.transform(entries, _name_and_type).alias("shape"))
+        .count()
+        .select("batch_date", "count", F.inline(F.array_distinct(F.transform("shape", _as_json))))
         .groupBy("batch_date", "field_name", "json_type")
-        .agg(F.count("*").alias("objects"))
+        .agg(F.sum("count").alias("objects"))
         .withColumn("declared", F.col("field_name").isin(EVENT.names))
         .withColumn("first_seen", F.min("batch_date").over(since_ever))
     )
 
 
 def column_profile(deliveries: DataFrame) -> DataFrame:
-    """Nulls, empty texts and exact distinct values of each event column per delivery, in one scan."""
+    """Nulls, empty texts and exact distinct values of each column per delivery, in one scan."""
 
     def cell(name: str, kind: str) -> Column:
         # One slot per type, so that values are compared as they are and not as text.
@@ -79,7 +83,7 @@ def column_profile(deliveries: DataFrame) -> DataFrame:
 def repeated_ids(deliveries: DataFrame) -> DataFrame:
     """Each id delivered more than once, as an `exact_copy`, `moved` in date or in `conflict`."""
     versions = (
-        deliveries.where(F.col("event_id").isNotNull())
+        repeated_rows(deliveries)
         .groupBy("event_id", *VERSION_ORDER)
         .agg(
             F.count("*").alias("copies"),
@@ -99,7 +103,7 @@ def repeated_ids(deliveries: DataFrame) -> DataFrame:
         .when(F.col("event_dates") > 1, "moved")
         .otherwise("conflict")
     )
-    return ids.where(F.col("copies") > 1).withColumn("kind", kind)
+    return ids.withColumn("kind", kind)
 
 
 def arrival_lags(deliveries: DataFrame) -> DataFrame:
@@ -117,4 +121,8 @@ def arrival_lags(deliveries: DataFrame) -> DataFrame:
 
 
 def _name_and_type(entry: Column) -> Column:
-    return F.struct(entry["key"].alias("field_name"), json_type(entry["value"]).alias("json_type"))
+    return F.struct(entry["key"].alias("name"), F.schema_of_variant(entry["value"]).alias("type"))
+
+
+def _as_json(field: Column) -> Column:
+    return F.struct(field["name"].alias("field_name"), json_type(field["type"]).alias("json_type"))

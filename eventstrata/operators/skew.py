@@ -2,11 +2,11 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from eventstrata.functions.dates import HOUR, time_bucket
-from eventstrata.functions.values import is_among
+from eventstrata.functions.values import column_named, is_among
 from eventstrata.runtime import materialise
 
 # Session setting: the number of rows from which a group is too large for one task.
@@ -16,7 +16,10 @@ DEFAULT_CROWDED_ROWS = 250_000
 MAX_CROWDED_KEYS = 10_000
 _SAMPLED_ROWS_PER_CROWD = 100
 
-# The slice of rows without a time, which come before all others.
+# The slice of a key that stays in one piece.
+WHOLE = 1 << 62
+
+# The slice of a crowded key's rows without a time, which come before all its others.
 _TIMELESS = -(1 << 62)
 
 
@@ -26,20 +29,14 @@ def fits_broadcast(rows: DataFrame) -> bool:
     return size <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()
 
 
-def crowded_keys(rows: DataFrame, key: str, *within: str) -> list:
-    """The values of `key` that form a group too large for one task, together with `within`.
+def crowded_keys(rows: DataFrame, key: str) -> list:
+    """The values of `key` that have too many rows for one task.
 
-    Sizes are estimated from a sample, and at most MAX_CROWDED_KEYS are returned, largest first.
-    Callers use them only to choose a route for each row, never to decide a result.
+    Sizes are estimated from a sample, and only the MAX_CROWDED_KEYS largest are returned, which
+    leaves no other key more than that fraction of the rows. Callers use them only to choose a
+    route for each row, never to decide a result.
     """
-    if fits_broadcast(rows):
-        return []
-    crowd = int(rows.sparkSession.conf.get(CROWDED_ROWS_SETTING, str(DEFAULT_CROWDED_ROWS)))
-    fraction = min(1.0, _SAMPLED_ROWS_PER_CROWD / crowd)
-    sizes = rows.select(key, *within).sample(fraction, seed=0).groupBy(key, *within).count()
-    crowded = sizes.where(F.col("count") >= crowd * fraction)
-    largest = crowded.groupBy(key).agg(F.max("count").alias("count")).orderBy(F.desc("count"))
-    return [row[key] for row in largest.limit(MAX_CROWDED_KEYS).collect()]
+    return list(_crowds(rows, key, part=F.lit(0)))
 
 
 def lookup(facts: DataFrame, dimension: DataFrame, key: str) -> DataFrame:
@@ -49,26 +46,51 @@ def lookup(facts: DataFrame, dimension: DataFrame, key: str) -> DataFrame:
     which rows with a crowded or null key bypass: they stay in their tasks and meet a broadcast of
     just their dimension rows, of which there are at most MAX_CROWDED_KEYS.
     """
+    added = (name for name in dimension.columns if name != key)
+    columns = [column_named(name) for name in (*facts.columns, *added)]
     if fits_broadcast(dimension):
-        return facts.join(F.broadcast(dimension), key, "left")
+        return facts.join(F.broadcast(dimension), key, "left").select(columns)
     stays = is_among(key, [None, *crowded_keys(facts, key)])
     in_place = facts.where(stays).join(F.broadcast(dimension.where(stays)), key, "left")
-    return facts.where(~stays).join(dimension, key, "left").unionByName(in_place)
+    return facts.where(~stays).join(dimension, key, "left").unionByName(in_place).select(columns)
 
 
 def with_slices(rows: DataFrame, key: str, order: Sequence[str]) -> DataFrame:
     """Add `slice`, which cuts each key's ordered rows into runs that one task can handle.
 
-    `order` starts with a timestamp, and within a key `slice` never falls along it. A slice is
-    normally an hour. A key that crowds even a single hour is cut into even ranges of the whole
-    order instead, which also parts rows of the same instant.
+    `order` starts with a timestamp, and within a key `slice` never falls along it. An ordinary key
+    has the single slice WHOLE, and a crowded one a slice per hour. A key that crowds even an hour
+    is cut into even ranges of the whole order, which also parts rows of the same instant.
     """
-    hourly = rows.withColumn("slice", F.coalesce(time_bucket(order[0], HOUR), F.lit(_TIMELESS)))
-    crowded = crowded_keys(hourly, key, "slice")
-    if not crowded:
+    hour = F.coalesce(time_bucket(order[0], HOUR), F.lit(_TIMELESS))
+    crowds = _crowds(rows, key, part=hour)
+    if not crowds:
+        return rows.withColumn("slice", F.lit(WHOLE))
+    hourly = rows.withColumn("slice", F.when(is_among(key, crowds), hour).otherwise(WHOLE))
+    packed = [value for value, crowds_an_hour in crowds.items() if crowds_an_hour]
+    if not packed:
         return hourly
-    is_crowded = is_among(key, crowded)
-    ranges = rows.where(is_crowded).repartitionByRange(key, *order)
+    ranges = rows.where(is_among(key, packed)).repartitionByRange(key, *order)
     # Range bounds are drawn anew at each evaluation, so the outcome is stored.
     ranged = materialise(ranges.withColumn("slice", F.spark_partition_id()), "slices")
-    return hourly.where(~is_crowded).unionByName(ranged)
+    return hourly.where(~is_among(key, packed)).unionByName(ranged)
+
+
+def _crowds(rows: DataFrame, key: str, part: Column) -> dict:
+    """The crowded values of `key`, each with whether one `part` of it is crowded by itself."""
+    if fits_broadcast(rows):
+        return {}
+    crowd = int(rows.sparkSession.conf.get(CROWDED_ROWS_SETTING, str(DEFAULT_CROWDED_ROWS)))
+    fraction = min(1.0, _SAMPLED_ROWS_PER_CROWD / crowd)
+    sample = rows.select(key, part.alias("part")).sample(fraction, seed=0)
+    size = F.col("count") / fraction
+    largest = (
+        sample.groupBy(key, "part")
+        .count()
+        .groupBy(key)
+        .agg(F.sum(size).alias("size"), F.max(size).alias("largest_part"))
+        .where(F.col("size") >= crowd)
+        .orderBy(F.desc("size"))
+        .limit(MAX_CROWDED_KEYS)
+    )
+    return {row[key]: row.largest_part >= crowd for row in largest.collect()}

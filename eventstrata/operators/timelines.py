@@ -1,7 +1,8 @@
 """Look backwards and forwards along each key's rows in time order.
 
-Windows run over one slice of one key at a time. What crosses a slice boundary is worked out from
-one summary row per slice, so no task ever sorts all rows of a busy key.
+Windows run over one slice of one key at a time. For the few keys that have several slices, what
+crosses a boundary is worked out from one summary row per slice, so no task ever sorts all rows of
+a busy key.
 """
 
 from collections.abc import Sequence
@@ -9,7 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from eventstrata.operators.skew import with_slices
+from eventstrata.operators.skew import WHOLE, with_slices
 
 
 def as_of_join(events: DataFrame, states: DataFrame, key: str, time: str) -> DataFrame:
@@ -32,7 +33,8 @@ def as_of_join(events: DataFrame, states: DataFrame, key: str, time: str) -> Dat
         Window.partitionBy(key).orderBy("slice").rowsBetween(Window.unboundedPreceding, -1)
     )
     carried_in = (
-        timeline.groupBy(key, "slice")
+        timeline.where(F.col("slice") != WHOLE)
+        .groupBy(key, "slice")
         .agg(F.max("state").alias("state"), F.bool_or("is_event").alias("has_events"))
         .withColumn("state", latest.over(earlier_slices))
         .where(F.col("has_events") & F.col("state").isNotNull())
@@ -61,7 +63,8 @@ def with_successor(rows: DataFrame, key: str, order: Sequence[str]) -> DataFrame
     position = F.struct(*order)
     # The first row of each slice is lent to the slice before it, where it sorts last.
     lent = (
-        sliced.groupBy(key, "slice")
+        sliced.where(F.col("slice") != WHOLE)
+        .groupBy(key, "slice")
         .agg(F.min(position).alias("first"))
         .withColumn("slice", F.lag("slice").over(Window.partitionBy(key).orderBy("slice")))
         .where(F.col("slice").isNotNull())

@@ -91,6 +91,27 @@ def country_causes(bronze: DataFrame, users: DataFrame) -> DataFrame:
     )
 
 
+def near_misses(events: DataFrame, users: DataFrame) -> DataFrame:
+    """The unlisted user ids that would match a listed one but for padding, case or leading zeros.
+
+    `listed_user_id` is the least such user and `candidates` their number, so a mapping is safe
+    where that is 1.
+    """
+    bare = F.lower(F.trim("user_id"))
+    likeness = F.regexp_replace(bare, r"\A0+(?=\d+\z)", "").alias("likeness")
+    listed = users.groupBy(likeness).agg(
+        F.min("user_id").alias("listed_user_id"), F.count("*").alias("candidates")
+    )
+    unlisted = (
+        events.where(bare != "")
+        .groupBy("user_id")
+        .agg(F.count("*").alias("row_count"))
+        .join(users, "user_id", "anti")
+    )
+    matched = unlisted.select("*", likeness).join(listed, "likeness")
+    return matched.select("user_id", "listed_user_id", "candidates", "row_count")
+
+
 def country_as_of(events: DataFrame, users: DataFrame, updates: DataFrame) -> DataFrame:
     """Add the `country` that each event's user had when it happened, and its `update_id`."""
     states = _country_states(users, updates).withColumnRenamed("changed_at", "event_ts")
@@ -106,7 +127,8 @@ def country_history(users: DataFrame, updates: DataFrame) -> DataFrame:
     one country are found within slices of time and then connected, so that a user with very many
     updates is shared among tasks.
     """
-    states = keep_greatest(_country_states(users, updates), ["user_id", "changed_at"], ["update_id"])
+    states = _country_states(users, updates)
+    states = keep_greatest(states, ["user_id", "changed_at"], ["update_id"])
     in_slice = Window.partitionBy("user_id", "slice").orderBy("changed_at")
     runs = (
         with_slices(states, "user_id", ["changed_at"])

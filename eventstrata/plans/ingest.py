@@ -9,7 +9,6 @@ from eventstrata.operators.quarantine import quarantine_corrupt, rejected_lines
 from eventstrata.operators.users import typed_users
 from eventstrata.plans import sql_terms as sql
 from eventstrata.plans.inputs import Inputs, new_lake, new_quarantine
-from eventstrata.runtime import side_by_side
 from eventstrata.schemas import EVENT, REPLAYED
 from eventstrata.sources.events import EventFormat, read_events
 from eventstrata.sources.inference import infer_event_schema
@@ -101,7 +100,7 @@ FROM {sql.records()} WHERE reason IS NOT NULL"""
 def quarantine_accumulate(spark: SparkSession, data_dir: str) -> DataFrame:
     """The distinct lines that two successive runs leave in one quarantine, each with its reason."""
     inputs, quarantine = Inputs(spark, data_dir), new_quarantine(spark)
-    for path in side_by_side(spark, inputs.first_run_files, inputs.second_run_files):
+    for path in inputs.files_of_two_runs():
         quarantine_corrupt(quarantine, read_events(spark, path))
     return rejected_lines(quarantine.read())
 

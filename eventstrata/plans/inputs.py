@@ -1,6 +1,7 @@
 """The starting points that several queries share."""
 
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,7 +13,7 @@ from eventstrata.operators.enrich import enrich, enrich_days
 from eventstrata.operators.quarantine import quarantine_table
 from eventstrata.operators.users import apply_updates, user_dimension
 from eventstrata.operators.volume import daily_volume
-from eventstrata.runtime import materialise, new_workspace
+from eventstrata.runtime import materialise, new_workspace, side_by_side
 from eventstrata.sources.dataset import Dataset
 from eventstrata.sources.landing import land_event_lines, land_user_lines
 from eventstrata.sources.table import DatedTable
@@ -56,18 +57,27 @@ class Inputs(Dataset):
         """The stored events per day and country, computed once for several passes."""
         return materialise(daily_volume(self.user_days()), "volume")
 
+    def stored_lake(self) -> Lake:
+        """A new lake whose bronze holds the stored events, with silver and gold to match."""
+        lake = new_lake(self.spark)
+        lake.bronze.replace(self.history())
+        lake.rebuild(lake.bronze.dates(), self.users())
+        return lake
+
     def event_files(self, lines: DataFrame | None = None) -> str:
         """A new JSON-lines folder that holds all event lines, or those given."""
         lines = self.event_lines() if lines is None else lines
         return land_event_lines(lines, new_workspace(self.spark, "events"))
 
-    def first_run_files(self) -> str:
-        """A new JSON-lines folder with the deliveries before SECOND_RUN_FROM."""
-        return self.event_files(self.event_lines().where(F.col("batch_date") < SECOND_RUN_FROM))
+    def lines_of_two_runs(self) -> tuple[DataFrame, DataFrame]:
+        """The event lines delivered before SECOND_RUN_FROM, and those from then on."""
+        lines, is_first = self.event_lines(), F.col("batch_date") < SECOND_RUN_FROM
+        return lines.where(is_first), lines.where(~is_first)
 
-    def second_run_files(self) -> str:
-        """A new JSON-lines folder with the deliveries from SECOND_RUN_FROM on."""
-        return self.event_files(self.event_lines().where(F.col("batch_date") >= SECOND_RUN_FROM))
+    def files_of_two_runs(self) -> list[str]:
+        """A new JSON-lines folder for each of `lines_of_two_runs`."""
+        steps = (partial(self.event_files, lines) for lines in self.lines_of_two_runs())
+        return side_by_side(self.spark, *steps)
 
     def user_files(self) -> str:
         """A new folder that holds the users CSV."""

@@ -4,13 +4,16 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
+from eventstrata.jobs.removal import erase_users, sweep_outdated_copies
 from eventstrata.jobs.repair import backfill, reenrich
 from eventstrata.operators.dedup import clean
 from eventstrata.operators.enrich import enrich
+from eventstrata.operators.expectations import rule_violations
 from eventstrata.operators.gold import country_daily, days_to_purchase
+from eventstrata.operators.sessions import bursts
 from eventstrata.plans import sql_terms as sql
-from eventstrata.plans.inputs import Inputs, new_lake
-from eventstrata.runtime import side_by_side
+from eventstrata.plans.activity import BURST_USERS_SQL
+from eventstrata.plans.inputs import Inputs, new_lake, new_quarantine
 
 REPORTING_ZONE = "America/New_York"
 
@@ -53,6 +56,26 @@ FROM {sql.SILVER} o JOIN {_CORRECTED_SILVER} n
 WHERE o.country <> n.country OR o.signup_date IS DISTINCT FROM n.signup_date"""
 
 
+def silver_expectations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per day, the silver rows that break each rule of good data, such as having a known user."""
+    return rule_violations(Inputs(spark, data_dir).silver())
+
+
+SILVER_EXPECTATIONS_SQL = f"""
+WITH counts AS (
+    SELECT event_date, count(*) AS row_count,
+           count(*) FILTER (coalesce(event_id, '') = '') AS has_event_id,
+           count(*) FILTER (coalesce(user_id, '') = '') AS has_user_id,
+           count(*) FILTER (regexp_matches(coalesce(event_type, ''), '^ | $|^$')) AS has_tidy_type,
+           count(*) FILTER (NOT isfinite(value)) AS has_finite_value,
+           count(*) FILTER (country = 'UNKNOWN') AS has_country,
+           count(*) FILTER (event_date < signup_date) AS is_not_before_signup,
+           count(*) FILTER (is_purchase AND value = 0) AS is_not_a_free_purchase
+    FROM {sql.SILVER} GROUP BY 1)
+SELECT event_date, rule, violations, row_count, violations / row_count AS violation_share
+FROM (UNPIVOT counts ON COLUMNS('^(has|is)_') INTO NAME rule VALUE violations)"""
+
+
 def gold_country_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish daily events, value, purchases and distinct users per country."""
     table = new_lake(spark).country_daily
@@ -107,13 +130,8 @@ def medallion_day_backfill(
     spark: SparkSession, data_dir: str, first: date = BACKFILL_FIRST, last: date = BACKFILL_LAST
 ) -> DataFrame:
     """The activity table after the days `first` to `last` were rebuilt with corrected users."""
-    inputs, lake = Inputs(spark, data_dir), new_lake(spark)
-    side_by_side(
-        spark,
-        lambda: lake.bronze.replace(inputs.history()),
-        lambda: lake.silver.replace(inputs.silver()),
-    )
-    lake.publish(lake.silver.read())
+    inputs = Inputs(spark, data_dir)
+    lake = inputs.stored_lake()
     backfill(lake, inputs.corrected_users(), first, last)
     return lake.country_daily.read()
 
@@ -123,3 +141,31 @@ _IS_BACKFILLED = f"event_date BETWEEN DATE '{BACKFILL_FIRST}' AND DATE '{BACKFIL
 MEDALLION_DAY_BACKFILL_SQL = f"""
 SELECT * FROM {sql.activity(sql.SILVER)} WHERE NOT {_IS_BACKFILLED}
 UNION ALL SELECT * FROM {sql.activity(_CORRECTED_SILVER)} WHERE {_IS_BACKFILLED}"""
+
+
+def medallion_copy_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Both gold tables after the outdated copies of moved events were swept from every layer."""
+    lake = Inputs(spark, data_dir).stored_lake()
+    sweep_outdated_copies(lake)
+    return lake.gold()
+
+
+_LATEST_COPIES = f"""(
+    SELECT * FROM {sql.SILVER}
+    QUALIFY event_id IS NULL OR event_ts = max(event_ts) OVER (PARTITION BY event_id))"""
+
+MEDALLION_COPY_SWEEP_SQL = f"SELECT * FROM {sql.both_gold(_LATEST_COPIES)}"
+
+
+def medallion_user_erasure(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Both gold tables after some users, here those flagged as scripts, left every layer."""
+    lake = Inputs(spark, data_dir).stored_lake()
+    erase_users(lake, new_quarantine(spark), bursts(lake.bronze.read()).where("flagged"))
+    return lake.gold()
+
+
+_WITHOUT_SCRIPTS = f"""(
+    SELECT * FROM {sql.SILVER}
+    ANTI JOIN (SELECT user_id FROM ({BURST_USERS_SQL}) WHERE flagged) USING (user_id))"""
+
+MEDALLION_USER_ERASURE_SQL = f"SELECT * FROM {sql.both_gold(_WITHOUT_SCRIPTS)}"

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from eventstrata.operators.dedup import latest_versions, normalise
 from eventstrata.operators.enrich import enrich
-from eventstrata.operators.impact import change_log, merge_size, restatement
+from eventstrata.operators.impact import change_log, merge_size, restatement, revision_history
 from eventstrata.operators.merge import merge_by_date, merge_by_key
 from eventstrata.plans import sql_terms as sql
 from eventstrata.plans.inputs import Inputs, new_lake
@@ -102,7 +102,7 @@ LEFT JOIN {sql.HISTORY} h ON b.event_date IS NOT DISTINCT FROM h.event_date GROU
 
 
 def merge_change_log(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What an upsert would do with each delivered event: insert, ignore, move, update or nothing."""
+    """What an upsert would do with each delivered event: insert, ignore, move or update it."""
     inputs = Inputs(spark, data_dir)
     return change_log(inputs.batch(), inputs.history())
 
@@ -141,3 +141,29 @@ WITH published AS {sql.activity(sql.SILVER)}, paired AS (
 SELECT * FROM paired WHERE event_date IN (SELECT event_date FROM published) AND (
     (events_before, purchases_before, users_before) <> (events_after, purchases_after, users_after)
     OR (value_before <> value_after AND abs(value_before - value_after) > 0.001))"""
+
+
+def gold_revision_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each day's number of events was revised by every delivery, and so when to trust it."""
+    return revision_history(Inputs(spark, data_dir).raw_events())
+
+
+GOLD_REVISION_HISTORY_SQL = f"""
+WITH sent AS (
+    SELECT event_id, batch_date, {sql.UTC_DATE} AS event_date FROM raw_events
+    WHERE event_id IS NOT NULL AND event_ts IS NOT NULL),
+snapshots AS (
+    SELECT d.batch_date, event_id, max(event_date) AS now,
+           max(event_date) FILTER (s.batch_date < d.batch_date) AS before
+    FROM (SELECT DISTINCT batch_date FROM sent) d JOIN sent s ON s.batch_date <= d.batch_date
+    GROUP BY 1, 2),
+figures AS (
+    SELECT event_date, batch_date,
+           count(*) FILTER (now = event_date AND before IS DISTINCT FROM now) AS added,
+           count(*) FILTER (now <> event_date) AS withdrawn,
+           count(*) FILTER (now = event_date) AS total_events
+    FROM (SELECT *, unnest(list_distinct([now, before])) AS event_date FROM snapshots)
+    GROUP BY 1, 2)
+SELECT *, total_events / nullif(arg_max(total_events, batch_date) OVER (PARTITION BY event_date), 0)
+          AS final_share
+FROM figures QUALIFY added + withdrawn > 0"""

@@ -28,14 +28,18 @@ def json_field_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 JSON_FIELD_DRIFT_SQL = f"""
-WITH fields AS (
-    SELECT batch_date, object, unnest(list_distinct(json_keys(object))) AS field_name
-    FROM {sql.records()})
+WITH elements AS (
+    SELECT batch_date,
+           unnest(if(json_type(line) = 'ARRAY', json_extract(line, '$[*]'), [line::JSON])) AS object
+    FROM (SELECT batch_date, if(json_valid(line), line, NULL) AS line FROM event_lines)),
+fields AS (
+    SELECT *, unnest(list_distinct(json_keys(object))) AS field_name FROM elements
+    WHERE json_type(object) = 'OBJECT')
 SELECT batch_date, field_name, kind AS json_type, count(*) AS objects,
        field_name IN {tuple(EVENT.names)} AS declared,
        min(batch_date) OVER (PARTITION BY field_name, kind) AS first_seen
 FROM (
-    SELECT *, json_type(object, '/' || replace(replace(field_name, '~', '~0'), '/', '~1')) AS found,
+    SELECT *, json_type(object, '/' || field_name.replace('~', '~0').replace('/', '~1')) AS found,
            CASE WHEN found = 'VARCHAR' THEN 'string'
                 WHEN found IN ('BIGINT', 'UBIGINT', 'DOUBLE') THEN 'number'
                 ELSE lower(found) END AS kind

@@ -7,10 +7,14 @@ from pyspark.sql import functions as F
 
 from eventstrata.jobs.medallion import RunHeldError, run
 from eventstrata.jobs.reconcile import reconcile, stored_counts
+from eventstrata.operators.users import user_dimension
 from eventstrata.plans import sql_terms as sql
 from eventstrata.plans.inputs import SECOND_RUN_FROM, Inputs, new_lake, new_quarantine
 from eventstrata.runtime import materialise, new_workspace, side_by_side
-from eventstrata.sources.events import read_events
+from eventstrata.sources.events import parse_lines, read_events, stream_lines
+from eventstrata.sources.landing import land_event_lines
+from eventstrata.sources.users import read_users
+from eventstrata.streaming.layers import medallion_stream
 
 _CSV_USERS = sql.dimension(sql.CSV_CELLS)
 _SILVER = sql.enriched(sql.ingested(), _CSV_USERS)
@@ -30,9 +34,7 @@ MEDALLION_FULL_RUN_SQL = f"SELECT * FROM {sql.both_gold(_SILVER)}"
 def medallion_incremental_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Both gold tables after two runs, each of which merges only its own deliveries."""
     inputs, lake, quarantine = Inputs(spark, data_dir), new_lake(spark), new_quarantine(spark)
-    users, *deliveries = side_by_side(
-        spark, inputs.user_files, inputs.first_run_files, inputs.second_run_files
-    )
+    users, deliveries = side_by_side(spark, inputs.user_files, inputs.files_of_two_runs)
     for events in deliveries:
         run(spark, events, users, lake.root, quarantine.path)
     return lake.gold()
@@ -47,12 +49,25 @@ _SILVER_OF_TWO_RUNS = sql.enriched(_BRONZE_OF_TWO_RUNS, _CSV_USERS)
 MEDALLION_INCREMENTAL_RUN_SQL = f"SELECT * FROM {sql.both_gold(_SILVER_OF_TWO_RUNS)}"
 
 
+def medallion_new_files_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Both gold tables after two runs over one growing folder, each reading only the new files."""
+    inputs, lake, quarantine = Inputs(spark, data_dir), new_lake(spark), new_quarantine(spark)
+    inbox, checkpoint = new_workspace(spark, "inbox"), new_workspace(spark, "checkpoint")
+    users = user_dimension(read_users(spark, inputs.user_files()))
+    for lines in inputs.lines_of_two_runs():
+        land_event_lines(lines, inbox)
+        records = parse_lines(stream_lines(spark, inbox, delivery_folders=True))
+        medallion_stream(records, lambda: users, lake, quarantine, checkpoint).drain()
+    return lake.gold()
+
+
+MEDALLION_NEW_FILES_RUN_SQL = MEDALLION_INCREMENTAL_RUN_SQL
+
+
 def medallion_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     """Silver after two runs, the second of which was held after bronze and then started again."""
     inputs, lake, quarantine = Inputs(spark, data_dir), new_lake(spark), new_quarantine(spark)
-    users, first, second = side_by_side(
-        spark, inputs.user_files, inputs.first_run_files, inputs.second_run_files
-    )
+    users, (first, second) = side_by_side(spark, inputs.user_files, inputs.files_of_two_runs)
     run(spark, first, users, lake.root, quarantine.path)
     with suppress(RunHeldError):
         run(spark, second, users, lake.root, quarantine.path, may_publish=lambda report: False)
@@ -118,6 +133,7 @@ WITH fates AS (
     FROM {sql.records()})
 SELECT event_date, count(*) AS records, count(reason) AS quarantined,
        count(*) FILTER (reason IS NULL AND NOT survives) AS superseded,
-       count(*) FILTER (survives) AS bronze_rows, count(event_date) FILTER (survives) AS silver_rows,
+       count(*) FILTER (survives) AS bronze_rows,
+       count(event_date) FILTER (survives) AS silver_rows,
        count(event_date) FILTER (survives AND event_id IS NOT NULL) AS gold_events
 FROM fates GROUP BY 1"""

@@ -71,7 +71,8 @@ def activity(silver: str) -> str:
 
 def mean_in_hundredths(days: str) -> str:
     """The mean of non-negative integers, rounded half up to two decimals."""
-    return f"CAST((200 * sum({days}) + count({days})) // nullif(2 * count({days}), 0) AS DOUBLE) / 100"
+    hundredths = f"(200 * sum({days}) + count({days})) // nullif(2 * count({days}), 0)"
+    return f"CAST({hundredths} AS DOUBLE) / 100"
 
 
 def both_gold(silver: str) -> str:
@@ -142,7 +143,8 @@ _CELL = '("[^"]*"|[^,]*)'
 CSV_CELLS = f"""(
     SELECT trim(cells.a, '"') AS user_id, trim(cells.b, '"') AS country,
            trim(cells.c, '"') AS signup_date
-    FROM (SELECT regexp_extract(line || ',,,', '^{_CELL},{_CELL},{_CELL},', ['a', 'b', 'c']) AS cells
+    FROM (SELECT regexp_extract(line || ',,,', '^{_CELL},{_CELL},{_CELL},', ['a', 'b', 'c'])
+                 AS cells
           FROM user_lines WHERE trim(line) <> '' AND line <> 'user_id,country,signup_date'))"""
 
 HISTORY = f"(SELECT *, {UTC_DATE} AS event_date FROM stored_events)"
@@ -161,7 +163,8 @@ CORRECTED_USERS = f"""(
                 ELSE 'updated' END AS action
     FROM {USERS} u FULL JOIN (
         SELECT {TYPED_USER} FROM user_updates WHERE user_id <> ''
-        QUALIFY row_number() OVER (PARTITION BY user_id ORDER BY changed_at DESC, update_id DESC) = 1
+        QUALIFY row_number() OVER (
+            PARTITION BY user_id ORDER BY changed_at DESC, update_id DESC) = 1
     ) c USING (user_id))"""
 
 SILVER = enriched(HISTORY, USERS)

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventstrata.jobs.user_table import UserTable
-from eventstrata.operators.users import country_as_of, country_causes, country_history
+from eventstrata.operators.users import country_as_of, country_causes, country_history, near_misses
 from eventstrata.plans import sql_terms as sql
 from eventstrata.plans.inputs import Inputs
 from eventstrata.runtime import new_workspace
@@ -83,3 +83,19 @@ FROM (
     FROM {sql.HISTORY} h LEFT JOIN {sql.USERS} u ON h.user_id = u.user_id
     WHERE event_date IS NOT NULL)
 GROUP BY 1, 2"""
+
+
+def user_id_near_misses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Unlisted ids that differ from a listed user only in padding, case or leading zeros."""
+    inputs = Inputs(spark, data_dir)
+    return near_misses(inputs.stored_events(), inputs.users())
+
+
+_LIKENESS = r"regexp_replace(lower(trim(user_id, ' ')), '^0*(\d+)$', '\1')"
+
+USER_ID_NEAR_MISSES_SQL = f"""
+SELECT e.user_id, min(u.user_id) AS listed_user_id, count(*) AS candidates, row_count
+FROM (SELECT user_id, {_LIKENESS} AS likeness, count(*) AS row_count FROM stored_events
+      ANTI JOIN {sql.USERS} USING (user_id) GROUP BY 1) e
+JOIN (SELECT user_id, {_LIKENESS} AS likeness FROM {sql.USERS}) u USING (likeness)
+WHERE likeness <> '' GROUP BY e.user_id, row_count"""

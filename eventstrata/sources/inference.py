@@ -30,8 +30,9 @@ def infer_event_schema(
     # JSON names are case-sensitive; otherwise Spark refuses a feed with both `value` and `Value`.
     try:
         with setting(spark, "spark.sql.caseSensitive", True):
+            # A recursive look-up keeps the names of delivery folders from counting as fields.
             found = spark.read.options(**STRICT_JSON).json(
-                path, columnNameOfCorruptRecord=FAULT.name
+                path, columnNameOfCorruptRecord=FAULT.name, recursiveFileLookup=True
             )
     except AnalysisException as error:
         if not (files.is_missing_path(error) or files.is_without_files(error)):

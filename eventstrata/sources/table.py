@@ -134,7 +134,7 @@ class DatedTable:
         """Give a small date one task, and so one file, and spread a large date over many."""
         if rows.sparkSession.conf.get("spark.sql.adaptive.enabled") == "true":
             return rows.hint("rebalance", "event_date")
-        # Spark ignores that hint without adaptive execution, as in the batches of a stateful stream.
+        # That hint needs adaptive execution, which Spark turns off in a stateful stream.
         return rows.repartitionByRange("event_date", F.hash(*map(column_named, self.schema.names)))
 
 

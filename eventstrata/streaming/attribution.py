@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StringType, TimestampType
 
-from eventstrata.functions.dates import MINUTE, calendar_date, within
+from eventstrata.functions.dates import MINUTE, calendar_date, shifted, within
 from eventstrata.functions.values import is_filled
 from eventstrata.operators.dedup import normalise
 from eventstrata.operators.engagement import user_events
@@ -75,7 +75,7 @@ class ClickAttribution:
         usable = normalise(user_events(batch).where(is_filled("event_id")))
         touches = usable.where(kind.isin(CLICK, PURCHASE)).select(_TOUCHES.names)
         touches = checkpointed(touches.distinct())
-        reach = F.col("event_ts") + F.lit(timedelta(seconds=LOOKBACK_SECONDS))
+        reach = shifted("event_ts", timedelta(seconds=LOOKBACK_SECONDS))
         days = F.array("event_date", F.when(kind == CLICK, calendar_date(reach)))
         dates = distinct_dates(touches.select(F.explode(days).alias("event_date"))) - {None}
         self.touches.append(filter_by(touches, self.touches.read(dates), _TOUCHES.names, "anti"))

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, TimestampType
 
+from eventstrata.functions.dates import shifted
 from eventstrata.runtime import side_by_side
 from eventstrata.schemas import DELIVERED_EVENT, schema_of
 from eventstrata.streaming.runner import BatchLog, StreamingJob
@@ -45,7 +46,7 @@ class LateRouter:
             .unionByName(self._peaks.read(number - 1).drop("cutoff"))
             .groupBy("batch_date")
             .agg(F.max("peak").alias("peak"))
-            .withColumn("cutoff", F.max("peak").over(earlier) - F.lit(self._allowed_delay))
+            .withColumn("cutoff", shifted(F.max("peak").over(earlier), -self._allowed_delay))
         )
         self._peaks.write(number, peaks)
         rows = batch.join(F.broadcast(self._peaks.read(number)), "batch_date", "left")

@@ -7,24 +7,41 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DateType
 
 from eventstrata.jobs.lake import Lake
-from eventstrata.jobs.medallion import split_records
+from eventstrata.jobs.medallion import ingest, split_records
 from eventstrata.operators.dedup import latest_versions, normalise
 from eventstrata.operators.enrich import enrich
 from eventstrata.operators.merge import Order, Upsert, append_unseen, merge_by_key
 from eventstrata.schemas import AS_SENT, EVENT, schema_of
-from eventstrata.sources.table import DatedTable, dates_frame, distinct_dates
+from eventstrata.sources.table import DatedTable, Dates, dates_frame, distinct_dates
 from eventstrata.streaming.runner import BatchLog, StreamingJob
 
 
+def medallion_stream(
+    records: DataFrame,
+    load_users: Callable[[], DataFrame],
+    lake: Lake,
+    quarantine: DatedTable,
+    checkpoint: str,
+    zone: str = "UTC",
+) -> StreamingJob:
+    """Run the whole batch job on each micro-batch, so that a growing folder is read just once."""
+
+    def handle(batch: DataFrame, _: int) -> None:
+        lake.promote(ingest(batch, lake.bronze, quarantine, zone).dates, load_users())
+
+    return StreamingJob(records, handle, checkpoint)
+
+
 def ingest_stream(
     records: DataFrame, bronze: DatedTable, quarantine: DatedTable, checkpoint: str
 ) -> StreamingJob:
     """Keep one row per event in bronze, on whatever date, and corrupt records in quarantine."""
 
+    def upsert(events: DataFrame) -> Dates:
+        return merge_by_key(bronze, _clean(events), _sent_order())
+
     def handle(batch: DataFrame, _: int) -> None:
-        split_records(
-            batch, quarantine, lambda events: merge_by_key(bronze, _clean(events), _sent_order())
-        )
+        split_records(batch, quarantine, upsert)
 
     return StreamingJob(records, handle, checkpoint)
 

@@ -58,7 +58,8 @@ _ODD_LINES = [
     "{'event_id': 'single-quotes'}",
     '  {"event_id": "padded", "event_ts": "2026-03-02"}  ',
     '{"event_id": "brace}", "event_ts": "2026-03-02 23:30:00", "value": "NaN"}',
-    '{"event_id": 5, "user_id": 7, "event_type": true, "event_ts": 1772409828, "value": "-Infinity"}',
+    '{"event_id":5,"user_id":7,"event_type":true,"event_ts":1772409828,"value":"-Infinity"}',
+    '{"event_id": "numbers", "a": 0.001, "b": 1e40, "c": 1234567890123456789012, "d": -0}',
     '{"event_id": "cases", "Value": 3, "EVENT_TS": "x", "a.b": 1, "country": "FR", "reason": 1}',
     '{"event_id": "nested", "context": {"event_ts": "soon", "value": "b", "Value": 1}, "tags": []}',
     '{"event_id": "quoted-year", "event_ts": "2026"}',

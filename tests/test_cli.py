@@ -1,9 +1,9 @@
 """The command line. All events here, the corrupt one too, are made up."""
 
 import pytest
-import yaml
 
 from eventstrata.cli import main
+from eventstrata.installation import PATHS
 from eventstrata.jobs.lake import Lake
 from eventstrata.jobs.medallion import RunHeldError
 from tests.builders import at, bag, event, march, rows_of, write_lines
@@ -12,38 +12,68 @@ HEADER = "user_id,country,signup_date"
 
 
 @pytest.fixture
-def config(tmp_path):
+def paths(tmp_path):
     write_lines(tmp_path / "raw_events" / "a.jsonl", event("a", at(2)), event("b", at(3), "2"))
     write_lines(tmp_path / "users", HEADER, "u,FR,")
-    paths = {name: str(tmp_path / name) for name in ("raw_events", "users", "output", "quarantine")}
-    (tmp_path / "site.yaml").write_text(yaml.safe_dump({"paths": paths}))
-    return ["--config", str(tmp_path / "site.yaml")]
+    return [f"--{name.replace('_', '-')}={tmp_path / name}" for name in PATHS]
 
 
-def test_jobs_in_turn(spark, tmp_path, config):
-    def published():
-        gold = Lake(spark, str(tmp_path / "output")).gold()
-        return rows_of(gold, "event_date", "country", "total_value")
+@pytest.fixture
+def published(spark, tmp_path):
+    lake = Lake(spark, str(tmp_path / "output"))
+    return lambda: rows_of(lake.gold(), "event_date", "country", "total_value")
+
 
-    main(["run", *config])
+def test_repairs_in_turn(tmp_path, paths, published):
+    main(["run", *paths])
     assert published() == bag((march(2), "FR", 1.0))
-    main(["replay", *config])
+    main(["replay", *paths])
     assert published() == bag((march(2), "FR", 1.0), (march(3), "FR", 2.0))
     write_lines(tmp_path / "users", HEADER, "u,DE,")
-    main(["backfill", *config, "2026-03-03", "2026-03-04"])
-    main(["compact", *config])
+    main(["backfill", *paths, "2026-03-03", "2026-03-04"])
+    main(["compact", *paths])
     assert published() == bag((march(2), "FR", 1.0), (march(3), "DE", 2.0))
+    main(["reenrich", *paths])
+    assert published() == bag((march(2), "DE", 1.0), (march(3), "DE", 2.0))
+
+
+def test_following_a_folder_and_removing_rows(tmp_path, paths, published):
+    main(["follow", *paths])
+    write_lines(tmp_path / "raw_events" / "a.jsonl", event("only-if-read-again", at(9)))
+    write_lines(tmp_path / "raw_events" / "b.jsonl", event("a", at(4), 5.0))
+    main(["follow", *paths])
+    assert published() == bag((march(2), "FR", 1.0), (march(4), "FR", 5.0))
+    main(["sweep", *paths])
+    assert published() == bag((march(4), "FR", 5.0))
+    write_lines(tmp_path / "leavers.txt", "u")
+    main(["erase", *paths, str(tmp_path / "leavers.txt")])
+    assert published() == bag()
 
 
 @pytest.mark.usefixtures("spark")
-def test_too_many_corrupt_records_fail_the_run(config):
+def test_too_many_corrupt_records_fail_the_run(paths):
     with pytest.raises(RunHeldError):
-        main(["run", *config, "--max-corrupt-share", "0.4"])
-    main(["run", *config, "--max-corrupt-share", "0.4", "--infer-schema"])
+        main(["run", *paths, "--max-corrupt-share", "0.4"])
+    main(["run", *paths, "--max-corrupt-share", "0.4", "--infer-schema"])
 
 
-def test_incomplete_settings_are_explained(tmp_path, capsys):
-    (tmp_path / "site.yaml").write_text("paths: {users: users.csv}")
+def test_options_override_the_settings_file(tmp_path, paths, published):
+    yaml = pytest.importorskip("yaml")
+    settings = {"paths": {name: str(tmp_path / name) for name in PATHS}, "zone": "Etc/GMT-12"}
+    settings["paths"]["users"] = str(tmp_path / "missing")
+    (tmp_path / "site.yaml").write_text(yaml.safe_dump(settings))
+    main(["run", "--config", str(tmp_path / "site.yaml"), paths[1]])
+    assert published() == bag((march(3), "FR", 1.0))
+
+
+def test_missing_paths_are_named(capsys):
     with pytest.raises(SystemExit):
-        main(["run", "--config", str(tmp_path / "site.yaml")])
-    assert "raw_events" in capsys.readouterr().err
+        main(["run", "--users", "users.csv"])
+    assert "raw_events, output, quarantine" in capsys.readouterr().err
+
+
+def test_listing_and_saving_a_query(spark, awkward_data, tmp_path, capsys):
+    main(["list"])
+    assert "user_dimension " in capsys.readouterr().out
+    main(["query", "user_dimension", awkward_data, "--save", str(tmp_path / "result")])
+    assert "source_rows" in spark.read.parquet(str(tmp_path / "result")).columns

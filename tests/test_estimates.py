@@ -35,7 +35,8 @@ def test_rolling_users(spark, folder):
         folder,
         f"""WITH visits AS (SELECT DISTINCT user_id, {UTC_DATE} AS day
                             FROM (FROM stored_events UNION ALL BY NAME FROM raw_events))
-            SELECT d.day, count(DISTINCT user_id) FILTER (v.day > d.day - 7), count(DISTINCT user_id)
+            SELECT d.day, count(DISTINCT user_id) FILTER (v.day > d.day - 7),
+                   count(DISTINCT user_id)
             FROM (SELECT DISTINCT day FROM visits) d
             JOIN visits v ON v.day BETWEEN d.day - 27 AND d.day GROUP BY 1""",
     )

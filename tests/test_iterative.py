@@ -40,7 +40,8 @@ def clipped(values: list[float]) -> tuple:
         if len(survivors) == len(kept):
             break
         kept, passes = survivors, passes + 1
-    return len(values), len(kept), *map(float, (statistics.mean(kept), min(kept), max(kept))), passes
+    figures = map(float, (statistics.mean(kept), min(kept), max(kept)))
+    return len(values), len(kept), *figures, passes
 
 
 def test_clipping_of_whole_tables(spark, folder):

@@ -11,12 +11,14 @@ from pyspark.sql import SparkSession
 from eventstrata.jobs.lake import Lake
 from eventstrata.jobs.medallion import IngestReport, RunHeldError, run
 from eventstrata.jobs.reconcile import reconcile
+from eventstrata.jobs.removal import erase_users, sweep_outdated_copies
 from eventstrata.jobs.repair import backfill, reenrich, replay_quarantine
 from eventstrata.jobs.user_table import UserTable
 from eventstrata.operators.quarantine import quarantine_table
 from eventstrata.schemas import REPLAYED, USER, USER_UPDATE
 from eventstrata.sources.events import EventFormat, read_events
 from eventstrata.sources.inference import infer_event_schema
+from eventstrata.sources.table import DatedTable
 from tests.builders import (
     at,
     bag,
@@ -183,6 +185,45 @@ def test_replay_repairs_quoted_amounts_only(site):
     assert site.quarantine.read().count() == 4
 
 
+def test_sweep_keeps_the_latest_copy_and_events_without_id(site):
+    site.run("first", purchase("moved", at(2)), event(None, at(3)), event("timed", None))
+    site.run("second", event("moved", at(4)), event(None, at(4)), event("timed", at(4)))
+    untouched = site.files_of(3) | site.files_of(4)
+    assert sweep_outdated_copies(site.lake) == {march(2), None}
+    assert site.files_of(3) | site.files_of(4) == untouched
+    for layer in (site.lake.bronze, site.lake.silver):
+        assert rows_of(layer.read(), "event_id", "event_date") == bag(
+            (None, march(3)), (None, march(4)), ("moved", march(4)), ("timed", march(4))
+        )
+    assert rows_of(site.lake.gold(), "event_date", "total_events") == bag(
+        (march(3), 0), (march(4), 2)
+    )
+    assert sweep_outdated_copies(site.lake) == set()
+
+
+@pytest.mark.parametrize("stopped_at", ["country_daily", "silver", "bronze"])
+def test_stopped_erasure_is_completed_by_a_restart(spark, site, monkeypatch, stopped_at):
+    replace = DatedTable.replace
+
+    def replace_or_stop(table, *arguments):
+        if table == getattr(site.lake, stopped_at):
+            raise InterruptedError("made-up stop")
+        replace(table, *arguments)
+
+    others = [event("other", at(2), user="v"), event("nobody", at(2), user=None)]
+    site.run("first", purchase("a", at(2)), event("b", None), event("c", at(3), "2"), *others, "x")
+    leavers = frame(spark, [("u",), ("u",), (None,)], "user_id string")
+    with monkeypatch.context() as patched, pytest.raises(InterruptedError):
+        patched.setattr(DatedTable, "replace", replace_or_stop)
+        erase_users(site.lake, site.quarantine, leavers)
+    erase_users(site.lake, site.quarantine, leavers)
+
+    for layer in (site.lake.bronze, site.lake.silver):
+        assert rows_of(layer.read(), "event_id") == bag(("other",), ("nobody",))
+    assert rows_of(site.lake.gold()) == bag((march(2), "UNKNOWN", 2, 2.0, 0, 1, None))
+    assert rows_of(site.quarantine.read(), "corrupt_record") == bag(("x",))
+
+
 def test_reconciliation_shows_a_lost_row(spark, site):
     site.run("first", event("a", at(2)), event("a", at(2)), event("b", at(2)))
     site.lake.bronze.replace(site.lake.bronze.read().where("event_id = 'a'"))

@@ -44,7 +44,8 @@ def by_user(table) -> pd.DataFrame:
 
 def area_under_curve(scores: pd.Series, outcome: pd.Series) -> float:
     positives, negatives = outcome.sum(), (~outcome).sum()
-    return (scores.rank()[outcome].sum() - positives * (positives + 1) / 2) / (positives * negatives)
+    wins = scores.rank()[outcome].sum() - positives * (positives + 1) / 2
+    return wins / (positives * negatives)
 
 
 def log_loss(chance, outcome: pd.Series) -> float:
@@ -137,7 +138,8 @@ def test_every_delivered_purchase_gets_an_estimate(spark, odd_folder):
 def test_segments_are_settled_and_tighter_than_activity_quintiles(spark, folder):
     users = by_user(predictions.user_segments(spark, folder).toArrow())
     totals = f"""SELECT user_id, count(*) AS event_count, count(DISTINCT event_date) AS active_days,
-                 count(*) FILTER (event_type = 'PURCHASE') AS purchases FROM {USER_EVENTS} GROUP BY 1"""
+                 count(*) FILTER (event_type = 'PURCHASE') AS purchases
+                 FROM {USER_EVENTS} GROUP BY 1"""
     assert users.drop(columns="segment").equals(by_user(duck(folder, totals)))
 
     logs = np.log1p(users.drop(columns="segment"))

@@ -6,13 +6,13 @@ from datetime import timedelta
 import pytest
 from pyspark.sql import functions as F
 
-from eventstrata.operators.skew import crowded_keys, lookup, with_slices
+from eventstrata.operators.skew import WHOLE, crowded_keys, lookup, with_slices
 from eventstrata.operators.timelines import as_of_join, with_successor
 from tests.builders import at, bag, frame, physical_plan, rows_of
 
 FACTS = [*(30 * [("hot",)]), *(30 * [("stranger",)]), (None,), ("cold",), ("lone",)]
 DIMENSION = [("hot", 1), ("cold", 2), (None, 3), ("idle", 4)]
-JOINED = {("hot", 1): 30, ("stranger", None): 30, (None, None): 1, ("cold", 2): 1, ("lone", None): 1}
+JOINED = bag(*(30 * [("hot", 1), ("stranger", None)]), (None, None), ("cold", 2), ("lone", None))
 
 
 @pytest.fixture(params=["small", "large"])
@@ -58,6 +58,16 @@ def test_rows_of_one_key_and_instant_are_parted(spark):
     assert max(map(slices.count, slices)) <= 100
 
 
+@pytest.mark.usefixtures("as_if_large")
+def test_only_crowded_keys_are_cut_into_hours(spark):
+    times = [at(1) + timedelta(minutes=20 * n) for n in range(30)]
+    rows = [*(("busy", time) for time in times), *(("quiet", time) for time in times[::10])]
+    sliced = with_slices(frame(spark, rows, "k string, t timestamp"), "k", ["t"])
+    sizes = rows_of(sliced, "k", "slice")
+    assert sizes.pop(("quiet", WHOLE)) == 3
+    assert list(sizes.values()) == 10 * [3]
+
+
 @pytest.mark.usefixtures("either_size")
 def test_successors_equal_those_of_a_plain_sort(spark):
     rows = sorted(timed_rows(1, 80))

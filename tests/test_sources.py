@@ -157,6 +157,11 @@ def test_inference_keeps_every_field_under_a_storable_name(spark, tmp_path):
     assert spark.conf.get("spark.sql.caseSensitive") == "false"
 
 
+def test_inference_takes_no_fields_from_folder_names(spark, tmp_path):
+    write_lines(tmp_path / "batch_date=2026-03-01" / "a.jsonl", '{"event_id": "a"}')
+    assert infer_event_schema(spark, str(tmp_path)) == EVENT
+
+
 def test_inference_without_lines_gives_the_event_fields(spark, tmp_path):
     assert infer_event_schema(spark, str(tmp_path)) == EVENT
     assert infer_event_schema(spark, str(tmp_path / "missing")) == EVENT

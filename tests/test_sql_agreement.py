@@ -4,24 +4,14 @@ import inspect
 
 import pytest
 
-from eventstrata.plans import (
-    activity,
-    ingest,
-    layers,
-    merges,
-    purchases,
-    quality,
-    runs,
-    streams,
-    users,
-)
+from eventstrata.plans import layers
+from eventstrata.plans.catalogue import ready_made_queries
 from tests.compare import assert_same_table, duck
 
 CASES = [
-    pytest.param(query, getattr(module, f"{name.upper()}_SQL"), id=name)
-    for module in (activity, ingest, layers, merges, purchases, quality, runs, streams, users)
-    for name, query in inspect.getmembers(module, inspect.isfunction)
-    if hasattr(module, f"{name.upper()}_SQL")
+    pytest.param(query, statement, id=name)
+    for name, query in ready_made_queries().items()
+    if (statement := getattr(inspect.getmodule(query), f"{name.upper()}_SQL", None))
 ] + [pytest.param(layers.gold_custom_sql, layers.GOLD_EVENT_MIX_SQL, id="gold_custom_sql")]
 
 
@@ -34,5 +24,6 @@ def test_on_sample_data(spark, data_root, query, statement):
 @pytest.mark.usefixtures("as_if_large")
 @pytest.mark.parametrize(("query", "statement"), CASES)
 def test_on_awkward_data_in_a_far_time_zone(spark, configure, awkward_data, query, statement):
-    configure("spark.sql.session.timeZone", "Asia/Kathmandu")
+    # This zone is half an hour out of step with UTC, and changes its clocks within the data.
+    configure("spark.sql.session.timeZone", "America/St_Johns")
     assert_same_table(query(spark, awkward_data), duck(awkward_data, statement))

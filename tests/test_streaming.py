@@ -161,7 +161,9 @@ DELIVERIES = [
 ROUTES = bag((march(1), None, 2, 0, 1), (march(2), at(8), 1, 1, 0), (march(3), at(8), 0, 1, 0))
 
 
-def test_cutoff_survives_restarts(spark, feed):
+def test_cutoff_survives_restarts(spark, feed, configure):
+    # The clocks of this zone change between the latest event and the cutoff.
+    configure("spark.sql.session.timeZone", "America/Anchorage")
     for day, events in DELIVERIES:
         feed.events(LateRouter(spark, feed.root).job, *events, day=day)
     router = LateRouter(spark, feed.root)
@@ -200,7 +202,8 @@ def test_sessions_count_once_when_only_some_dates_were_written(spark, feed, monk
         patched.setattr(DatedTable, "replace", replace_one_date)
         tracker.job(feed.stream()).drain()
     tracker.job(feed.stream()).drain()
-    assert rows_of(tracker.sessions(), "session_start", "event_count") == bag((at(1), 1), (at(2), 1))
+    counts = rows_of(tracker.sessions(), "session_start", "event_count")
+    assert counts == bag((at(1), 1), (at(2), 1))
 
 
 def test_click_that_arrives_later_is_credited_across_midnight(spark, feed):
