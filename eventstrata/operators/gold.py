@@ -14,24 +14,20 @@ def country_daily(silver: DataFrame) -> DataFrame:
     Spark reduces the rows to one per user before it counts users, so neither a busy user nor a
     large country ends up in one task.
     """
-    return silver.groupBy(GRAIN).agg(
-        F.count("event_id").alias("total_events"),
-        sum_or_zero("value").alias("total_value"),
-        F.count_if("is_purchase").alias("total_purchases"),
-        F.count_distinct("user_id").alias("unique_users"),
-    )
+    return silver.groupBy(GRAIN).agg(*_activity())
 
 
-def is_purchase_after_signup() -> Column:
-    """A filter for purchases on or after a known signup date."""
-    return F.col("is_purchase") & (F.col("days_since_signup") >= 0)
+def days_to_purchase(silver: DataFrame) -> DataFrame:
+    """The mean days from signup to purchase per day and country; each purchase weighs the same.
 
+    Purchases before signup, or without a signup date, are left out.
+    """
+    return silver.where(_is_purchase_after_signup()).groupBy(GRAIN).agg(_mean_days())
 
-def days_to_purchase(silver: DataFrame) -> DataFrame:
-    """The mean days from signup to purchase per day and country; each purchase weighs the same."""
-    mean = ratio_to_hundredths(F.sum("days_since_signup"), F.count("*"))
-    purchases = silver.where(is_purchase_after_signup())
-    return purchases.groupBy(GRAIN).agg(mean.alias("avg_days_to_purchase"))
+
+def both_metrics(silver: DataFrame) -> DataFrame:
+    """`country_daily` in one pass with `days_to_purchase`, which is null where it has no row."""
+    return silver.groupBy(GRAIN).agg(*_activity(), _mean_days())
 
 
 def sql_metric(silver: DataFrame, statement: str) -> DataFrame:
@@ -44,3 +40,22 @@ def sql_metric(silver: DataFrame, statement: str) -> DataFrame:
     if ("event_date", "date") not in metric.dtypes:
         raise ValueError("a gold metric needs a column event_date of type date")
     return metric
+
+
+def _activity() -> list[Column]:
+    return [
+        F.count("event_id").alias("total_events"),
+        sum_or_zero("value").alias("total_value"),
+        F.count_if("is_purchase").alias("total_purchases"),
+        F.count_distinct("user_id").alias("unique_users"),
+    ]
+
+
+def _is_purchase_after_signup() -> Column:
+    return F.col("is_purchase") & (F.col("days_since_signup") >= 0)
+
+
+def _mean_days() -> Column:
+    days = F.when(_is_purchase_after_signup(), F.col("days_since_signup"))
+    mean = F.when(F.count(days) > 0, ratio_to_hundredths(F.sum(days), F.count(days)))
+    return mean.alias("avg_days_to_purchase")

@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from eventstrata.operators.dedup import keep_greatest
+from eventstrata.operators.skew import fits_broadcast
 from eventstrata.runtime import checkpointed, materialise
 from eventstrata.sources.table import DatedTable, Dates, distinct_dates
 
@@ -79,8 +80,8 @@ class Upsert:
         self._table, self._order = table, order
         self._batch = materialise(batch, "batch")
         stored = table.read().select("event_id", "event_date")
-        contested = filter_by(stored, self._batch, ["event_id"], "semi").distinct()
-        self._contested = materialise(contested, "contested-ids")
+        contested = filter_by(stored, self._batch, ["event_id"], "semi", unique=True)
+        self._contested = materialise(contested.distinct(), "contested-ids")
         self.dates = distinct_dates(self._batch.select(stored.columns).union(self._contested))
 
     def apply(self) -> None:
@@ -91,24 +92,39 @@ class Upsert:
         self._table.replace(winners.unionByName(others).drop("_is_new"), self.dates)
 
 
-def append_unseen(table: DatedTable, rows: DataFrame, keys: Sequence[str]) -> None:
-    """Append the rows whose `keys` aren't stored under their date yet. No file is rewritten."""
+def append_unseen(
+    table: DatedTable, rows: DataFrame, keys: Sequence[str], unique: bool = False
+) -> Dates:
+    """Append the rows whose `keys` aren't stored under their date yet; return the dates of `rows`.
+
+    No file is rewritten. `unique` says that neither the rows nor the table repeat a key.
+    """
     rows = checkpointed(rows)
     dates = distinct_dates(rows)
     if dates:
-        table.append(filter_by(rows, table.read(dates), [*keys, "event_date"], "anti"))
+        keys, stored = [*keys, "event_date"], table.read(dates)
+        if fits_broadcast(rows) and not fits_broadcast(stored):
+            # A small batch thins a long history out as it is read, so that little is shuffled.
+            stored = filter_by(stored, rows, keys, "semi", unique)
+        table.append(filter_by(rows, stored, keys, "anti", unique))
+    return dates
 
 
 def filter_by(
-    rows: DataFrame, others: DataFrame, keys: Sequence[str], how: Literal["semi", "anti"]
+    rows: DataFrame,
+    others: DataFrame,
+    keys: Sequence[str],
+    how: Literal["semi", "anti"],
+    unique: bool = False,
 ) -> DataFrame:
     """Semi- or anti-join on `keys`, null matching null.
 
-    The other side is reduced to distinct keys, which leaves any skew on the left side, where
-    adaptive execution splits it.
+    Unless the other side is known to be `unique`, it is reduced to distinct keys. That leaves any
+    skew on the left side, where adaptive execution splits it.
     """
-    known = others.select(*(F.col(key).alias(f"_known_{key}") for key in keys)).distinct()
-    return rows.join(known, [F.col(key).eqNullSafe(F.col(f"_known_{key}")) for key in keys], how)
+    known = others.select(*(F.col(key).alias(f"_known_{key}") for key in keys))
+    matches = [F.col(key).eqNullSafe(F.col(f"_known_{key}")) for key in keys]
+    return rows.join(known if unique else known.distinct(), matches, how)
 
 
 def _rivals(batch: DataFrame, stored: DataFrame) -> DataFrame:

@@ -17,9 +17,12 @@ SETTINGS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # A run, or a micro-batch, generates more classes than Spark keeps by default.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # Noting the Python line behind every column expression takes several calls to the JVM each.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 LOCAL_SETTINGS = {
+    "spark.driver.memory": "4g",
     "spark.ui.showConsoleProgress": "false",
     # A local disk lists a folder faster than Spark can schedule a task to do it.
     "spark.sql.sources.parallelPartitionDiscovery.threshold": "4096",

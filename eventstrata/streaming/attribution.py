@@ -1,25 +1,25 @@
 """Credit each purchase to the last click before it, even if the click arrives afterwards."""
 
-from datetime import date, timedelta
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StringType, TimestampType
 
-from eventstrata.functions.dates import MINUTE, calendar_date, shifted, within
+from eventstrata.functions.dates import MINUTE, within
 from eventstrata.functions.values import is_filled
 from eventstrata.operators.dedup import normalise
 from eventstrata.operators.engagement import user_events
-from eventstrata.operators.merge import filter_by
+from eventstrata.operators.merge import append_unseen
 from eventstrata.operators.timelines import as_of_join
-from eventstrata.runtime import checkpointed
 from eventstrata.schemas import BRONZE, CLICK, PURCHASE, schema_of
-from eventstrata.sources.table import DatedTable, distinct_dates
+from eventstrata.sources.table import DatedTable, Dates
 from eventstrata.streaming.runner import StreamingJob
 
 LOOKBACK_SECONDS = 30 * MINUTE
 
-_TOUCHES = schema_of(*(column for column in BRONZE if column.name != "value"))
+_TOUCH_KEY = ("event_id", "user_id", "event_type", "event_ts")
+_TOUCHES = schema_of(*(BRONZE[name] for name in (*_TOUCH_KEY, "event_date")))
 
 _CREDITS = schema_of(
     purchase_id=StringType(),
@@ -57,7 +57,7 @@ class ClickAttribution:
     """Keeps `credits`, one row per distinct purchase, current.
 
     Clicks and purchases are logged by date in `touches`. A micro-batch credits afresh the dates
-    of its purchases and the dates that its clicks can reach.
+    of its own events and the days after them.
     """
 
     def __init__(self, spark: SparkSession, root: str) -> None:
@@ -73,13 +73,15 @@ class ClickAttribution:
         """Process one micro-batch."""
         kind = F.col("event_type")
         usable = normalise(user_events(batch).where(is_filled("event_id")))
-        touches = usable.where(kind.isin(CLICK, PURCHASE)).select(_TOUCHES.names)
-        touches = checkpointed(touches.distinct())
-        reach = shifted("event_ts", timedelta(seconds=LOOKBACK_SECONDS))
-        days = F.array("event_date", F.when(kind == CLICK, calendar_date(reach)))
-        dates = distinct_dates(touches.select(F.explode(days).alias("event_date"))) - {None}
-        self.touches.append(filter_by(touches, self.touches.read(dates), _TOUCHES.names, "anti"))
-        days_before = {day - timedelta(days=1) for day in dates if day > date.min}
-        known = self.touches.read(dates | days_before)
+        touches = usable.where(kind.isin(CLICK, PURCHASE)).select(_TOUCHES.names).distinct()
+        logged = append_unseen(self.touches, touches, _TOUCH_KEY, unique=True)
+        # A click shortly before midnight reaches into the next day.
+        dates = logged | _moved(logged, 1)
+        known = self.touches.read(dates | _moved(logged, -1))
         purchases = known.where((kind == PURCHASE) & F.col("event_date").isin(dates))
         self.credits.replace(last_clicks(purchases, known.where(kind == CLICK)))
+
+
+def _moved(dates: Dates, days: int) -> Dates:
+    ordinals = (day.toordinal() + days for day in dates)
+    return {date.fromordinal(n) for n in ordinals if 1 <= n <= date.max.toordinal()}

@@ -58,7 +58,8 @@ def version_log_stream(
 
     def handle(batch: DataFrame, _: int) -> None:
         versions = _normalise(batch.select(EVENT.names).distinct())
-        append_unseen(log, enrich(versions, load_users()), [*EVENT.names, *AS_SENT.names])
+        rows = enrich(versions, load_users())
+        append_unseen(log, rows, [*EVENT.names, *AS_SENT.names], unique=True)
 
     return StreamingJob(events, handle, checkpoint)
 
