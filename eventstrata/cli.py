@@ -12,6 +12,7 @@ from eventstrata.installation import PATHS, Site, read_settings
 from eventstrata.jobs import medallion, removal, repair
 from eventstrata.operators.compaction import compact
 from eventstrata.plans.catalogue import ready_made_queries
+from eventstrata.runtime import temporary_data
 from eventstrata.session import build_session
 from eventstrata.sources.events import EventFormat, parse_lines, stream_lines
 from eventstrata.sources.inference import infer_event_schema
@@ -165,4 +166,6 @@ def main(arguments: Sequence[str] | None = None) -> None:
         settings = _site_settings(options)
     except ValueError as error:
         parser.error(str(error))
-    options.action(Site(_session(options), **settings), options)
+    site = Site(_session(options), **settings)
+    with temporary_data(site.spark):
+        options.action(site, options)

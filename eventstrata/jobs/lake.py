@@ -1,15 +1,20 @@
 """The tables of one lake, and how changes to bronze are carried up to silver and gold."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from eventstrata.operators.enrich import enrich
-from eventstrata.operators.gold import GRAIN, both_metrics, sql_metric
+from eventstrata.operators.gold import (
+    GRAIN,
+    country_daily,
+    daily_figures,
+    days_to_purchase,
+    sql_metric,
+)
 from eventstrata.operators.merge import merge_into_dates, supersedes
 from eventstrata.operators.skew import fits_broadcast
 from eventstrata.runtime import checkpointed, side_by_side
 from eventstrata.schemas import BRONZE, COUNTRY_DAILY, DAYS_TO_PURCHASE, SILVER
-from eventstrata.sources.table import DatedTable, Dates
+from eventstrata.sources.table import DatedTable, Dates, one_task_per_date
 
 
 class Lake:
@@ -53,12 +58,15 @@ class Lake:
 
         Any of `dates` that is left without qualifying rows is emptied.
         """
-        figures = checkpointed(both_metrics(silver))
-        waits = figures.where(F.col("avg_days_to_purchase").isNotNull())
+        self.publish_figures(daily_figures(silver), dates)
+
+    def publish_figures(self, figures: DataFrame, dates: Dates = frozenset()) -> None:
+        """As `publish`, given the daily figures."""
+        figures = checkpointed(one_task_per_date(figures))
         side_by_side(
             self.spark,
-            lambda: self.country_daily.replace(figures.select(COUNTRY_DAILY.names), dates),
-            lambda: self.days_to_purchase.replace(waits.select(DAYS_TO_PURCHASE.names), dates),
+            lambda: self.country_daily.replace(country_daily(figures), dates, grouped=True),
+            lambda: self.days_to_purchase.replace(days_to_purchase(figures), dates, grouped=True),
         )
 
     def publish_metric(

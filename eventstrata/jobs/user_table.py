@@ -2,12 +2,14 @@
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, LongType, StringType, TimestampType
 
 from eventstrata.operators.users import apply_updates
 from eventstrata.schemas import USER, schema_of
+from eventstrata.sources import files
+from eventstrata.sources.overwrite import finish_stopped_writes, overwrite_partitions
 
 SHARDS = 16
 
@@ -33,20 +35,20 @@ class UserTable:
 
     def create(self, users: DataFrame) -> None:
         """Store a user dimension as the table's first state. Fails if the table exists."""
-        self._write(users.select(*USER.names, F.lit("kept").alias("action")), "errorifexists")
+        first_state = users.select(*USER.names, F.lit("kept").alias("action"))
+        _sharded(first_state).write.partitionBy("shard").parquet(self.path)
 
     def read(self) -> DataFrame:
         """The current users, with the update that decided each."""
-        return self.spark.read.schema(_STORED).parquet(self.path).drop("shard")
+        reader = self.spark.read.options(**files.READ_ALL)
+        return reader.schema(_STORED).parquet(self.path).drop("shard")
 
     def upsert(self, updates: DataFrame) -> None:
         """Apply corrections and new users. Their order, batching and repeats don't matter."""
-        self._write(apply_updates(self.read(), updates), "overwrite")
+        finish_stopped_writes(self.spark, self.path, "shard")
+        overwrite_partitions(_sharded(apply_updates(self.read(), updates)), self.path, "shard")
 
-    def _write(self, users: DataFrame, mode: str) -> None:
-        writer = users.withColumn("shard", _shard()).hint("rebalance", "shard").write.mode(mode)
-        writer.option("partitionOverwriteMode", "dynamic").partitionBy("shard").parquet(self.path)
 
-
-def _shard() -> Column:
-    return F.pmod(F.xxhash64("user_id"), F.lit(SHARDS)).cast("int")
+def _sharded(users: DataFrame) -> DataFrame:
+    shard = F.pmod(F.xxhash64("user_id"), F.lit(SHARDS)).cast("int")
+    return users.withColumn("shard", shard).hint("rebalance", "shard")

@@ -68,5 +68,5 @@ def compact(table: DatedTable, max_rows: int = MAX_ROWS_PER_FILE) -> Dates:
             .repartition("event_date", F.floor((F.col("_rows_before") + F.col("_row")) / max_rows))
             .drop("_file", "_row", "_rows_before")
         )
-        table.overwriter(placed).option("maxRecordsPerFile", max_rows).parquet(table.path)
+        table.replace(placed, grouped=True, maxRecordsPerFile=max_rows)
     return dates

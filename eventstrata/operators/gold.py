@@ -1,33 +1,56 @@
-"""The published daily figures: the step from silver to gold."""
+"""The published daily figures: the step from silver to gold.
+
+Events are first reduced to one row per user and day, so that users are counted exactly while
+neither a busy user nor a large country ends up in one task.
+"""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from eventstrata.functions.values import ratio_to_hundredths, sum_or_zero
+from eventstrata.operators.engagement import user_days
+from eventstrata.operators.enrich import enrich_days
+from eventstrata.schemas import COUNTRY_DAILY, DAYS_TO_PURCHASE
 
 GRAIN = ["event_date", "country"]
 
 
-def country_daily(silver: DataFrame) -> DataFrame:
-    """Events, value, purchases and exact distinct users per day and country.
+def daily_figures(silver: DataFrame) -> DataFrame:
+    """The columns of both gold tables per day and country, in one pass."""
+    wait = F.when(F.col("is_purchase") & _is_after_signup(), F.col("days_since_signup"))
+    days = silver.groupBy(*GRAIN, "user_id").agg(
+        F.count("event_id").alias("total_events"),
+        F.sum("value").alias("total_value"),
+        F.count_if("is_purchase").alias("purchases"),
+        F.count(wait).alias("waits"),
+        F.sum(wait).alias("days_waited"),
+    )
+    return _add_up(days)
+
+
+def daily_figures_of_bronze(bronze: DataFrame, users: DataFrame) -> DataFrame:
+    """The `daily_figures` that enriching `bronze` would give, for jobs that store no silver.
 
-    Spark reduces the rows to one per user before it counts users, so neither a busy user nor a
-    large country ends up in one task.
+    The users are joined after the reduction, so no event is shuffled however many users there are.
     """
-    return silver.groupBy(GRAIN).agg(*_activity())
+    waits = F.when(_is_after_signup(), F.col("purchases"))
+    days = enrich_days(user_days(bronze), users)
+    return _add_up(
+        days.withColumns({"waits": waits, "days_waited": waits * F.col("days_since_signup")})
+    )
 
 
-def days_to_purchase(silver: DataFrame) -> DataFrame:
-    """The mean days from signup to purchase per day and country; each purchase weighs the same.
+def country_daily(figures: DataFrame) -> DataFrame:
+    """The activity table of daily figures: events, value, purchases and exact distinct users."""
+    return figures.select(COUNTRY_DAILY.names)
 
-    Purchases before signup, or without a signup date, are left out.
-    """
-    return silver.where(_is_purchase_after_signup()).groupBy(GRAIN).agg(_mean_days())
 
+def days_to_purchase(figures: DataFrame) -> DataFrame:
+    """The table of mean days from signup to purchase, in which each purchase weighs the same.
 
-def both_metrics(silver: DataFrame) -> DataFrame:
-    """`country_daily` in one pass with `days_to_purchase`, which is null where it has no row."""
-    return silver.groupBy(GRAIN).agg(*_activity(), _mean_days())
+    Purchases before signup, or without a signup date, are left out.
+    """
+    return figures.where(F.isnotnull("avg_days_to_purchase")).select(DAYS_TO_PURCHASE.names)
 
 
 def sql_metric(silver: DataFrame, statement: str) -> DataFrame:
@@ -42,20 +65,17 @@ def sql_metric(silver: DataFrame, statement: str) -> DataFrame:
     return metric
 
 
-def _activity() -> list[Column]:
-    return [
-        F.count("event_id").alias("total_events"),
-        sum_or_zero("value").alias("total_value"),
-        F.count_if("is_purchase").alias("total_purchases"),
-        F.count_distinct("user_id").alias("unique_users"),
-    ]
-
-
-def _is_purchase_after_signup() -> Column:
-    return F.col("is_purchase") & (F.col("days_since_signup") >= 0)
+def _add_up(days: DataFrame) -> DataFrame:
+    waits = F.sum("waits")
+    mean_wait = F.when(waits > 0, ratio_to_hundredths(F.sum("days_waited"), waits))
+    return days.groupBy(GRAIN).agg(
+        F.sum("total_events").alias("total_events"),
+        sum_or_zero("total_value").alias("total_value"),
+        F.sum("purchases").alias("total_purchases"),
+        F.count("user_id").alias("unique_users"),
+        mean_wait.alias("avg_days_to_purchase"),
+    )
 
 
-def _mean_days() -> Column:
-    days = F.when(_is_purchase_after_signup(), F.col("days_since_signup"))
-    mean = F.when(F.count(days) > 0, ratio_to_hundredths(F.sum(days), F.count(days)))
-    return mean.alias("avg_days_to_purchase")
+def _is_after_signup() -> Column:
+    return F.col("days_since_signup") >= 0

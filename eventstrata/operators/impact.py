@@ -5,9 +5,8 @@ from pyspark.sql import functions as F
 
 from eventstrata.functions.dates import calendar_date
 from eventstrata.functions.values import is_among, sum_or_zero
-from eventstrata.operators.dedup import VERSION_ORDER
-from eventstrata.operators.enrich import enrich
-from eventstrata.operators.gold import GRAIN, country_daily
+from eventstrata.operators.dedup import VERSION_ORDER, normalise
+from eventstrata.operators.gold import GRAIN, daily_figures_of_bronze
 from eventstrata.operators.merge import resolve
 from eventstrata.runtime import checkpointed
 from eventstrata.sources.table import DatedTable, distinct_dates
@@ -38,43 +37,43 @@ def merge_size(table: DatedTable, batch: DataFrame) -> DataFrame:
     )
 
 
-def change_log(batch: DataFrame, stored: DataFrame) -> DataFrame:
-    """What upserting each row of a clean batch would do to the latest stored row of its id.
+def change_log(deliveries: DataFrame, stored: DataFrame) -> DataFrame:
+    """What cleaning and upserting each delivered event would do to its latest stored row.
 
     The action is `insert`, `ignore` (the stored row is newer), `unchanged`, `move` (to another
-    date) or `update`.
+    date) or `update`. One shuffle by id finds the latest version on both sides.
     """
-    version = F.struct(*VERSION_ORDER)
-    new, old = F.col("new"), F.col("old")
-    sides = batch.select("event_id", version.alias("new")).unionByName(
+    version, old = F.struct(*VERSION_ORDER), F.col("old")
+    sides = deliveries.select("event_id", version.alias("new")).unionByName(
         stored.select("event_id", version.alias("old")), allowMissingColumns=True
     )
-    pairs = sides.groupBy("event_id").agg(F.max(new).alias("new"), F.max(old).alias("old"))
-    old_date, new_date = calendar_date(old.event_ts), calendar_date(new.event_ts)
+    pairs = sides.groupBy("event_id").agg(F.max("new").alias("new"), F.max(old).alias("old"))
+    batch = normalise(pairs.where(F.isnotnull("new")).select("event_id", "new.*", old))
+    old_date = calendar_date(old.event_ts)
     action = (
         F.when(old.isNull(), "insert")
-        .when(F.struct(old.event_ts, old.value) > F.struct(new.event_ts, new.value), "ignore")
-        .when(old == new, "unchanged")
-        .when(~old_date.eqNullSafe(new_date), "move")
+        .when(F.struct(old.event_ts, old.value) > F.struct("event_ts", "value"), "ignore")
+        .when(old == version, "unchanged")
+        .when(~old_date.eqNullSafe(F.col("event_date")), "move")
         .otherwise("update")
     )
-    return pairs.where(new.isNotNull()).select(
+    return batch.select(
         "event_id",
         action.alias("action"),
         old_date.alias("stored_event_date"),
-        new_date.alias("batch_event_date"),
+        F.col("event_date").alias("batch_event_date"),
     )
 
 
 def restatement(batch: DataFrame, stored: DataFrame, users: DataFrame) -> DataFrame:
     """The published figures that merging a clean batch by date would change.
 
-    Only dates that the batch touches can change, so no others are enriched or aggregated.
+    Only published dates that the batch touches can change, so no others are aggregated.
     """
     batch = checkpointed(batch)
     before = stored.where(is_among("event_date", distinct_dates(batch)))
-    after = resolve(batch, before)
-    return changed_figures(*(country_daily(enrich(rows, users)) for rows in (before, after)))
+    after = resolve(batch, before).where(is_among("event_date", distinct_dates(before)))
+    return changed_figures(*(daily_figures_of_bronze(rows, users) for rows in (before, after)))
 
 
 def revision_history(deliveries: DataFrame) -> DataFrame:

@@ -4,16 +4,17 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
+from eventstrata.functions.values import is_purchase
 from eventstrata.jobs.removal import erase_users, sweep_outdated_copies
 from eventstrata.jobs.repair import backfill, reenrich
 from eventstrata.operators.dedup import clean
-from eventstrata.operators.enrich import enrich
 from eventstrata.operators.expectations import rule_violations
-from eventstrata.operators.gold import country_daily, days_to_purchase
+from eventstrata.operators.gold import country_daily, daily_figures_of_bronze, days_to_purchase
 from eventstrata.operators.sessions import bursts
 from eventstrata.plans import sql_terms as sql
 from eventstrata.plans.activity import BURST_USERS_SQL
 from eventstrata.plans.inputs import Inputs, new_lake, new_quarantine
+from eventstrata.sources.table import one_task_per_date
 
 REPORTING_ZONE = "America/New_York"
 
@@ -78,8 +79,9 @@ FROM (UNPIVOT counts ON COLUMNS('^(has|is)_') INTO NAME rule VALUE violations)""
 
 def gold_country_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish daily events, value, purchases and distinct users per country."""
-    table = new_lake(spark).country_daily
-    table.replace(country_daily(Inputs(spark, data_dir).silver()))
+    inputs, table = Inputs(spark, data_dir), new_lake(spark).country_daily
+    figures = daily_figures_of_bronze(inputs.history(), inputs.users())
+    table.replace(one_task_per_date(country_daily(figures)), grouped=True)
     return table.read()
 
 
@@ -88,8 +90,9 @@ GOLD_COUNTRY_DAILY_SQL = f"SELECT * FROM {sql.activity(sql.SILVER)}"
 
 def gold_days_to_purchase(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the average days from signup to purchase, per day and country."""
-    table = new_lake(spark).days_to_purchase
-    table.replace(days_to_purchase(Inputs(spark, data_dir).silver()))
+    inputs, table = Inputs(spark, data_dir), new_lake(spark).days_to_purchase
+    figures = daily_figures_of_bronze(inputs.history().where(is_purchase()), inputs.users())
+    table.replace(one_task_per_date(days_to_purchase(figures)), grouped=True)
     return table.read()
 
 
@@ -115,7 +118,7 @@ def gold_country_daily_in_zone(
 ) -> DataFrame:
     """Daily country activity of the deliveries, with days cut at midnight in `zone`."""
     inputs = Inputs(spark, data_dir)
-    return country_daily(enrich(clean(inputs.deliveries(), zone), inputs.users()))
+    return country_daily(daily_figures_of_bronze(clean(inputs.deliveries(), zone), inputs.users()))
 
 
 _BATCH_IN_ZONE = f"""(

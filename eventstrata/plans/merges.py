@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from eventstrata.operators.dedup import latest_versions, normalise
 from eventstrata.operators.enrich import enrich
+from eventstrata.operators.gold import daily_figures_of_bronze
 from eventstrata.operators.impact import change_log, merge_size, restatement, revision_history
 from eventstrata.operators.merge import merge_by_date, merge_by_key
 from eventstrata.plans import sql_terms as sql
@@ -75,11 +76,14 @@ SELECT * FROM {sql.merged(sql.SILVER, sql.enriched(sql.BATCH, sql.CORRECTED_USER
 def gold_late_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Both gold tables after a late batch, of which only the touched dates are recomputed."""
     inputs, lake = Inputs(spark, data_dir), new_lake(spark)
+    history, users = inputs.history(), inputs.users()
     side_by_side(
-        spark, lambda: lake.bronze.replace(inputs.history()), lambda: lake.publish(inputs.silver())
+        spark,
+        lambda: lake.bronze.replace(history),
+        lambda: lake.publish_figures(daily_figures_of_bronze(history, users)),
     )
     dates = merge_by_date(lake.bronze, inputs.batch())
-    lake.publish(enrich(lake.bronze.read(dates), inputs.users()), dates)
+    lake.publish_figures(daily_figures_of_bronze(lake.bronze.read(dates), users), dates)
     return lake.gold()
 
 
@@ -104,7 +108,7 @@ LEFT JOIN {sql.HISTORY} h ON b.event_date IS NOT DISTINCT FROM h.event_date GROU
 def merge_change_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """What an upsert would do with each delivered event: insert, ignore, move or update it."""
     inputs = Inputs(spark, data_dir)
-    return change_log(inputs.batch(), inputs.history())
+    return change_log(inputs.deliveries(), inputs.history())
 
 
 MERGE_CHANGE_LOG_SQL = f"""

@@ -10,6 +10,7 @@ import uuid
 from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from contextvars import ContextVar, copy_context
 from typing import Any
 
 from pyspark import cloudpickle, inheritable_thread_target
@@ -17,6 +18,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from eventstrata.sources import files
+
+# The folder of the enclosing `temporary_data` block.
+_temporary_folder: ContextVar[str | None] = ContextVar("temporary_folder", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach, as named by `spark.checkpoint.dir`.
@@ -35,7 +41,7 @@ def shared_folder(spark: SparkSession) -> str:
 
 def new_workspace(spark: SparkSession, purpose: str) -> str:
     """An unused path in the shared folder."""
-    return f"{shared_folder(spark).rstrip('/')}/{purpose}-{uuid.uuid4().hex}"
+    return _unused_path(shared_folder(spark), purpose)
 
 
 def checkpointed(rows: DataFrame) -> DataFrame:
@@ -51,18 +57,33 @@ def materialise(rows: DataFrame, purpose: str) -> DataFrame:
     """Compute `rows` once and keep them in the shared folder as Parquet.
 
     That is slower to write than a checkpoint, but later steps read only the columns they need,
-    and joins choose their strategy by its true size instead of an estimate.
+    and joins choose their strategy by its true size instead of an estimate. The files stay until
+    the enclosing `temporary_data` block ends, or for good without one.
     """
-    spark = rows.sparkSession
-    path = new_workspace(spark, purpose)
+    spark, temporary = rows.sparkSession, _temporary_folder.get()
+    path = _unused_path(temporary or shared_folder(spark), purpose)
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 
+@contextmanager
+def temporary_data(spark: SparkSession) -> Iterator[None]:
+    """Give `materialise` a new folder for the length of the block, and then remove that folder."""
+    with files.temporary_folder(spark, shared_folder(spark)) as folder:
+        outer = _temporary_folder.set(folder)
+        try:
+            yield
+        finally:
+            _temporary_folder.reset(outer)
+
+
 def side_by_side(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
     """Run independent steps at once; wait for all, then return their results or raise."""
     with ThreadPoolExecutor(len(steps)) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
+        running = [
+            pool.submit(copy_context().run, inheritable_thread_target(spark)(step))
+            for step in steps
+        ]
     return [step.result() for step in running]
 
 
@@ -87,3 +108,7 @@ def empty_frame(spark: SparkSession, schema: StructType) -> DataFrame:
     """A frame that the optimiser knows to be empty, so that joins and unions with it vanish."""
     columns = [F.lit(None).cast(field.dataType).alias(field.name) for field in schema]
     return spark.range(1).select(columns).limit(0)
+
+
+def _unused_path(parent: str, purpose: str) -> str:
+    return f"{parent.rstrip('/')}/{purpose}-{uuid.uuid4().hex}"

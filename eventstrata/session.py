@@ -17,15 +17,26 @@ SETTINGS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # A run, or a micro-batch, generates more classes than Spark keeps by default.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # Otherwise each start of a stream gets its own class loader and compiles them all again.
+    "spark.sql.artifact.isolation.enabled": "false",
     # Noting the Python line behind every column expression takes several calls to the JVM each.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 LOCAL_SETTINGS = {
     "spark.driver.memory": "4g",
+    "spark.driver.extraJavaOptions": "-XX:+UseParallelGC",
     "spark.ui.showConsoleProgress": "false",
     # A local disk lists a folder faster than Spark can schedule a task to do it.
     "spark.sql.sources.parallelPartitionDiscovery.threshold": "4096",
+    # Local tasks start at once, so even a small write is worth spreading over all cores.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "16KB",
+    # Without its native library Hadoop starts a process for every file, checksum file and rename.
+    "spark.hadoop.fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
+    "spark.sql.streaming.checkpointFileManagerClass": (
+        "org.apache.spark.sql.execution.streaming.checkpointing"
+        ".FileSystemBasedCheckpointFileManager"
+    ),
 }
 
 

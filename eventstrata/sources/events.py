@@ -110,11 +110,16 @@ def parse_lines(lines: DataFrame, form: EventFormat = STANDARD_FORMAT) -> DataFr
     A blank line gives none, an array of objects one per element and any other line one. An
     unreadable time or value nulls only that field; a malformed line nulls them all.
     """
-    line = F.col("line")
+    line, text, fields = F.col("line"), F.col("text"), F.col("fields")
     texts = F.coalesce(json_objects(line), F.array(F.lit(None).cast("string")))
-    # All parsing happens within one generator, which no filter of the caller can be pushed into.
-    records = F.inline(F.transform(texts, lambda text: _record(text, line, form)))
-    return lines.where(line.startswith("{") | line.rlike(r"\S")).select(records, *ORIGIN)
+    judged = (
+        lines.where(line.startswith("{") | line.rlike(r"\S"))
+        .withColumn("text", F.explode(texts))
+        .withColumn("fields", _parse(text, form.schema, form.zone))
+        .withColumn("reason", _reason(text, fields))
+    )
+    # A filter can't be pushed through a generator, so that of a caller won't repeat the parsing.
+    return judged.select(F.inline(F.array(_record(form))), *ORIGIN)
 
 
 def is_corrupt() -> Column:
@@ -140,29 +145,21 @@ def _with_origin(text: DataFrame) -> DataFrame:
     )
 
 
-def _record(text: Column, line: Column, form: EventFormat) -> Column:
-    """The record for the `text` of one object on a `line`; a null text is a malformed line."""
-
-    def assemble(fields: Column, reason: Column) -> Column:
-        values = {name: fields[name] for name in storable_schema(form.schema).names}
-        values["event_ts"] = F.when(~reason.eqNullSafe(BAD_TIMESTAMP), values["event_ts"])
-        if form.quoted_numbers:
-            unquoted = F.when(reason == BAD_VALUE, _unquoted_value(text, form))
-            values["value"] = F.coalesce(values["value"], unquoted)
-            fault = F.when(unquoted.isNull(), reason)
-        else:
-            fault = reason
-        is_readable = ~reason.eqNullSafe(MALFORMED)
-        return F.struct(
-            *(F.when(is_readable, value).alias(name) for name, value in values.items()),
-            F.when(fault.isNotNull(), line).alias("corrupt_record"),
-            fault.alias("reason"),
-        )
-
-    def judge(fields: Column) -> Column:
-        return computed_once(_reason(text, fields), lambda reason: assemble(fields, reason))
-
-    return computed_once(_parse(text, form.schema, form.zone), judge)
+def _record(form: EventFormat) -> Column:
+    """The record of a row that has the `text`, `fields` and `reason` of one object on a `line`."""
+    fields, reason = F.col("fields"), F.col("reason")
+    is_readable = ~reason.eqNullSafe(MALFORMED)
+    values = {name: fields[name] for name in storable_schema(form.schema).names}
+    values["event_ts"] = F.when(~reason.eqNullSafe(BAD_TIMESTAMP), values["event_ts"])
+    if form.quoted_numbers:
+        unquoted = F.when(reason == BAD_VALUE, _unquoted_value(F.col("text"), form))
+        values["value"] = F.coalesce(values["value"], unquoted)
+        reason = F.when(unquoted.isNull(), reason)
+    return F.struct(
+        *(F.when(is_readable, value).alias(name) for name, value in values.items()),
+        F.when(reason.isNotNull(), F.col("line")).alias("corrupt_record"),
+        reason.alias("reason"),
+    )
 
 
 def _parse(text: Column, schema: StructType, zone: str) -> Column:

@@ -1,10 +1,15 @@
-"""Read-only look-ups on any file system that Spark can reach."""
+"""Files and folders on any file system that Spark can reach."""
 
+import uuid
 from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import SparkSession
 
+# Reader options. Skipping an unreadable file would let a job overwrite rows that it never saw.
+READ_ALL = {"ignoreCorruptFiles": "false", "ignoreMissingFiles": "false"}
+
 
 def _locate(spark: SparkSession, path: str):
     location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
@@ -17,16 +22,37 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
-def visible_names(spark: SparkSession, folder: str) -> Iterator[str]:
-    """The names in `folder` that Spark's readers don't skip, lazily; none if it is missing."""
+def names(spark: SparkSession, folder: str) -> Iterator[str]:
+    """The names in `folder`, lazily; none if it is missing."""
     file_system, location = _locate(spark, folder)
     if not file_system.exists(location):
         return
     entries = file_system.listStatusIterator(location)
     while entries.hasNext():
-        name = entries.next().getPath().getName()
-        if not name.startswith(("_", ".")):
-            yield name
+        yield entries.next().getPath().getName()
+
+
+def visible_names(spark: SparkSession, folder: str) -> Iterator[str]:
+    """The names in `folder` that Spark's readers don't skip."""
+    return (name for name in names(spark, folder) if not name.startswith(("_", ".")))
+
+
+def touch(spark: SparkSession, path: str) -> None:
+    """Make an empty file at `path`, unless there is one."""
+    file_system, location = _locate(spark, path)
+    file_system.createNewFile(location)
+
+
+@contextmanager
+def temporary_folder(spark: SparkSession, parent: str) -> Iterator[str]:
+    """A new folder within `parent`, which is removed with its contents after the block."""
+    path = f"{parent.rstrip('/')}/temporary-{uuid.uuid4().hex}"
+    file_system, location = _locate(spark, path)
+    file_system.mkdirs(location)
+    try:
+        yield path
+    finally:
+        file_system.delete(location, True)
 
 
 def is_missing_path(error: AnalysisException) -> bool:

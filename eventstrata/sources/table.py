@@ -1,11 +1,13 @@
 """A Parquet table with one partition folder per event date."""
 
-from collections.abc import Iterable
+from collections import defaultdict
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from datetime import date
+from functools import reduce
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import Column, DataFrame, DataFrameReader, DataFrameWriter, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
@@ -13,6 +15,11 @@ from eventstrata.functions.values import column_named
 from eventstrata.runtime import empty_frame
 from eventstrata.schemas import schema_of
 from eventstrata.sources import files
+from eventstrata.sources.overwrite import (
+    finish_stopped_writes,
+    overwrite_partitions,
+    stopped_writes,
+)
 
 # Event dates, where None stands for the partition of undated rows.
 Dates = set[date | None]
@@ -21,6 +28,9 @@ _PREFIX = "event_date="
 _UNDATED = "__HIVE_DEFAULT_PARTITION__"
 _POSITION = schema_of(_file=StringType(), _row=LongType())
 
+# More tasks than this gain nothing for a table with few rows per date.
+_MAX_SUMMARY_WRITERS = 64
+
 
 def distinct_dates(rows: DataFrame) -> Dates:
     """The event dates of `rows`. Their number is bounded by the calendar, not by the data."""
@@ -33,6 +43,15 @@ def dates_frame(spark: SparkSession, dates: Dates) -> DataFrame:
     return spark.range(1, numPartitions=1).select(F.explode(listed).alias("event_date"))
 
 
+def one_task_per_date(summary: DataFrame) -> DataFrame:
+    """Group a frame with few rows per date for writing.
+
+    Such a write takes its time per file, so by size alone one task would get far too many dates.
+    """
+    cores = summary.sparkSession.sparkContext.defaultParallelism
+    return summary.repartition(min(cores, _MAX_SUMMARY_WRITERS), "event_date")
+
+
 @dataclass(frozen=True)
 class DatedTable:
     """A table whose unit of reading and replacing is the date.
@@ -51,80 +70,88 @@ class DatedTable:
 
     def dates(self) -> Dates:
         """The dates that have a partition; none if the table is missing."""
-        names = list(files.visible_names(self.spark, self.path))
-        if any(name.endswith(".parquet") for name in names):
-            raise ValueError(f"{self.path} holds data that is not partitioned by event_date")
-        texts = (name.removeprefix(_PREFIX) for name in names if name.startswith(_PREFIX))
-        return {None if text == _UNDATED else date.fromisoformat(text) for text in texts}
+        return set(self._roots())
 
     def folder(self, day: date | None) -> str:
         """The path of a date's partition."""
-        return f"{self.path}/{_PREFIX}{day or _UNDATED}"
+        return _folder(self.path, day)
 
     def read(self, dates: Dates | None = None, positions: bool = False) -> DataFrame:
         """The declared columns of some dates, or of all. Other dates are not even listed.
 
         `positions` adds each row's `_file` and its number `_row` within that file.
         """
-        folders = self._folders(dates)
-        if not folders:
-            return self._nothing(positions)
-        stored = self._reader().schema(self.schema).parquet(*folders)
-        return stored.select(*self.schema.names, *_position_columns(positions))
+        columns = [*self.schema.names, *_position_columns(positions)]
+        parts = [
+            reader.schema(self.schema).parquet(*folders).select(columns)
+            for reader, folders in self._scans(dates)
+        ]
+        return reduce(DataFrame.union, parts) if parts else self._nothing(positions)
 
     def read_evolved(self, dates: Dates | None = None, positions: bool = False) -> DataFrame:
         """As `read`, plus every further column that any file has; null where a file lacks it."""
-        declared = self._nothing(positions)
-        folders = self._folders(dates)
-        if not folders:
-            return declared
-        try:
-            stored = self._reader().parquet(*folders, mergeSchema=True)
-        except AnalysisException as error:
-            if not files.is_without_files(error):
-                raise
-            return declared
-        rows = stored.select("*", *_position_columns(positions))
-        rows = rows.withColumn("event_date", F.col("event_date").cast("date"))
-        return declared.unionByName(rows, allowMissingColumns=True)
+        result = self._nothing(positions)
+        for reader, folders in self._scans(dates):
+            try:
+                stored = reader.parquet(*folders, mergeSchema=True)
+            except AnalysisException as error:
+                if not files.is_without_files(error):
+                    raise
+                continue
+            rows = stored.select("*", *_position_columns(positions))
+            rows = rows.withColumn("event_date", F.col("event_date").cast("date"))
+            result = result.unionByName(rows, allowMissingColumns=True)
+        return result
 
     def append(self, rows: DataFrame) -> None:
         """Add `rows` to their dates."""
+        finish_stopped_writes(self.spark, self.path, "event_date")
         self._by_date(rows).write.mode("append").partitionBy("event_date").parquet(self.path)
 
     def replace(
-        self, rows: DataFrame, dates: Iterable[date | None] = (), grouped: bool = False
+        self,
+        rows: DataFrame,
+        dates: Dates = frozenset(),
+        grouped: bool = False,
+        **options: str | int,
     ) -> None:
         """Replace the dates that occur in `rows`, and empty those of `dates` that don't.
 
         `rows` may be computed from the partitions that they replace. Dates are emptied last, so
         a stop in between leaves outdated rows for a rerun to replace rather than a hole.
         `grouped` says that each task already holds few dates, which spares the write a shuffle.
+        `options` go to Spark's Parquet writer.
         """
-        old_files = {day: self._any_file(day) for day in dates}
-        self.overwriter(rows if grouped else self._by_date(rows)).parquet(self.path)
+        finish_stopped_writes(self.spark, self.path, "event_date")
+        stored = self.dates() if dates else set()
+        old_files = {day: self._any_file(day) for day in stored & dates}
+        rows = rows if grouped else self._by_date(rows)
+        overwrite_partitions(rows, self.path, "event_date", **options)
         for day, old_file in old_files.items():
             if old_file and files.exists(self.spark, old_file):
                 self._nothing().drop("event_date").write.mode("overwrite").parquet(self.folder(day))
 
-    @staticmethod
-    def overwriter(rows: DataFrame) -> DataFrameWriter:
-        """A writer that replaces only the dates in `rows`, whatever the session's default is."""
-        writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-        return writer.partitionBy("event_date")
-
     def _nothing(self, positions: bool = False) -> DataFrame:
         return empty_frame(self.spark, schema_of(*self.schema, *(_POSITION if positions else ())))
 
-    def _reader(self) -> DataFrameReader:
-        # Skipping an unreadable file would let a merge overwrite rows that it never saw.
-        return self.spark.read.options(
-            basePath=self.path, ignoreCorruptFiles=False, ignoreMissingFiles=False
-        )
-
-    def _folders(self, dates: Dates | None) -> list[str]:
-        stored = self.dates()
-        return sorted(map(self.folder, stored if dates is None else stored.intersection(dates)))
+    def _roots(self) -> dict[date | None, str]:
+        """Where each date's partition lies: in the table, or still staged by a stopped write."""
+        names = list(files.names(self.spark, self.path))
+        if any(name.endswith(".parquet") for name in names):
+            raise ValueError(f"{self.path} holds data that is not partitioned by event_date")
+        roots = dict.fromkeys(_dates_among(names), self.path)
+        for staging in stopped_writes(self.spark, self.path, names):
+            roots |= dict.fromkeys(_dates_among(files.names(self.spark, staging)), staging)
+        return roots
+
+    def _scans(self, dates: Dates | None) -> Iterator[tuple[DataFrameReader, list[str]]]:
+        """A reader and the partition folders for each root that holds some of `dates`."""
+        folders = defaultdict(list)
+        for day, root in self._roots().items():
+            if dates is None or day in dates:
+                folders[root].append(_folder(root, day))
+        for root, wanted in folders.items():
+            yield self.spark.read.options(basePath=root, **files.READ_ALL), sorted(wanted)
 
     def _any_file(self, day: date | None) -> str | None:
         name = next(files.visible_names(self.spark, self.folder(day)), None)
@@ -138,6 +165,15 @@ class DatedTable:
         return rows.repartitionByRange("event_date", F.hash(*map(column_named, self.schema.names)))
 
 
+def _folder(root: str, day: date | None) -> str:
+    return f"{root}/{_PREFIX}{day or _UNDATED}"
+
+
+def _dates_among(names: Iterable[str]) -> Dates:
+    texts = (name.removeprefix(_PREFIX) for name in names if name.startswith(_PREFIX))
+    return {None if text == _UNDATED else date.fromisoformat(text) for text in texts}
+
+
 def _position_columns(wanted: bool) -> list[Column]:
     if not wanted:
         return []

@@ -10,6 +10,7 @@ from eventstrata.jobs.lake import Lake
 from eventstrata.jobs.medallion import ingest, split_records
 from eventstrata.operators.dedup import latest_versions, normalise
 from eventstrata.operators.enrich import enrich
+from eventstrata.operators.gold import daily_figures_of_bronze
 from eventstrata.operators.merge import Order, Upsert, append_unseen, merge_by_key
 from eventstrata.schemas import AS_SENT, EVENT, schema_of
 from eventstrata.sources.table import DatedTable, Dates, dates_frame, distinct_dates
@@ -82,7 +83,7 @@ def gold_stream(
         else:
             affected.write(number, dates_frame(lake.spark, dates))
         upsert.apply()
-        lake.publish(enrich(lake.bronze.read(dates), load_users()), dates)
+        lake.publish_figures(daily_figures_of_bronze(lake.bronze.read(dates), load_users()), dates)
 
     return StreamingJob(events, handle, checkpoint)
 

@@ -7,9 +7,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from eventstrata.runtime import empty_frame, setting
+from eventstrata.runtime import empty_frame, setting, temporary_data
 from eventstrata.schemas import DELIVERED_EVENT
 from eventstrata.sources import files
+from eventstrata.sources.overwrite import COMPLETE, MARK_COMPLETE
 
 _PARTITIONS = "spark.sql.shuffle.partitions"
 _PREFIX = "micro_batch="
@@ -41,7 +42,12 @@ class StreamingJob:
     def start(self, **trigger: str | bool) -> StreamingQuery:
         """Start or resume the job, with a trigger such as `processingTime="1 minute"`."""
         spark = self.stream.sparkSession
-        writer = self.stream.writeStream.outputMode(self.output_mode).foreachBatch(self.handle)
+
+        def handle(batch: DataFrame, number: int) -> None:
+            with temporary_data(spark):
+                self.handle(batch, number)
+
+        writer = self.stream.writeStream.outputMode(self.output_mode).foreachBatch(handle)
         with setting(spark, _PARTITIONS, self.state_partitions or spark.conf.get(_PARTITIONS)):
             return writer.trigger(**trigger).start(checkpointLocation=self.checkpoint)
 
@@ -63,13 +69,12 @@ class BatchLog:
 
     def write(self, number: int, rows: DataFrame) -> None:
         """Store the entry of a micro-batch."""
-        rows.select(self.schema.names).write.mode("overwrite").option(
-            "mapreduce.fileoutputcommitter.marksuccessfuljobs", True
-        ).parquet(self._folder(number))
+        writer = rows.select(self.schema.names).write.options(**MARK_COMPLETE)
+        writer.mode("overwrite").parquet(self._folder(number))
 
     def has(self, number: int) -> bool:
         """Whether the entry of a micro-batch is complete."""
-        return files.exists(self.spark, f"{self._folder(number)}/_SUCCESS")
+        return files.exists(self.spark, f"{self._folder(number)}/{COMPLETE}")
 
     def read(self, *numbers: int) -> DataFrame:
         """The rows of these entries, as far as they are complete."""

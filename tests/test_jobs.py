@@ -205,10 +205,10 @@ def test_sweep_keeps_the_latest_copy_and_events_without_id(site):
 def test_stopped_erasure_is_completed_by_a_restart(spark, site, monkeypatch, stopped_at):
     replace = DatedTable.replace
 
-    def replace_or_stop(table, *arguments):
+    def replace_or_stop(table, *arguments, **options):
         if table == getattr(site.lake, stopped_at):
             raise InterruptedError("made-up stop")
-        replace(table, *arguments)
+        replace(table, *arguments, **options)
 
     others = [event("other", at(2), user="v"), event("nobody", at(2), user=None)]
     site.run("first", purchase("a", at(2)), event("b", None), event("c", at(3), "2"), *others, "x")

@@ -109,7 +109,7 @@ def test_gold_loses_a_moved_event_despite_a_stop_after_bronze(spark, feed, load_
     unaffected = data_files(lake.country_daily.folder(march(5)))
     feed.put(event("a", at(3), user="v"))
     with monkeypatch.context() as patched, pytest.raises(StreamingQueryException, match="made-up"):
-        patched.setattr(Lake, "publish", stop)
+        patched.setattr(Lake, "publish_figures", stop)
         job(feed.stream()).drain()
     job(feed.stream()).drain()
 
