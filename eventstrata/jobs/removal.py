@@ -4,19 +4,17 @@ The layers are changed from the top down. Whatever a stopped job has left undone
 still visible in the layer below, and starting the job again completes it.
 """
 
-from collections.abc import Callable
+from dataclasses import dataclass
+from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from eventstrata.jobs.lake import Lake
-from eventstrata.operators.skew import lookup
-from eventstrata.runtime import materialise
+from eventstrata.operators.skew import fits_broadcast, lookup
+from eventstrata.runtime import materialise, side_by_side
 from eventstrata.sources.table import DatedTable, Dates, distinct_dates
 
-# Adds the boolean `_is_unwanted` to rows of any layer, where null counts as false.
-Marker = Callable[[DataFrame], DataFrame]
-
 
 def sweep_outdated_copies(lake: Lake) -> Dates:
     """Remove the rows of an event that has a later one in bronze; return bronze's changed dates.
@@ -32,12 +30,8 @@ def sweep_outdated_copies(lake: Lake) -> Dates:
         .where((F.col("copies") > 1) & F.col("_latest").isNotNull())
     )
     latest = materialise(repeated.drop("copies"), "latest-copies")
-
-    def mark(rows: DataFrame) -> DataFrame:
-        is_older = F.coalesce(F.col("event_ts") < F.col("_latest"), F.isnotnull("_latest"))
-        return lookup(rows, latest, "event_id").withColumn("_is_unwanted", is_older).drop("_latest")
-
-    return _remove_from_lake(lake, mark)
+    is_older = F.coalesce(F.col("event_ts") < F.col("_latest"), F.isnotnull("_latest"))
+    return _Removal(latest, "event_id", is_older).from_lake(lake)
 
 
 def erase_users(lake: Lake, quarantine: DatedTable, user_ids: DataFrame) -> Dates:
@@ -46,33 +40,37 @@ def erase_users(lake: Lake, quarantine: DatedTable, user_ids: DataFrame) -> Date
     Their records leave the quarantine too, so that no replay brings them back. A malformed line
     has no readable user and stays, and so does a line that is kept for another user's record.
     """
-    listed = user_ids.select("user_id", F.lit(True).alias("_is_unwanted")).distinct()
-    listed = materialise(listed, "erased-users")
-
-    def mark(rows: DataFrame) -> DataFrame:
-        return lookup(rows, listed, "user_id")
-
-    _remove(quarantine, mark, _affected_dates(quarantine, mark))
-    return _remove_from_lake(lake, mark)
-
-
-def _remove_from_lake(lake: Lake, mark: Marker) -> Dates:
-    in_silver, in_bronze = (_affected_dates(table, mark) for table in (lake.silver, lake.bronze))
-    if in_silver:
-        lake.publish(_survivors(lake.silver.read(in_silver), mark), in_silver)
-    _remove(lake.silver, mark, in_silver)
-    _remove(lake.bronze, mark, in_bronze)
-    return in_bronze
-
-
-def _affected_dates(table: DatedTable, mark: Marker) -> Dates:
-    return distinct_dates(mark(table.read()).where("_is_unwanted"))
-
-
-def _remove(table: DatedTable, mark: Marker, dates: Dates) -> None:
-    if dates:
-        table.replace(_survivors(table.read_evolved(dates), mark), dates)
-
-
-def _survivors(rows: DataFrame, mark: Marker) -> DataFrame:
-    return mark(rows).where(~F.col("_is_unwanted").eqNullSafe(True)).drop("_is_unwanted")
+    listed = user_ids.select("user_id", F.lit(True).alias("_is_listed")).distinct()
+    removal = _Removal(materialise(listed, "erased-users"), "user_id", F.isnotnull("_is_listed"))
+    removal.rewrite(quarantine, removal.affected_dates(quarantine))
+    return removal.from_lake(lake)
+
+
+@dataclass(frozen=True)
+class _Removal:
+    """Removes the rows that are `unwanted` once their `key` has been looked up in `listing`."""
+
+    listing: DataFrame
+    key: str
+    unwanted: Column
+
+    def from_lake(self, lake: Lake) -> Dates:
+        searches = (partial(self.affected_dates, table) for table in (lake.silver, lake.bronze))
+        in_silver, in_bronze = side_by_side(lake.spark, *searches)
+        if in_silver:
+            lake.publish(self._survivors(lake.silver.read(in_silver)), in_silver)
+        self.rewrite(lake.silver, in_silver)
+        self.rewrite(lake.bronze, in_bronze)
+        return in_bronze
+
+    def affected_dates(self, table: DatedTable) -> Dates:
+        return distinct_dates(lookup(table.read(), self.listing, self.key).where(self.unwanted))
+
+    def rewrite(self, table: DatedTable, dates: Dates) -> None:
+        if dates:
+            rows = self._survivors(table.read_evolved(dates))
+            table.replace(rows, dates, grouped=fits_broadcast(self.listing))
+
+    def _survivors(self, rows: DataFrame) -> DataFrame:
+        kept = lookup(rows, self.listing, self.key).where(~self.unwanted)
+        return kept.drop(*self.listing.drop(self.key).columns)

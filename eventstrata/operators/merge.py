@@ -6,13 +6,12 @@ without changing the table again.
 """
 
 from collections.abc import Sequence
-from typing import Literal
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from eventstrata.operators.dedup import keep_greatest
-from eventstrata.operators.skew import fits_broadcast
+from eventstrata.operators.skew import filter_by, fits_broadcast
 from eventstrata.runtime import checkpointed, materialise
 from eventstrata.sources.table import DatedTable, Dates, distinct_dates
 
@@ -80,51 +79,30 @@ class Upsert:
         self._table, self._order = table, order
         self._batch = materialise(batch, "batch")
         stored = table.read().select("event_id", "event_date")
-        contested = filter_by(stored, self._batch, ["event_id"], "semi", unique=True)
-        self._contested = materialise(contested.distinct(), "contested-ids")
-        self.dates = distinct_dates(self._batch.select(stored.columns).union(self._contested))
+        contested = filter_by(stored, self._batch.select("event_id"), "semi")
+        # Within a struct, the null date is collected too.
+        dates = F.collect_set(F.struct("event_date")).alias("dates")
+        places = materialise(contested.groupBy("event_id").agg(dates), "contested-ids")
+        self._contested = places.select("event_id")
+        stored_dates = places.select(F.inline("dates"))
+        self.dates = distinct_dates(self._batch.select("event_date").union(stored_dates))
 
     def apply(self) -> None:
         """Rewrite `dates`: those of the batch, and those that hold one of its ids."""
         rows = _rivals(self._batch, self._table.read_evolved(self.dates))
-        winners = _winners(filter_by(rows, self._contested, ["event_id"], "semi"), self._order)
-        others = filter_by(rows, self._contested, ["event_id"], "anti")
+        winners = _winners(filter_by(rows, self._contested, "semi"), self._order)
+        others = filter_by(rows, self._contested, "anti")
         self._table.replace(winners.unionByName(others).drop("_is_new"), self.dates)
 
 
-def append_unseen(
-    table: DatedTable, rows: DataFrame, keys: Sequence[str], unique: bool = False
-) -> Dates:
-    """Append the rows whose `keys` aren't stored under their date yet; return the dates of `rows`.
-
-    No file is rewritten. `unique` says that neither the rows nor the table repeat a key.
-    """
-    rows = checkpointed(rows)
-    dates = distinct_dates(rows)
-    if dates:
-        keys, stored = [*keys, "event_date"], table.read(dates)
-        if fits_broadcast(rows) and not fits_broadcast(stored):
-            # A small batch thins a long history out as it is read, so that little is shuffled.
-            stored = filter_by(stored, rows, keys, "semi", unique)
-        table.append(filter_by(rows, stored, keys, "anti", unique))
-    return dates
-
-
-def filter_by(
-    rows: DataFrame,
-    others: DataFrame,
-    keys: Sequence[str],
-    how: Literal["semi", "anti"],
-    unique: bool = False,
-) -> DataFrame:
-    """Semi- or anti-join on `keys`, null matching null.
-
-    Unless the other side is known to be `unique`, it is reduced to distinct keys. That leaves any
-    skew on the left side, where adaptive execution splits it.
-    """
-    known = others.select(*(F.col(key).alias(f"_known_{key}") for key in keys))
-    matches = [F.col(key).eqNullSafe(F.col(f"_known_{key}")) for key in keys]
-    return rows.join(known if unique else known.distinct(), matches, how)
+def unseen(rows: DataFrame, stored: DataFrame) -> DataFrame:
+    """The distinct `rows` that `stored` lacks, comparing the columns of `rows`, in one shuffle."""
+    stored = stored.select(rows.columns)
+    if fits_broadcast(rows) and not fits_broadcast(stored):
+        # A small batch thins a long history out as it is read, so that little is shuffled.
+        stored = filter_by(stored, rows.distinct(), "semi")
+    marked = _rivals(rows, stored).groupBy(rows.columns).agg(F.every("_is_new").alias("_is_new"))
+    return marked.where("_is_new").drop("_is_new")
 
 
 def _rivals(batch: DataFrame, stored: DataFrame) -> DataFrame:

@@ -11,8 +11,11 @@ from eventstrata.operators.engagement import user_days, user_events
 from eventstrata.operators.enrich import enrich_days
 from eventstrata.operators.gold import GRAIN
 from eventstrata.operators.skew import lookup
+from eventstrata.runtime import materialise
 from eventstrata.schemas import CLICK, PURCHASE, VIEW
 
+_USER_DAY = ("user_id", "event_date")
+
 
 def purchase_days(bronze: DataFrame, users: DataFrame) -> DataFrame:
     """The enriched user days of purchases alone; other events are skipped in the scan."""
@@ -25,23 +28,23 @@ def funnel(bronze: DataFrame, users: DataFrame) -> DataFrame:
     A user completes the funnel if any click lies between their first view and their last purchase
     of the day. That takes an aggregate and a look-up per click, and no sorting of a user's events.
     """
-    events = user_events(bronze).withColumn("user_day", F.concat_ws(" ", "event_date", "user_id"))
+    events = user_events(bronze)
 
     def time_of(event_type: str) -> Column:
         return F.when(_is_a(event_type), F.col("event_ts"))
 
     bounds = (
         events.where(F.col("event_type").isin(VIEW, PURCHASE))
-        .groupBy("user_day")
+        .groupBy(*_USER_DAY)
         .agg(F.min(time_of(VIEW)).alias("viewed_at"), F.max(time_of(PURCHASE)).alias("bought_at"))
         .where(F.col("viewed_at") < F.col("bought_at"))
     )
-    clicks = lookup(events.where(_is_a(CLICK)), bounds, "user_day")
+    clicks = lookup(events.where(_is_a(CLICK)), materialise(bounds, "funnel-bounds"), *_USER_DAY)
     is_between = (F.col("viewed_at") < F.col("event_ts")) & (F.col("event_ts") < F.col("bought_at"))
     viewers = (
         events.where(_is_a(VIEW))
         .unionByName(clicks, allowMissingColumns=True)
-        .groupBy("user_id", "event_date")
+        .groupBy(*_USER_DAY)
         .agg(
             F.min(time_of(VIEW)).alias("first_view"),
             F.max(time_of(CLICK)).alias("last_click"),

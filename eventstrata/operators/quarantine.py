@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventstrata.operators.dedup import with_event_date
-from eventstrata.operators.merge import append_unseen
+from eventstrata.operators.skew import filter_by
+from eventstrata.runtime import checkpointed
 from eventstrata.schemas import QUARANTINE
 from eventstrata.sources.events import (
     BAD_VALUE,
@@ -18,7 +19,7 @@ from eventstrata.sources.events import (
     parse_lines,
     valid_events,
 )
-from eventstrata.sources.table import DatedTable
+from eventstrata.sources.table import DatedTable, distinct_dates
 
 
 def quarantine_table(spark: SparkSession, path: str) -> DatedTable:
@@ -33,7 +34,10 @@ def quarantine_corrupt(quarantine: DatedTable, records: DataFrame, zone: str = "
     skipped, so that repeating a run adds nothing.
     """
     rejects = with_event_date(records.where(is_corrupt()), zone).select(QUARANTINE.names)
-    append_unseen(quarantine, rejects, ["corrupt_record", *ORIGIN])
+    rejects = checkpointed(rejects)
+    if dates := distinct_dates(rejects):
+        stored = quarantine.read(dates).select("corrupt_record", *ORIGIN).distinct()
+        quarantine.append(filter_by(rejects, stored, "anti"))
 
 
 def rejected_lines(quarantined: DataFrame) -> DataFrame:

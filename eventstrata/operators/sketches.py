@@ -8,13 +8,17 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, DateType
 
 from eventstrata.operators.gold import GRAIN
-from eventstrata.runtime import checkpointed
+from eventstrata.runtime import checkpointed, setting
 from eventstrata.schemas import PURCHASE, schema_of
 from eventstrata.sources.table import DatedTable, distinct_dates
 
 # 2^14 HyperLogLog registers: 16 KB per sketch and a standard error of 0.8%.
 HLL_BITS = 14
 
+# By default a task that meets over 128 groups sorts all its rows. This many sketches take 64 MB.
+_GROUPS_SETTING = "spark.sql.objectHashAggregate.sortBased.fallbackThreshold"
+_SKETCHES_PER_TASK = 4096
+
 # Quantiles are off by at most one rank in this many.
 QUANTILE_ACCURACY = 2_000
 
@@ -35,10 +39,11 @@ def user_sketch() -> Column:
 
 def estimate_daily_users(silver: DataFrame) -> DataFrame:
     """Exact events and estimated distinct users per day and country."""
-    return silver.groupBy(GRAIN).agg(
+    estimates = silver.groupBy(GRAIN).agg(
         F.count("event_id").alias("total_events"),
         F.hll_sketch_estimate(user_sketch()).alias("approx_users"),
     )
+    return _sketched(estimates)
 
 
 def user_sketch_table(spark: SparkSession, path: str) -> DatedTable:
@@ -49,7 +54,7 @@ def user_sketch_table(spark: SparkSession, path: str) -> DatedTable:
 def fold_users(sketches: DatedTable, events: DataFrame) -> None:
     """Add the users of dated events to the stored sketches. Adding them twice does no harm."""
     dated = events.where(F.col("event_date").isNotNull())
-    fresh = checkpointed(dated.groupBy("event_date").agg(user_sketch().alias("users")))
+    fresh = _sketched(dated.groupBy("event_date").agg(user_sketch().alias("users")))
     both = fresh.unionByName(sketches.read(distinct_dates(fresh)))
     sketches.replace(both.groupBy("event_date").agg(F.hll_union_agg("users").alias("users")))
 
@@ -111,3 +116,9 @@ def estimate_heavy_users(events: DataFrame, share: float = 0.005) -> DataFrame:
     top = F.expr(f"approx_top_k_estimate(sketch, {min(most, TRACKED_IDS)})")
     counts = merged.select(F.inline(top).alias("user_id", "approx_rows"), "total_rows")
     return counts.where(F.col("approx_rows") >= (share - error) * F.col("total_rows"))
+
+
+def _sketched(aggregate: DataFrame) -> DataFrame:
+    """Compute an aggregate of `user_sketch` now, with room for many sketches in each task."""
+    with setting(aggregate.sparkSession, _GROUPS_SETTING, _SKETCHES_PER_TASK):
+        return checkpointed(aggregate)

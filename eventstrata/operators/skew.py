@@ -1,12 +1,13 @@
 """Joins and orderings that stay balanced when one key holds a large share of the rows."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from typing import Literal
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from eventstrata.functions.dates import HOUR, time_bucket
-from eventstrata.functions.values import column_named, is_among
+from eventstrata.functions.values import column_named
 from eventstrata.runtime import materialise
 
 # Session setting: the number of rows from which a group is too large for one task.
@@ -22,37 +23,48 @@ WHOLE = 1 << 62
 # The slice of a crowded key's rows without a time, which come before all its others.
 _TIMELESS = -(1 << 62)
 
+_Join = Callable[[DataFrame, DataFrame], DataFrame]
+
 
 def fits_broadcast(rows: DataFrame) -> bool:
-    """Whether the estimated size of `rows` is within the session's broadcast threshold."""
+    """Whether the size of `rows` is within the session's broadcast threshold.
+
+    Spark derives it from the sizes of the files read, and takes no filter to remove anything.
+    """
     size = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
     return size <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()
 
 
-def crowded_keys(rows: DataFrame, key: str) -> list:
-    """The values of `key` that have too many rows for one task.
+def crowded(rows: DataFrame, *keys: str) -> Column | None:
+    """A filter for the values of `keys` that have too many `rows` for one task; None without any.
 
-    Sizes are estimated from a sample, and only the MAX_CROWDED_KEYS largest are returned, which
-    leaves no other key more than that fraction of the rows. Callers use them only to choose a
-    route for each row, never to decide a result.
+    Sizes are estimated from a sample, and only the MAX_CROWDED_KEYS largest count, which leaves no
+    other key more than that fraction of the rows. Callers use the filter only to choose a route
+    for each row, never to decide a result.
     """
-    return list(_crowds(rows, key, part=F.lit(0)))
-
+    hashes = sorted(_crowds(rows, keys, part=F.lit(0)))
+    return F.xxhash64(*keys).isin(hashes) if hashes else None
 
-def lookup(facts: DataFrame, dimension: DataFrame, key: str) -> DataFrame:
-    """Left-join a dimension that has at most one row per `key`. A null key matches nothing.
 
-    A dimension within the broadcast threshold is broadcast. A larger one is joined by a shuffle,
-    which rows with a crowded or null key bypass: they stay in their tasks and meet a broadcast of
-    just their dimension rows, of which there are at most MAX_CROWDED_KEYS.
-    """
-    added = (name for name in dimension.columns if name != key)
+def lookup(facts: DataFrame, dimension: DataFrame, *keys: str) -> DataFrame:
+    """Left-join a dimension that has at most one row per key. A null key matches nothing."""
+    added = (name for name in dimension.columns if name not in keys)
     columns = [column_named(name) for name in (*facts.columns, *added)]
-    if fits_broadcast(dimension):
-        return facts.join(F.broadcast(dimension), key, "left").select(columns)
-    stays = is_among(key, [None, *crowded_keys(facts, key)])
-    in_place = facts.where(stays).join(F.broadcast(dimension.where(stays)), key, "left")
-    return facts.where(~stays).join(dimension, key, "left").unionByName(in_place).select(columns)
+
+    def join(left: DataFrame, right: DataFrame) -> DataFrame:
+        return left.join(right, list(keys), "left").select(columns)
+
+    return _balanced(join, facts, dimension, keys)
+
+
+def filter_by(rows: DataFrame, keys: DataFrame, how: Literal["semi", "anti"]) -> DataFrame:
+    """The rows that match one (`semi`) or none (`anti`) of distinct `keys`; null matches null."""
+    matches = [F.col(name).eqNullSafe(F.col(f"_key_{name}")) for name in keys.columns]
+
+    def join(left: DataFrame, right: DataFrame) -> DataFrame:
+        return left.join(right.toDF(*(f"_key_{name}" for name in keys.columns)), matches, how)
+
+    return _balanced(join, rows, keys, keys.columns)
 
 
 def with_slices(rows: DataFrame, key: str, order: Sequence[str]) -> DataFrame:
@@ -63,34 +75,52 @@ def with_slices(rows: DataFrame, key: str, order: Sequence[str]) -> DataFrame:
     is cut into even ranges of the whole order, which also parts rows of the same instant.
     """
     hour = F.coalesce(time_bucket(order[0], HOUR), F.lit(_TIMELESS))
-    crowds = _crowds(rows, key, part=hour)
+    crowds = _crowds(rows, [key], part=hour)
     if not crowds:
         return rows.withColumn("slice", F.lit(WHOLE))
-    hourly = rows.withColumn("slice", F.when(is_among(key, crowds), hour).otherwise(WHOLE))
-    packed = [value for value, crowds_an_hour in crowds.items() if crowds_an_hour]
-    if not packed:
+    hourly = rows.withColumn("slice", F.when(F.xxhash64(key).isin(*crowds), hour).otherwise(WHOLE))
+    if not any(crowds.values()):
         return hourly
-    ranges = rows.where(is_among(key, packed)).repartitionByRange(key, *order)
+    is_packed = F.xxhash64(key).isin(*filter(crowds.get, crowds))
+    ranges = rows.where(is_packed).repartitionByRange(key, *order)
     # Range bounds are drawn anew at each evaluation, so the outcome is stored.
     ranged = materialise(ranges.withColumn("slice", F.spark_partition_id()), "slices")
-    return hourly.where(~is_among(key, packed)).unionByName(ranged)
+    return hourly.where(~is_packed).unionByName(ranged)
+
 
+def _balanced(join: _Join, left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Apply a join whose `right` side has at most one row per key.
 
-def _crowds(rows: DataFrame, key: str, part: Column) -> dict:
-    """The crowded values of `key`, each with whether one `part` of it is crowded by itself."""
+    That side is broadcast if it fits. Otherwise the join is a shuffle, which rows with a crowded
+    key bypass: they stay in their tasks and meet a broadcast of just their partners, of which
+    there are at most MAX_CROWDED_KEYS.
+    """
+    if any(left.schema[key].dataType != right.schema[key].dataType for key in keys):
+        raise TypeError(f"the types of {', '.join(keys)} differ between the sides of a join")
+    if fits_broadcast(right):
+        return join(left, F.broadcast(right))
+    stays = crowded(left, *keys)
+    if stays is None:
+        return join(left, right)
+    in_place = join(left.where(stays), F.broadcast(right.where(stays)))
+    return join(left.where(~stays), right).unionByName(in_place)
+
+
+def _crowds(rows: DataFrame, keys: Sequence[str], part: Column) -> dict[int, bool]:
+    """The hashes of the crowded keys, each with whether one `part` of it is crowded by itself."""
     if fits_broadcast(rows):
         return {}
     crowd = int(rows.sparkSession.conf.get(CROWDED_ROWS_SETTING, str(DEFAULT_CROWDED_ROWS)))
     fraction = min(1.0, _SAMPLED_ROWS_PER_CROWD / crowd)
-    sample = rows.select(key, part.alias("part")).sample(fraction, seed=0)
     size = F.col("count") / fraction
     largest = (
-        sample.groupBy(key, "part")
+        rows.sample(fraction, seed=0)
+        .groupBy(F.xxhash64(*keys).alias("hash"), part.alias("part"))
         .count()
-        .groupBy(key)
+        .groupBy("hash")
         .agg(F.sum(size).alias("size"), F.max(size).alias("largest_part"))
         .where(F.col("size") >= crowd)
         .orderBy(F.desc("size"))
         .limit(MAX_CROWDED_KEYS)
     )
-    return {row[key]: row.largest_part >= crowd for row in largest.collect()}
+    return {row.hash: row.largest_part >= crowd for row in largest.collect()}

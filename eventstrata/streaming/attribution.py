@@ -10,16 +10,15 @@ from eventstrata.functions.dates import MINUTE, within
 from eventstrata.functions.values import is_filled
 from eventstrata.operators.dedup import normalise
 from eventstrata.operators.engagement import user_events
-from eventstrata.operators.merge import append_unseen
+from eventstrata.operators.merge import unseen
 from eventstrata.operators.timelines import as_of_join
 from eventstrata.schemas import BRONZE, CLICK, PURCHASE, schema_of
-from eventstrata.sources.table import DatedTable, Dates
+from eventstrata.sources.table import DatedTable, Dates, distinct_dates
 from eventstrata.streaming.runner import StreamingJob
 
 LOOKBACK_SECONDS = 30 * MINUTE
 
-_TOUCH_KEY = ("event_id", "user_id", "event_type", "event_ts")
-_TOUCHES = schema_of(*(BRONZE[name] for name in (*_TOUCH_KEY, "event_date")))
+_TOUCHES = schema_of(*(column for column in BRONZE if column.name != "value"))
 
 _CREDITS = schema_of(
     purchase_id=StringType(),
@@ -73,8 +72,9 @@ class ClickAttribution:
         """Process one micro-batch."""
         kind = F.col("event_type")
         usable = normalise(user_events(batch).where(is_filled("event_id")))
-        touches = usable.where(kind.isin(CLICK, PURCHASE)).select(_TOUCHES.names).distinct()
-        logged = append_unseen(self.touches, touches, _TOUCH_KEY, unique=True)
+        touches = usable.where(kind.isin(CLICK, PURCHASE)).select(_TOUCHES.names)
+        logged = distinct_dates(touches)
+        self.touches.append(unseen(touches, self.touches.read(logged)))
         # A click shortly before midnight reaches into the next day.
         dates = logged | _moved(logged, 1)
         known = self.touches.read(dates | _moved(logged, -1))

@@ -11,7 +11,7 @@ from eventstrata.jobs.medallion import ingest, split_records
 from eventstrata.operators.dedup import latest_versions, normalise
 from eventstrata.operators.enrich import enrich
 from eventstrata.operators.gold import daily_figures_of_bronze
-from eventstrata.operators.merge import Order, Upsert, append_unseen, merge_by_key
+from eventstrata.operators.merge import Order, Upsert, merge_by_key, unseen
 from eventstrata.schemas import AS_SENT, EVENT, schema_of
 from eventstrata.sources.table import DatedTable, Dates, dates_frame, distinct_dates
 from eventstrata.streaming.runner import BatchLog, StreamingJob
@@ -58,9 +58,8 @@ def version_log_stream(
     log = silver.declaring(*AS_SENT)
 
     def handle(batch: DataFrame, _: int) -> None:
-        versions = _normalise(batch.select(EVENT.names).distinct())
-        rows = enrich(versions, load_users())
-        append_unseen(log, rows, [*EVENT.names, *AS_SENT.names], unique=True)
+        versions = _normalise(batch.select(EVENT.names).where(F.isnotnull("event_ts")))
+        log.append(enrich(unseen(versions, log.read(distinct_dates(versions))), load_users()))
 
     return StreamingJob(events, handle, checkpoint)
 

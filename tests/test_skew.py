@@ -6,7 +6,7 @@ from datetime import timedelta
 import pytest
 from pyspark.sql import functions as F
 
-from eventstrata.operators.skew import WHOLE, crowded_keys, lookup, with_slices
+from eventstrata.operators.skew import WHOLE, crowded, filter_by, lookup, with_slices
 from eventstrata.operators.timelines import as_of_join, with_successor
 from tests.builders import at, bag, frame, physical_plan, rows_of
 
@@ -43,13 +43,32 @@ def test_small_dimension_is_broadcast(spark):
 
 @pytest.mark.usefixtures("as_if_large")
 def test_heavy_keys_bypass_the_shuffle_of_a_large_dimension(spark):
-    assert set(crowded_keys(frame(spark, FACTS, "k string"), "k")) == {"hot", "stranger"}
+    facts = frame(spark, FACTS, "k string")
+    assert set(rows_of(facts.where(crowded(facts, "k")))) == {("hot",), ("stranger",)}
     joined = look_up(spark)
     assert rows_of(joined) == JOINED
     tasks = rows_of(joined.withColumn("task", F.spark_partition_id()), "k", "task")
     assert len([task for key, task in tasks if key == "hot"]) > 1
 
 
+@pytest.mark.usefixtures("either_size")
+def test_filter_matches_nulls_and_leaves_heavy_keys_spread_out(spark):
+    listed = [("hot", None), (None, None), ("cold", "x")]
+    others = [*(30 * [(None, "hot")]), ("cold", None)]
+    rows = frame(spark, 30 * listed[:2] + listed[2:] + others, "a string, b string")
+    keys = frame(spark, [*listed, ("idle", "x")], "a string, b string")
+    assert rows_of(filter_by(rows, keys, "anti")) == bag(*others)
+    matching = filter_by(rows, keys, "semi")
+    assert rows_of(matching) == rows_of(rows) - bag(*others)
+    tasks = rows_of(matching.withColumn("task", F.spark_partition_id()), "a", "task")
+    assert len([task for key, task in tasks if key == "hot"]) > 1
+
+
+def test_keys_of_different_types_are_refused(spark):
+    with pytest.raises(TypeError, match="types of k differ"):
+        lookup(frame(spark, FACTS, "k string"), frame(spark, [(7,)], "k int"), "k")
+
+
 @pytest.mark.usefixtures("as_if_large")
 def test_rows_of_one_key_and_instant_are_parted(spark):
     rows = frame(spark, [("a", at(1), n) for n in range(400)], "k string, t timestamp, n int")
