@@ -7,6 +7,11 @@ STRICT_JSON = {"mode": "PERMISSIVE", "allowSingleQuotes": "false"}
 
 _END_MARK = "end of line"
 
+# The parts of a line that `skeleton` visits; it keeps what stands in their groups.
+_PLAIN_VALUE = r'(")[^"\\\p{Cntrl}]*+(")(?!\s*+:)'
+_ANY_TEXT = r'("(?:[^"\\]++|\\.)*+"?)'
+_DIGITS = r"(\d\d)\d++"
+
 # The JSON types by Spark's names for them; any other name is that of a number.
 _JSON_TYPES = {
     "STRING": "string",
@@ -55,6 +60,14 @@ def json_objects_among_others(line: Column) -> Column:
     return F.coalesce(json_objects(line), F.when(is_array, objects))
 
 
+def skeleton(line: Column) -> Column:
+    """`line` with plain text values emptied and runs of digits cut to two.
+
+    Its field names, their types and whether it is valid JSON all stay as they are.
+    """
+    return F.regexp_replace(line, f"(?s){_PLAIN_VALUE}|{_ANY_TEXT}|{_DIGITS}", "$1$2$3$4")
+
+
 def json_type(variant_schema: Column) -> Column:
     """The JSON type of a value, given what `schema_of_variant` says of it."""
     name = F.substring_index(F.coalesce(variant_schema, F.lit("VOID")), "<", 1)

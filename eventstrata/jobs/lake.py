@@ -10,7 +10,7 @@ from eventstrata.operators.gold import (
     days_to_purchase,
     sql_metric,
 )
-from eventstrata.operators.merge import merge_into_dates, supersedes
+from eventstrata.operators.merge import resolve, supersedes
 from eventstrata.operators.skew import fits_broadcast
 from eventstrata.runtime import checkpointed, side_by_side
 from eventstrata.schemas import BRONZE, COUNTRY_DAILY, DAYS_TO_PURCHASE, SILVER
@@ -41,7 +41,8 @@ class Lake:
         if not history or supersedes(self.bronze.read(dates), self.silver.read(history)):
             self.rebuild(dates, users)
             return
-        merge_into_dates(self.silver, enrich(self.bronze.read_evolved(dates), users), dates)
+        batch = enrich(self.bronze.read_evolved(dates), users)
+        self.silver.replace(resolve(batch, self.silver.read_evolved(history)), history)
         self.publish(self.silver.read(dates), dates)
 
     def rebuild(self, dates: Dates, users: DataFrame) -> None:

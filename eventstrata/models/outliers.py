@@ -6,9 +6,6 @@ That also catches combinations that are odd although no single trait is. The mos
 are left out and the fit repeated, so that they can't widen the norm and hide in it.
 """
 
-from functools import reduce
-from operator import add
-
 import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -157,9 +154,9 @@ def _moments(accounts: DataFrame) -> tuple[np.ndarray, np.ndarray]:
 def _distance(centre: np.ndarray, covariance: np.ndarray) -> Column:
     """The Mahalanobis distance of a row's traits."""
     whitening = np.linalg.inv(np.linalg.cholesky(covariance))
-    offsets = [F.col(trait) - mean for trait, mean in zip(TRAITS, centre.tolist(), strict=True)]
+    offsets = [f"({trait} - {mean:.17e})" for trait, mean in zip(TRAITS, centre, strict=True)]
     axes = (
-        reduce(add, (offset * weight for offset, weight in zip(offsets, row[:number])))
-        for number, row in enumerate(whitening.tolist(), start=1)
+        " + ".join(f"{weight:.17e} * {offset}" for weight, offset in zip(row, offsets) if weight)
+        for row in whitening
     )
-    return F.sqrt(reduce(add, (axis**2 for axis in axes)))
+    return F.sqrt(F.expr(" + ".join(f"pow({axis}, 2)" for axis in axes)))

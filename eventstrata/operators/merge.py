@@ -3,6 +3,9 @@
 A batch holds one row per `event_id`, as `clean` leaves it. Columns pair by name, and one that
 only the batch or only the history has is null on the other side. Every merge can be repeated
 without changing the table again.
+
+A batch is usually small beside the history that it touches, and shares few ids with it. Both
+merges therefore look for these contested ids first, and compare only their rows.
 """
 
 from collections.abc import Sequence
@@ -13,13 +16,16 @@ from pyspark.sql import functions as F
 from eventstrata.operators.dedup import keep_greatest
 from eventstrata.operators.skew import filter_by, fits_broadcast
 from eventstrata.runtime import checkpointed, materialise
-from eventstrata.sources.table import DatedTable, Dates, distinct_dates
+from eventstrata.sources.table import DatedTable, Dates, by_date, distinct_dates
 
 Order = Sequence[Column | str]
 
 # A batch row and a stored row of one event are compared by these; the batch wins a tie.
 MERGE_ORDER = ("event_ts", "value")
 
+# Looking for contested ids takes two more scans, which pay from this many stored rows per new one.
+_SMALL_BATCH_RATIO = 4
+
 
 def resolve(batch: DataFrame, stored: DataFrame) -> DataFrame:
     """One whole row per `event_id` among the batch and the stored rows."""
@@ -39,25 +45,23 @@ def merge_by_date(table: DatedTable, batch: DataFrame) -> Dates:
     No other date is read or written, so the cost follows the batch and not the table. The price
     is that an event re-sent with another date leaves its old copy behind; see `merge_by_key`.
     """
-    if not table.dates():
+    history = table.dates()
+    if not history:
         table.replace(batch)
         return table.dates()
     batch = checkpointed(batch)
-    dates = distinct_dates(batch)
-    merge_into_dates(table, batch, dates)
+    sizes = dict(batch.groupBy("event_date").count().collect())
+    dates = set(sizes)
+    stored = table.read_evolved(dates)
+    if not dates & history:
+        table.replace(batch)
+    elif fits_broadcast(stored) or stored.count() < _SMALL_BATCH_RATIO * sum(sizes.values()):
+        table.replace(resolve(batch, stored), dates)
+    else:
+        table.replace(_resolve_small_batch(batch, stored), dates, grouped=True)
     return dates
 
 
-def merge_into_dates(table: DatedTable, batch: DataFrame, dates: Dates) -> None:
-    """Leave one row per `event_id` among the batch and the history of `dates`.
-
-    `dates` includes every date of the batch.
-    """
-    with_history = dates & table.dates()
-    merged = resolve(batch, table.read_evolved(with_history)) if with_history else batch
-    table.replace(merged, with_history)
-
-
 def merge_by_key(table: DatedTable, batch: DataFrame, order: Order = MERGE_ORDER) -> Dates:
     """Leave one row for each id of the batch, on whatever date, and return the dates rewritten."""
     if not table.dates():
@@ -71,8 +75,7 @@ def merge_by_key(table: DatedTable, batch: DataFrame, order: Order = MERGE_ORDER
 class Upsert:
     """A merge by id in two steps, for callers that must know its `dates` before they change.
 
-    The first step reads only the table's ids, to find those that the batch has too. Just the rows
-    of these few ids are then compared; all other rows, stored or new, pass by.
+    The first step reads only the table's ids, to find those that the batch has too.
     """
 
     def __init__(self, table: DatedTable, batch: DataFrame, order: Order = MERGE_ORDER) -> None:
@@ -89,10 +92,8 @@ class Upsert:
 
     def apply(self) -> None:
         """Rewrite `dates`: those of the batch, and those that hold one of its ids."""
-        rows = _rivals(self._batch, self._table.read_evolved(self.dates))
-        winners = _winners(filter_by(rows, self._contested, "semi"), self._order)
-        others = filter_by(rows, self._contested, "anti")
-        self._table.replace(winners.unionByName(others).drop("_is_new"), self.dates)
+        rivals = _rivals(self._batch, self._table.read_evolved(self.dates))
+        self._table.replace(_settle(rivals, self._contested, self._order), self.dates, grouped=True)
 
 
 def unseen(rows: DataFrame, stored: DataFrame) -> DataFrame:
@@ -105,6 +106,32 @@ def unseen(rows: DataFrame, stored: DataFrame) -> DataFrame:
     return marked.where("_is_new").drop("_is_new")
 
 
+def _resolve_small_batch(batch: DataFrame, stored: DataFrame) -> DataFrame:
+    """The rows of `resolve`, grouped by date for writing."""
+    # Hashes are shorter than ids, and a collision only has two more rows compared.
+    rivals = _rivals(batch, stored).withColumn("_id_hash", F.xxhash64("event_id"))
+    repeated = rivals.groupBy("_id_hash").count().where(F.col("count") > 1)
+    contested = materialise(repeated.drop("count"), "contested-ids")
+    if fits_broadcast(contested):
+        return _settle(rivals, contested).drop("_id_hash")
+    return by_date(resolve(batch, stored))
+
+
+def _settle(rivals: DataFrame, contested: DataFrame, order: Order = MERGE_ORDER) -> DataFrame:
+    """The winner of each `contested` id and all other rows, grouped by date for writing.
+
+    If those ids can be broadcast, the other rows of a large history are not shuffled at all: each
+    task writes back what it has read.
+    """
+    winners = _winners(filter_by(rivals, contested, "semi"), order)
+    new, stored = rivals.where("_is_new"), rivals.where(~F.col("_is_new"))
+    arriving = winners.unionByName(filter_by(new, contested, "anti"))
+    staying = filter_by(stored, contested, "anti")
+    if fits_broadcast(contested) and not fits_broadcast(stored):
+        return staying.unionByName(by_date(arriving)).drop("_is_new")
+    return by_date(staying.unionByName(arriving).drop("_is_new"))
+
+
 def _rivals(batch: DataFrame, stored: DataFrame) -> DataFrame:
     return batch.withColumn("_is_new", F.lit(True)).unionByName(
         stored.withColumn("_is_new", F.lit(False)), allowMissingColumns=True

@@ -4,7 +4,12 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from eventstrata.functions.dates import calendar_date
-from eventstrata.functions.json_lines import STRICT_JSON, json_objects_among_others, json_type
+from eventstrata.functions.json_lines import (
+    STRICT_JSON,
+    json_objects_among_others,
+    json_type,
+    skeleton,
+)
 from eventstrata.operators.dedup import VERSION_ORDER, repeated_rows, with_event_date
 from eventstrata.schemas import EVENT
 from eventstrata.sources.events import REASONS, is_corrupt
@@ -42,11 +47,11 @@ def field_drift(lines: DataFrame) -> DataFrame:
     entries = F.map_entries(F.from_json("text", "map<string,variant>", STRICT_JSON))
     since_ever = Window.partitionBy("field_name", "json_type")
     return (
-        lines.select("batch_date", F.explode(objects).alias("text"))
-        # Producers send few shapes of object, so these are counted before they are taken apart.
-        .groupBy("batch_date", F.transform(entries, _name_and_type).alias("shape"))
+        # Producers send few shapes of line, so these are counted before they are parsed.
+        lines.groupBy("batch_date", skeleton(F.col("line")).alias("line"))
         .count()
-        .select("batch_date", "count", F.inline(F.array_distinct(F.transform("shape", _as_json))))
+        .withColumn("text", F.explode(objects))
+        .select("batch_date", "count", F.inline(F.array_distinct(F.transform(entries, _field))))
         .groupBy("batch_date", "field_name", "json_type")
         .agg(F.sum("count").alias("objects"))
         .withColumn("declared", F.col("field_name").isin(EVENT.names))
@@ -120,9 +125,6 @@ def arrival_lags(deliveries: DataFrame) -> DataFrame:
     )
 
 
-def _name_and_type(entry: Column) -> Column:
-    return F.struct(entry["key"].alias("name"), F.schema_of_variant(entry["value"]).alias("type"))
-
-
-def _as_json(field: Column) -> Column:
-    return F.struct(field["name"].alias("field_name"), json_type(field["type"]).alias("json_type"))
+def _field(entry: Column) -> Column:
+    kind = json_type(F.schema_of_variant(entry["value"]))
+    return F.struct(entry["key"].alias("field_name"), kind.alias("json_type"))

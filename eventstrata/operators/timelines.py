@@ -22,11 +22,11 @@ def as_of_join(events: DataFrame, states: DataFrame, key: str, time: str) -> Dat
     """
     details = [name for name in states.columns if name not in (key, time)]
     others = [name for name in events.columns if name not in (key, time)]
-    changes = states.groupBy(key, time).agg(F.max(F.struct(time, *details)).alias("state"))
+    changes = states.select(key, time, F.struct(time, *details).alias("state"))
     timeline = events.withColumn("is_event", F.lit(True)).unionByName(
         changes.withColumn("is_event", F.lit(False)), allowMissingColumns=True
     )
-    timeline = with_slices(timeline, key, [time, "is_event", *others])
+    timeline = with_slices(timeline, key, [time, "is_event", "state", *others])
 
     latest = F.last("state", ignorenulls=True)
     earlier_slices = (
@@ -43,7 +43,7 @@ def as_of_join(events: DataFrame, states: DataFrame, key: str, time: str) -> Dat
     # A carried state has no time and so sorts first; a change sorts before events at its instant.
     so_far = (
         Window.partitionBy(key, "slice")
-        .orderBy(time, "is_event")
+        .orderBy(time, "is_event", "state")
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
     return (

@@ -128,7 +128,6 @@ def country_history(users: DataFrame, updates: DataFrame) -> DataFrame:
     updates is shared among tasks.
     """
     states = _country_states(users, updates)
-    states = keep_greatest(states, ["user_id", "changed_at"], ["update_id"])
     in_slice = Window.partitionBy("user_id", "slice").orderBy("changed_at")
     runs = (
         with_slices(states, "user_id", ["changed_at"])
@@ -178,7 +177,8 @@ def _connect_slices(runs: DataFrame) -> DataFrame:
 
 
 def _country_states(users: DataFrame, updates: DataFrame) -> DataFrame:
-    """Each user's listed country, without a time, and the country of each of their updates."""
+    """Each user's listed country, without a time, and their country from each update's instant."""
     changes = updates.where(is_filled("user_id")).select("user_id", *UPDATE_ORDER, "country")
+    changes = keep_greatest(changes, ["user_id", "changed_at"], ["update_id"])
     states = changes.unionByName(users.select("user_id", "country"), allowMissingColumns=True)
     return states.withColumn("country", country_or_unknown())

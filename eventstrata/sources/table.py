@@ -9,7 +9,7 @@ from functools import reduce
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StringType, StructField, StructType
+from pyspark.sql.types import AtomicType, LongType, StringType, StructField, StructType
 
 from eventstrata.functions.values import column_named
 from eventstrata.runtime import empty_frame
@@ -43,6 +43,15 @@ def dates_frame(spark: SparkSession, dates: Dates) -> DataFrame:
     return spark.range(1, numPartitions=1).select(F.explode(listed).alias("event_date"))
 
 
+def by_date(rows: DataFrame) -> DataFrame:
+    """Group rows for writing: a small date gets one task, and so one file, a large date many."""
+    if rows.sparkSession.conf.get("spark.sql.adaptive.enabled") == "true":
+        return rows.hint("rebalance", "event_date")
+    # That hint needs adaptive execution, which Spark turns off in a stateful stream.
+    plain = (column_named(c.name) for c in rows.schema if isinstance(c.dataType, AtomicType))
+    return rows.repartitionByRange("event_date", F.hash(*plain))
+
+
 def one_task_per_date(summary: DataFrame) -> DataFrame:
     """Group a frame with few rows per date for writing.
 
@@ -106,7 +115,7 @@ class DatedTable:
     def append(self, rows: DataFrame) -> None:
         """Add `rows` to their dates."""
         finish_stopped_writes(self.spark, self.path, "event_date")
-        self._by_date(rows).write.mode("append").partitionBy("event_date").parquet(self.path)
+        by_date(rows).write.mode("append").partitionBy("event_date").parquet(self.path)
 
     def replace(
         self,
@@ -125,7 +134,7 @@ class DatedTable:
         finish_stopped_writes(self.spark, self.path, "event_date")
         stored = self.dates() if dates else set()
         old_files = {day: self._any_file(day) for day in stored & dates}
-        rows = rows if grouped else self._by_date(rows)
+        rows = rows if grouped else by_date(rows)
         overwrite_partitions(rows, self.path, "event_date", **options)
         for day, old_file in old_files.items():
             if old_file and files.exists(self.spark, old_file):
@@ -157,13 +166,6 @@ class DatedTable:
         name = next(files.visible_names(self.spark, self.folder(day)), None)
         return name and f"{self.folder(day)}/{name}"
 
-    def _by_date(self, rows: DataFrame) -> DataFrame:
-        """Give a small date one task, and so one file, and spread a large date over many."""
-        if rows.sparkSession.conf.get("spark.sql.adaptive.enabled") == "true":
-            return rows.hint("rebalance", "event_date")
-        # That hint needs adaptive execution, which Spark turns off in a stateful stream.
-        return rows.repartitionByRange("event_date", F.hash(*map(column_named, self.schema.names)))
-
 
 def _folder(root: str, day: date | None) -> str:
     return f"{root}/{_PREFIX}{day or _UNDATED}"

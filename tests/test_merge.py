@@ -1,5 +1,6 @@
 """Merging batches into stored tables, and compacting them."""
 
+import random
 from pathlib import Path
 
 import pytest
@@ -10,10 +11,11 @@ from pyspark.sql import functions as F
 from eventstrata.operators.compaction import compact, layout
 from eventstrata.operators.impact import merge_size
 from eventstrata.operators.merge import merge_by_date, merge_by_key
-from eventstrata.schemas import BRONZE
+from eventstrata.operators.skew import CROWDED_ROWS_SETTING
+from eventstrata.schemas import BRONZE, EVENT
 from eventstrata.sources import files
 from eventstrata.sources.table import DatedTable
-from tests.builders import at, bag, bronze_rows, data_files, event, march, rows_of
+from tests.builders import at, bag, bronze_rows, data_files, event, march, physical_plan, rows_of
 
 either_merge = pytest.mark.parametrize("merge", [merge_by_date, merge_by_key])
 
@@ -83,6 +85,52 @@ def test_undated_history_survives_an_undated_batch(spark, table, merge):
     assert placed(table) == bag(("a", None), ("b", None))
 
 
+def merged_by_hand(stored, batch, competes):
+    """The table after a merge in which the stored rows that `competes` picks meet the batch."""
+    rivals = [(row, 0) for row in stored if competes(row)] + [(row, 1) for row in batch]
+    rivals.sort(key=lambda rival: (rival[0][3] or at(1, "00:00"), rival[0][4], rival[1]))
+    winners = {row[0]: row for row, _ in rivals}
+    return bag(*winners.values(), *(row for row in stored if not competes(row)))
+
+
+# Under these limits everything, only the contested ids, and nothing can be broadcast.
+@pytest.mark.parametrize("limit", ["15MB", "8KB", -1])
+@either_merge
+def test_every_route_gives_the_table_worked_out_by_hand(spark, table, configure, merge, limit):
+    configure("spark.sql.autoBroadcastJoinThreshold", limit)
+    configure(CROWDED_ROWS_SETTING, 50)
+    draw = random.Random(5)
+    ids = [None, "", *(f"{draw.getrandbits(64):x}" for _ in range(2000))]
+
+    def version(event_id, last_day, user):
+        time = at(draw.randint(1, last_day), f"12:{draw.randrange(30):02}")
+        return event(event_id, draw.choice([*(9 * [time]), None]), draw.choice([0.0, 1.0]), user)
+
+    stored = [version(draw.choice(["hot", *draw.sample(ids, 2)]), 6, "old") for _ in range(2400)]
+    batch = [version(event_id, 4, "new") for event_id in ["hot", "fresh", *ids[:60]]]
+    table.replace(bronze_rows(spark, *stored))
+    merge(table, bronze_rows(spark, *batch))
+
+    def scope(row):
+        return row[0] if merge is merge_by_key else row[3] and row[3].date()
+
+    touched = set(map(scope, batch))
+    expected = merged_by_hand(stored, batch, lambda row: scope(row) in touched)
+    assert rows_of(table.read(), *EVENT.names) == expected
+
+
+@either_merge
+def test_uncontested_history_is_not_shuffled(spark, table, configure, monkeypatch, merge):
+    configure("spark.sql.autoBroadcastJoinThreshold", "4KB")
+    table.replace(bronze_rows(spark, *(event(f"e{n}", at(1), float(n)) for n in range(3000))))
+    plans = []
+    monkeypatch.setattr(DatedTable, "replace", lambda _, rows, *__, **___: plans.append(rows))
+    merge(table, bronze_rows(spark, event("e1", at(1))))
+    above_first_scan = physical_plan(plans[0]).partition("FileScan")[0]
+    assert "LeftAnti" in above_first_scan
+    assert "Exchange" not in above_first_scan
+
+
 def test_date_whose_rows_all_lose_ends_up_empty(spark, table):
     table.replace(bronze_rows(spark, event("a", at(1)), event("a", at(2))))
     merge_by_date(table, bronze_rows(spark, event("a", at(1, "13:00")), event("b", at(2))))
