@@ -5,6 +5,7 @@ import inspect
 import logging
 from collections.abc import Callable, Sequence
 from datetime import date
+from typing import Any
 
 from pyspark.sql import SparkSession
 
@@ -32,7 +33,7 @@ def _run(site: Site, options: Options) -> None:
         return report.corrupt_records <= options.max_corrupt_share * report.records
 
     paths = (site.raw_events, site.users, site.output, site.quarantine)
-    medallion.run(site.spark, *paths, form=form, may_publish=may_publish)
+    medallion.run(site.spark, *paths, form=form, metrics=site.metrics, may_publish=may_publish)
 
 
 def _follow(site: Site, options: Options) -> None:
@@ -102,7 +103,7 @@ def _session(options: Options) -> SparkSession:
     return build_session(local_cores=options.local)
 
 
-def _site_settings(options: Options) -> dict[str, str]:
+def _site_settings(options: Options) -> dict[str, Any]:
     settings = read_settings(options.config) if options.config else {}
     settings |= {name: value for name in (*PATHS, "zone") if (value := getattr(options, name))}
     if missing := [name for name in PATHS if name not in settings]:
@@ -114,7 +115,7 @@ def _parser() -> argparse.ArgumentParser:
     with_spark = argparse.ArgumentParser(add_help=False)
     with_spark.add_argument("--local", type=int, metavar="CORES", help="run on this machine")
     with_site = argparse.ArgumentParser(add_help=False, parents=[with_spark])
-    with_site.add_argument("--config", metavar="FILE", help="a YAML file of the settings below")
+    with_site.add_argument("--config", metavar="FILE", help="a YAML file of settings and metrics")
     for name, content in PATHS.items():
         with_site.add_argument(f"--{name.replace('_', '-')}", metavar="PATH", help=content)
     with_site.add_argument("--zone", help="the time zone in which days are cut; by default UTC")

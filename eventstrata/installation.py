@@ -1,7 +1,9 @@
 """Where one installation keeps its data."""
 
-from dataclasses import dataclass
+from collections.abc import Mapping
+from dataclasses import dataclass, field
 from pathlib import Path
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -27,7 +29,7 @@ PATHS = {
 
 @dataclass(frozen=True)
 class Site:
-    """The paths of an installation, and the zone in which it cuts days."""
+    """The paths of an installation, the zone in which it cuts days, and its own gold metrics."""
 
     spark: SparkSession
     raw_events: str
@@ -35,10 +37,11 @@ class Site:
     output: str
     quarantine: str
     zone: str = "UTC"
+    metrics: Mapping[str, str] = field(default_factory=dict)
 
     def lake(self) -> Lake:
         """Bronze, silver and gold."""
-        return Lake(self.spark, self.output)
+        return Lake(self.spark, self.output, self.metrics)
 
     def rejects(self) -> DatedTable:
         """The quarantine."""
@@ -49,15 +52,17 @@ class Site:
         return user_dimension(read_users(self.spark, self.users))
 
 
-def read_settings(path: str) -> dict[str, str]:
-    """What a YAML file gives of the PATHS, under `paths`, and of `zone`."""
+def read_settings(path: str) -> dict[str, Any]:
+    """What a YAML file gives of the PATHS, under `paths`, and of `zone` and `metrics`."""
     if yaml is None:
         raise ValueError("reading a settings file needs the package PyYAML")
     try:
         document = yaml.safe_load(Path(path).read_text(encoding="utf-8"))
         given = {**document["paths"], "zone": document.get("zone")}
+        metrics = {**(document.get("metrics") or {})}
     except (OSError, yaml.YAMLError) as error:
         raise ValueError(str(error)) from error
     except (KeyError, TypeError) as error:
-        raise ValueError(f"{path} has no mapping `paths`") from error
-    return {name: str(given[name]) for name in (*PATHS, "zone") if given.get(name)}
+        raise ValueError(f"in {path}, `paths` and any `metrics` must be mappings") from error
+    settings = {name: str(given[name]) for name in (*PATHS, "zone") if given.get(name)}
+    return settings | {"metrics": {str(name): str(text) for name, text in metrics.items()}}

@@ -1,5 +1,7 @@
 """The tables of one lake, and how changes to bronze are carried up to silver and gold."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 
 from eventstrata.operators.enrich import enrich
@@ -12,15 +14,21 @@ from eventstrata.operators.gold import (
 )
 from eventstrata.operators.merge import resolve, supersedes
 from eventstrata.operators.skew import fits_broadcast
-from eventstrata.runtime import checkpointed, side_by_side
+from eventstrata.runtime import checkpointed, empty_frame, side_by_side
 from eventstrata.schemas import BRONZE, COUNTRY_DAILY, DAYS_TO_PURCHASE, SILVER
 from eventstrata.sources.table import DatedTable, Dates, one_task_per_date
 
 
 class Lake:
-    """Bronze, silver and gold under one root folder, all partitioned by event date."""
+    """Bronze, silver and gold under one root folder, all partitioned by event date.
+
+    `metrics` names further gold tables, each with a SELECT over `{silver}`. They are refreshed
+    along with the built-in two, a date at a time, so a row may depend only on its own date.
+    """
 
-    def __init__(self, spark: SparkSession, root: str) -> None:
+    def __init__(
+        self, spark: SparkSession, root: str, metrics: Mapping[str, str] | None = None
+    ) -> None:
         self.spark = spark
         self.root = root.rstrip("/")
         self.bronze = DatedTable(spark, f"{self.root}/bronze", BRONZE)
@@ -29,6 +37,12 @@ class Lake:
         self.days_to_purchase = DatedTable(
             spark, self._gold_path("days_to_purchase"), DAYS_TO_PURCHASE
         )
+        self._statements = dict(metrics or {})
+        # Working out the schemas now lets a faulty statement fail a job before its first write.
+        self.metrics = {
+            name: self._metric_table(name, sql_metric(empty_frame(spark, SILVER), statement))
+            for name, statement in self._statements.items()
+        }
 
     def promote(self, dates: Dates, users: DataFrame) -> None:
         """Merge the stored bronze rows of `dates` into silver and recompute their gold.
@@ -55,14 +69,16 @@ class Lake:
             self.publish(self.silver.read(dates), dates)
 
     def publish(self, silver: DataFrame, dates: Dates = frozenset()) -> None:
-        """Replace both gold tables on the dates of `silver`, which holds all rows of those dates.
+        """Replace every gold table on the dates of `silver`, which holds all rows of those dates.
 
         Any of `dates` that is left without qualifying rows is emptied.
         """
         self.publish_figures(daily_figures(silver), dates)
+        for name, statement in self._statements.items():
+            self.publish_metric(name, statement, silver, dates)
 
     def publish_figures(self, figures: DataFrame, dates: Dates = frozenset()) -> None:
-        """As `publish`, given the daily figures."""
+        """As `publish` for just the two built-in tables, given their daily figures."""
         figures = checkpointed(one_task_per_date(figures))
         side_by_side(
             self.spark,
@@ -75,13 +91,19 @@ class Lake:
     ) -> DatedTable:
         """Publish a gold table from a SELECT over `{silver}`; a faulty one writes nothing."""
         metric = sql_metric(silver, statement)
-        table = DatedTable(self.spark, self._gold_path(name), metric.schema)
+        table = self._metric_table(name, metric)
         table.replace(metric, dates)
         return table
 
     def gold(self) -> DataFrame:
-        """Both stored gold tables side by side."""
+        """Both built-in gold tables side by side, as stored."""
         return self.country_daily.read().join(self.days_to_purchase.read(), GRAIN, "full")
 
+    def _metric_table(self, name: str, metric: DataFrame) -> DatedTable:
+        path = self._gold_path(name)
+        if not name.isidentifier() or path in (self.country_daily.path, self.days_to_purchase.path):
+            raise ValueError(f"a gold metric can't be named {name!r}")
+        return DatedTable(self.spark, path, metric.schema)
+
     def _gold_path(self, name: str) -> str:
         return f"{self.root}/gold/{name}"

@@ -5,7 +5,7 @@ Every step can be repeated, so a run that stopped anywhere is completed by start
 """
 
 import logging
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -69,6 +69,7 @@ def run(
     *,
     form: EventFormat = STANDARD_FORMAT,
     users_schema: StructType | None = USER_CELLS,
+    metrics: Mapping[str, str] | None = None,
     may_publish: Callable[[IngestReport], bool] | None = None,
 ) -> IngestReport:
     """Run all layers. A missing or empty input changes nothing; a failed stage raises.
@@ -80,10 +81,11 @@ def run(
         quarantine_path: the table for corrupt records.
         form: how lines are parsed. Its zone also cuts the days.
         users_schema: the columns of the users CSV, or None to take them from the file.
+        metrics: further gold tables by name, each a SELECT over `{silver}`.
         may_publish: a quality gate, asked once bronze is stored. If it says no, the run fails with
             RunHeldError and leaves silver and gold as they were until it is started again.
     """
-    lake = Lake(spark, output_path)
+    lake = Lake(spark, output_path, metrics)
     records = read_events(spark, events_path, form)
     report = ingest(records, lake.bronze, quarantine_table(spark, quarantine_path), form.zone)
     if may_publish and not may_publish(report):

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from eventstrata.functions.dates import HOUR, MICROS_PER_SECOND, MINUTE, time_bucket, within
+from eventstrata.functions.dates import MICROS_PER_SECOND, MINUTE, time_bucket, within
 from eventstrata.functions.values import is_purchase, sum_or_zero
 from eventstrata.operators.engagement import user_events
 
@@ -11,6 +11,8 @@ IDLE_SECONDS = 30 * MINUTE
 
 SESSION_TOTALS = ("event_count", "purchases", "purchase_value")
 
+_SPANS_PER_BLOCK = 10
+
 
 def sessions(events: DataFrame, idle_seconds: int = IDLE_SECONDS) -> DataFrame:
     """Each user's visits, numbered in time. A pause of more than `idle_seconds` ends a visit."""
@@ -60,11 +62,11 @@ def join_pieces(pieces: DataFrame, idle_seconds: int = IDLE_SECONDS, *per: str)
 def bursts(events: DataFrame, seconds: int = MINUTE, flag_from: int = 10) -> DataFrame:
     """Each user's busiest span of `seconds`; `flagged` if it holds `flag_from` events or more.
 
-    Counts per instant are windowed an hour at a time, each hour borrowing the opening seconds of
-    the next. A span's count is the difference of two running sums, which takes linear time where
-    a sliding frame would add up every span afresh.
+    Counts per instant are windowed in blocks of a few spans, each borrowing the opening seconds of
+    the next, so that even a short flood is shared among tasks. A span's count is the difference of
+    two running sums, which takes linear time where a sliding frame would add up every span afresh.
     """
-    block_seconds = max(HOUR, seconds)
+    block_seconds = _SPANS_PER_BLOCK * seconds
     own_block = time_bucket("event_ts", block_seconds)
     reached_from = F.floor((F.unix_seconds("event_ts") - seconds) / block_seconds)
     in_block = Window.partitionBy("user_id", "block").orderBy(F.unix_micros("event_ts"))

@@ -10,7 +10,7 @@ from pyspark.sql.types import BinaryType, DateType
 from eventstrata.operators.gold import GRAIN
 from eventstrata.runtime import checkpointed, setting
 from eventstrata.schemas import PURCHASE, schema_of
-from eventstrata.sources.table import DatedTable, distinct_dates
+from eventstrata.sources.table import DatedTable, distinct_dates, one_task_per_date
 
 # 2^14 HyperLogLog registers: 16 KB per sketch and a standard error of 0.8%.
 HLL_BITS = 14
@@ -56,7 +56,8 @@ def fold_users(sketches: DatedTable, events: DataFrame) -> None:
     dated = events.where(F.col("event_date").isNotNull())
     fresh = _sketched(dated.groupBy("event_date").agg(user_sketch().alias("users")))
     both = fresh.unionByName(sketches.read(distinct_dates(fresh)))
-    sketches.replace(both.groupBy("event_date").agg(F.hll_union_agg("users").alias("users")))
+    merged = one_task_per_date(both).groupBy("event_date").agg(F.hll_union_agg("users"))
+    sketches.replace(merged.toDF(*_USER_SKETCHES.names), grouped=True)
 
 
 def estimate_rolling_users(sketches: DataFrame, spans: Sequence[int] = (7, 28)) -> DataFrame:

@@ -5,15 +5,13 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from eventstrata.functions.values import is_purchase
-from eventstrata.jobs.removal import erase_users, sweep_outdated_copies
+from eventstrata.jobs.removal import sweep_outdated_copies
 from eventstrata.jobs.repair import backfill, reenrich
 from eventstrata.operators.dedup import clean
 from eventstrata.operators.expectations import rule_violations
 from eventstrata.operators.gold import country_daily, daily_figures_of_bronze, days_to_purchase
-from eventstrata.operators.sessions import bursts
 from eventstrata.plans import sql_terms as sql
-from eventstrata.plans.activity import BURST_USERS_SQL
-from eventstrata.plans.inputs import Inputs, new_lake, new_quarantine
+from eventstrata.plans.inputs import Inputs, new_lake
 from eventstrata.sources.table import one_task_per_date
 
 REPORTING_ZONE = "America/New_York"
@@ -158,17 +156,3 @@ _LATEST_COPIES = f"""(
     QUALIFY event_id IS NULL OR event_ts = max(event_ts) OVER (PARTITION BY event_id))"""
 
 MEDALLION_COPY_SWEEP_SQL = f"SELECT * FROM {sql.both_gold(_LATEST_COPIES)}"
-
-
-def medallion_user_erasure(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Both gold tables after some users, here those flagged as scripts, left every layer."""
-    lake = Inputs(spark, data_dir).stored_lake()
-    erase_users(lake, new_quarantine(spark), bursts(lake.bronze.read()).where("flagged"))
-    return lake.gold()
-
-
-_WITHOUT_SCRIPTS = f"""(
-    SELECT * FROM {sql.SILVER}
-    ANTI JOIN (SELECT user_id FROM ({BURST_USERS_SQL}) WHERE flagged) USING (user_id))"""
-
-MEDALLION_USER_ERASURE_SQL = f"SELECT * FROM {sql.both_gold(_WITHOUT_SCRIPTS)}"

@@ -45,7 +45,7 @@ def dates_frame(spark: SparkSession, dates: Dates) -> DataFrame:
 
 def by_date(rows: DataFrame) -> DataFrame:
     """Group rows for writing: a small date gets one task, and so one file, a large date many."""
-    if rows.sparkSession.conf.get("spark.sql.adaptive.enabled") == "true":
+    if rows.sparkSession.conf.get("spark.sql.adaptive.enabled").lower() == "true":
         return rows.hint("rebalance", "event_date")
     # That hint needs adaptive execution, which Spark turns off in a stateful stream.
     plain = (column_named(c.name) for c in rows.schema if isinstance(c.dataType, AtomicType))

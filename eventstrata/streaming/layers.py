@@ -67,10 +67,11 @@ def version_log_stream(
 def gold_stream(
     events: DataFrame, load_users: Callable[[], DataFrame], lake: Lake, checkpoint: str
 ) -> StreamingJob:
-    """Upsert events into the lake's bronze, and recompute both gold tables on the dates affected.
+    """Upsert events into the lake's bronze, and recompute built-in gold on the dates affected.
 
     A better version takes the earlier one out of its date. Those dates are noted before bronze
-    changes, because afterwards a repeated micro-batch could no longer find them.
+    changes, because afterwards a repeated micro-batch could no longer find them. This job stores
+    neither silver nor the metrics over it; `medallion_stream` does.
     """
     affected = BatchLog(lake.spark, f"{checkpoint}/dates", schema_of(event_date=DateType()))
 

@@ -10,7 +10,7 @@ from eventstrata.operators.quality import delivery_quality
 from eventstrata.runtime import checkpointed
 from eventstrata.schemas import schema_of
 from eventstrata.sources.events import REASONS
-from eventstrata.sources.table import DatedTable, distinct_dates
+from eventstrata.sources.table import DatedTable, distinct_dates, one_task_per_date
 from eventstrata.streaming.runner import BatchLog, StreamingJob
 
 _QUALITY = schema_of(
@@ -71,8 +71,9 @@ def traffic_stream(
 
     def publish(changed: DataFrame, _: int) -> None:
         changed = checkpointed(changed)
-        both = changed.unionByName(table.read(distinct_dates(changed)))
+        both = one_task_per_date(changed.unionByName(table.read(distinct_dates(changed))))
         # Counts only rise, so the larger of two is the newer.
-        table.replace(keep_greatest(both, ["window_start", "event_type"], ["row_count"]))
+        newest = keep_greatest(both, ["event_date", "window_start", "event_type"], ["row_count"])
+        table.replace(newest, grouped=True)
 
     return StreamingJob(windows, publish, checkpoint, "update", state_partitions)

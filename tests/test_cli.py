@@ -66,6 +66,23 @@ def test_options_override_the_settings_file(tmp_path, paths, published):
     assert published() == bag((march(3), "FR", 1.0))
 
 
+def test_metrics_of_the_settings_file_follow_every_change(spark, tmp_path, paths):
+    yaml = pytest.importorskip("yaml")
+    metrics = {"spend": "SELECT event_date, user_id, sum(value) AS sum FROM {silver} GROUP BY ALL"}
+    (tmp_path / "site.yaml").write_text(yaml.safe_dump({"paths": {}, "metrics": metrics}))
+    site = ["--config", str(tmp_path / "site.yaml"), *paths]
+    spend = Lake(spark, str(tmp_path / "output"), metrics).metrics["spend"]
+
+    main(["run", *site])
+    assert rows_of(spend.read()) == bag((march(2), "u", 1.0))
+    write_lines(tmp_path / "raw_events" / "b.jsonl", event("c", at(2)), event("d", at(4), user="v"))
+    main(["follow", *site])
+    assert rows_of(spend.read()) == bag((march(2), "u", 2.0), (march(4), "v", 1.0))
+    write_lines(tmp_path / "leavers.txt", "u")
+    main(["erase", *site, str(tmp_path / "leavers.txt")])
+    assert rows_of(spend.read()) == bag((march(4), "v", 1.0))
+
+
 def test_missing_paths_are_named(capsys):
     with pytest.raises(SystemExit):
         main(["run", "--users", "users.csv"])

@@ -249,6 +249,20 @@ def test_faulty_metric_writes_nothing(spark, site, statement):
     assert not spark.catalog.tableExists("left_behind")
 
 
+@pytest.mark.parametrize(
+    "metrics",
+    [
+        {"fine": "SELECT event_date, nonsense FROM {silver}"},
+        {"country_daily": "SELECT event_date, value FROM {silver}"},
+        {"../bronze": "SELECT event_date, value FROM {silver}"},
+    ],
+)
+def test_faulty_metric_fails_a_run_before_any_write(site, metrics):
+    with pytest.raises((PySparkException, ValueError)):
+        site.run("first", event("a", at(2)), "junk", metrics=metrics)
+    assert data_files(site.folder) == set()
+
+
 def test_user_table_ignores_the_order_and_repeats_of_updates(spark, tmp_path):
     table = UserTable(spark, str(tmp_path / "users"))
     table.create(frame(spark, [("kept", "FR", march(1)), ("moved", "FR", march(1))], USER))

@@ -193,6 +193,16 @@ def test_untouched_dates_are_not_read(spark, table):
     assert merge_by_date(table, batch) == {march(2), None}
 
 
+@pytest.mark.parametrize("adaptive", [True, False])
+def test_a_large_date_is_written_by_several_tasks(spark, table, configure, adaptive):
+    configure("spark.sql.adaptive.enabled", adaptive)
+    configure("spark.sql.adaptive.advisoryPartitionSizeInBytes", "8KB")
+    table.replace(bronze_rows(spark, *(event(f"e{n}", at(1), float(n)) for n in range(5000))))
+    sizes = rows_of(table.read(positions=True), "_file").values()
+    assert sum(sizes) == 5000
+    assert max(sizes) <= 1500
+
+
 def test_unpartitioned_data_is_refused(spark, table):
     rows = bronze_rows(spark, event("a", at(1)))
     rows.write.parquet(table.path)
