@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from eventstrata.operators.dedup import keep_greatest
-from eventstrata.operators.skew import filter_by, fits_broadcast
+from eventstrata.operators.skew import filter_by, fits_broadcast, thinned
 from eventstrata.runtime import checkpointed, materialise
 from eventstrata.sources.table import DatedTable, Dates, by_date, distinct_dates
 
@@ -98,10 +98,7 @@ class Upsert:
 
 def unseen(rows: DataFrame, stored: DataFrame) -> DataFrame:
     """The distinct `rows` that `stored` lacks, comparing the columns of `rows`, in one shuffle."""
-    stored = stored.select(rows.columns)
-    if fits_broadcast(rows) and not fits_broadcast(stored):
-        # A small batch thins a long history out as it is read, so that little is shuffled.
-        stored = filter_by(stored, rows.distinct(), "semi")
+    stored = thinned(stored.select(rows.columns), rows)
     marked = _rivals(rows, stored).groupBy(rows.columns).agg(F.every("_is_new").alias("_is_new"))
     return marked.where("_is_new").drop("_is_new")
 

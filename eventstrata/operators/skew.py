@@ -67,6 +67,17 @@ def filter_by(rows: DataFrame, keys: DataFrame, how: Literal["semi", "anti"]) ->
     return _balanced(join, rows, keys, keys.columns)
 
 
+def thinned(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """At least those `rows` that match one of `keys`, for a step that would shuffle them all.
+
+    If the rows are many and the keys few, as with a micro-batch, the others are dropped as they
+    are read. Otherwise that would itself take a shuffle, and all rows stay.
+    """
+    if fits_broadcast(rows) or not fits_broadcast(keys):
+        return rows
+    return filter_by(rows, keys.distinct(), "semi")
+
+
 def with_slices(rows: DataFrame, key: str, order: Sequence[str]) -> DataFrame:
     """Add `slice`, which cuts each key's ordered rows into runs that one task can handle.
 
@@ -101,7 +112,7 @@ def _balanced(join: _Join, left: DataFrame, right: DataFrame, keys: Sequence[str
         return join(left, F.broadcast(right))
     stays = crowded(left, *keys)
     if stays is None:
-        return join(left, right)
+        return join(left, thinned(right, left.select(*keys)))
     in_place = join(left.where(stays), F.broadcast(right.where(stays)))
     return join(left.where(~stays), right).unionByName(in_place)
 

@@ -1,13 +1,16 @@
 """The joins and orderings that guard against heavy keys."""
 
 import random
+import re
 from datetime import timedelta
 
 import pytest
 from pyspark.sql import functions as F
 
+from eventstrata.operators.merge import unseen
 from eventstrata.operators.skew import WHOLE, crowded, filter_by, lookup, with_slices
 from eventstrata.operators.timelines import as_of_join, with_successor
+from eventstrata.runtime import materialise
 from tests.builders import at, bag, frame, physical_plan, rows_of
 
 FACTS = [*(30 * [("hot",)]), *(30 * [("stranger",)]), (None,), ("cold",), ("lone",)]
@@ -64,6 +67,17 @@ def test_filter_matches_nulls_and_leaves_heavy_keys_spread_out(spark):
     assert len([task for key, task in tasks if key == "hot"]) > 1
 
 
+def test_few_rows_thin_a_large_table_out_before_it_is_shuffled(spark, configure):
+    configure("spark.sql.autoBroadcastJoinThreshold", "8KB")
+    few = materialise(frame(spark, [("7",), ("7",), ("new",), (None,)], "k string"), "few")
+    many = materialise(spark.range(20_000).selectExpr("string(id) AS k", "id AS v"), "many")
+    joined, missing = lookup(few, many, "k"), unseen(few, many)
+    for rows in (joined, missing):
+        assert re.search("BroadcastHashJoin .*LeftSemi", physical_plan(rows))
+    assert rows_of(joined) == bag(("7", 7), ("7", 7), ("new", None), (None, None))
+    assert rows_of(missing) == bag(("new",), (None,))
+
+
 def test_keys_of_different_types_are_refused(spark):
     with pytest.raises(TypeError, match="types of k differ"):
         lookup(frame(spark, FACTS, "k string"), frame(spark, [(7,)], "k int"), "k")
