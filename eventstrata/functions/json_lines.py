@@ -7,10 +7,10 @@ STRICT_JSON = {"mode": "PERMISSIVE", "allowSingleQuotes": "false"}
 
 _END_MARK = "end of line"
 
-# The parts of a line that `skeleton` visits; it keeps what stands in their groups.
-_PLAIN_VALUE = r'(")[^"\\\p{Cntrl}]*+(")(?!\s*+:)'
-_ANY_TEXT = r'("(?:[^"\\]++|\\.)*+"?)'
-_DIGITS = r"(\d\d)\d++"
+# A field's value that is a plain text or number. No word follows a closing quote or precedes an
+# opening one, so in valid JSON neither pattern can match within a name or another text.
+_TEXT_VALUE = r': ?"\w[^"\\\x00-\x1f]*+"'
+_NUMBER_VALUE = r'":(?<=\w":) ?[1-9]\d*+(?:\.\d++)?(?=[,}])'
 
 # The JSON types by Spark's names for them; any other name is that of a number.
 _JSON_TYPES = {
@@ -61,11 +61,11 @@ def json_objects_among_others(line: Column) -> Column:
 
 
 def skeleton(line: Column) -> Column:
-    """`line` with plain text values emptied and runs of digits cut to two.
+    """`line` with the plain texts and numbers of its fields all made alike.
 
     Its field names, their types and whether it is valid JSON all stay as they are.
     """
-    return F.regexp_replace(line, f"(?s){_PLAIN_VALUE}|{_ANY_TEXT}|{_DIGITS}", "$1$2$3$4")
+    return F.regexp_replace(F.regexp_replace(line, _TEXT_VALUE, ':""'), _NUMBER_VALUE, '":1')
 
 
 def json_type(variant_schema: Column) -> Column:

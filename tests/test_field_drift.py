@@ -9,14 +9,15 @@ from eventstrata.sources.events import LINES
 from tests.builders import bag, frame, march, rows_of
 
 TYPES = {str: "string", bool: "boolean", type(None): "null", dict: "object", list: "array"}
-NAMES = ["a", "A", "", "id12345", 'say "x":', "back\\", ":100", "ü"]
+NAMES = ["a", "A", "", "id12345", 'say "x":', "back\\", ":100", "ü", ": ", ":12,", 'x":12,']
 VALUES = [*NAMES, "tab\t", 0, 100, -1234.0005, 1e200, True, None, ["a", ":100"], {"k123": "v"}]
+SEPARATORS = [(",", ":"), (", ", ": "), (" , ", " : ")]
 
 
 def made_up_line(draw):
     objects = [{name: draw.choice(VALUES) for name in draw.sample(NAMES, 3)} for _ in range(2)]
     document = draw.choice([objects[0], objects[0], objects, [objects[0], "text"]])
-    line = json.dumps(document, separators=draw.choice([(",", ":"), (" , ", " : ")]))
+    line = json.dumps(document, separators=draw.choice(SEPARATORS))
     cut = draw.randrange(len(line))
     return draw.choice([line, line, line[:cut], line[:cut] + draw.choice('"\\:\t') + line[cut:]])
 
@@ -33,7 +34,7 @@ def fields_of(line):
 
 def test_counts_equal_those_of_parsing_every_line(spark):
     draw = random.Random(3)
-    lines = [made_up_line(draw) for _ in range(2000)]
+    lines = [made_up_line(draw) for _ in range(10_000)]
     lines += ['{"leading zeros": 007}', json.dumps({"long": 50_000 * 'a"'})]
     expected = Counter(field for line in lines for field in fields_of(line))
     report = field_drift(frame(spark, [(line, march(1), "f") for line in lines], LINES))
