@@ -9,7 +9,7 @@ from typing import Any
 
 from pyspark.sql import SparkSession
 
-from eventstrata.installation import PATHS, Site, read_settings
+from eventstrata.installation import OPTIONAL, PATHS, Site, read_settings
 from eventstrata.jobs import medallion, removal, repair
 from eventstrata.operators.compaction import compact
 from eventstrata.plans.catalogue import ready_made_queries
@@ -24,7 +24,7 @@ Options = argparse.Namespace
 
 def _run(site: Site, options: Options) -> None:
     """Ingest the event files and update every layer."""
-    form = EventFormat(zone=site.zone)
+    form = site.event_format()
     if options.infer_schema:
         schema = infer_event_schema(site.spark, site.raw_events)
         form = EventFormat(schema, site.zone, quoted_numbers=True)
@@ -33,13 +33,20 @@ def _run(site: Site, options: Options) -> None:
         return report.corrupt_records <= options.max_corrupt_share * report.records
 
     paths = (site.raw_events, site.users, site.output, site.quarantine)
-    medallion.run(site.spark, *paths, form=form, metrics=site.metrics, may_publish=may_publish)
+    medallion.run(
+        site.spark,
+        *paths,
+        form=form,
+        users_schema=site.users_schema(),
+        metrics=site.metrics,
+        may_publish=may_publish,
+    )
 
 
 def _follow(site: Site, options: Options) -> None:
     """Update every layer from just the event files that no earlier `follow` has read."""
     lake = site.lake()
-    records = parse_lines(stream_lines(site.spark, site.raw_events), EventFormat(zone=site.zone))
+    records = parse_lines(stream_lines(site.spark, site.raw_events), site.event_format())
     checkpoint = f"{lake.root}/checkpoint"
     job = medallion_stream(records, site.load_users, lake, site.rejects(), checkpoint, site.zone)
     if options.every:
@@ -61,7 +68,7 @@ def _reenrich(site: Site, _: Options) -> None:
 
 def _replay(site: Site, _: Options) -> None:
     """Win back quarantined records whose amount was sent in quotes."""
-    lake, form = site.lake(), EventFormat(zone=site.zone)
+    lake, form = site.lake(), site.event_format()
     dates = repair.replay_quarantine(site.rejects(), lake.bronze, form=form)
     lake.promote(dates, site.load_users())
 
@@ -105,7 +112,7 @@ def _session(options: Options) -> SparkSession:
 
 def _site_settings(options: Options) -> dict[str, Any]:
     settings = read_settings(options.config) if options.config else {}
-    settings |= {name: value for name in (*PATHS, "zone") if (value := getattr(options, name))}
+    settings |= {name: value for name in (*PATHS, *OPTIONAL) if (value := getattr(options, name))}
     if missing := [name for name in PATHS if name not in settings]:
         raise ValueError(f"no path is given for {', '.join(missing)}")
     return settings
@@ -118,7 +125,8 @@ def _parser() -> argparse.ArgumentParser:
     with_site.add_argument("--config", metavar="FILE", help="a YAML file of settings and metrics")
     for name, content in PATHS.items():
         with_site.add_argument(f"--{name.replace('_', '-')}", metavar="PATH", help=content)
-    with_site.add_argument("--zone", help="the time zone in which days are cut; by default UTC")
+    for name, meaning in OPTIONAL.items():
+        with_site.add_argument(f"--{name.replace('_', '-')}", help=meaning)
 
     parser = argparse.ArgumentParser(prog="eventstrata", description=__doc__)
     commands = parser.add_subparsers(required=True, metavar="command")

@@ -1,4 +1,4 @@
-"""Where one installation keeps its data."""
+"""Where one installation keeps its data, and what its files hold."""
 
 from collections.abc import Mapping
 from dataclasses import dataclass, field
@@ -6,10 +6,13 @@ from pathlib import Path
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from eventstrata.jobs.lake import Lake
 from eventstrata.operators.quarantine import quarantine_table
 from eventstrata.operators.users import user_dimension
+from eventstrata.schemas import EVENT, USER_CELLS, schema_of
+from eventstrata.sources.events import EventFormat
 from eventstrata.sources.table import DatedTable
 from eventstrata.sources.users import read_users
 
@@ -18,6 +21,8 @@ try:
 except ImportError:
     yaml = None
 
+INFERRED = "inferred"
+
 # The four paths of an installation, and what each holds.
 PATHS = {
     "raw_events": "the folder of JSON-lines events",
@@ -26,10 +31,17 @@ PATHS = {
     "quarantine": "the table for corrupt records",
 }
 
+# The settings that may be left out, and what each says.
+OPTIONAL = {
+    "zone": "the time zone in which days are cut; by default UTC",
+    "event_fields": 'further fields of events to keep, such as "channel string, items int"',
+    "user_columns": f"all columns of the users CSV in the same form, or `{INFERRED}`",
+}
+
 
 @dataclass(frozen=True)
 class Site:
-    """The paths of an installation, the zone in which it cuts days, and its own gold metrics."""
+    """The PATHS and OPTIONAL settings of an installation, and its own gold `metrics`."""
 
     spark: SparkSession
     raw_events: str
@@ -37,6 +49,8 @@ class Site:
     output: str
     quarantine: str
     zone: str = "UTC"
+    event_fields: str | None = None
+    user_columns: str | None = None
     metrics: Mapping[str, str] = field(default_factory=dict)
 
     def lake(self) -> Lake:
@@ -47,22 +61,33 @@ class Site:
         """The quarantine."""
         return quarantine_table(self.spark, self.quarantine)
 
+    def event_format(self) -> EventFormat:
+        """How the event files are parsed."""
+        further = StructType.fromDDL(self.event_fields) if self.event_fields else ()
+        return EventFormat(schema_of(*EVENT, *further), self.zone)
+
+    def users_schema(self) -> StructType | None:
+        """The columns of the users CSV, or None if they are to be taken from the file."""
+        if self.user_columns == INFERRED:
+            return None
+        return StructType.fromDDL(self.user_columns) if self.user_columns else USER_CELLS
+
     def load_users(self) -> DataFrame:
         """The user dimension as the users file now gives it."""
-        return user_dimension(read_users(self.spark, self.users))
+        return user_dimension(read_users(self.spark, self.users, self.users_schema()))
 
 
 def read_settings(path: str) -> dict[str, Any]:
-    """What a YAML file gives of the PATHS, under `paths`, and of `zone` and `metrics`."""
+    """What a YAML file gives of the PATHS, under `paths`, of the OPTIONAL ones and of `metrics`."""
     if yaml is None:
         raise ValueError("reading a settings file needs the package PyYAML")
     try:
         document = yaml.safe_load(Path(path).read_text(encoding="utf-8"))
-        given = {**document["paths"], "zone": document.get("zone")}
-        metrics = {**(document.get("metrics") or {})}
+        given = {**document, **document.get("paths", {})}
+        metrics = {**document.get("metrics", {})}
     except (OSError, yaml.YAMLError) as error:
         raise ValueError(str(error)) from error
-    except (KeyError, TypeError) as error:
-        raise ValueError(f"in {path}, `paths` and any `metrics` must be mappings") from error
-    settings = {name: str(given[name]) for name in (*PATHS, "zone") if given.get(name)}
+    except TypeError as error:
+        raise ValueError(f"{path}, its `paths` and its `metrics` must be mappings") from error
+    settings = {name: str(given[name]) for name in (*PATHS, *OPTIONAL) if given.get(name)}
     return settings | {"metrics": {str(name): str(text) for name, text in metrics.items()}}

@@ -83,6 +83,26 @@ def test_metrics_of_the_settings_file_follow_every_change(spark, tmp_path, paths
     assert rows_of(spend.read()) == bag((march(4), "v", 1.0))
 
 
+@pytest.mark.parametrize(
+    "user_columns", ["plan string, user_id string, country string, signup_date string", "inferred"]
+)
+def test_further_fields_and_columns_reach_silver(spark, tmp_path, paths, user_columns):
+    line = '{"event_id": "c", "user_id": "u", "event_ts": "2026-03-04", "value": "1", "items": 2}'
+    write_lines(tmp_path / "raw_events" / "a.jsonl", event("a", at(2)), line)
+    write_lines(tmp_path / "users", f"plan,{HEADER}", "gold,u,FR,")
+    for command in ("follow", "replay"):
+        main([command, *paths, "--event-fields", "items int", "--user-columns", user_columns])
+    silver = Lake(spark, str(tmp_path / "output")).silver.read_evolved()
+    assert rows_of(silver, "items", "plan") == bag((None, "gold"), (2, "gold"))
+
+
+@pytest.mark.parametrize("text", ["- a list", "paths: here", "metrics: [x]", "paths: {"])
+def test_faulty_settings_file_is_refused(tmp_path, paths, text):
+    (tmp_path / "site.yaml").write_text(text)
+    with pytest.raises(SystemExit):
+        main(["run", "--config", str(tmp_path / "site.yaml"), *paths])
+
+
 def test_missing_paths_are_named(capsys):
     with pytest.raises(SystemExit):
         main(["run", "--users", "users.csv"])
