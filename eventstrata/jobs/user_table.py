@@ -9,7 +9,11 @@ from pyspark.sql.types import IntegerType, LongType, StringType, TimestampType
 from eventstrata.operators.users import apply_updates
 from eventstrata.schemas import USER, schema_of
 from eventstrata.sources import files
-from eventstrata.sources.overwrite import finish_stopped_writes, overwrite_partitions
+from eventstrata.sources.overwrite import (
+    finish_stopped_writes,
+    overwrite_partitions,
+    stopped_writes,
+)
 
 SHARDS = 16
 
@@ -40,6 +44,8 @@ class UserTable:
 
     def read(self) -> DataFrame:
         """The current users, with the update that decided each."""
+        if stopped_writes(self.spark, self.path, files.names(self.spark, self.path)):
+            raise RuntimeError(f"an upsert of {self.path} is unfinished; repeat it if it stopped")
         reader = self.spark.read.options(**files.READ_ALL)
         return reader.schema(_STORED).parquet(self.path).drop("shard")
 

@@ -65,9 +65,8 @@ class AmountModel:
 
         level = (F.sum("own_level") + PRIOR_BUYERS * overall) / (F.count("*") + PRIOR_BUYERS)
         residents = buyers.join(users.select("user_id", "country"), "user_id", "left")
-        countries = residents.groupBy(country_or_unknown().alias("country")).agg(
-            level.alias("country_level")
-        )
+        by_country = residents.groupBy(country_or_unknown().alias("country"))
+        countries = materialise(by_country.agg(level.alias("country_level")), "country-levels")
         return cls(overall, prior_purchases, countries, buyers.drop("variance"))
 
     def fill(self, deliveries: DataFrame, users: DataFrame) -> DataFrame:

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from eventstrata.functions.dates import week_start
 from eventstrata.functions.values import is_filled, is_purchase, sum_or_zero
+from eventstrata.operators.enrich import enrich_days
 
 ROLLING_SPANS = (1, 7, 28)
 
@@ -55,8 +56,8 @@ def lifetime_summary(days: DataFrame) -> DataFrame:
     )
 
 
-def weekly_rollup(days: DataFrame) -> DataFrame:
-    """The activity figures of enriched user days by week and country, with all subtotals.
+def weekly_rollup(bronze: DataFrame, users: DataFrame) -> DataFrame:
+    """The activity figures by week and country, with all subtotals.
 
     A user has one country, so users add up across countries. Across weeks a user counts in their
     first week only, which gives exact distinct counts at every grain from plain sums.
@@ -64,16 +65,16 @@ def weekly_rollup(days: DataFrame) -> DataFrame:
     figures = ("total_events", "total_value", "total_purchases")
     first_week = F.min("week_start").over(Window.partitionBy("user_id"))
     weeks = (
-        days.withColumnRenamed("purchases", "total_purchases")
-        .groupBy("user_id", "country", week_start("event_date").alias("week_start"))
-        .agg(*_sums(*figures))
+        enrich_days(user_days(bronze.withColumn("event_date", week_start("event_date"))), users)
+        .withColumnsRenamed({"event_date": "week_start", "purchases": "total_purchases"})
         .withColumn("newcomer", F.when(F.col("week_start") == first_week, F.col("user_id")))
     )
     grain = F.lit(["week_country", "week", "country", "total"])[F.grouping_id().cast("int")]
-    users = F.when(F.grouping("week_start") == 1, F.count("newcomer")).otherwise(F.count("user_id"))
+    is_all_weeks = F.grouping("week_start") == 1
+    unique_users = F.when(is_all_weeks, F.count("newcomer")).otherwise(F.count("user_id"))
     return (
         weeks.cube("week_start", "country")
-        .agg(grain.alias("grain"), *_sums(*figures), users.alias("unique_users"))
+        .agg(grain.alias("grain"), *_sums(*figures), unique_users.alias("unique_users"))
         .select("grain", "week_start", "country", *figures, "unique_users")
     )
 

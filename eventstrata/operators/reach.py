@@ -12,7 +12,7 @@ from eventstrata.functions.dates import within
 from eventstrata.functions.values import country_or_unknown, sum_or_zero
 from eventstrata.operators.engagement import user_events
 from eventstrata.operators.sessions import IDLE_SECONDS
-from eventstrata.operators.skew import lookup
+from eventstrata.operators.skew import lookup, ready_for_lookup
 from eventstrata.operators.timelines import with_successor
 from eventstrata.runtime import materialise, sent_by_value
 from eventstrata.schemas import PURCHASE
@@ -37,8 +37,9 @@ def type_transitions(bronze: DataFrame, users: DataFrame) -> DataFrame:
         .groupBy("user_id", "event_type", "next_type")
         .count()
     )
+    countries = users.select("user_id", "country")
     return (
-        lookup(per_user, users.select("user_id", "country"), "user_id")
+        lookup(ready_for_lookup(per_user, countries), countries, "user_id")
         .groupBy(country_or_unknown().alias("country"), "event_type", "next_type")
         .agg(F.sum("count").alias("steps"))
     )

@@ -57,6 +57,11 @@ def lookup(facts: DataFrame, dimension: DataFrame, *keys: str) -> DataFrame:
     return _balanced(join, facts, dimension, keys)
 
 
+def ready_for_lookup(facts: DataFrame, dimension: DataFrame) -> DataFrame:
+    """Costly `facts`, stored if looking them up in `dimension` would compute them repeatedly."""
+    return facts if fits_broadcast(dimension) else materialise(facts, "facts")
+
+
 def filter_by(rows: DataFrame, keys: DataFrame, how: Literal["semi", "anti"]) -> DataFrame:
     """The rows that match one (`semi`) or none (`anti`) of distinct `keys`; null matches null."""
     matches = [F.col(name).eqNullSafe(F.col(f"_key_{name}")) for name in keys.columns]

@@ -61,7 +61,8 @@ GROUP BY 1"""
 
 def activity_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Activity by week and country with subtotals, counting each user once at every level."""
-    return engagement.weekly_rollup(Inputs(spark, data_dir).user_days())
+    inputs = Inputs(spark, data_dir)
+    return engagement.weekly_rollup(inputs.history(), inputs.users())
 
 
 ACTIVITY_ROLLUP_SQL = f"""

@@ -8,6 +8,7 @@ from eventstrata.operators.enrich import enrich
 from eventstrata.operators.gold import daily_figures_of_bronze
 from eventstrata.operators.impact import change_log, merge_size, restatement, revision_history
 from eventstrata.operators.merge import merge_by_date, merge_by_key
+from eventstrata.operators.skew import ready_for_lookup
 from eventstrata.plans import sql_terms as sql
 from eventstrata.plans.inputs import Inputs, new_lake
 from eventstrata.runtime import side_by_side
@@ -65,7 +66,8 @@ def silver_late_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Silver after merging the deliveries, so that re-sent events show corrected user data."""
     inputs, silver = Inputs(spark, data_dir), new_lake(spark).silver
     silver.replace(inputs.silver())
-    merge_by_date(silver, enrich(inputs.batch(), inputs.corrected_users()))
+    users = inputs.corrected_users()
+    merge_by_date(silver, enrich(ready_for_lookup(inputs.batch(), users), users))
     return silver.read()
 
 

@@ -12,7 +12,7 @@ from eventstrata.operators.dedup import latest_versions, normalise
 from eventstrata.operators.enrich import enrich
 from eventstrata.operators.gold import daily_figures_of_bronze
 from eventstrata.operators.merge import Order, Upsert, merge_by_key, unseen
-from eventstrata.operators.skew import thinned
+from eventstrata.operators.skew import ready_for_lookup
 from eventstrata.schemas import AS_SENT, EVENT, schema_of
 from eventstrata.sources.table import DatedTable, Dates, dates_frame, distinct_dates
 from eventstrata.streaming.runner import BatchLog, StreamingJob
@@ -61,7 +61,8 @@ def version_log_stream(
     def handle(batch: DataFrame, _: int) -> None:
         versions = _normalise(batch.select(EVENT.names).where(F.isnotnull("event_ts")))
         new_versions = unseen(versions, log.read(distinct_dates(versions)))
-        log.append(enrich(new_versions, thinned(load_users(), batch.select("user_id"))))
+        users = load_users()
+        log.append(enrich(ready_for_lookup(new_versions, users), users))
 
     return StreamingJob(events, handle, checkpoint)
 

@@ -77,6 +77,8 @@ def test_user_table_is_repaired_by_the_next_upsert(spark, tmp_path):
     users = frame(spark, [("u", "FR", march(1))], USER)
     UserTable(spark, str(tmp_path / "users" / ".spark-staging-killed")).create(users)
     table = UserTable(spark, str(tmp_path / "users"))
+    with pytest.raises(RuntimeError, match="unfinished"):
+        table.read()
     table.upsert(frame(spark, [("v", "DE", None, at(2), 1)], USER_UPDATE))
     assert rows_of(table.read(), "user_id", "country") == bag(("u", "FR"), ("v", "DE"))
 

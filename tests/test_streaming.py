@@ -9,6 +9,7 @@ from pyspark.errors import StreamingQueryException
 
 from eventstrata.jobs.lake import Lake
 from eventstrata.operators.quarantine import quarantine_table
+from eventstrata.runtime import shared_folder
 from eventstrata.schemas import DELIVERED_EVENT, USER
 from eventstrata.sources.events import parse_lines, stream_lines
 from eventstrata.sources.table import DatedTable
@@ -83,6 +84,17 @@ def test_ingest_compares_versions_as_sent_and_reads_each_file_once(spark, feed):
     assert rows_of(quarantine.read(), "corrupt_record", "file_name") == {("junk", "first.jsonl"): 2}
 
 
+def test_a_micro_batch_leaves_no_working_tables(spark, feed, load_users):
+    lake, before = Lake(spark, feed.root), data_files(shared_folder(spark))
+
+    def job(events):
+        return layers.gold_stream(events, load_users, lake, feed.checkpoint)
+
+    feed.events(job, event("a", at(2)))
+    assert lake.gold().count() == 1
+    assert data_files(shared_folder(spark)) == before
+
+
 def test_version_log_only_appends_and_passes_each_version_once(spark, feed, load_users):
     silver = Lake(spark, feed.root).silver
 
