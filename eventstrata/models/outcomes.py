@@ -22,6 +22,9 @@ HORIZON_DAYS = 14
 # The ridge penalty weighs as much as this many users, so it fades as the data grow.
 PRIOR_USERS = 5
 
+# Each step of the fit is a job of its own, which tasks with fewer users only slow down.
+_USERS_PER_TASK = 200_000
+
 # Scores keep this distance from 0 and 1.
 _MARGIN = 1e-6
 
@@ -90,7 +93,8 @@ def _learn_and_score(users: DataFrame) -> DataFrame:
     size, positives, share_then = _describe(training)
     if 0 < positives < size:
         learner = LogisticRegression(regParam=PRIOR_USERS / size, tol=1e-5)
-        model = learner.fit(_with_features(training, share_then))
+        tasks = size // _USERS_PER_TASK + 1
+        model = learner.fit(_with_features(training.coalesce(tasks), share_then))
         *_, share_now = _describe(current)
         current = model.transform(_with_features(current, share_now))
         score = vector_to_array(F.col("probability"))[1]

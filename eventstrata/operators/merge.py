@@ -23,7 +23,8 @@ Order = Sequence[Column | str]
 # A batch row and a stored row of one event are compared by these; the batch wins a tie.
 MERGE_ORDER = ("event_ts", "value")
 
-# Looking for contested ids takes two more scans, which pay from this many stored rows per new one.
+# Looking for contested ids takes two more scans. Unless there are this many stored rows for each
+# new one, a merge by date shuffles all rows instead.
 _SMALL_BATCH_RATIO = 4
 
 
