@@ -3,13 +3,78 @@
 Where SQL can state a result, it stands beside the query, in DuckDB's dialect.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventstrata.llm.corpus import read_table
 from eventstrata.llm.decontamination import contamination
 from eventstrata.llm.exact_dedup import exact_duplicates
+from eventstrata.llm.line_dedup import dedup_lines
+from eventstrata.llm.packing import pack
+from eventstrata.llm.pii import BASE_KINDS, personal_data
+from eventstrata.llm.quality import quality_scores
 from eventstrata.llm.simhash import near_duplicates
+from eventstrata.llm.substring_dedup import dedup_substrings
+from eventstrata.llm.token_store import read_tokens, write_tokens
+from eventstrata.llm.tokens import Encoder, tokenizer_file
+from eventstrata.runtime import new_workspace
+
+
+def retrieval_packing(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The pieces of all documents in sequences of 1024 ids, with a checksum of each piece's ids."""
+    encoder = Encoder(tokenizer_file("byte_bpe_50k.json"), end_id=0)
+    pieces = pack(read_table(spark, sf_dir, "documents"), encoder, window=1024)
+    return pieces.withColumn("ids", F.crc32("ids")).withColumnRenamed("ids", "ids_crc32")
+
+
+def repeated_substrings(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How much of each document repeats 50 bytes of an earlier one, and a digest of the rest."""
+    return dedup_substrings(read_table(spark, sf_dir, "documents"), length=50).select(
+        "doc_id",
+        "n_bytes",
+        (F.col("n_bytes") - F.length("kept")).alias("n_removed"),
+        F.size("removed").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
+def deduplicated_lines(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each document without the lines that equal an earlier one or lie within 2 edits of it."""
+    return dedup_lines(read_table(spark, sf_dir, "documents"))
+
+
+def document_quality(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each document's chance of being good, learned from `labels`, and whether it is accepted."""
+    documents = read_table(spark, sf_dir, "documents")
+    return quality_scores(documents, read_table(spark, sf_dir, "labels"))
+
+
+def compressed_token_ids(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Write all documents' ids to a new store, and read back each one's place and checksum."""
+    encoder = Encoder(tokenizer_file("word_bpe_49k.json"), end_id=1)
+    store = new_workspace(spark, "tokens")
+    write_tokens(read_table(spark, sf_dir, "documents"), encoder, store)
+    stored = read_tokens(spark, store)
+    return stored.select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+
+
+def personal_data_spans(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each document's base spans, counted by kind and as a digest, and the list of all its spans."""
+
+    def listed(spans: Column) -> Column:
+        places = F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.end))
+        return F.array_join(places, ",")
+
+    def counted(kind: str) -> Column:
+        return F.size(F.filter(base, lambda span: span.kind == kind)).cast("long")
+
+    base = F.filter("spans", lambda span: span.is_base)
+    return personal_data(read_table(spark, sf_dir, "documents")).select(
+        "doc_id",
+        *(counted(kind).alias(f"n_{kind}") for kind in BASE_KINDS),
+        F.sha2(listed(base), 256).alias("base_sha256"),
+        listed(F.col("spans")).alias("spans"),
+    )
 
 
 def simhash_components(spark: SparkSession, sf_dir: str) -> DataFrame:
