@@ -47,11 +47,13 @@ class QualityModel:
 
     @classmethod
     def fit(cls, examples: dict[str, pa.Table], held_out: pa.Table) -> Self:
-        """Fit each view to its own examples, and all the rest to `held_out`."""
+        """Fit each view to its examples, both classes weighing alike; the rest to `held_out`."""
         truth = held_out["label"].to_numpy()
         classifiers, calibrations, calibrated = {}, {}, []
         for view, rows in examples.items():
-            classifiers[view] = Logistic.fit(matrix(rows, view), rows["label"].to_numpy())
+            labels = rows["label"].to_numpy().astype(int)
+            balance = len(labels) / (2 * np.bincount(labels)[labels])
+            classifiers[view] = Logistic.fit(matrix(rows, view), labels, balance)
             margins = classifiers[view].margins(matrix(held_out, view))[:, None]
             calibrations[view] = Logistic.fit(margins, truth, ridge=1.0, expected_weight=1.0)
             calibrated.append(calibrations[view].margins(margins))

@@ -25,6 +25,9 @@ _BYTE_SORTS = [
     list(range(0x80, 0x100)),
 ]
 
+# Those shares vary by hundredths, which the ridge of the fit would otherwise all but ignore.
+_SHARE_SCALE = 8
+
 # The number of features of each view.
 VIEWS = {
     "content": (1 << _TRIGRAM_BITS) + 2,
@@ -88,5 +91,5 @@ def _layout(pages: list[np.ndarray], codec: pa.Codec) -> np.ndarray:
     counts = np.array([np.bincount(page, minlength=0x100) for page in pages])
     size = counts.sum(axis=1) + 10
     packed = np.array([len(codec.compress(page)) for page in pages]) / size
-    shares = (np.sqrt(counts[:, sort].sum(axis=1) / size) for sort in _BYTE_SORTS)
+    shares = (_SHARE_SCALE * np.sqrt(counts[:, sort].sum(axis=1) / size) for sort in _BYTE_SORTS)
     return np.column_stack([*shares, np.log10(size), packed, np.log(packed)])
