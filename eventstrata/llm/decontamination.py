@@ -46,8 +46,8 @@ def window_matches(
         .select("item_id", F.slice("terms", "first", window_words).alias("terms"))
         .distinct()
     )
-    phrases = windows.select("terms").distinct()
-    phrases = materialise(phrases.withColumn("phrase_id", F.monotonically_increasing_id()), "phrases")
+    number = F.monotonically_increasing_id().alias("phrase_id")
+    phrases = materialise(windows.select("terms").distinct().select("terms", number), "phrases")
     items = windows.join(phrases, "terms").select("phrase_id", "item_id")
     return items.join(index.search(phrases, slop), "phrase_id").drop("phrase_id")
 

@@ -79,8 +79,9 @@ def _banded(rows: Column, columns: Column, reach: int) -> Column:
                 distance + 1 - F.getbit(level, reach + surplus),
             )
 
+        character = F.get(columns, column)
         equal = sum(
-            F.when(F.get(rows, column - reach + bit) == F.get(columns, column), 1 << bit).otherwise(0)
+            F.when(F.get(rows, column - reach + bit) == character, 1 << bit).otherwise(0)
             for bit in range(2 * reach + 1)
         )
         return F.when(distance > reach, before).otherwise(let(after, let(level_diagonals, equal)))

@@ -54,7 +54,8 @@ def kept_lines(documents: DataFrame, max_edits: int = 2, min_length: int = 20) -
         later = pairs.select(F.greatest("one.place", "other.place").alias("place"))
         repeats = later.select("place.*").distinct()
         kept = firsts.select("place.*").join(repeats, ["doc_id", "number"], "anti")
-        return keep(kept.groupBy("doc_id").agg(F.collect_list("number").alias("kept")), "kept-lines")
+        numbers = kept.groupBy("doc_id").agg(F.collect_list("number").alias("kept"))
+        return keep(numbers, "kept-lines")
 
 
 def only_lines(text: Column, kept: Column) -> Column:

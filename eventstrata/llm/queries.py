@@ -59,7 +59,7 @@ def compressed_token_ids(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def personal_data_spans(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Each document's base spans, counted by kind and as a digest, and the list of all its spans."""
+    """Each document's base spans, counted by kind and as a digest, and all its spans."""
 
     def listed(spans: Column) -> Column:
         places = F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.end))

@@ -106,8 +106,8 @@ def _splitters(
             bounds = np.arange(len(leads) + 1) * LEAD
             yield pa.record_batch({"lead": binary_column(leads.view(np.uint8), bounds)})
 
-    leads = drawn.where(F.col("lot") < F.col("chance") * (1 << 32)).mapInArrow(sample, "lead binary")
-    leads = materialise(leads, "sample")
+    drawn = drawn.where(F.col("lot") < F.col("chance") * (1 << 32))
+    leads = materialise(drawn.mapInArrow(sample, "lead binary"), "sample")
     step = max(_SAMPLES_PER_BUCKET, leads.count() // MAX_SPLITTERS + 1)
     ordered = leads.orderBy("lead").withColumn("number", F.monotonically_increasing_id())
     picked = ordered.where(F.col("number") % step == 0).select("lead").toArrow()
@@ -183,7 +183,7 @@ def _compare(bucket: pa.Table, length: int) -> pa.Table:
 
 
 def _removed_spans(findings: DataFrame) -> DataFrame:
-    """Settle the windows that were left open at bucket boundaries, and list all spans by document."""
+    """Settle the windows left open at bucket boundaries, and list all spans by document."""
     open_windows = findings.where(F.col("window").isNotNull())
     firsts = open_windows.groupBy("window").agg(F.min("doc_id").alias("first"))
     later = open_windows.join(firsts, "window").where(F.col("doc_id") > F.col("first"))

@@ -1,15 +1,27 @@
 """Small corpora for the tests. All texts are made up."""
 
 import random
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Mapping, Sequence
+from pathlib import Path
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from eventstrata.llm.tokens import tokenizer_file
 
 SYLLABLES = "ka lo mi ne su ra to vi ché über ñu 語 ba de fo gu".split()
 
+FINDINGS = "path string, before string, value string, after string, is_secret boolean"
+
+# Names that the operators use for their own columns.
+CLASHING = """
+    accepted content count digest fingerprint id kept kind length line n_hit offset position row
+    score shard slots spans start term terms value words
+""".split()
+
 ODD_TEXTS = [
     None,
     "",
@@ -53,6 +65,35 @@ def corpus(spark: SparkSession, texts: Mapping[int, str | None]) -> DataFrame:
     return spark.createDataFrame(list(texts.items()), "doc_id long, text string")
 
 
+def with_clashing_columns(rows: DataFrame) -> DataFrame:
+    further = {name: F.lit(name) for name in CLASHING if name not in rows.columns}
+    return rows.withColumns(further | {"a.map": F.create_map(F.lit("key"), F.lit(1))})
+
+
+def write_tables(
+    folder: Path,
+    texts: Mapping[int, str | None],
+    labels: Sequence[tuple] = (),
+    benchmark: Sequence[tuple] = (),
+) -> str:
+    """Write a dataset whose documents have neither a language nor a source."""
+    documents = [
+        (doc_id, text, None, None, None if text is None else len(text))
+        for doc_id, text in texts.items()
+    ]
+    for name, rows, columns in (
+        ("documents", documents, "doc_id text lang source n_chars"),
+        ("labels", labels, "doc_id quality"),
+        ("benchmark", benchmark, "item_id text"),
+    ):
+        names = columns.split()
+        types = ("string" if each in ("text", "lang", "source") else "int64" for each in names)
+        named = [dict(zip(names, row)) for row in rows]
+        table = pa.Table.from_pylist(named, pa.schema(zip(names, types)))
+        pq.write_table(table, folder / f"{name}.parquet")
+    return str(folder)
+
+
 def by_id(result: DataFrame) -> dict[int, Row]:
     rows = result.collect()
     keyed = {row.doc_id: row for row in rows}

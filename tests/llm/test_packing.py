@@ -49,7 +49,8 @@ def test_every_id_lies_in_one_piece(spark, encoder):
     assert sum(sizes) > 0.98 * 128 * len(sizes)
 
     shuffled = corpus(spark, dict(reversed(texts.items()))).coalesce(1)
-    assert sorted(pack(shuffled, encoder, window=128, shard_bytes=60_000).collect()) == sorted(pieces)
+    again = pack(shuffled, encoder, window=128, shard_bytes=60_000).collect()
+    assert sorted(again) == sorted(pieces)
 
 
 def test_sequences_keep_to_one_topic(spark, encoder):
