@@ -2,17 +2,19 @@
 
 Each account is described by a few traits of timing, event mix and amounts. Normal behaviour is the
 mean and covariance of these traits, and an account's score is its Mahalanobis distance from it.
-That also catches combinations that are odd although no single trait is. The most distant accounts
-are left out and the fit repeated, so that they can't widen the norm and hide in it.
+That also catches combinations that are odd although no single trait is. The fit starts from
+medians and quartiles, and is repeated without the distant accounts, so that even many of them can't
+widen the norm and hide in it.
 """
 
 import numpy as np
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from eventstrata.functions.dates import HOUR, MINUTE, time_bucket
 from eventstrata.functions.values import is_finite, is_purchase, sum_or_zero
 from eventstrata.operators.engagement import user_events
+from eventstrata.operators.ranks import with_rank
 from eventstrata.runtime import checkpointed
 from eventstrata.schemas import CLICK, VIEW
 
@@ -29,10 +31,13 @@ TRAITS = (
     "largest_amount",
 )
 
-# The share of accounts that a repeated fit leaves out, and how often the fit is repeated.
-TRIMMED_SHARE = 0.025
+# About three times the distance of a typical account; ordinary traits have heavy tails too.
+FLAG_FROM = 10.0
 REFITS = 2
 
+# The distance between the quartiles of a normal distribution, in standard deviations.
+_QUARTILE_SPREAD = 1.349
+
 # An account's shares and means start from this many ordinary events, so that few say little.
 PRIOR_EVENTS = 10
 
@@ -40,25 +45,22 @@ PRIOR_EVENTS = 10
 _VARIANCE_FLOOR = 0.05
 
 
-def unusual_accounts(bronze: DataFrame, top: int = 100) -> DataFrame:
-    """The `top` most unusual accounts, each with its `rank`, `score` and `main_trait`."""
-    ranking = [F.desc("score"), "user_id"]
-    return (
-        score_accounts(bronze)
-        .orderBy(ranking)
-        .limit(top)
-        .select(F.row_number().over(Window.orderBy(*ranking)).alias("rank"), "*")
-    )
+def unusual_accounts(bronze: DataFrame, flag_from: float = FLAG_FROM) -> DataFrame:
+    """Every account with its `rank`, `score` and `main_trait`, `flagged` from a score on."""
+    ranked = with_rank(score_accounts(bronze), "score")
+    return ranked.withColumn("flagged", F.col("score") >= flag_from)
 
 
 def score_accounts(bronze: DataFrame) -> DataFrame:
     """Every account's `score`, and the trait in which it is furthest from the norm."""
     accounts = checkpointed(_traits(checkpointed(_totals(bronze))))
-    centre, covariance = _moments(accounts)
-    floor = np.diag(_VARIANCE_FLOOR * covariance.diagonal() + 1e-12)
+    floor = np.diag(_VARIANCE_FLOOR * _moments(accounts)[1].diagonal() + 1e-12)
+    quartiles = accounts.approxQuantile(list(TRAITS), [0.25, 0.5, 0.75], 0.001)
+    low, centre, high = np.array([found or [0.0] * 3 for found in quartiles]).T
+    covariance = np.diag(((high - low) / _QUARTILE_SPREAD) ** 2)
     for _ in range(REFITS):
         scored = accounts.withColumn("score", _distance(centre, covariance + floor))
-        limit = max(scored.approxQuantile("score", [1 - TRIMMED_SHARE], 0.001), default=0.0)
+        limit = max([FLAG_FROM, *scored.approxQuantile("score", [0.5], 0.001)])
         centre, covariance = _moments(scored.where(F.col("score") <= limit))
 
     spreads = np.sqrt((covariance + floor).diagonal())

@@ -47,5 +47,5 @@ def user_segments(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def unusual_account_detection(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The accounts whose timing, event mix and amounts depart most from the learned norm."""
+    """All accounts, ranked and flagged by how far their behaviour departs from the learned norm."""
     return unusual_accounts(Inputs(spark, data_dir).history())

@@ -11,11 +11,12 @@ from eventstrata.models import outcomes
 from eventstrata.models.forecast import forecast_volume
 from eventstrata.models.outliers import unusual_accounts
 from eventstrata.models.segments import segment_users
+from eventstrata.operators.ranks import with_rank
 from eventstrata.plans import predictions
 from eventstrata.plans.inputs import Inputs
 from eventstrata.plans.predictions import OUTCOME_CUTOFF
 from eventstrata.plans.sql_terms import SILVER, USER_EVENTS, activity
-from tests.builders import at, bronze_rows, event, frame, march, rows_of
+from tests.builders import at, bronze_rows, event, frame, march, physical_plan, rows_of
 from tests.compare import duck
 
 USER_FACTS = f"""
@@ -175,7 +176,8 @@ def test_planted_accounts_rank_among_the_most_unusual(spark, data_root):
         *behaving("big spender", range(1, 9), [0, 300], kind="PURCHASE", value=90_000.0),
     ]
     history = Inputs(spark, str(data_root / "sf0.01")).history()
-    found = unusual_accounts(history.unionByName(bronze_rows(spark, *planted)), top=10).collect()
+    ranked = unusual_accounts(history.unionByName(bronze_rows(spark, *planted)))
+    found = ranked.orderBy("rank").limit(10).collect()
     assert [row.rank for row in found] == list(range(1, 11))
     assert [row.score for row in found] == sorted((row.score for row in found), reverse=True)
     traits = {row.user_id: row.main_trait for row in found}
@@ -183,6 +185,29 @@ def test_planted_accounts_rank_among_the_most_unusual(spark, data_root):
     assert (traits["refunder"], traits["big spender"]) == ("refund_share", "typical_amount")
 
 
+def test_many_odd_accounts_are_all_flagged_and_every_account_is_ranked(spark, data_root):
+    scripts = [
+        event(None, at(day) + timedelta(seconds=second), user=f"script {n}", kind="SEARCH")
+        for n in range(150)
+        for day in (1, 2)
+        for second in range(30 + n % 20)
+    ]
+    history = Inputs(spark, str(data_root / "sf0.01")).history()
+    ranked = unusual_accounts(history.unionByName(bronze_rows(spark, *scripts)))
+    assert "SinglePartition" not in physical_plan(ranked)
+    found = ranked.toPandas()
+    is_script = found.user_id.str.startswith("script ")
+    assert found.flagged[is_script].sum() == 150
+    assert found.flagged[~is_script].mean() < 0.1
+    assert (found["rank"] == found.score.rank(method="min", ascending=False)).all()
+
+
+@pytest.mark.usefixtures("as_if_large")
+def test_ranks_run_on_across_ranges(spark):
+    scores = frame(spark, [(n // 3 / 7,) for n in range(300)], "score double")
+    assert rows_of(with_rank(scores, "score")) == {(298 - 3 * n, n / 7): 3 for n in range(100)}
+
+
 def test_account_scores_are_finite_on_odd_data(spark, odd_folder):
     found = rows_of(predictions.unusual_account_detection(spark, odd_folder), "score")
     assert all(0 <= score < np.inf for (score,) in found)
