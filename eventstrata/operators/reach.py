@@ -5,14 +5,14 @@ Each country's event types form an absorbing Markov chain, whose steps are count
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from eventstrata.functions.dates import within
 from eventstrata.functions.values import country_or_unknown, sum_or_zero
 from eventstrata.operators.engagement import user_events
 from eventstrata.operators.sessions import IDLE_SECONDS
-from eventstrata.operators.skew import lookup, ready_for_lookup
+from eventstrata.operators.skew import filter_by, lookup, ready_for_lookup
 from eventstrata.operators.timelines import with_successor
 from eventstrata.runtime import materialise, sent_by_value
 from eventstrata.schemas import PURCHASE
@@ -20,9 +20,8 @@ from eventstrata.schemas import PURCHASE
 # A country with at most this many types is solved directly, as one dense linear system.
 MAX_DIRECT_TYPES = 1_000
 
-# The error to which larger countries are solved.
-TOLERANCE = 1e-12
-
+_STATE = ["country", "event_type"]
+_TARGET = ["country", "next_type"]
 _RESULT = "country string, event_type string, row_count bigint, probability double"
 
 
@@ -48,18 +47,27 @@ def type_transitions(bronze: DataFrame, users: DataFrame) -> DataFrame:
 def purchase_reach(transitions: DataFrame, max_direct_types: int = MAX_DIRECT_TYPES) -> DataFrame:
     """Per country and type, the probability that a chain of `transitions` reaches a purchase.
 
-    Types are free text, so a country may have too many for one task. Such countries are solved by
-    repeated joins instead.
+    Types are free text, so a country may have too many for one task. Its rare types are then
+    eliminated first: steps into such a type are replaced by steps to where it leads. That is exact,
+    and the number of passes depends on how types are connected but not on any rate. Once the rest
+    is solved, the eliminated types follow in reverse order.
     """
-    transitions = materialise(transitions, "transitions")
-    sizes = transitions.groupBy("country").agg(F.count_distinct("event_type").alias("types"))
-    large = sizes.where(F.col("types") > max_direct_types)
-    if large.isEmpty():
-        return transitions.groupBy("country").applyInPandas(_solve_directly, _RESULT)
-    small = transitions.join(large, "country", "anti").groupBy("country")
-    return small.applyInPandas(_solve_directly, _RESULT).unionByName(
-        _solve_by_iteration(transitions.join(large, "country", "semi"))
-    )
+    transitions = moves = materialise(transitions, "transitions")
+    eliminated = []
+    while not (large := _countries_over(moves, max(max_direct_types, 1))).isEmpty():
+        moves = _as_shares(moves)
+        eliminated.append(_moves_of_rare_types(moves.join(large, "country", "semi")))
+        moves = _bypassing(moves, eliminated[-1])
+    solved = moves.groupBy("country").applyInPandas(_solve_directly, _RESULT)
+    if not eliminated:
+        return solved
+
+    known = materialise(solved.drop("row_count"), "reach")
+    for leaving in reversed(eliminated):
+        onward = lookup(leaving, known.withColumnRenamed("event_type", "next_type"), *_TARGET)
+        chance = sum_or_zero(F.col("steps") * F.col("probability")).alias("probability")
+        known = materialise(known.unionByName(onward.groupBy(_STATE).agg(chance)), "reach")
+    return transitions.groupBy(_STATE).agg(F.sum("steps").alias("row_count")).join(known, _STATE)
 
 
 @sent_by_value
@@ -92,36 +100,62 @@ def _solve_directly(transitions: pd.DataFrame) -> pd.DataFrame:
     )
 
 
-def _solve_by_iteration(transitions: DataFrame) -> DataFrame:
-    """Follow all chains one step per pass, until the share still `undecided` is negligible.
+def _countries_over(moves: DataFrame, types: int) -> DataFrame:
+    sizes = moves.groupBy("country").agg(F.count_distinct("event_type").alias("types"))
+    return sizes.where(F.col("types") > types)
+
+
+def _as_shares(moves: DataFrame) -> DataFrame:
+    """`steps` as shares of each type's steps to other types, since staying only delays the end.
+
+    A step from a type to itself becomes an end of no weight, or of all if it is the only step.
+    """
+    stays = F.col("next_type").eqNullSafe(F.col("event_type"))
+    onward = moves.select(
+        *_STATE,
+        F.when(~stays, F.col("next_type")).alias("next_type"),
+        F.when(stays, 0).otherwise(F.col("steps")).alias("steps"),
+    )
+    totals = onward.groupBy(_STATE).agg(F.sum("steps").alias("total"))
+    share = F.coalesce(F.try_divide("steps", "total"), F.lit(1.0))
+    shares = lookup(onward, totals, *_STATE).withColumn("steps", share).drop("total")
+    return materialise(shares, "moves")
+
+
+def _moves_of_rare_types(moves: DataFrame) -> DataFrame:
+    """The moves out of each type that is cheaper to bypass than all its neighbours.
 
-    That share bounds the error of `probability`. Steps from a type to itself only delay the
-    outcome, so they are left out.
+    No two such types are neighbours, so they can all be eliminated at once.
     """
-    state = ["country", "event_type"]
-    is_goal = F.col("event_type") == PURCHASE
-    weight = F.when(~F.col("next_type").eqNullSafe(F.col("event_type")), F.col("steps"))
-
-    def key(event_type: str) -> Column:
-        return F.to_json(F.array("country", event_type)).alias("target")
-
-    def expected(name: str) -> Column:
-        return sum_or_zero(weight * F.col(name)) / F.greatest(F.sum(weight), F.lit(1))
-
-    moves = materialise(transitions.select("*", key("next_type")), "moves")
-    states = moves.select(
-        *state, is_goal.cast("double").alias("probability"), F.lit(1.0).alias("undecided")
-    ).distinct()
-    while not states.where(F.col("undecided") > TOLERANCE).isEmpty():
-        known = states.select(key("event_type"), "probability", "undecided")
-        advanced = (
-            lookup(moves, known, "target")
-            .groupBy(state)
-            .agg(
-                F.sum("steps").alias("row_count"),
-                F.when(is_goal, 1.0).otherwise(expected("probability")).alias("probability"),
-                F.when(is_goal, 0.0).otherwise(expected("undecided")).alias("undecided"),
-            )
-        )
-        states = materialise(advanced, "reach")
-    return states.drop("undecided")
+    ends = moves.select("country", F.posexplode(F.array("next_type", "event_type")))
+    bypasses = F.count_if(F.col("pos") == 0) * F.count_if(F.col("pos") == 1)
+    costs = (
+        ends.where(F.col("col") != PURCHASE)
+        .groupBy("country", F.col("col").alias("event_type"))
+        .agg(bypasses.alias("bypasses"))
+        .select(*_STATE, F.struct("bypasses", F.sha2("event_type", 256)).alias("cost"))
+    )
+    costs = materialise(costs, "costs")
+    both = lookup(lookup(moves, costs, *_STATE), costs.toDF(*_TARGET, "next_cost"), *_TARGET)
+    dearer = (
+        F.when(F.col("cost") > F.col("next_cost"), F.col("event_type"))
+        .when(F.col("cost") < F.col("next_cost"), F.col("next_type"))
+        .alias("event_type")
+    )
+    rare = costs.select(_STATE).join(both.select("country", dearer).distinct(), _STATE, "anti")
+    return materialise(filter_by(moves, materialise(rare, "rare-types"), "semi"), "eliminated")
+
+
+def _bypassing(moves: DataFrame, leaving: DataFrame) -> DataFrame:
+    """`moves` without the types of `leaving`: what led into one now leads where that one did."""
+    others = filter_by(moves, leaving.select(_STATE).distinct(), "anti")
+    via = leaving.select(
+        "country",
+        F.col("event_type").alias("next_type"),
+        F.col("next_type").alias("beyond"),
+        F.col("steps").alias("share"),
+    )
+    target = F.when(F.isnull("share"), F.col("next_type")).otherwise(F.col("beyond"))
+    rerouted = others.join(via, _TARGET, "left").groupBy(*_STATE, target.alias("next_type"))
+    steps = F.sum(F.col("steps") * F.coalesce("share", F.lit(1.0)))
+    return materialise(rerouted.agg(steps.alias("steps")), "moves")

@@ -9,6 +9,7 @@ from itertools import groupby, pairwise
 
 import pytest
 
+from eventstrata.operators import reach
 from eventstrata.operators.clipping import clip_purchase_values
 from eventstrata.operators.identity import linked_users
 from eventstrata.operators.reach import purchase_reach
@@ -96,7 +97,7 @@ def test_reach_of_whole_tables(spark, folder):
     assert_close({row[:2]: row[2:] for row in found}, reach_by_substitution(steps))
 
 
-@pytest.mark.parametrize("max_direct_types", [1_000, 2], ids=["direct", "iterated"])
+@pytest.mark.parametrize("max_direct_types", [1_000, 2], ids=["direct", "eliminated"])
 def test_reach_by_either_route(spark, max_direct_types):
     steps = Counter(
         {
@@ -121,6 +122,21 @@ def test_reach_by_either_route(spark, max_direct_types):
     assert found["FR", ""][1] == found["DE", "VIEW"][1] == 0.0
 
 
+def test_a_cycle_that_is_rarely_left_takes_no_more_passes(spark, monkeypatch):
+    passes, bypassing = [], reach._bypassing
+    monkeypatch.setattr(reach, "_bypassing", lambda *both: passes.append(1) or bypassing(*both))
+    steps = [("A", "B", 1000), ("B", "A", 2997), ("B", "PURCHASE", 1), ("B", None, 2)]
+    steps += [("PURCHASE", None, 1), *((f"rare {n}", "A", 1) for n in range(200))]
+    transitions = frame(
+        spark,
+        [("FR", *step) for step in steps],
+        "country string, event_type string, next_type string, steps bigint",
+    )
+    found = rows_of(purchase_reach(transitions, max_direct_types=1), "probability")
+    assert sorted(chance for (chance,) in found.elements()) == pytest.approx([1 / 3] * 202 + [1])
+    assert len(passes) == 2
+
+
 @pytest.mark.parametrize("large", [False, True])
 def test_linked_ids_follow_long_chains_and_wide_stars(request, spark, large):
     if large:
