@@ -7,7 +7,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, DateType
 
+from eventstrata.operators.engagement import user_days
+from eventstrata.operators.enrich import enrich, enrich_days
 from eventstrata.operators.gold import GRAIN
+from eventstrata.operators.skew import fits_broadcast
 from eventstrata.runtime import checkpointed, setting
 from eventstrata.schemas import PURCHASE, schema_of
 from eventstrata.sources.table import DatedTable, distinct_dates, one_task_per_date
@@ -37,10 +40,17 @@ def user_sketch() -> Column:
     return F.hll_sketch_agg(F.concat(F.lit("u"), "user_id"), HLL_BITS)
 
 
-def estimate_daily_users(silver: DataFrame) -> DataFrame:
-    """Exact events and estimated distinct users per day and country."""
-    estimates = silver.groupBy(GRAIN).agg(
-        F.count("event_id").alias("total_events"),
+def estimate_daily_users(bronze: DataFrame, users: DataFrame) -> DataFrame:
+    """Exact events and estimated distinct users per day and country.
+
+    Only sketches are shuffled if the users can be broadcast, and else one row per user and day.
+    """
+    if fits_broadcast(users):
+        rows = enrich(bronze, users).withColumn("total_events", F.isnotnull("event_id").cast("int"))
+    else:
+        rows = enrich_days(user_days(bronze), users)
+    estimates = rows.groupBy(GRAIN).agg(
+        F.sum("total_events").alias("total_events"),
         F.hll_sketch_estimate(user_sketch()).alias("approx_users"),
     )
     return _sketched(estimates)

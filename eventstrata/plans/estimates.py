@@ -10,7 +10,8 @@ from eventstrata.runtime import new_workspace
 
 def approx_daily_users(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated daily distinct users per country."""
-    return sketches.estimate_daily_users(Inputs(spark, data_dir).silver())
+    inputs = Inputs(spark, data_dir)
+    return sketches.estimate_daily_users(inputs.history(), inputs.users())
 
 
 def approx_rolling_users(spark: SparkSession, data_dir: str) -> DataFrame:
