@@ -1,15 +1,26 @@
 """Calendar expressions whose results don't depend on the session's time zone."""
 
-from datetime import timedelta
+from datetime import date, timedelta
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from eventstrata.functions.values import computed_once
+
 MINUTE = 60
 HOUR = 60 * MINUTE
 DAY = 24 * HOUR
 MICROS_PER_SECOND = 1_000_000
 
+# An ISO 8601 date-time in basic or extended form, whose minutes and seconds may be left out.
+_ISO_TIME = (
+    r"\A(\d{4})-?(\d\d)-?(\d\d)[T ](\d\d)(?::?(\d\d)(?::?([0-5]\d)(?:[.,](\d{1,6})\d*)?)?)?"
+    r"(Z|[+-](?:0\d|1[0-7])(?::?[0-5]\d)?)?\z"
+)
+
+# Epoch seconds of the first and last instants of the years 1 to 9999.
+_FIRST_SECOND, _LAST_SECOND = -62_135_596_800, 253_402_300_799
+
 
 def time_bucket(instant: Column | str, seconds: int) -> Column:
     """The number of whole spans of `seconds` between the epoch and `instant`."""
@@ -22,6 +33,11 @@ def calendar_date(instant: Column | str, zone: str = "UTC") -> Column:
     return F.date_from_unix_date(time_bucket(wall_clock, DAY).cast("int"))
 
 
+def date_literal(day: date | None) -> Column:
+    """`day` as a column. It travels as text, since PySpark can't send a year before 1000."""
+    return F.lit(day and day.isoformat()).cast("date")
+
+
 def week_start(day: Column | str) -> Column:
     """The Monday on or before `day`."""
     return F.trunc(day, "week")
@@ -40,3 +56,22 @@ def shifted(instant: Column | str, span: timedelta) -> Column:
 def strict_date(text: Column) -> Column:
     """The date if `text` is exactly a real yyyy-MM-dd date, else null."""
     return F.when(text.rlike(r"\A(?!0000)\d{4}-\d\d-\d\d\z"), text.try_cast("date"))
+
+
+def iso_instant(text: Column, zone: str = "UTC") -> Column:
+    """The instant if `text` is a real ISO 8601 date-time, else null; in `zone` without offset."""
+
+    def of_parts(parts: Column) -> Column:
+        numbers = (F.concat(F.lit("0"), parts[n]).cast("int") for n in range(5))
+        seconds = F.concat(F.lit("0"), parts[5], F.lit("."), parts[6]).cast("decimal(8, 6)")
+        offset = F.when(parts[7] == "", zone).otherwise(parts[7])
+        return F.try_make_timestamp(*numbers, seconds, offset)
+
+    parts = F.split(F.regexp_replace(text, _ISO_TIME, "$1 $2 $3 $4 $5 $6 $7 $8"), " ")
+    return F.when(text.rlike(_ISO_TIME), computed_once(parts, of_parts))
+
+
+def is_in_calendar(instant: Column, zone: str = "UTC") -> Column:
+    """Whether `instant` lies in the years 1 to 9999, both in UTC and in `zone`."""
+    in_utc = F.unix_seconds(instant).between(_FIRST_SECOND, _LAST_SECOND)
+    return in_utc if zone == "UTC" else in_utc & is_in_calendar(F.from_utc_timestamp(instant, zone))

@@ -60,6 +60,17 @@ def json_objects_among_others(line: Column) -> Column:
     return F.coalesce(json_objects(line), F.when(is_array, objects))
 
 
+def texts_of_field(line: Column, name: str) -> Column:
+    """The values, as text, of every field of this name in `line`, which need not be complete."""
+    sent = F.regexp_extract_all(line, F.lit(rf'"{name}"\s*+:\s*+("(?:[^"\\]|\\.)*+|[\w.+-]++)'))
+
+    def decoded(value: Column) -> Column:
+        closed = F.when(value.startswith('"'), F.concat(value, F.lit('"'))).otherwise(value)
+        return F.get(F.from_json(F.concat(F.lit("["), closed, F.lit("]")), "array<string>"), 0)
+
+    return F.transform(sent, decoded)
+
+
 def skeleton(line: Column) -> Column:
     """`line` with the plain texts and numbers of its fields all made alike.
 

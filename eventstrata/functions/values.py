@@ -4,6 +4,7 @@ from collections.abc import Callable, Collection
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, DataType, MapType, StructType, VariantType
 
 from eventstrata.schemas import PURCHASE, UNKNOWN_COUNTRY
 
@@ -18,6 +19,28 @@ def computed_once(value: Column, use: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), use)[0]
 
 
+def can_be_sorted(kind: DataType) -> bool:
+    """Whether Spark can order values of this type; it can't order maps and variants."""
+    if isinstance(kind, ArrayType):
+        return can_be_sorted(kind.elementType)
+    if isinstance(kind, StructType):
+        return all(can_be_sorted(field.dataType) for field in kind)
+    return not isinstance(kind, MapType | VariantType)
+
+
+def sortable(value: Column, kind: DataType) -> Column:
+    """A form of `value` that can be ordered. That of a map is its sorted list of `key=value`."""
+    if can_be_sorted(kind):
+        return value
+    if not isinstance(kind, MapType):
+        return F.to_json(value)
+
+    def spelled(entry: Column) -> Column:
+        return F.concat_ws("=", entry["key"].cast("string"), entry["value"].cast("string"))
+
+    return F.sort_array(F.transform(F.map_entries(value), spelled))
+
+
 def is_among(name: str, values: Collection) -> Column:
     """Whether the column holds one of `values`, where None matches null; never null itself."""
     known = [value for value in values if value is not None]

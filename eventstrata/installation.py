@@ -11,10 +11,10 @@ from pyspark.sql.types import StructType
 from eventstrata.jobs.lake import Lake
 from eventstrata.operators.quarantine import quarantine_table
 from eventstrata.operators.users import user_dimension
-from eventstrata.schemas import EVENT, USER_CELLS, schema_of
+from eventstrata.schemas import EVENT, schema_of
 from eventstrata.sources.events import EventFormat
 from eventstrata.sources.table import DatedTable
-from eventstrata.sources.users import read_users
+from eventstrata.sources.users import BY_HEADER, UserColumns, read_users
 
 try:
     import yaml
@@ -35,7 +35,7 @@ PATHS = {
 OPTIONAL = {
     "zone": "the time zone in which days are cut; by default UTC",
     "event_fields": 'further fields of events to keep, such as "channel string, items int"',
-    "user_columns": f"all columns of the users CSV in the same form, or `{INFERRED}`",
+    "user_columns": f"the users CSV's columns in that form, or `{INFERRED}`; by default all text",
 }
 
 
@@ -66,11 +66,11 @@ class Site:
         further = StructType.fromDDL(self.event_fields) if self.event_fields else ()
         return EventFormat(schema_of(*EVENT, *further), self.zone)
 
-    def users_schema(self) -> StructType | None:
-        """The columns of the users CSV, or None if they are to be taken from the file."""
+    def users_schema(self) -> UserColumns:
+        """The columns of the users CSV, as `read_users` takes them."""
         if self.user_columns == INFERRED:
             return None
-        return StructType.fromDDL(self.user_columns) if self.user_columns else USER_CELLS
+        return StructType.fromDDL(self.user_columns) if self.user_columns else BY_HEADER
 
     def load_users(self) -> DataFrame:
         """The user dimension as the users file now gives it."""

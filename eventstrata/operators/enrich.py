@@ -5,10 +5,7 @@ from pyspark.sql import functions as F
 
 from eventstrata.functions.values import column_named, country_or_unknown, is_purchase
 from eventstrata.operators.skew import lookup
-from eventstrata.schemas import SILVER
-
-# Columns of a user table that tell how a row came about rather than who the user is.
-_PROVENANCE = ("source_rows", "action", "changed_at", "update_id")
+from eventstrata.schemas import SILVER, USER_PROVENANCE
 
 
 def enrich(bronze: DataFrame, users: DataFrame) -> DataFrame:
@@ -17,7 +14,7 @@ def enrich(bronze: DataFrame, users: DataFrame) -> DataFrame:
     Any further columns of events or users are carried along after silver's own.
     """
     dated = bronze.where(F.col("event_date").isNotNull())
-    rows = _derive(lookup(dated, users.drop(*_PROVENANCE), "user_id"))
+    rows = _derive(lookup(dated, users.drop(*USER_PROVENANCE), "user_id"))
     extras = [column_named(name) for name in rows.columns if name not in SILVER.names]
     return rows.withColumn("is_purchase", is_purchase()).select(*SILVER.names, *extras)
 
@@ -27,7 +24,7 @@ def enrich_days(days: DataFrame, users: DataFrame) -> DataFrame:
 
     No user can have more such rows than the calendar has days, so a plain join is balanced.
     """
-    return _derive(days.join(users.drop(*_PROVENANCE), "user_id", "left"))
+    return _derive(days.join(users.drop(*USER_PROVENANCE), "user_id", "left"))
 
 
 def user_changes(silver: DataFrame, users: DataFrame) -> DataFrame:
@@ -49,7 +46,7 @@ def user_changes(silver: DataFrame, users: DataFrame) -> DataFrame:
 
 def enrich_again(silver: DataFrame, users: DataFrame) -> DataFrame:
     """Silver rows with the user columns replaced by those of `users`."""
-    return enrich(silver.drop(*users.drop("user_id", *_PROVENANCE).columns), users)
+    return enrich(silver.drop(*users.drop("user_id", *USER_PROVENANCE).columns), users)
 
 
 def _derive(joined: DataFrame) -> DataFrame:

@@ -42,6 +42,9 @@ USER_UPDATE = schema_of(*USER_CELLS, changed_at=TimestampType(), update_id=LongT
 
 USER = schema_of(user_id=StringType(), country=StringType(), signup_date=DateType())
 
+# Columns of a user table that tell how a row came about rather than who the user is.
+USER_PROVENANCE = ("source_rows", "action", "changed_at", "update_id")
+
 QUARANTINE = schema_of(
     *EVENT,
     corrupt_record=StringType(),

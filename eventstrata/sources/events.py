@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StringType, StructField, StructType
 
-from eventstrata.functions.dates import calendar_date
+from eventstrata.functions.dates import calendar_date, is_in_calendar, iso_instant
 from eventstrata.functions.json_lines import STRICT_JSON, is_complete_json, json_objects
 from eventstrata.functions.values import computed_once
 from eventstrata.runtime import empty_frame
@@ -46,8 +46,11 @@ _DELIVERY_FOLDERS = "value string, batch_date date, file_name string"
 _DATE_START = r"\s*\d{4}-\d\d?-\d"
 _DECIMAL = r"\A-?\d+(\.\d+)?\z"
 
-# Epoch seconds of the first and last instants of the years 1 to 9999.
-_FIRST_SECOND, _LAST_SECOND = -62_135_596_800, 253_402_300_799
+# Spellings of infinity that Spark reads too, although they are no part of the format.
+_ODD_INFINITIES = ("+INF", "-INF", "+Infinity")
+
+# The metadata of a `batch_date` that is only a file's time, and so may differ in the next run.
+FROM_FILE_TIME = {"from_file_time": True}
 
 
 @dataclass(frozen=True)
@@ -116,7 +119,9 @@ def parse_lines(lines: DataFrame, form: EventFormat = STANDARD_FORMAT) -> DataFr
         lines.where(line.startswith("{") | line.rlike(r"\S"))
         .withColumn("text", F.explode(texts))
         .withColumn("fields", _parse(text, form.schema, form.zone))
-        .withColumn("reason", _reason(text, fields))
+        .withColumn("reason", _reason(text, fields, form.zone))
+        .withColumn("rare_time", F.when(F.col("reason") == BAD_TIMESTAMP, _rare_time(text, form)))
+        .withColumn("reason", _reason_beside_rare_time(text, form))
     )
     # A filter can't be pushed through a generator, so that of a caller won't repeat the parsing.
     return judged.select(F.inline(F.array(_record(form))), *ORIGIN)
@@ -135,22 +140,25 @@ def valid_events(records: DataFrame) -> DataFrame:
 def _with_origin(text: DataFrame) -> DataFrame:
     escaped = F.col("_metadata.file_name")
     unescaped = F.url_decode(F.replace(escaped, F.lit("+"), F.lit("%2B")))
+    written = calendar_date("_metadata.file_modification_time")
     of_the_file = {
-        "batch_date": calendar_date("_metadata.file_modification_time"),
-        "file_name": F.when(escaped.contains("%"), unescaped).otherwise(escaped),
+        "batch_date": written.alias("batch_date", metadata=FROM_FILE_TIME),
+        "file_name": F.when(escaped.contains("%"), unescaped).otherwise(escaped).alias("file_name"),
     }
     return text.select(
         F.col("value").alias("line"),
-        *(name if name in text.columns else own.alias(name) for name, own in of_the_file.items()),
+        *(name if name in text.columns else own for name, own in of_the_file.items()),
     )
 
 
 def _record(form: EventFormat) -> Column:
-    """The record of a row that has the `text`, `fields` and `reason` of one object on a `line`."""
+    """The record of one object on a `line`, from the columns in which it was judged."""
     fields, reason = F.col("fields"), F.col("reason")
     is_readable = ~reason.eqNullSafe(MALFORMED)
     values = {name: fields[name] for name in storable_schema(form.schema).names}
-    values["event_ts"] = F.when(~reason.eqNullSafe(BAD_TIMESTAMP), values["event_ts"])
+    time = F.coalesce("rare_time", values["event_ts"])
+    values["event_ts"] = F.when(~reason.eqNullSafe(BAD_TIMESTAMP), time)
+    values["value"] = F.when(~_is_odd_infinity(F.col("text"), fields), values["value"])
     if form.quoted_numbers:
         unquoted = F.when(reason == BAD_VALUE, _unquoted_value(F.col("text"), form))
         values["value"] = F.coalesce(values["value"], unquoted)
@@ -169,16 +177,16 @@ def _parse(text: Column, schema: StructType, zone: str) -> Column:
     return fields.cast(schema_of(*storable_schema(schema), FAULT))
 
 
-def _reason(text: Column, fields: Column) -> Column:
+def _reason(text: Column, fields: Column, zone: str) -> Column:
     """Why a record is corrupt, or null. Only records that look suspect are parsed again.
 
     Spark reads "2026" and "10:00" as times, the latter on the day of the run, and takes epoch
     milliseconds for a date tens of thousands of years ahead. All of these count as unreadable.
     """
-    failed = fields[FAULT.name].isNotNull()
-    in_calendar = F.unix_seconds(fields["event_ts"]).between(_FIRST_SECOND, _LAST_SECOND)
+    failed = fields[FAULT.name].isNotNull() | _is_odd_infinity(text, fields)
+    in_calendar = is_in_calendar(fields["event_ts"], zone)
     lacks_date = text.rlike(rf'"event_ts"\s*:\s*"(?!{_DATE_START})')
-    sent_time = F.from_json(text, "event_ts string", STRICT_JSON)["event_ts"]
+    sent_time = _as_sent(text, "event_ts")
     sent_seconds = F.from_json(text, "event_ts bigint", STRICT_JSON)["event_ts"]
     has_time = in_calendar.eqNullSafe(True) & (
         sent_time.rlike(rf"\A{_DATE_START}") | sent_seconds.isNotNull()
@@ -192,13 +200,42 @@ def _reason(text: Column, fields: Column) -> Column:
     )
 
 
+def _as_sent(text: Column, name: str) -> Column:
+    return F.from_json(text, f"{name} string", STRICT_JSON)[name]
+
+
+def _is_odd_infinity(text: Column, fields: Column) -> Column:
+    is_infinite = F.abs(fields["value"]).eqNullSafe(float("inf"))
+    return F.when(is_infinite, _as_sent(text, "value").isin(*_ODD_INFINITIES)).otherwise(False)
+
+
+def _rare_time(text: Column, form: EventFormat) -> Column:
+    """The time, if it is in a form of ISO 8601 that Spark's parser lacks, such as 10:00Z."""
+
+    def if_in_calendar(instant: Column) -> Column:
+        return F.when(is_in_calendar(instant, form.zone), instant)
+
+    instant = computed_once(_as_sent(text, "event_ts"), lambda sent: iso_instant(sent, form.zone))
+    return computed_once(instant, if_in_calendar)
+
+
+def _reason_beside_rare_time(text: Column, form: EventFormat) -> Column:
+    """The `reason` as it stands, or for a record with a `rare_time` that of its other fields."""
+    others = _parse_leaving_as_text(text, form, "event_ts")
+    has_fault = others[FAULT.name].isNotNull() | _is_odd_infinity(text, F.col("fields"))
+    return F.when(F.isnull("rare_time"), F.col("reason")).when(has_fault, BAD_VALUE)
+
+
+def _parse_leaving_as_text(text: Column, form: EventFormat, *names: str) -> Column:
+    columns = (StructField(c.name, StringType()) if c.name in names else c for c in form.schema)
+    return _parse(text, schema_of(*columns), form.zone)
+
+
 def _unquoted_value(text: Column, form: EventFormat) -> Column:
-    """The number in a quoted `value`, provided that the record has no other fault."""
+    """The number in a quoted `value`, for a record with a good time and no other fault."""
 
     def number(fields: Column) -> Column:
         is_number = fields["value"].rlike(_DECIMAL) & fields[FAULT.name].isNull()
         return F.when(is_number, fields["value"].try_cast("double"))
 
-    as_text = StructField("value", StringType())
-    columns = (as_text if column.name == "value" else column for column in form.schema)
-    return computed_once(_parse(text, schema_of(*columns), form.zone), number)
+    return computed_once(_parse_leaving_as_text(text, form, "event_ts", "value"), number)

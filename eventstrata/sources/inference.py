@@ -1,6 +1,6 @@
 """Find the schema of JSON-lines events from the lines themselves."""
 
-from collections.abc import Iterable
+from collections.abc import Container, Iterable
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import SparkSession
@@ -49,6 +49,14 @@ def storable_schema(schema: StructType) -> StructType:
     return _with_distinct_names(schema, _RESERVED)
 
 
+def free_name(name: str, taken: Container[str]) -> str:
+    """`name` with as many underscores appended as keep its lower case out of `taken`."""
+    name = name or "_"
+    while name.lower() in taken:
+        name += "_"
+    return name
+
+
 def _with_distinct_names(kind: DataType, reserved: Iterable[str] = ()) -> DataType:
     if isinstance(kind, ArrayType):
         return ArrayType(_with_distinct_names(kind.elementType))
@@ -56,9 +64,7 @@ def _with_distinct_names(kind: DataType, reserved: Iterable[str] = ()) -> DataTy
         return kind
     taken, columns = set(reserved), []
     for column in kind:
-        name = column.name or "_"
-        while name.lower() in taken:
-            name += "_"
+        name = free_name(column.name, taken)
         taken.add(name.lower())
         columns.append(StructField(name, _with_distinct_names(column.dataType)))
     return StructType(columns)

@@ -1,6 +1,7 @@
 """Read the users CSV."""
 
 import logging
+from typing import Literal
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -8,8 +9,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from eventstrata.runtime import empty_frame
-from eventstrata.schemas import USER_CELLS
+from eventstrata.schemas import SILVER, USER_CELLS, USER_PROVENANCE
 from eventstrata.sources import files
+from eventstrata.sources.inference import free_name
 
 log = logging.getLogger(__name__)
 
@@ -17,31 +19,43 @@ SAMPLING_RATIO = 0.2
 
 _CSV = {"header": True, "escape": '"', "mode": "PERMISSIVE", "ignoreCorruptFiles": False}
 
+BY_HEADER = "header"
 
-def read_users(spark: SparkSession, path: str, schema: StructType | None = USER_CELLS) -> DataFrame:
+# The columns of a users file: declared, text under the header's names, or of guessed types.
+UserColumns = StructType | Literal["header"] | None
+
+
+def read_users(spark: SparkSession, path: str, schema: UserColumns = BY_HEADER) -> DataFrame:
     """One row per line of the users CSV, apart from blank lines and headers.
 
-    A header that doesn't match `schema` fails the read. With `schema=None` the columns are taken
-    from the header and their types guessed from a fifth of the lines; ids made of digits then
-    lose their leading zeros, and cells that don't fit the guess become null.
+    By default the header names the columns, in any order, and every cell stays text. A further
+    column whose name silver needs for itself gets an underscore appended. Files whose headers
+    differ from each other, or from a declared `schema`, fail the read. With `schema=None` the
+    types are guessed from a fifth of the lines; ids made of digits then lose their leading zeros,
+    and cells that don't fit the guess become null.
 
     A missing path is reported and has no users, so that events still get through. Any other
     failure is raised.
     """
     reader = spark.read.options(**_CSV)
+    declared = schema if isinstance(schema, StructType) else None
     try:
         if schema is None:
             cells = reader.csv(path, inferSchema=True, samplingRatio=SAMPLING_RATIO)
         else:
-            cells = reader.csv(path, schema=schema, enforceSchema=False)
+            cells = reader.csv(path, schema=declared, enforceSchema=False)
     except AnalysisException as error:
         if not (files.is_missing_path(error) or files.is_without_files(error)):
             raise
         log.warning("There is no users file at %s; every country will be unknown", path)
-        return empty_frame(spark, schema or USER_CELLS)
+        return empty_frame(spark, declared or USER_CELLS)
     if not cells.columns:
         return empty_frame(spark, USER_CELLS)
-    # Files that were joined end to end repeat their header.
     names = USER_CELLS.names
+    if missing := set(names) - set(map(str.lower, cells.columns)):
+        raise ValueError(f"the header of {path} lacks {', '.join(sorted(missing))}")
+    reserved = {*SILVER.names, *USER_PROVENANCE} - set(names)
+    # Files that were joined end to end repeat their header.
     texts = F.array(*(F.col(name).cast("string") for name in names))
-    return cells.where(texts != F.lit(names))
+    rows = cells.where(texts != F.lit(names))
+    return rows.toDF(*(free_name(name, reserved) for name in cells.columns))

@@ -12,7 +12,7 @@ from eventstrata.schemas import EVENT, USER_CELLS, schema_of
 from eventstrata.sources.events import LINES, EventFormat, parse_lines, read_events, read_lines
 from eventstrata.sources.inference import infer_event_schema
 from eventstrata.sources.landing import land_event_lines, land_user_lines
-from eventstrata.sources.users import read_users
+from eventstrata.sources.users import BY_HEADER, read_users
 from tests.builders import at, bag, frame, march, physical_plan, rows_of, write_lines
 
 HEADER = "user_id,country,signup_date"
@@ -39,6 +39,12 @@ def test_accepted_times(spark, configure):
         '"2026-03-02T05:30:00.123+05:30"': at(2, "00:00:00.123"),
         '"2026-03-02 10:00:00"': at(2, "10:00"),
         '"2026-03-02"': at(2, "00:00"),
+        '"2026-03-02T10:00"': at(2, "10:00"),
+        '"2026-03-02T10:00Z"': at(2, "10:00"),
+        '"2026-03-02T10:00+07:00"': at(2, "03:00"),
+        '"2026-03-02T10-0130"': at(2, "11:30"),
+        '"20260302T100000Z"': at(2, "10:00"),
+        '"20260302T100001,25"': at(2, "10:00:01.25"),
         "1772409600": at(2, "00:00"),
         "null": None,
     }
@@ -54,13 +60,22 @@ def test_times_without_offset_are_in_the_zone_of_the_format(spark):
 
 def test_rejected_times(spark):
     words = ["", "soon", "2026-02-30", "2026-03-02T27:00:00Z", "02/03/2026 10:00", "10:00"]
+    words += ["2026-02-30T10:00Z", "2026-03-02T25:00Z", "2026-03-02T10:00+99:00", "20260302"]
     texts = [*(f'"{word}"' for word in words), '"1772409600"', '"2026"', "1772409600000", "true"]
     assert read_field(spark, "event_ts", texts) == dict.fromkeys(texts, (None, "bad_timestamp"))
 
 
+def test_a_rare_form_of_time_hides_no_other_fault(spark):
+    lines = ['{"event_ts": "2026-03-02T10:00Z", "value": "2"}']
+    columns = ("event_ts", "value", "reason")
+    assert rows_of(parse(spark, lines), *columns) == bag((at(2, "10:00"), None, "bad_value"))
+    lenient = parse(spark, lines, quoted_numbers=True)
+    assert rows_of(lenient, *columns) == bag((at(2, "10:00"), 2.0, None))
+
+
 def test_values(spark):
     good = {"3": 3.0, "-1.5e2": -150.0, '"Infinity"': math.inf, '"-Infinity"': -math.inf}
-    bad = ['"30"', '""', '"free"', '"12,50"', "true", "[1]"]
+    bad = ['"30"', '""', '"free"', '"12,50"', "true", "[1]", '"+INF"', '"-INF"', '"+Infinity"']
     found = read_field(spark, "value", [*good, *bad, '"NaN"'])
     assert math.isnan(found.pop('"NaN"')[0])
     assert found == {
@@ -120,7 +135,9 @@ def test_a_schema_must_have_the_event_fields():
 def test_a_filter_does_not_repeat_the_parsing(spark, tmp_path):
     records = read_events(spark, write_lines(tmp_path / "a.jsonl", "{}"))
     plan = physical_plan(records.where("reason IS NULL AND value > 0"))
-    assert plan.count("columnNameOfCorruptRecord") == 1
+    # Every line is parsed with its time; only one with a rare form of time once more without.
+    assert plan.count("StructField(event_ts,TimestampType") == 1
+    assert plan.count("columnNameOfCorruptRecord") == 2
 
 
 def test_missing_and_empty_folders_have_no_records(spark, tmp_path, caplog):
@@ -193,14 +210,26 @@ def test_sampled_types(spark, tmp_path):
     assert users.count() == 200
 
 
-@pytest.mark.parametrize("schema", [USER_CELLS, None])
+@pytest.mark.parametrize("schema", [BY_HEADER, USER_CELLS, None])
 def test_missing_users_are_reported(spark, tmp_path, caplog, schema):
     users = read_users(spark, str(tmp_path / "missing.csv"), schema)
     assert (users.schema, users.count()) == (USER_CELLS, 0)
     assert "no users file" in caplog.text
 
 
-def test_a_header_in_another_order_fails_instead_of_swapping_columns(spark, tmp_path):
+def test_a_header_unlike_the_declared_one_fails_instead_of_swapping_columns(spark, tmp_path):
     folder = write_lines(tmp_path / "users.csv", "country,user_id,signup_date", "FR,u,")
     with pytest.raises(Py4JJavaError, match="CSV header does not conform"):
-        read_users(spark, folder).collect()
+        read_users(spark, folder, USER_CELLS).collect()
+
+
+def test_users_are_matched_by_header_and_stay_text(spark, tmp_path):
+    header = "signup_date,plan,value,country,user_id"
+    users = read_users(spark, write_lines(tmp_path / "users.csv", header, ",01,2,FR,007", header))
+    assert users.columns == ["signup_date", "plan", "value_", "country", "user_id"]
+    assert rows_of(users) == bag((None, "01", "2", "FR", "007"))
+
+
+def test_users_without_a_needed_column_are_refused(spark, tmp_path):
+    with pytest.raises(ValueError, match="lacks signup_date"):
+        read_users(spark, write_lines(tmp_path / "users.csv", "user_id,country", "u,FR"))
