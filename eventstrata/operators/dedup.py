@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from eventstrata.functions.dates import calendar_date
-from eventstrata.functions.values import column_named
+from eventstrata.functions.values import can_be_sorted, column_named, sortable
 from eventstrata.operators.skew import lookup
 from eventstrata.runtime import materialise
 
@@ -20,21 +20,20 @@ def keep_greatest(
     """Keep the row of each key that is greatest by `order`: null lowest, NaN highest.
 
     Null keys form one group. The remaining columns break ties, so the winner never depends on the
-    order of the rows; they must be of types that can be sorted. `summaries` are further
-    aggregates over all rows of the key. Each task reduces its own rows before the shuffle, so a
-    key with very many copies sends on one row per task.
+    order of the rows. `summaries` are further aggregates over all rows of the key. Each task
+    reduces its own rows before the shuffle, so a key with very many copies sends on one row per
+    task.
     """
-    named = [item for item in order if isinstance(item, str)]
-    ranking = [*order, *(name for name in rows.columns if name not in (*keys, *named))]
-    slots = {item: f"_{i}" for i, item in enumerate(ranking) if isinstance(item, str)}
-    candidate = F.struct(
-        *(
-            (column_named(item) if isinstance(item, str) else item).alias(f"_{i}")
-            for i, item in enumerate(ranking)
-        )
-    )
+    criteria = _criteria(rows, keys, order)
+    slots = {item: f"_{i}" for i, item in enumerate(criteria) if isinstance(item, str)}
+    rank = ranking(rows, keys, order)
+    if can_be_sorted(rows.schema):
+        greatest = F.max(rank)
+    else:
+        row = F.struct(*(column_named(name).alias(slot) for name, slot in slots.items()))
+        greatest = F.max_by(row, rank)
     groups = rows.groupBy(*keys).agg(
-        F.max(candidate).alias("_winner"), *(total.alias(name) for name, total in summaries.items())
+        greatest.alias("_winner"), *(total.alias(name) for name, total in summaries.items())
     )
     winner = F.col("_winner")
     return groups.select(
@@ -43,6 +42,22 @@ def keep_greatest(
     )
 
 
+def ranking(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str]) -> Column:
+    """The struct by which `keep_greatest` compares the rows of a key."""
+    values = (
+        sortable(column_named(item), rows.schema[item].dataType) if isinstance(item, str) else item
+        for item in _criteria(rows, keys, order)
+    )
+    return F.struct(*(value.alias(f"_{i}") for i, value in enumerate(values)))
+
+
+def _criteria(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str]
+) -> list[Column | str]:
+    named = [item for item in order if isinstance(item, str)]
+    return [*order, *(name for name in rows.columns if name not in (*keys, *named))]
+
+
 def latest_versions(events: DataFrame, **summaries: Column) -> DataFrame:
     """The winning version of each `event_id`, as delivered."""
     return keep_greatest(events, ["event_id"], VERSION_ORDER, **summaries)

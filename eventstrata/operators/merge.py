@@ -8,13 +8,13 @@ A batch is usually small beside the history that it touches, and shares few ids
 merges therefore look for these contested ids first, and compare only their rows.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from eventstrata.operators.dedup import keep_greatest
-from eventstrata.operators.skew import filter_by, fits_broadcast, thinned
+from eventstrata.operators.dedup import keep_greatest, ranking
+from eventstrata.operators.skew import crowded, filter_by, fits_broadcast, thinned
 from eventstrata.runtime import checkpointed, materialise
 from eventstrata.sources.table import DatedTable, Dates, by_date, distinct_dates
 
@@ -40,11 +40,14 @@ def supersedes(batch: DataFrame, stored: DataFrame) -> bool:
     return winners.where(~F.col("_is_new")).count() == 0
 
 
-def merge_by_date(table: DatedTable, batch: DataFrame) -> Dates:
+def merge_by_date(
+    table: DatedTable, batch: DataFrame, announce: Callable[[Dates], None] | None = None
+) -> Dates:
     """Merge a batch with the history of the dates that it touches, and return these dates.
 
     No other date is read or written, so the cost follows the batch and not the table. The price
     is that an event re-sent with another date leaves its old copy behind; see `merge_by_key`.
+    Unless the table is still empty, `announce` is told the dates before any of them changes.
     """
     history = table.dates()
     if not history:
@@ -53,6 +56,8 @@ def merge_by_date(table: DatedTable, batch: DataFrame) -> Dates:
     batch = checkpointed(batch)
     sizes = dict(batch.groupBy("event_date").count().collect())
     dates = set(sizes)
+    if announce:
+        announce(dates)
     stored = table.read_evolved(dates)
     if not dates & history:
         table.replace(batch)
@@ -76,13 +81,20 @@ def merge_by_key(table: DatedTable, batch: DataFrame, order: Order = MERGE_ORDER
 class Upsert:
     """A merge by id in two steps, for callers that must know its `dates` before they change.
 
-    The first step reads only the table's ids, to find those that the batch has too.
+    The first step reads only the table's ids, to find those that the batch has too: on all dates,
+    or just on those `searched` if the caller knows that no other can hold one.
     """
 
-    def __init__(self, table: DatedTable, batch: DataFrame, order: Order = MERGE_ORDER) -> None:
+    def __init__(
+        self,
+        table: DatedTable,
+        batch: DataFrame,
+        order: Order = MERGE_ORDER,
+        searched: Dates | None = None,
+    ) -> None:
         self._table, self._order = table, order
         self._batch = materialise(batch, "batch")
-        stored = table.read().select("event_id", "event_date")
+        stored = table.read(searched).select("event_id", "event_date")
         contested = filter_by(stored, self._batch.select("event_id"), "semi")
         # Within a struct, the null date is collected too.
         dates = F.collect_set(F.struct("event_date")).alias("dates")
@@ -119,15 +131,40 @@ def _settle(rivals: DataFrame, contested: DataFrame, order: Order = MERGE_ORDER)
     """The winner of each `contested` id and all other rows, grouped by date for writing.
 
     If those ids can be broadcast, the other rows of a large history are not shuffled at all: each
-    task writes back what it has read.
+    task writes back what it has read. Otherwise all rows meet by id once.
     """
+    if not fits_broadcast(contested):
+        return by_date(_settle_by_id(rivals, contested, order).drop("_is_new"))
     winners = _winners(filter_by(rivals, contested, "semi"), order)
     new, stored = rivals.where("_is_new"), rivals.where(~F.col("_is_new"))
     arriving = winners.unionByName(filter_by(new, contested, "anti"))
     staying = filter_by(stored, contested, "anti")
-    if fits_broadcast(contested) and not fits_broadcast(stored):
-        return staying.unionByName(by_date(arriving)).drop("_is_new")
-    return by_date(staying.unionByName(arriving).drop("_is_new"))
+    if fits_broadcast(stored):
+        return by_date(staying.unionByName(arriving).drop("_is_new"))
+    return staying.unionByName(by_date(arriving)).drop("_is_new")
+
+
+def _settle_by_id(rivals: DataFrame, contested: DataFrame, order: Order) -> DataFrame:
+    """Mark and rank each id's rows in one shuffle, which only the few crowded ids bypass."""
+    best_first = Window.partitionBy("event_id").orderBy(
+        ranking(rivals, ["event_id"], [*order, "_is_new"]).desc()
+    )
+    is_contested = F.max("_is_new").over(Window.partitionBy("event_id"))
+    stays = (F.row_number().over(best_first) == 1) | ~is_contested
+
+    def settled(rows: DataFrame) -> DataFrame:
+        return rows.withColumn("_stays", stays).where("_stays").drop("_stays")
+
+    is_crowded = crowded(rivals, "event_id")
+    if is_crowded is None:
+        return settled(rivals)
+    crowds, few = rivals.where(is_crowded), F.broadcast(contested.where(is_crowded).toDF("_id"))
+    matches = F.col("event_id").eqNullSafe(F.col("_id"))
+    return (
+        settled(rivals.where(~is_crowded))
+        .unionByName(_winners(crowds.join(few, matches, "semi"), order))
+        .unionByName(crowds.join(few, matches, "anti"))
+    )
 
 
 def _rivals(batch: DataFrame, stored: DataFrame) -> DataFrame:

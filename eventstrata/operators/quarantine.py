@@ -2,15 +2,17 @@
 
 from dataclasses import replace
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from eventstrata.functions.json_lines import texts_of_field
 from eventstrata.operators.dedup import with_event_date
 from eventstrata.operators.skew import filter_by
 from eventstrata.runtime import checkpointed
 from eventstrata.schemas import QUARANTINE
 from eventstrata.sources.events import (
     BAD_VALUE,
+    FROM_FILE_TIME,
     ORIGIN,
     REASONS,
     STANDARD_FORMAT,
@@ -31,13 +33,32 @@ def quarantine_corrupt(quarantine: DatedTable, records: DataFrame, zone: str = "
     """Append the corrupt records, repeats included; without any, nothing is written.
 
     The quarantine only ever grows. A line already stored for the same file and delivery is
-    skipped, so that repeating a run adds nothing.
+    skipped, so that repeating a run adds nothing, even if the file was touched in between. Lines
+    are matched by digest, since one may be of any length.
     """
+    is_by_file_time = records.schema["batch_date"].metadata == FROM_FILE_TIME
+    origin = ["file_name"] if is_by_file_time else ORIGIN
+    key = F.sha2(F.to_json(F.struct("corrupt_record", *origin)), 256).alias("_line")
     rejects = with_event_date(records.where(is_corrupt()), zone).select(QUARANTINE.names)
     rejects = checkpointed(rejects)
     if dates := distinct_dates(rejects):
-        stored = quarantine.read(dates).select("corrupt_record", *ORIGIN).distinct()
-        quarantine.append(filter_by(rejects, stored, "anti"))
+        stored = quarantine.read(dates).select(key).distinct()
+        quarantine.append(filter_by(rejects.select("*", key), stored, "anti").drop("_line"))
+
+
+def line_digest() -> Column:
+    """The digest of a quarantined line."""
+    return F.sha2("corrupt_record", 256)
+
+
+def lines_naming(quarantined: DataFrame, user_ids: DataFrame) -> DataFrame:
+    """The `line_digest`, as `_line`, of each line that names one of the distinct `user_ids`.
+
+    The name may stand in any element of an array, and in a line that was cut off.
+    """
+    named = F.array_append(texts_of_field(F.col("corrupt_record"), "user_id"), F.col("user_id"))
+    mentions = quarantined.select(line_digest().alias("_line"), F.explode(named).alias("user_id"))
+    return filter_by(mentions, user_ids, "semi").select("_line").distinct()
 
 
 def rejected_lines(quarantined: DataFrame) -> DataFrame:

@@ -45,7 +45,12 @@ def new_workspace(spark: SparkSession, purpose: str) -> str:
 
 
 def checkpointed(rows: DataFrame) -> DataFrame:
-    """Compute `rows` once and keep them in the shared folder, in Spark's own row format."""
+    """Compute `rows` once and keep them in the shared folder, in Spark's own row format.
+
+    Within a `temporary_data` block they are a table in its folder instead, and go with it.
+    """
+    if _temporary_folder.get():
+        return materialise(rows, "checkpoint")
     spark = rows.sparkSession
     folder = shared_folder(spark)
     if spark.sparkContext.getCheckpointDir() is None:
@@ -53,22 +58,23 @@ def checkpointed(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def materialise(rows: DataFrame, purpose: str) -> DataFrame:
+def materialise(rows: DataFrame, purpose: str, reader: SparkSession | None = None) -> DataFrame:
     """Compute `rows` once and keep them in the shared folder as Parquet.
 
     That is slower to write than a checkpoint, but later steps read only the columns they need,
     and joins choose their strategy by its true size instead of an estimate. The files stay until
-    the enclosing `temporary_data` block ends, or for good without one.
+    the enclosing `temporary_data` block ends, or for good without one. `reader` is the session that
+    reads them back, if not their own.
     """
     spark, temporary = rows.sparkSession, _temporary_folder.get()
     path = _unused_path(temporary or shared_folder(spark), purpose)
     rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return (reader or spark).read.schema(rows.schema).parquet(path)
 
 
 @contextmanager
 def temporary_data(spark: SparkSession) -> Iterator[None]:
-    """Give `materialise` a new folder for the length of the block, and then remove that folder."""
+    """Give working data a new folder for the length of the block, and then remove that folder."""
     with files.temporary_folder(spark, shared_folder(spark)) as folder:
         outer = _temporary_folder.set(folder)
         try:
@@ -90,12 +96,15 @@ def side_by_side(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
 @contextmanager
 def setting(spark: SparkSession, key: str, value: str | int | bool) -> Iterator[None]:
     """Change one of Spark's SQL settings for the length of the block."""
-    before = spark.conf.get(key)
+    before = spark.conf.get(key, None)
     spark.conf.set(key, value)
     try:
         yield
     finally:
-        spark.conf.set(key, before)
+        if before is None:
+            spark.conf.unset(key)
+        else:
+            spark.conf.set(key, before)
 
 
 def sent_by_value(function: Callable) -> Callable:

@@ -1,8 +1,9 @@
 """Files and folders on any file system that Spark can reach."""
 
+import re
 import uuid
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import closing, contextmanager
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import SparkSession
@@ -37,6 +38,29 @@ def visible_names(spark: SparkSession, folder: str) -> Iterator[str]:
     return (name for name in names(spark, folder) if not name.startswith(("_", ".")))
 
 
+def folders_with(spark: SparkSession, parent: str, file_name: str) -> list[str]:
+    """The names of the folders in `parent` that hold a file of this name."""
+    literal = re.sub(r"([\\*?\[\]{}])", r"\\\1", parent)
+    file_system, pattern = _locate(spark, f"{literal}/*/{file_name}")
+    return [hit.getPath().getParent().getName() for hit in file_system.globStatus(pattern) or ()]
+
+
+def read_note(spark: SparkSession, path: str) -> str:
+    """The text of a small file; empty if it is missing."""
+    file_system, location = _locate(spark, path)
+    if not file_system.exists(location):
+        return ""
+    with closing(file_system.open(location)) as stream:
+        return bytes(stream.readAllBytes()).decode()
+
+
+def write_note(spark: SparkSession, path: str, text: str) -> None:
+    """Make `text` the content of a small file."""
+    file_system, location = _locate(spark, path)
+    with closing(file_system.create(location)) as stream:
+        stream.write(bytearray(text.encode()))
+
+
 def touch(spark: SparkSession, path: str) -> None:
     """Make an empty file at `path`, unless there is one."""
     file_system, location = _locate(spark, path)

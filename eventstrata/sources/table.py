@@ -1,26 +1,33 @@
 """A Parquet table with one partition folder per event date."""
 
+import logging
 from collections import defaultdict
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from datetime import date
-from functools import reduce
+from functools import partial, reduce
+from itertools import batched, islice
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType, LongType, StringType, StructField, StructType
 
+from eventstrata.functions.dates import date_literal
 from eventstrata.functions.values import column_named
-from eventstrata.runtime import empty_frame
+from eventstrata.runtime import empty_frame, side_by_side
 from eventstrata.schemas import schema_of
 from eventstrata.sources import files
 from eventstrata.sources.overwrite import (
+    COMPLETE,
+    MARK_COMPLETE,
     finish_stopped_writes,
     overwrite_partitions,
     stopped_writes,
 )
 
+log = logging.getLogger(__name__)
+
 # Event dates, where None stands for the partition of undated rows.
 Dates = set[date | None]
 
@@ -31,6 +38,8 @@ _POSITION = schema_of(_file=StringType(), _row=LongType())
 # More tasks than this gain nothing for a table with few rows per date.
 _MAX_SUMMARY_WRITERS = 64
 
+_EMPTIED_AT_ONCE = 16
+
 
 def distinct_dates(rows: DataFrame) -> Dates:
     """The event dates of `rows`. Their number is bounded by the calendar, not by the data."""
@@ -39,10 +48,15 @@ def distinct_dates(rows: DataFrame) -> Dates:
 
 def dates_frame(spark: SparkSession, dates: Dates) -> DataFrame:
     """A frame with one row, of the column `event_date`, for each of `dates`."""
-    listed = F.lit(list(dates)).cast("array<date>")
+    listed = F.array(*map(date_literal, dates)).cast("array<date>")
     return spark.range(1, numPartitions=1).select(F.explode(listed).alias("event_date"))
 
 
+def on_dates(dates: Dates) -> Column:
+    """A filter for the dated rows of `dates`."""
+    return F.col("event_date").isin(*map(date_literal, dates))
+
+
 def by_date(rows: DataFrame) -> DataFrame:
     """Group rows for writing: a small date gets one task, and so one file, a large date many."""
     if rows.sparkSession.conf.get("spark.sql.adaptive.enabled").lower() == "true":
@@ -78,8 +92,9 @@ class DatedTable:
         return DatedTable(self.spark, self.path, schema_of(*self.schema, *columns))
 
     def dates(self) -> Dates:
-        """The dates that have a partition; none if the table is missing."""
-        return set(self._roots())
+        """The dates that have a partition which was not emptied; none if the table is missing."""
+        roots, emptied = self._roots(), self._emptied()
+        return {day for day, root in roots.items() if root != self.path or day not in emptied}
 
     def folder(self, day: date | None) -> str:
         """The path of a date's partition."""
@@ -136,9 +151,26 @@ class DatedTable:
         old_files = {day: self._any_file(day) for day in stored & dates}
         rows = rows if grouped else by_date(rows)
         overwrite_partitions(rows, self.path, "event_date", **options)
-        for day, old_file in old_files.items():
-            if old_file and files.exists(self.spark, old_file):
-                self._nothing().drop("event_date").write.mode("overwrite").parquet(self.folder(day))
+        self.empty({day for day, old in old_files.items() if old and files.exists(self.spark, old)})
+
+    def empty(self, dates: Dates) -> None:
+        """Overwrite the stored ones of `dates` with a file without rows; their folders stay."""
+        if not dates:
+            return
+        finish_stopped_writes(self.spark, self.path, "event_date")
+
+        def overwrite(day: date | None) -> None:
+            writer = self._nothing().drop("event_date").write.options(**MARK_COMPLETE)
+            writer.mode("overwrite").parquet(self.folder(day))
+
+        for some in batched(dates & self.dates(), _EMPTIED_AT_ONCE):
+            side_by_side(self.spark, *(partial(overwrite, day) for day in some))
+
+    def _emptied(self) -> Dates:
+        """Only `empty` leaves a mark within a partition, beside one file; `append` adds more."""
+        marked = _dates_among(files.folders_with(self.spark, self.path, COMPLETE))
+        names = {day: files.visible_names(self.spark, self.folder(day)) for day in marked}
+        return {day for day in marked if not any(islice(names[day], 1, 2))}
 
     def _nothing(self, positions: bool = False) -> DataFrame:
         return empty_frame(self.spark, schema_of(*self.schema, *(_POSITION if positions else ())))
@@ -172,8 +204,13 @@ def _folder(root: str, day: date | None) -> str:
 
 
 def _dates_among(names: Iterable[str]) -> Dates:
-    texts = (name.removeprefix(_PREFIX) for name in names if name.startswith(_PREFIX))
-    return {None if text == _UNDATED else date.fromisoformat(text) for text in texts}
+    dates = set()
+    for text in (name.removeprefix(_PREFIX) for name in names if name.startswith(_PREFIX)):
+        try:
+            dates.add(None if text == _UNDATED else date.fromisoformat(text))
+        except ValueError:
+            log.warning("The partition %s%s is no date of the years 1 to 9999", _PREFIX, text)
+    return dates
 
 
 def _position_columns(wanted: bool) -> list[Column]:

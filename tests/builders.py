@@ -1,6 +1,7 @@
 """Short ways to make rows, files and tables in tests."""
 
 import json
+import os
 from collections import Counter
 from datetime import UTC, date, datetime
 from pathlib import Path
@@ -71,5 +72,17 @@ def data_files(folder: Path | str) -> set[Path]:
     return set(Path(folder).rglob("*.parquet"))
 
 
+def all_files(folder: Path | str) -> set[Path]:
+    """The files of any kind under a folder."""
+    return {Path(parent, name) for parent, _, names in os.walk(folder) for name in names}
+
+
+def damage(folder: Path | str) -> Path:
+    """Put made-up bytes in place of a Parquet file into a folder."""
+    path = Path(folder) / "damaged.parquet"
+    path.write_bytes(b"not parquet at all")
+    return path
+
+
 def physical_plan(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString()

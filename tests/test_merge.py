@@ -15,7 +15,17 @@ from eventstrata.operators.skew import CROWDED_ROWS_SETTING
 from eventstrata.schemas import BRONZE, EVENT
 from eventstrata.sources import files
 from eventstrata.sources.table import DatedTable
-from tests.builders import at, bag, bronze_rows, data_files, event, march, physical_plan, rows_of
+from tests.builders import (
+    at,
+    bag,
+    bronze_rows,
+    damage,
+    data_files,
+    event,
+    march,
+    physical_plan,
+    rows_of,
+)
 
 either_merge = pytest.mark.parametrize("merge", [merge_by_date, merge_by_key])
 
@@ -29,13 +39,6 @@ def placed(table):
     return rows_of(table.read(), "event_id", "event_date")
 
 
-def damage(folder):
-    # Made-up bytes in place of a Parquet file.
-    path = Path(folder) / "damaged.parquet"
-    path.write_bytes(b"not parquet at all")
-    return path
-
-
 @either_merge
 def test_missing_or_empty_table_is_no_history(spark, table, merge):
     assert merge(table, bronze_rows(spark)) == set()
@@ -131,6 +134,35 @@ def test_uncontested_history_is_not_shuffled(spark, table, configure, monkeypatc
     assert "Exchange" not in above_first_scan
 
 
+def test_upsert_without_broadcasts_shuffles_by_id_once(spark, table, configure, monkeypatch):
+    configure("spark.sql.autoBroadcastJoinThreshold", -1)
+    table.replace(bronze_rows(spark, *(event(f"e{n}", at(1)) for n in range(100))))
+    plans = []
+    monkeypatch.setattr(DatedTable, "replace", lambda _, rows, *__, **___: plans.append(rows))
+    merge_by_key(table, bronze_rows(spark, event("e1", at(1))))
+    plan = physical_plan(plans[0])
+    assert (plan.count("Exchange"), plan.count("FileScan")) == (2, 2)
+
+
+def test_emptied_date_is_neither_listed_nor_rewritten_until_it_gets_rows(spark, tmp_path):
+    table = DatedTable(spark, str(tmp_path / "a table"), BRONZE)
+    table.replace(bronze_rows(spark, event("a", at(1)), event("b", None), event("c", at(3))))
+    table.replace(bronze_rows(spark), {march(1), None})
+    emptied = data_files(table.path)
+    table.replace(bronze_rows(spark), {march(1), None})
+    assert (table.dates(), data_files(table.path)) == ({march(3)}, emptied)
+    table.append(bronze_rows(spark, event("d", at(1))))
+    table.replace(bronze_rows(spark, event("e", None)))
+    assert table.dates() == {march(1), None, march(3)}
+
+
+def test_partition_outside_the_calendar_is_passed_over(spark, table):
+    table.replace(bronze_rows(spark, event("a", at(1))))
+    Path(table.path, "event_date=0000-12-31").mkdir()
+    merge_by_date(table, bronze_rows(spark, event("b", at(1))))
+    assert placed(table) == bag(("a", march(1)), ("b", march(1)))
+
+
 def test_date_whose_rows_all_lose_ends_up_empty(spark, table):
     table.replace(bronze_rows(spark, event("a", at(1)), event("a", at(2))))
     merge_by_date(table, bronze_rows(spark, event("a", at(1, "13:00")), event("b", at(2))))
