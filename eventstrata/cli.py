@@ -10,7 +10,7 @@ from typing import Any
 from pyspark.sql import SparkSession
 
 from eventstrata.installation import OPTIONAL, PATHS, Site, read_settings
-from eventstrata.jobs import medallion, removal, repair
+from eventstrata.jobs import consistency, medallion, removal, repair
 from eventstrata.operators.compaction import compact
 from eventstrata.plans.catalogue import ready_made_queries
 from eventstrata.runtime import temporary_data
@@ -28,10 +28,6 @@ def _run(site: Site, options: Options) -> None:
     if options.infer_schema:
         schema = infer_event_schema(site.spark, site.raw_events)
         form = EventFormat(schema, site.zone, quoted_numbers=True)
-
-    def may_publish(report: medallion.IngestReport) -> bool:
-        return report.corrupt_records <= options.max_corrupt_share * report.records
-
     paths = (site.raw_events, site.users, site.output, site.quarantine)
     medallion.run(
         site.spark,
@@ -39,7 +35,7 @@ def _run(site: Site, options: Options) -> None:
         form=form,
         users_schema=site.users_schema(),
         metrics=site.metrics,
-        may_publish=may_publish,
+        max_corrupt_share=options.max_corrupt_share,
     )
 
 
@@ -69,10 +65,22 @@ def _reenrich(site: Site, _: Options) -> None:
 def _replay(site: Site, _: Options) -> None:
     """Win back quarantined records whose amount was sent in quotes."""
     lake, form = site.lake(), site.event_format()
-    dates = repair.replay_quarantine(site.rejects(), lake.bronze, form=form)
+    dates = repair.replay_quarantine(site.rejects(), lake, form=form)
     lake.promote(dates, site.load_users())
 
 
+def _repair(site: Site, _: Options) -> None:
+    """Rebuild the days on which silver or gold no longer follow from bronze, and list them."""
+    repaired = consistency.repair_layers(site.lake(), site.load_users())
+    for row in sorted(repaired.collect()):
+        print(*(f"{name}={value}" for name, value in row.asDict().items()))
+
+
+def _expire(site: Site, options: Options) -> None:
+    """Delete the events before a day, keep their gold, and refuse late events of those days."""
+    removal.expire(site.lake(), options.first_kept)
+
+
 def _sweep(site: Site, _: Options) -> None:
     """Remove the copies that events left behind when they moved to another day."""
     removal.sweep_outdated_copies(site.lake())
@@ -144,14 +152,16 @@ def _parser() -> argparse.ArgumentParser:
         type=float,
         default=1.0,
         metavar="SHARE",
-        help="fail before silver if more than this share of the records is corrupt",
+        help="change no layer and fail if more than this share of the records is corrupt",
     )
     follow = command(_follow, with_site)
     follow.add_argument("--every", metavar="INTERVAL", help='keep running, such as "5 minutes"')
     backfill = command(_backfill, with_site)
     backfill.add_argument("first", type=date.fromisoformat, help="the first day, as yyyy-mm-dd")
     backfill.add_argument("last", type=date.fromisoformat, help="the last day, included")
-    for action in (_reenrich, _replay, _sweep, _compact):
+    expire = command(_expire, with_site)
+    expire.add_argument("first_kept", type=date.fromisoformat, help="the first day that stays")
+    for action in (_reenrich, _replay, _repair, _sweep, _compact):
         command(action, with_site)
     command(_erase, with_site).add_argument("user_ids", help="a text file with one id per line")
     command(_list)

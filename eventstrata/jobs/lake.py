@@ -1,9 +1,12 @@
 """The tables of one lake, and how changes to bronze are carried up to silver and gold."""
 
 from collections.abc import Mapping
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from eventstrata.jobs.admission import Admission
 from eventstrata.operators.enrich import enrich
 from eventstrata.operators.gold import (
     GRAIN,
@@ -12,12 +15,17 @@ from eventstrata.operators.gold import (
     days_to_purchase,
     sql_metric,
 )
-from eventstrata.operators.merge import resolve, supersedes
+from eventstrata.operators.merge import MERGE_ORDER, merge_by_date, resolve, supersedes
 from eventstrata.operators.skew import fits_broadcast
 from eventstrata.runtime import checkpointed, empty_frame, side_by_side
 from eventstrata.schemas import BRONZE, COUNTRY_DAILY, DAYS_TO_PURCHASE, SILVER
+from eventstrata.sources import files
+from eventstrata.sources.field_types import with_stored_types
 from eventstrata.sources.table import DatedTable, Dates, one_task_per_date
 
+# In the note of unpublished dates: whatever bronze holds.
+_ALL_DATES = "all"
+
 
 class Lake:
     """Bronze, silver and gold under one root folder, all partitioned by event date.
@@ -37,6 +45,10 @@ class Lake:
         self.days_to_purchase = DatedTable(
             spark, self._gold_path("days_to_purchase"), DAYS_TO_PURCHASE
         )
+        self.admission = Admission(spark, self.root)
+        self._unpublished = f"{self.root}/unpublished_dates"
+        # The dates on which silver was a copy of bronze when `merge` changed them.
+        self._mirrored: Dates = set()
         self._statements = dict(metrics or {})
         # Working out the schemas now lets a faulty statement fail a job before its first write.
         self.metrics = {
@@ -44,24 +56,47 @@ class Lake:
             for name, statement in self._statements.items()
         }
 
+    def admit(self, batch: DataFrame) -> DataFrame:
+        """What bronze may take of a clean batch, with further fields in their stored types."""
+        return self.admission.admit(with_stored_types(batch, self.bronze))
+
+    def merge(self, batch: DataFrame) -> Dates:
+        """Merge what is admitted of a clean batch into bronze by date; return the dates touched.
+
+        These are first noted as unpublished, so that after a stop any later `promote` finds them.
+        """
+
+        def announce(dates: Dates) -> None:
+            self._mirrored = dates - self._diverged(dates - {None})
+            self._note_unpublished(*map(str, dates - {None}))
+
+        if not self.bronze.dates():
+            self._note_unpublished(_ALL_DATES)
+        return merge_by_date(self.bronze, self.admit(batch), announce)
+
     def promote(self, dates: Dates, users: DataFrame) -> None:
-        """Merge the stored bronze rows of `dates` into silver and recompute their gold.
+        """Merge bronze into silver and recompute gold, on `dates` and on all unpublished ones.
 
-        Silver is merged rather than replaced, so that it keeps events which bronze has expired.
-        Usually bronze supersedes all of it, and then the wide rows needn't meet in a shuffle.
+        Silver is merged rather than replaced, so that it keeps events which bronze has lost. Where
+        it was a copy of bronze, the merge below has already settled every event, and no row needs
+        to be shuffled again.
         """
-        dates = dates - {None}
+        dates = self.admission.live(dates | self._unpublished_dates())
         history = dates & self.silver.dates()
-        if not history or supersedes(self.bronze.read(dates), self.silver.read(history)):
+        if history <= self._mirrored or supersedes(
+            self.bronze.read(dates), self.silver.read(history)
+        ):
             self.rebuild(dates, users)
-            return
-        batch = enrich(self.bronze.read_evolved(dates), users)
-        self.silver.replace(resolve(batch, self.silver.read_evolved(history)), history)
-        self.publish(self.silver.read(dates), dates)
+        else:
+            batch = enrich(self.bronze.read_evolved(dates), users)
+            self.silver.replace(resolve(batch, self.silver.read_evolved(history)), history)
+            self.publish(self.silver.read(dates), dates)
+        self._mirrored = set()
+        files.write_note(self.spark, self._unpublished, "")
 
     def rebuild(self, dates: Dates, users: DataFrame) -> None:
-        """Make silver and gold of `dates` exactly what their bronze rows and `users` give."""
-        dates = dates - {None}
+        """Make silver and gold of unexpired `dates` exactly what bronze and `users` give."""
+        dates = self.admission.live(dates)
         if dates:
             rows = enrich(self.bronze.read_evolved(dates), users)
             # Joined to a broadcast, the rows stay grouped by date as bronze stores them.
@@ -99,6 +134,24 @@ class Lake:
         """Both built-in gold tables side by side, as stored."""
         return self.country_daily.read().join(self.days_to_purchase.read(), GRAIN, "full")
 
+    def _diverged(self, dates: Dates) -> Dates:
+        """The dates on which silver and bronze differ in the number or checksum of versions."""
+        checksum = F.bit_xor(F.xxhash64("event_id", *MERGE_ORDER))
+        bronze, silver = (
+            layer.read(dates).groupBy("event_date").agg(F.count("*"), checksum)
+            for layer in (self.bronze, self.silver)
+        )
+        in_bronze, in_silver = side_by_side(self.spark, bronze.collect, silver.collect)
+        return {row.event_date for row in set(in_bronze) ^ set(in_silver)}
+
+    def _note_unpublished(self, *entries: str) -> None:
+        noted = files.read_note(self.spark, self._unpublished).split()
+        files.write_note(self.spark, self._unpublished, "\n".join(sorted({*noted, *entries})))
+
+    def _unpublished_dates(self) -> Dates:
+        noted = files.read_note(self.spark, self._unpublished).split()
+        return self.bronze.dates() if _ALL_DATES in noted else set(map(date.fromisoformat, noted))
+
     def _metric_table(self, name: str, metric: DataFrame) -> DatedTable:
         path = self._gold_path(name)
         if not name.isidentifier() or path in (self.country_daily.path, self.days_to_purchase.path):

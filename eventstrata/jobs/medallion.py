@@ -6,20 +6,18 @@ Every step can be repeated, so a run that stopped anywhere is completed by start
 
 import logging
 from collections.abc import Callable, Mapping
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from fractions import Fraction
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from eventstrata.jobs.lake import Lake
 from eventstrata.operators.dedup import clean
-from eventstrata.operators.merge import merge_by_date
 from eventstrata.operators.quality import ALL_BAD, ALL_GOOD, EMPTY, SOME_BAD
 from eventstrata.operators.quarantine import quarantine_corrupt, quarantine_table
 from eventstrata.operators.users import user_dimension
-from eventstrata.runtime import checkpointed, side_by_side
-from eventstrata.schemas import USER_CELLS
+from eventstrata.runtime import materialise, side_by_side, temporary_data
 from eventstrata.sources.events import (
     STANDARD_FORMAT,
     EventFormat,
@@ -28,7 +26,7 @@ from eventstrata.sources.events import (
     valid_events,
 )
 from eventstrata.sources.table import DatedTable, Dates
-from eventstrata.sources.users import read_users
+from eventstrata.sources.users import BY_HEADER, UserColumns, read_users
 
 log = logging.getLogger(__name__)
 
@@ -40,10 +38,6 @@ _LOG_LEVELS = {
 }
 
 
-class RunHeldError(RuntimeError):
-    """A run stored its quarantine and bronze, but was not allowed to publish."""
-
-
 @dataclass(frozen=True)
 class IngestReport:
     """What a run read, and the bronze dates that it rewrote."""
@@ -60,6 +54,14 @@ class IngestReport:
         return ALL_BAD if self.corrupt_records == self.records else SOME_BAD
 
 
+class RunHeldError(RuntimeError):
+    """A run had too many corrupt records. It stored these in quarantine, and changed no layer."""
+
+    def __init__(self, report: IngestReport) -> None:
+        super().__init__(f"{report.corrupt_records} of {report.records} records were corrupt")
+        self.report = report
+
+
 def run(
     spark: SparkSession,
     events_path: str,
@@ -68,9 +70,10 @@ def run(
     quarantine_path: str,
     *,
     form: EventFormat = STANDARD_FORMAT,
-    users_schema: StructType | None = USER_CELLS,
+    users_schema: UserColumns = BY_HEADER,
     metrics: Mapping[str, str] | None = None,
-    may_publish: Callable[[IngestReport], bool] | None = None,
+    max_corrupt_share: float = 1.0,
+    after_bronze: Callable[[IngestReport], None] | None = None,
 ) -> IngestReport:
     """Run all layers. A missing or empty input changes nothing; a failed stage raises.
 
@@ -80,47 +83,61 @@ def run(
         output_path: the root of the lake.
         quarantine_path: the table for corrupt records.
         form: how lines are parsed. Its zone also cuts the days.
-        users_schema: the columns of the users CSV, or None to take them from the file.
+        users_schema: the columns of the users CSV, as `read_users` takes them.
         metrics: further gold tables by name, each a SELECT over `{silver}`.
-        may_publish: a quality gate, asked once bronze is stored. If it says no, the run fails with
-            RunHeldError and leaves silver and gold as they were until it is started again.
+        max_corrupt_share: the quality gate. With a greater share of corrupt records the run
+            raises RunHeldError before any layer is written.
+        after_bronze: is called once bronze is stored. If it raises, the next run publishes.
     """
     lake = Lake(spark, output_path, metrics)
     records = read_events(spark, events_path, form)
-    report = ingest(records, lake.bronze, quarantine_table(spark, quarantine_path), form.zone)
-    if may_publish and not may_publish(report):
-        log.error("The run on %s was held before silver", events_path)
-        raise RunHeldError(f"{report.corrupt_records} of {report.records} records were corrupt")
+    quarantine = quarantine_table(spark, quarantine_path)
+    report = ingest(records, lake, quarantine, form.zone, max_corrupt_share)
+    if after_bronze:
+        after_bronze(report)
     if report.dates:
-        lake.promote(report.dates, user_dimension(read_users(spark, users_path, users_schema)))
+        with temporary_data(spark):
+            lake.promote(report.dates, user_dimension(read_users(spark, users_path, users_schema)))
     return report
 
 
 def ingest(
-    records: DataFrame, bronze: DatedTable, quarantine: DatedTable, zone: str = "UTC"
+    records: DataFrame,
+    lake: Lake,
+    quarantine: DatedTable,
+    zone: str = "UTC",
+    max_corrupt_share: float = 1.0,
 ) -> IngestReport:
     """Quarantine the corrupt records, and merge the others into the bronze dates they touch."""
-    return split_records(
-        records, quarantine, lambda events: merge_by_date(bronze, clean(events, zone)), zone
-    )
+
+    def store(events: DataFrame) -> Dates:
+        return lake.merge(clean(events, zone))
+
+    def reject(corrupt: DataFrame) -> None:
+        quarantine_corrupt(quarantine, lake.admission.admit_corrupt(corrupt), zone)
+
+    with temporary_data(lake.spark):
+        return split_records(materialise(records, "records"), store, reject, max_corrupt_share)
 
 
 def split_records(
     records: DataFrame,
-    quarantine: DatedTable,
     store: Callable[[DataFrame], Dates],
-    zone: str = "UTC",
+    reject: Callable[[DataFrame], None],
+    max_corrupt_share: float = 1.0,
 ) -> IngestReport:
-    """Parse once, then send corrupt records to `quarantine` and any valid events to `store`."""
-    records = checkpointed(records)
+    """Send stored records on: any corrupt ones to `reject`, and any valid events to `store`."""
     total, corrupt = records.agg(F.count("*"), F.count_if(is_corrupt())).first()
-    dates, _ = side_by_side(
-        records.sparkSession,
-        lambda: store(valid_events(records)) if total > corrupt else set(),
-        lambda: quarantine_corrupt(quarantine, records, zone) if corrupt else None,
-    )
-    report = IngestReport(total, corrupt, dates)
+    report = IngestReport(total, corrupt, set())
     log.log(
         _LOG_LEVELS[report.verdict], "%s: %d of %d records corrupt", report.verdict, corrupt, total
     )
-    return report
+    is_held = corrupt > Fraction(str(max_corrupt_share)) * total
+    dates, _ = side_by_side(
+        records.sparkSession,
+        lambda: store(valid_events(records)) if total > corrupt and not is_held else set(),
+        lambda: reject(records.where(is_corrupt())) if corrupt else None,
+    )
+    if is_held:
+        raise RunHeldError(report)
+    return replace(report, dates=dates)

@@ -11,6 +11,8 @@ from eventstrata.operators.dedup import with_event_date
 from eventstrata.sources.events import is_corrupt
 from eventstrata.sources.table import DatedTable
 
+_ACCOUNTS = ("records", "quarantined", "superseded", "bronze_rows", "silver_rows", "gold_events")
+
 
 def reconcile(
     records: DataFrame, lake: Lake, quarantine: DatedTable, zone: str = "UTC"
@@ -21,16 +23,13 @@ def reconcile(
     stored tables alone, so a lost or doubled row shows as a day where
     `records != quarantined + superseded + bronze_rows`.
     """
-    parts = [
+    return joined_by_date(
         _input_counts(with_event_date(records, zone)),
-        _daily(quarantine, quarantined=F.count("*")),
-        _daily(lake.bronze, bronze_rows=F.count("*")),
-        _daily(lake.silver, silver_rows=F.count("*")),
-        _daily(lake.country_daily, gold_events=F.sum("total_events")),
-    ]
-    stacked = reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), parts)
-    figures = ("records", "quarantined", "superseded", "bronze_rows", "silver_rows", "gold_events")
-    return stacked.groupBy("event_date").agg(*(sum_or_zero(name).alias(name) for name in figures))
+        daily_totals(quarantine, quarantined=F.count("*")),
+        daily_totals(lake.bronze, bronze_rows=F.count("*")),
+        daily_totals(lake.silver, silver_rows=F.count("*")),
+        daily_totals(lake.country_daily, gold_events=F.sum("total_events")),
+    ).select("event_date", *_ACCOUNTS)
 
 
 def stored_counts(lake: Lake, quarantine: DatedTable) -> DataFrame:
@@ -47,6 +46,19 @@ def stored_counts(lake: Lake, quarantine: DatedTable) -> DataFrame:
     return stacked.groupBy("layer", "event_date").agg(F.count("*").alias("row_count"))
 
 
+def daily_totals(table: DatedTable, **figures: Column) -> DataFrame:
+    """The named aggregates for each date of a stored table."""
+    columns = (figure.alias(name) for name, figure in figures.items())
+    return table.read().groupBy("event_date").agg(*columns)
+
+
+def joined_by_date(*parts: DataFrame) -> DataFrame:
+    """One row for each date of any part, null too, with the sum of each figure or else 0."""
+    stacked = reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), parts)
+    figures = stacked.drop("event_date").columns
+    return stacked.groupBy("event_date").agg(*(sum_or_zero(name).alias(name) for name in figures))
+
+
 def _input_counts(records: DataFrame) -> DataFrame:
     """Records per id and date. All valid ones are superseded, but one on the id's latest date."""
     per_id = records.groupBy("event_id", "event_date", is_corrupt().alias("is_corrupt")).agg(
@@ -56,8 +68,3 @@ def _input_counts(records: DataFrame) -> DataFrame:
     survivors = F.col("event_date").eqNullSafe(latest).cast("int")
     superseded = F.when(~F.col("is_corrupt"), F.col("records") - survivors)
     return per_id.select("event_date", "records", superseded.alias("superseded"))
-
-
-def _daily(table: DatedTable, **figures: Column) -> DataFrame:
-    columns = (figure.alias(name) for name, figure in figures.items())
-    return table.read().groupBy("event_date").agg(*columns)

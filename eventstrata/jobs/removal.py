@@ -4,15 +4,17 @@ The layers are changed from the top down. Whatever a stopped job has left undone
 still visible in the layer below, and starting the job again completes it.
 """
 
-from dataclasses import dataclass
+from dataclasses import dataclass, field
+from datetime import date
 from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from eventstrata.jobs.lake import Lake
+from eventstrata.operators.quarantine import line_digest, lines_naming
 from eventstrata.operators.skew import fits_broadcast, lookup
-from eventstrata.runtime import materialise, side_by_side
+from eventstrata.runtime import materialise, side_by_side, temporary_data
 from eventstrata.sources.table import DatedTable, Dates, distinct_dates
 
 
@@ -37,22 +39,50 @@ def sweep_outdated_copies(lake: Lake) -> Dates:
 def erase_users(lake: Lake, quarantine: DatedTable, user_ids: DataFrame) -> Dates:
     """Remove all events of the users in the column `user_id`; return bronze's changed dates.
 
-    Their records leave the quarantine too, so that no replay brings them back. A malformed line
-    has no readable user and stays, and so does a line that is kept for another user's record.
+    The lake notes the users first, and admits none of their events again. Every quarantined line
+    that names one of them goes as a whole, even if it is cut off or holds other users' events too.
     """
-    listed = user_ids.select("user_id", F.lit(True).alias("_is_listed")).distinct()
-    removal = _Removal(materialise(listed, "erased-users"), "user_id", F.isnotnull("_is_listed"))
-    removal.rewrite(quarantine, removal.affected_dates(quarantine))
-    return removal.from_lake(lake)
+    listed = user_ids.select("user_id").dropna().distinct()
+    lake.admission.bar_users(listed)
+
+    def removal_of(rows: DataFrame, key: str, **derived: Column) -> _Removal:
+        listing = materialise(rows.withColumn("_is_listed", F.lit(True)), "erased")
+        return _Removal(listing, key, F.isnotnull("_is_listed"), derived)
+
+    with temporary_data(lake.spark):
+        users = removal_of(listed, "user_id")
+        named = lines_naming(quarantine.read(), users.listing.select("user_id"))
+        lines = removal_of(named, "_line", _line=line_digest())
+        for removal, table in ((lines, quarantine), (users, lake.admission.refused)):
+            removal.rewrite(table, removal.affected_dates(table))
+        return users.from_lake(lake)
+
+
+def expire(lake: Lake, first_kept: date) -> Dates:
+    """Delete the bronze and silver rows of all earlier dates; return bronze's emptied dates.
+
+    Their gold stays and never changes again, because the lake refuses their events from now on.
+    Undated rows don't expire.
+    """
+    lake.admission.bar_dates_before(first_kept)
+    for layer in (lake.silver, lake.bronze):
+        stored = layer.dates() - {None}
+        expired = stored - lake.admission.live(stored)
+        layer.empty(expired)
+    return expired
 
 
 @dataclass(frozen=True)
 class _Removal:
-    """Removes the rows that are `unwanted` once their `key` has been looked up in `listing`."""
+    """Removes the rows that are `unwanted` once their `key` has been looked up in `listing`.
+
+    The key is a stored column, or one of those `derived` for the purpose.
+    """
 
     listing: DataFrame
     key: str
     unwanted: Column
+    derived: dict[str, Column] = field(default_factory=dict)
 
     def from_lake(self, lake: Lake) -> Dates:
         searches = (partial(self.affected_dates, table) for table in (lake.silver, lake.bronze))
@@ -64,7 +94,7 @@ class _Removal:
         return in_bronze
 
     def affected_dates(self, table: DatedTable) -> Dates:
-        return distinct_dates(lookup(table.read(), self.listing, self.key).where(self.unwanted))
+        return distinct_dates(self._looked_up(table.read()).where(self.unwanted))
 
     def rewrite(self, table: DatedTable, dates: Dates) -> None:
         if dates:
@@ -72,5 +102,8 @@ class _Removal:
             table.replace(rows, dates, grouped=fits_broadcast(self.listing))
 
     def _survivors(self, rows: DataFrame) -> DataFrame:
-        kept = lookup(rows, self.listing, self.key).where(~self.unwanted)
-        return kept.drop(*self.listing.drop(self.key).columns)
+        kept = self._looked_up(rows).where(~self.unwanted)
+        return kept.drop(*self.listing.drop(self.key).columns, *self.derived)
+
+    def _looked_up(self, rows: DataFrame) -> DataFrame:
+        return lookup(rows.withColumns(self.derived), self.listing, self.key)

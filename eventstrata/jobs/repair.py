@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 from eventstrata.jobs.lake import Lake
 from eventstrata.operators.dedup import clean
 from eventstrata.operators.enrich import enrich_again, user_changes
-from eventstrata.operators.merge import merge_by_date
 from eventstrata.operators.quarantine import repaired_events
 from eventstrata.operators.skew import fits_broadcast
 from eventstrata.runtime import materialise
@@ -27,7 +26,7 @@ def backfill(lake: Lake, users: DataFrame, first: date, last: date) -> None:
 
 def replay_quarantine(
     quarantine: DatedTable,
-    bronze: DatedTable,
+    lake: Lake,
     dates: Dates | None = None,
     form: EventFormat = STANDARD_FORMAT,
 ) -> Dates:
@@ -37,7 +36,7 @@ def replay_quarantine(
     sent.
     """
     batch = clean(repaired_events(quarantine.read(dates), form), form.zone)
-    return merge_by_date(bronze, batch.withColumn(REPLAYED.name, F.lit(True)))
+    return lake.merge(batch.withColumn(REPLAYED.name, F.lit(True)))
 
 
 def reenrich(

@@ -14,6 +14,7 @@ from eventstrata.plans import (
     predictions,
     purchases,
     quality,
+    removals,
     runs,
     streams,
     users,
@@ -26,6 +27,7 @@ _MODULES = (
     ingest,
     layers,
     merges,
+    removals,
     quality,
     users,
     activity,

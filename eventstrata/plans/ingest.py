@@ -9,7 +9,7 @@ from eventstrata.operators.quarantine import quarantine_corrupt, rejected_lines
 from eventstrata.operators.users import typed_users
 from eventstrata.plans import sql_terms as sql
 from eventstrata.plans.inputs import Inputs, new_lake, new_quarantine
-from eventstrata.schemas import EVENT, REPLAYED
+from eventstrata.schemas import EVENT, REPLAYED, USER_CELLS
 from eventstrata.sources.events import EventFormat, read_events
 from eventstrata.sources.inference import infer_event_schema
 from eventstrata.sources.users import read_users
@@ -28,7 +28,7 @@ FROM {sql.records()}"""
 
 def scan_users_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read the users CSV with ids as text and unreadable signup dates as nulls."""
-    return typed_users(read_users(spark, Inputs(spark, data_dir).user_files()))
+    return typed_users(read_users(spark, Inputs(spark, data_dir).user_files(), USER_CELLS))
 
 
 SCAN_USERS_CSV_SQL = f"SELECT {sql.TYPED_USER} FROM {sql.CSV_CELLS}"
@@ -61,9 +61,9 @@ FROM raw_events WHERE event_id IS NULL"""
 
 def bronze_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Validate, deduplicate and normalise the event files; return the stored bronze table."""
-    bronze = new_lake(spark).bronze
-    ingest(read_events(spark, Inputs(spark, data_dir).event_files()), bronze, new_quarantine(spark))
-    return bronze.read()
+    lake = new_lake(spark)
+    ingest(read_events(spark, Inputs(spark, data_dir).event_files()), lake, new_quarantine(spark))
+    return lake.bronze.read()
 
 
 BRONZE_INGEST_SQL = f"SELECT * FROM {sql.ingested()}"
@@ -71,10 +71,10 @@ BRONZE_INGEST_SQL = f"SELECT * FROM {sql.ingested()}"
 
 def bronze_ingest_inferred(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ingest without a declared schema. Bronze keeps every field found; `channel` is returned."""
-    path, bronze = Inputs(spark, data_dir).event_files(), new_lake(spark).bronze
+    path, lake = Inputs(spark, data_dir).event_files(), new_lake(spark)
     form = EventFormat(infer_event_schema(spark, path, ["channel"]), quoted_numbers=True)
-    ingest(read_events(spark, path, form), bronze, new_quarantine(spark))
-    return bronze.declaring(form.schema["channel"]).read()
+    ingest(read_events(spark, path, form), lake, new_quarantine(spark))
+    return lake.bronze.declaring(form.schema["channel"]).read()
 
 
 _LENIENT_EVENTS = f"""(
@@ -112,10 +112,10 @@ FROM {sql.records()} WHERE reason IS NOT NULL GROUP BY line"""
 
 def quarantine_replay(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bronze after quarantined records with a quoted amount were repaired and merged back."""
-    bronze, quarantine = new_lake(spark).bronze, new_quarantine(spark)
-    ingest(read_events(spark, Inputs(spark, data_dir).event_files()), bronze, quarantine)
-    replay_quarantine(quarantine, bronze)
-    return bronze.declaring(REPLAYED).read().fillna({REPLAYED.name: False})
+    lake, quarantine = new_lake(spark), new_quarantine(spark)
+    ingest(read_events(spark, Inputs(spark, data_dir).event_files()), lake, quarantine)
+    replay_quarantine(quarantine, lake)
+    return lake.bronze.declaring(REPLAYED).read().fillna({REPLAYED.name: False})
 
 
 _REPAIRED_EVENTS = f"""(

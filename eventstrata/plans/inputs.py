@@ -37,6 +37,10 @@ class Inputs(Dataset):
         """The new deliveries as one clean batch."""
         return clean(self.deliveries())
 
+    def late_batch(self) -> DataFrame:
+        """The small late delivery as a clean batch."""
+        return clean(self.late_events().drop("batch_date"))
+
     def users(self) -> DataFrame:
         """One row per user as first listed."""
         return user_dimension(self.user_ref())

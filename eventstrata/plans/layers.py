@@ -5,7 +5,6 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from eventstrata.functions.values import is_purchase
-from eventstrata.jobs.removal import sweep_outdated_copies
 from eventstrata.jobs.repair import backfill, reenrich
 from eventstrata.operators.dedup import clean
 from eventstrata.operators.expectations import rule_violations
@@ -142,17 +141,3 @@ _IS_BACKFILLED = f"event_date BETWEEN DATE '{BACKFILL_FIRST}' AND DATE '{BACKFIL
 MEDALLION_DAY_BACKFILL_SQL = f"""
 SELECT * FROM {sql.activity(sql.SILVER)} WHERE NOT {_IS_BACKFILLED}
 UNION ALL SELECT * FROM {sql.activity(_CORRECTED_SILVER)} WHERE {_IS_BACKFILLED}"""
-
-
-def medallion_copy_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Both gold tables after the outdated copies of moved events were swept from every layer."""
-    lake = Inputs(spark, data_dir).stored_lake()
-    sweep_outdated_copies(lake)
-    return lake.gold()
-
-
-_LATEST_COPIES = f"""(
-    SELECT * FROM {sql.SILVER}
-    QUALIFY event_id IS NULL OR event_ts = max(event_ts) OVER (PARTITION BY event_id))"""
-
-MEDALLION_COPY_SWEEP_SQL = f"SELECT * FROM {sql.both_gold(_LATEST_COPIES)}"

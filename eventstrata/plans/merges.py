@@ -11,6 +11,7 @@ from eventstrata.operators.merge import merge_by_date, merge_by_key
 from eventstrata.operators.skew import ready_for_lookup
 from eventstrata.plans import sql_terms as sql
 from eventstrata.plans.inputs import Inputs, new_lake
+from eventstrata.plans.layers import EVENT_MIX_METRIC
 from eventstrata.runtime import side_by_side
 from eventstrata.sources.table import DatedTable
 
@@ -94,6 +95,26 @@ _MERGED_SILVER = sql.enriched(_MERGED_BRONZE, sql.USERS)
 GOLD_LATE_REFRESH_SQL = f"SELECT * FROM {sql.both_gold(_MERGED_SILVER)}"
 
 
+def gold_custom_late_refresh(
+    spark: SparkSession, data_dir: str, statement: str = EVENT_MIX_METRIC
+) -> DataFrame:
+    """A gold table from SQL after a small late delivery, of which only its dates are recomputed."""
+    inputs, lake = Inputs(spark, data_dir), new_lake(spark)
+    side_by_side(
+        spark,
+        lambda: lake.bronze.replace(inputs.history()),
+        lambda: lake.publish_metric("custom", statement, inputs.silver()),
+    )
+    dates = merge_by_date(lake.bronze, inputs.late_batch())
+    silver = enrich(lake.bronze.read(dates), inputs.users())
+    return lake.publish_metric("custom", statement, silver, dates).read()
+
+
+GOLD_CUSTOM_LATE_REFRESH_SQL = f"""
+SELECT event_date, country, event_type, {sql.ACTIVITY_FIGURES}
+FROM {sql.enriched(sql.merged(sql.HISTORY, sql.LATE_BATCH), sql.USERS)} GROUP BY 1, 2, 3"""
+
+
 def touched_history_read(spark: SparkSession, data_dir: str) -> DataFrame:
     """Size the coming merge: rows delivered and stored per touched date, reading no other date."""
     inputs = Inputs(spark, data_dir)

@@ -1,23 +1,36 @@
 """Queries that run the whole batch job on the event files and the users CSV."""
 
 from contextlib import suppress
+from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, MapType, StringType
 
-from eventstrata.jobs.medallion import RunHeldError, run
+from eventstrata.functions.values import sortable, sum_or_zero
+from eventstrata.jobs.medallion import IngestReport, RunHeldError, run
 from eventstrata.jobs.reconcile import reconcile, stored_counts
 from eventstrata.operators.users import user_dimension
 from eventstrata.plans import sql_terms as sql
 from eventstrata.plans.inputs import SECOND_RUN_FROM, Inputs, new_lake, new_quarantine
 from eventstrata.runtime import materialise, new_workspace, side_by_side
-from eventstrata.sources.events import parse_lines, read_events, stream_lines
+from eventstrata.schemas import EVENT, SILVER, schema_of
+from eventstrata.sources.events import EventFormat, parse_lines, read_events, stream_lines
 from eventstrata.sources.landing import land_event_lines
 from eventstrata.sources.users import read_users
 from eventstrata.streaming.layers import medallion_stream
 
-_CSV_USERS = sql.dimension(sql.CSV_CELLS)
-_SILVER = sql.enriched(sql.ingested(), _CSV_USERS)
+# The fields that `medallion_custom_schema` declares beside the usual five.
+FURTHER_FIELDS = schema_of(
+    channel=StringType(), context=MapType(StringType(), StringType()), tags=ArrayType(StringType())
+)
+
+# `medallion_quality_gate` gives this day's delivery a run of its own, and holds above this share.
+GATED_DELIVERY = date(2026, 3, 4)
+MAX_CORRUPT_SHARE = 0.035
+
+_SILVER = sql.enriched(sql.ingested(), sql.CSV_USERS)
 
 
 def medallion_full_run(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -44,7 +57,7 @@ _BRONZE_OF_TWO_RUNS = sql.merged(
     sql.ingested(f"batch_date < DATE '{SECOND_RUN_FROM}'"),
     sql.ingested(f"batch_date >= DATE '{SECOND_RUN_FROM}'"),
 )
-_SILVER_OF_TWO_RUNS = sql.enriched(_BRONZE_OF_TWO_RUNS, _CSV_USERS)
+_SILVER_OF_TWO_RUNS = sql.enriched(_BRONZE_OF_TWO_RUNS, sql.CSV_USERS)
 
 MEDALLION_INCREMENTAL_RUN_SQL = f"SELECT * FROM {sql.both_gold(_SILVER_OF_TWO_RUNS)}"
 
@@ -65,12 +78,16 @@ MEDALLION_NEW_FILES_RUN_SQL = MEDALLION_INCREMENTAL_RUN_SQL
 
 
 def medallion_restart(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Silver after two runs, the second of which was held after bronze and then started again."""
+    """Silver after two runs, the second of which stopped after bronze and was started again."""
+
+    def stop(_: IngestReport) -> None:
+        raise InterruptedError("the run was stopped between bronze and silver")
+
     inputs, lake, quarantine = Inputs(spark, data_dir), new_lake(spark), new_quarantine(spark)
     users, (first, second) = side_by_side(spark, inputs.user_files, inputs.files_of_two_runs)
     run(spark, first, users, lake.root, quarantine.path)
-    with suppress(RunHeldError):
-        run(spark, second, users, lake.root, quarantine.path, may_publish=lambda report: False)
+    with suppress(InterruptedError):
+        run(spark, second, users, lake.root, quarantine.path, after_bronze=stop)
     run(spark, second, users, lake.root, quarantine.path)
     return lake.silver.read()
 
@@ -91,17 +108,106 @@ def medallion_rerun(spark: SparkSession, data_dir: str) -> DataFrame:
     return materialise(run_and_count(1), "counts").unionByName(run_and_count(2))
 
 
+_REJECTED = f"(SELECT * FROM {sql.records()} WHERE reason IS NOT NULL)"
+
 MEDALLION_RERUN_SQL = f"""
-WITH gold AS {sql.both_gold(_SILVER)}, stored AS (
-    SELECT 'quarantine' AS layer, event_date FROM (
-        SELECT DISTINCT line, {sql.UTC_DATE} AS event_date FROM {sql.records()}
-        WHERE reason IS NOT NULL)
-    UNION ALL SELECT 'bronze', event_date FROM {sql.ingested()}
-    UNION ALL SELECT 'silver', event_date FROM {_SILVER}
-    UNION ALL SELECT 'gold_activity', event_date FROM gold
-    UNION ALL SELECT 'gold_days', event_date FROM gold WHERE avg_days_to_purchase IS NOT NULL)
 SELECT unnest([1, 2]) AS run_number, *
-FROM (SELECT layer, event_date, count(*) AS row_count FROM stored GROUP BY 1, 2)"""
+FROM {sql.stored_counts(_REJECTED, sql.ingested(), _SILVER)}"""
+
+
+def medallion_custom_schema(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Silver after two runs whose event schema also has a text, a map and a list."""
+    inputs, lake, quarantine = Inputs(spark, data_dir), new_lake(spark), new_quarantine(spark)
+    users, deliveries = side_by_side(spark, inputs.user_files, inputs.files_of_two_runs)
+    form = EventFormat(schema_of(*EVENT, *FURTHER_FIELDS))
+    for events in deliveries:
+        run(spark, events, users, lake.root, quarantine.path, form=form)
+    entries = sortable(F.col("context"), FURTHER_FIELDS["context"].dataType)
+    silver = lake.silver.declaring(*FURTHER_FIELDS).read()
+    return silver.select(*SILVER.names, "channel", entries.alias("context_entries"), "tags")
+
+
+def _batch_with_further_fields(where: str) -> str:
+    events = f"""(
+    SELECT {sql.EVENT_COLUMNS}, channel,
+           list_sort([concat_ws('=', entry.key, entry.value ->> '$')
+                      FOR entry IN map_entries(TRY_CAST(context AS MAP(VARCHAR, JSON)))])
+           AS context_entries,
+           if(json_type(tags) = 'ARRAY', tags ->> '$[*]', NULL) AS tags
+    FROM (SELECT *, (object -> 'context') AS context, (object -> 'tags') AS tags
+          FROM {sql.records(where)})
+    WHERE reason IS NULL AND coalesce(json_type(context), 'NULL') IN ('NULL', 'OBJECT')
+      AND coalesce(json_type(tags), 'NULL') IN ('NULL', 'ARRAY'))"""
+    return sql.cleaned(events, "channel DESC NULLS LAST, context_entries DESC NULLS LAST, tags")
+
+
+_BRONZE_WITH_FURTHER_FIELDS = sql.merged(
+    _batch_with_further_fields(f"batch_date < DATE '{SECOND_RUN_FROM}'"),
+    _batch_with_further_fields(f"batch_date >= DATE '{SECOND_RUN_FROM}'"),
+)
+
+MEDALLION_CUSTOM_SCHEMA_SQL = "SELECT * FROM " + sql.enriched(
+    _BRONZE_WITH_FURTHER_FIELDS, sql.CSV_USERS, "channel", "context_entries", "tags"
+)
+
+_GATE_REPORT = """
+    run_number int, records long, corrupt_records long, held boolean,
+    quarantine_lines long, bronze_rows long, silver_rows long, gold_events long"""
+
+
+def medallion_quality_gate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is stored after each of three runs, if one with too many corrupt records is held."""
+    inputs, lake, quarantine = Inputs(spark, data_dir), new_lake(spark), new_quarantine(spark)
+    day = F.col("batch_date")
+    parts = (day < GATED_DELIVERY, day == GATED_DELIVERY, day > GATED_DELIVERY)
+    landings = (partial(inputs.event_files, inputs.event_lines().where(part)) for part in parts)
+    users, *deliveries = side_by_side(spark, inputs.user_files, *landings)
+    gated_run = partial(run, spark, max_corrupt_share=MAX_CORRUPT_SHARE)
+
+    outcomes = []
+    for number, events in enumerate(deliveries, start=1):
+        try:
+            report, held = gated_run(events, users, lake.root, quarantine.path), False
+        except RunHeldError as error:
+            report, held = error.report, True
+        stored = side_by_side(
+            spark,
+            quarantine.read().select("corrupt_record").distinct().count,
+            lake.bronze.read().count,
+            lake.silver.read().count,
+            lambda: lake.country_daily.read().agg(sum_or_zero("total_events")).first()[0],
+        )
+        outcomes.append((number, report.records, report.corrupt_records, held, *stored))
+    return spark.createDataFrame(outcomes, _GATE_REPORT)
+
+
+_RUN_NUMBER = f"CAST(2 + sign(batch_date - DATE '{GATED_DELIVERY}') AS INTEGER)"
+
+
+def _passed(number: int) -> str:
+    return sql.cleaned(f"""(
+        SELECT {sql.EVENT_COLUMNS} FROM parsed JOIN runs USING (run_number)
+        WHERE run_number = {number} AND reason IS NULL AND NOT held)""")
+
+
+MEDALLION_QUALITY_GATE_SQL = f"""
+WITH parsed AS (SELECT *, {_RUN_NUMBER} AS run_number FROM {sql.records()}),
+runs AS (
+    SELECT run_number, count(line) AS records, count(reason) AS corrupt_records,
+           count(reason) > {MAX_CORRUPT_SHARE} * count(line) AS held
+    FROM (SELECT unnest([1, 2, 3]) AS run_number) LEFT JOIN parsed USING (run_number) GROUP BY 1),
+after_1 AS {_passed(1)},
+after_2 AS {sql.merged("after_1", _passed(2))},
+after_3 AS {sql.merged("after_2", _passed(3))},
+bronze AS (
+    SELECT 1 AS run_number, * FROM after_1
+    UNION ALL SELECT 2, * FROM after_2 UNION ALL SELECT 3, * FROM after_3)
+SELECT run_number, records, corrupt_records, held,
+       (SELECT count(DISTINCT line) FROM parsed
+        WHERE reason IS NOT NULL AND parsed.run_number <= runs.run_number) AS quarantine_lines,
+       count(value) AS bronze_rows, count(event_date) AS silver_rows,
+       count(event_id) FILTER (event_date IS NOT NULL) AS gold_events
+FROM runs LEFT JOIN bronze USING (run_number) GROUP BY 1, 2, 3, 4"""
 
 
 def medallion_missing_users(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -39,13 +39,14 @@ def dimension(cells: str) -> str:
         PARTITION BY user_id ORDER BY signup_date NULLS LAST, country NULLS LAST) = 1)"""
 
 
-def enriched(bronze: str, users: str) -> str:
-    """The silver rows of bronze rows."""
+def enriched(bronze: str, users: str, *further: str) -> str:
+    """The silver rows of bronze rows, with `further` columns of either side."""
     return f"""(
     SELECT b.user_id, event_id, event_type, event_ts, value, event_date,
            coalesce(country, 'UNKNOWN') AS country, signup_date,
            coalesce(event_type = 'PURCHASE', false) AS is_purchase,
            CAST(event_date - signup_date AS INTEGER) AS days_since_signup
+           {"".join(f", {name}" for name in further)}
     FROM {bronze} b LEFT JOIN {users} u ON b.user_id = u.user_id WHERE event_date IS NOT NULL)"""
 
 
@@ -95,13 +96,13 @@ def in_sessions(events: str) -> str:
         FROM {events} WHERE event_ts IS NOT NULL AND user_id <> ''))"""
 
 
-def records(where: str = "true", quoted_numbers: bool = False) -> str:
-    """The records of the event lines that match `where`, each with its JSON `object`."""
+def records(where: str = "true", quoted_numbers: bool = False, lines: str = "event_lines") -> str:
+    """The records of the `lines` that match `where`, each with its JSON `object`."""
     numbers = "NaN|-?Infinity" + (r"|-?\d+(\.\d+)?" if quoted_numbers else "")
     return rf"""(
     WITH documents AS (
         SELECT *, CASE WHEN json_valid(line) THEN CAST(line AS JSON) END AS document
-        FROM event_lines WHERE regexp_matches(line, '\S') AND {where}),
+        FROM {lines} WHERE regexp_matches(line, '\S') AND {where}),
     objects AS (
         SELECT file_name, batch_date, line, unnest(CASE
             WHEN json_type(document) = 'OBJECT' THEN [document]
@@ -133,20 +134,36 @@ def records(where: str = "true", quoted_numbers: bool = False) -> str:
     FROM typed)"""
 
 
-def ingested(where: str = "true") -> str:
-    """The clean batch of the event lines that match `where`."""
-    return cleaned(f"(SELECT {EVENT_COLUMNS} FROM {records(where)} WHERE reason IS NULL)")
+def ingested(where: str = "true", lines: str = "event_lines") -> str:
+    """The clean batch of the `lines` that match `where`."""
+    parsed = records(where, lines=lines)
+    return cleaned(f"(SELECT {EVENT_COLUMNS} FROM {parsed} WHERE reason IS NULL)")
+
+
+def stored_counts(rejected: str, bronze: str, silver: str) -> str:
+    """The rows per layer and date; for the quarantine, the distinct lines."""
+    return f"""(
+    WITH gold AS {both_gold(silver)}, stored AS (
+        SELECT 'quarantine' AS layer, event_date
+        FROM (SELECT DISTINCT line, {UTC_DATE} AS event_date FROM {rejected})
+        UNION ALL SELECT 'bronze', event_date FROM {bronze}
+        UNION ALL SELECT 'silver', event_date FROM {silver}
+        UNION ALL SELECT 'gold_activity', event_date FROM gold
+        UNION ALL SELECT 'gold_days', event_date FROM gold WHERE avg_days_to_purchase IS NOT NULL)
+    SELECT layer, event_date, count(*) AS row_count FROM stored GROUP BY 1, 2)"""
 
 
 _CELL = '("[^"]*"|[^,]*)'
 
 CSV_CELLS = f"""(
     SELECT trim(cells.a, '"') AS user_id, trim(cells.b, '"') AS country,
-           trim(cells.c, '"') AS signup_date
+           trim(cells.c, '"') AS signup_date, line_id
     FROM (SELECT regexp_extract(line || ',,,', '^{_CELL},{_CELL},{_CELL},', ['a', 'b', 'c'])
-                 AS cells
+                 AS cells, line_id
           FROM user_lines WHERE trim(line) <> '' AND line <> 'user_id,country,signup_date'))"""
 
+CSV_USERS = dimension(CSV_CELLS)
+
 HISTORY = f"(SELECT *, {UTC_DATE} AS event_date FROM stored_events)"
 
 # The stored events that belong to somebody and have a time.
@@ -154,6 +171,8 @@ USER_EVENTS = f"(SELECT * FROM {HISTORY} WHERE event_ts IS NOT NULL AND user_id
 
 BATCH = cleaned(f"(SELECT {EVENT_COLUMNS} FROM raw_events)")
 
+LATE_BATCH = cleaned(f"(SELECT {EVENT_COLUMNS} FROM late_events)")
+
 USERS = dimension("user_ref")
 
 CORRECTED_USERS = f"""(

@@ -49,13 +49,13 @@ def _feed_events(inputs: Inputs, job: Job) -> None:
 
 def stream_bronze_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bronze after the event files were ingested continuously; it equals that of one batch run."""
-    bronze, quarantine = new_lake(spark).bronze, new_quarantine(spark)
+    lake, quarantine = new_lake(spark), new_quarantine(spark)
     checkpoint = new_workspace(spark, "checkpoint")
     _feed_records(
         Inputs(spark, data_dir),
-        lambda records: layers.ingest_stream(records, bronze, quarantine, checkpoint),
+        lambda records: layers.ingest_stream(records, lake, quarantine, checkpoint),
     )
-    return bronze.read()
+    return lake.bronze.read()
 
 
 STREAM_BRONZE_INGEST_SQL = f"SELECT * FROM {sql.ingested()}"
@@ -161,7 +161,7 @@ def stream_purchase_last_click(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each streamed purchase with the same user's last click in the half hour before it."""
     attribution = ClickAttribution(spark, new_workspace(spark, "attribution"))
     _feed_events(Inputs(spark, data_dir), attribution.job)
-    return attribution.credits.read().drop("event_date")
+    return attribution.credits().drop("event_date")
 
 
 STREAM_PURCHASE_LAST_CLICK_SQL = """

@@ -3,7 +3,7 @@
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StringType, StructType
+from pyspark.sql.types import LongType, StringType, StructType
 
 from eventstrata.schemas import DELIVERED_EVENT, EVENT, USER_CELLS, USER_UPDATE, schema_of
 from eventstrata.sources.events import LINES
@@ -11,7 +11,7 @@ from eventstrata.sources.events import LINES
 
 @dataclass(frozen=True)
 class Dataset:
-    """The six input tables in `folder`."""
+    """The input tables in `folder`."""
 
     spark: SparkSession
     folder: str
@@ -20,9 +20,13 @@ class Dataset:
         """The archived lines of the JSON-lines event files."""
         return self._read("event_lines", LINES)
 
+    def relay_lines(self) -> DataFrame:
+        """The archived lines of further event files, most of which are arrays of events."""
+        return self._read("relay_lines", LINES)
+
     def user_lines(self) -> DataFrame:
         """The archived lines of the users CSV that goes with `event_lines`."""
-        return self._read("user_lines", schema_of(line=StringType()))
+        return self._read("user_lines", schema_of(line_id=LongType(), line=StringType()))
 
     def stored_events(self) -> DataFrame:
         """Clean events as earlier runs left them."""
@@ -32,6 +36,14 @@ class Dataset:
         """New deliveries, typed but not cleaned."""
         return self._read("raw_events", DELIVERED_EVENT)
 
+    def late_events(self) -> DataFrame:
+        """One delivery that is small beside the stored dates it touches, typed but not cleaned."""
+        return self._read("late_events", DELIVERED_EVENT)
+
+    def erasure_requests(self) -> DataFrame:
+        """The users who asked for their events to be erased."""
+        return self._read("erasure_requests", schema_of(user_id=StringType()))
+
     def user_ref(self) -> DataFrame:
         """The cells of the users file that goes with the typed events."""
         return self._read("user_ref", USER_CELLS)

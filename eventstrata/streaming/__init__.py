@@ -1,8 +1,8 @@
 """Streaming jobs. Each takes a stream and returns a `StreamingJob` for the caller to start.
 
-No job drops an event for being late, so none uses a watermark. State that grows with the number of
-events therefore lives in date-partitioned tables, of which a micro-batch reads only the dates it
-touches. Spark's state store holds only aggregates that grow with the calendar.
+No job drops an event for being late, so none uses a watermark. Events are kept in date-partitioned
+tables, of which a micro-batch reads only the dates it touches. The two jobs that follow an event
+from date to date learn those dates from a RocksDB state store with one small row per event id.
 
 Spark repeats the last micro-batch after a failure, and every job gives the same tables when it
 does. A job's checkpoint and its tables belong together: keep or discard them as one.

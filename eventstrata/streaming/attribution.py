@@ -8,12 +8,14 @@ from pyspark.sql.types import DateType, StringType, TimestampType
 
 from eventstrata.functions.dates import MINUTE, within
 from eventstrata.functions.values import is_filled
-from eventstrata.operators.dedup import normalise
+from eventstrata.operators.dedup import keep_greatest, normalise
 from eventstrata.operators.engagement import user_events
 from eventstrata.operators.merge import unseen
+from eventstrata.operators.skew import thinned
 from eventstrata.operators.timelines import as_of_join
+from eventstrata.runtime import materialise
 from eventstrata.schemas import BRONZE, CLICK, PURCHASE, schema_of
-from eventstrata.sources.table import DatedTable, Dates, distinct_dates
+from eventstrata.sources.table import DatedTable, Dates, distinct_dates, on_dates
 from eventstrata.streaming.runner import StreamingJob
 
 LOOKBACK_SECONDS = 30 * MINUTE
@@ -53,15 +55,16 @@ def last_clicks(purchases: DataFrame, clicks: DataFrame) -> DataFrame:
 
 
 class ClickAttribution:
-    """Keeps `credits`, one row per distinct purchase, current.
+    """Keeps the credit of every distinct purchase current.
 
-    Clicks and purchases are logged by date in `touches`. A micro-batch credits afresh the dates
-    of its own events and the days after them.
+    Clicks and purchases are logged by date in `touches`. A micro-batch credits afresh only its own
+    users, on the dates of its events and the days after them, and appends the credits that change.
+    A credit only ever changes to a later click, so the latest one is the one that holds.
     """
 
     def __init__(self, spark: SparkSession, root: str) -> None:
         self.touches = DatedTable(spark, f"{root}/touches", _TOUCHES)
-        self.credits = DatedTable(spark, f"{root}/credits", _CREDITS)
+        self._credits = DatedTable(spark, f"{root}/credits", _CREDITS)
         self._checkpoint = f"{root}/checkpoint"
 
     def job(self, events: DataFrame) -> StreamingJob:
@@ -73,13 +76,20 @@ class ClickAttribution:
         kind = F.col("event_type")
         usable = normalise(user_events(batch).where(is_filled("event_id")))
         touches = usable.where(kind.isin(CLICK, PURCHASE)).select(_TOUCHES.names)
-        logged = distinct_dates(touches)
+        touches = materialise(touches, "touches")
+        logged, users = distinct_dates(touches), touches.select("user_id")
         self.touches.append(unseen(touches, self.touches.read(logged)))
         # A click shortly before midnight reaches into the next day.
         dates = logged | _moved(logged, 1)
-        known = self.touches.read(dates | _moved(logged, -1))
-        purchases = known.where((kind == PURCHASE) & F.col("event_date").isin(dates))
-        self.credits.replace(last_clicks(purchases, known.where(kind == CLICK)))
+        known = thinned(self.touches.read(dates | _moved(logged, -1)), users)
+        purchases = known.where((kind == PURCHASE) & on_dates(dates))
+        credited = materialise(last_clicks(purchases, known.where(kind == CLICK)), "credits")
+        self._credits.append(unseen(credited, thinned(self._credits.read(dates), users)))
+
+    def credits(self, dates: Dates | None = None) -> DataFrame:
+        """One row per distinct purchase of some dates, or of all, with its click or with nulls."""
+        purchase = ["purchase_id", "user_id", "purchase_ts"]
+        return keep_greatest(self._credits.read(dates), purchase, ["click_ts", "click_id"])
 
 
 def _moved(dates: Dates, days: int) -> Dates:

@@ -11,11 +11,14 @@ from eventstrata.jobs.medallion import ingest, split_records
 from eventstrata.operators.dedup import latest_versions, normalise
 from eventstrata.operators.enrich import enrich
 from eventstrata.operators.gold import daily_figures_of_bronze
-from eventstrata.operators.merge import Order, Upsert, merge_by_key, unseen
+from eventstrata.operators.merge import Order, Upsert, unseen
+from eventstrata.operators.quarantine import quarantine_corrupt
 from eventstrata.operators.skew import ready_for_lookup
 from eventstrata.schemas import AS_SENT, EVENT, schema_of
+from eventstrata.sources.events import valid_events
 from eventstrata.sources.table import DatedTable, Dates, dates_frame, distinct_dates
 from eventstrata.streaming.runner import BatchLog, StreamingJob
+from eventstrata.streaming.whereabouts import rows_and_dates, with_whereabouts
 
 
 def medallion_stream(
@@ -29,23 +32,31 @@ def medallion_stream(
     """Run the whole batch job on each micro-batch, so that a growing folder is read just once."""
 
     def handle(batch: DataFrame, _: int) -> None:
-        lake.promote(ingest(batch, lake.bronze, quarantine, zone).dates, load_users())
+        lake.promote(ingest(batch, lake, quarantine, zone).dates, load_users())
 
     return StreamingJob(records, handle, checkpoint)
 
 
 def ingest_stream(
-    records: DataFrame, bronze: DatedTable, quarantine: DatedTable, checkpoint: str
+    records: DataFrame, lake: Lake, quarantine: DatedTable, checkpoint: str
 ) -> StreamingJob:
     """Keep one row per event in bronze, on whatever date, and corrupt records in quarantine."""
 
-    def upsert(events: DataFrame) -> Dates:
-        return merge_by_key(bronze, _clean(events), _sent_order())
+    def reject(corrupt: DataFrame) -> None:
+        quarantine_corrupt(quarantine, lake.admission.admit_corrupt(corrupt))
 
     def handle(batch: DataFrame, _: int) -> None:
-        split_records(batch, quarantine, upsert)
+        arrived, searched = rows_and_dates(lake.spark, batch)
 
-    return StreamingJob(records, handle, checkpoint)
+        def store(events: DataFrame) -> Dates:
+            upsert = _upsert(lake, events, searched)
+            upsert.apply()
+            return upsert.dates
+
+        split_records(arrived, store, reject)
+
+    stream = with_whereabouts(records, valid_events(records), lake.bronze, checkpoint)
+    return StreamingJob(stream, handle, checkpoint, "update", large_state=True)
 
 
 def version_log_stream(
@@ -79,7 +90,7 @@ def gold_stream(
     affected = BatchLog(lake.spark, f"{checkpoint}/dates", schema_of(event_date=DateType()))
 
     def handle(batch: DataFrame, number: int) -> None:
-        upsert = Upsert(lake.bronze, _clean(batch.select(EVENT.names)), _sent_order())
+        upsert = _upsert(lake, *rows_and_dates(lake.spark, batch))
         dates = upsert.dates
         if affected.has(number):
             dates = dates | distinct_dates(affected.read(number))
@@ -88,11 +99,14 @@ def gold_stream(
         upsert.apply()
         lake.publish_figures(daily_figures_of_bronze(lake.bronze.read(dates), load_users()), dates)
 
-    return StreamingJob(events, handle, checkpoint)
+    sent = events.select(EVENT.names)
+    stream = with_whereabouts(sent, sent, lake.bronze, checkpoint)
+    return StreamingJob(stream, handle, checkpoint, "update", large_state=True)
 
 
-def _clean(events: DataFrame) -> DataFrame:
-    return _normalise(latest_versions(events))
+def _upsert(lake: Lake, events: DataFrame, searched: Dates) -> Upsert:
+    batch = lake.admit(_normalise(latest_versions(events)))
+    return Upsert(lake.bronze, batch, _sent_order(), searched)
 
 
 def _normalise(events: DataFrame) -> DataFrame:

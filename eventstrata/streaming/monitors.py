@@ -1,16 +1,24 @@
-"""Live figures on the feed, kept as streaming aggregates."""
+"""Live figures on the feed."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType, DateType, DoubleType, LongType, StringType, TimestampType
+from pyspark.sql.types import (
+    BooleanType,
+    DateType,
+    DoubleType,
+    LongType,
+    StringType,
+    StructField,
+    TimestampType,
+)
 
 from eventstrata.functions.dates import calendar_date
-from eventstrata.operators.dedup import keep_greatest, normalise
+from eventstrata.operators.dedup import normalise
 from eventstrata.operators.quality import delivery_quality
 from eventstrata.runtime import checkpointed
 from eventstrata.schemas import schema_of
 from eventstrata.sources.events import REASONS
-from eventstrata.sources.table import DatedTable, distinct_dates, one_task_per_date
+from eventstrata.sources.table import DatedTable, distinct_dates, on_dates, one_task_per_date
 from eventstrata.streaming.runner import BatchLog, StreamingJob
 
 _QUALITY = schema_of(
@@ -55,25 +63,30 @@ def traffic_stream(
     checkpoint: str,
     length: str = "1 hour",
     slide: str = "15 minutes",
-    state_partitions: int = 4,
 ) -> StreamingJob:
     """After each micro-batch, publish the rows and value per type of each window that changed.
 
-    The state is one row per window and type, however many events there are, so it needs few
-    partitions.
+    The table is the only state, so types and windows that no longer occur cost nothing. Each date
+    carries the number of the last micro-batch that it includes, which a repeated batch skips.
     """
-    windows = (
-        normalise(events)
-        .groupBy(F.window("event_ts", length, slide)["start"].alias("window_start"), "event_type")
-        .agg(F.count("*").alias("row_count"), F.sum("value").alias("total_value"))
-        .withColumn("event_date", calendar_date("window_start"))
-    )
-
-    def publish(changed: DataFrame, _: int) -> None:
-        changed = checkpointed(changed)
-        both = one_task_per_date(changed.unionByName(table.read(distinct_dates(changed))))
-        # Counts only rise, so the larger of two is the newer.
-        newest = keep_greatest(both, ["event_date", "window_start", "event_type"], ["row_count"])
-        table.replace(newest, grouped=True)
-
-    return StreamingJob(windows, publish, checkpoint, "update", state_partitions)
+    stamped = table.declaring(StructField("micro_batch", LongType()))
+    window = F.window("event_ts", length, slide)["start"].alias("window_start")
+
+    def add(batch: DataFrame, number: int) -> None:
+        fresh = checkpointed(
+            normalise(batch)
+            .groupBy(window, "event_type")
+            .agg(F.count("*").alias("row_count"), F.sum("value").alias("total_value"))
+            .withColumn("event_date", calendar_date("window_start"))
+        )
+        dates = distinct_dates(fresh)
+        dates -= distinct_dates(stamped.read(dates).where(F.col("micro_batch") == number))
+        both = fresh.where(on_dates(dates)).unionByName(table.read(dates))
+        totals = (
+            one_task_per_date(both)
+            .groupBy("event_date", "window_start", "event_type")
+            .agg(*(F.sum(name).alias(name) for name in ("row_count", "total_value")))
+        )
+        table.replace(totals.withColumn("micro_batch", F.lit(number).cast("long")), grouped=True)
+
+    return StreamingJob(events, add, checkpoint)

@@ -1,6 +1,7 @@
 """Sources, sinks and bookkeeping that the streaming jobs share."""
 
 from collections.abc import Callable
+from contextlib import ExitStack
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,6 +14,9 @@ from eventstrata.sources import files
 from eventstrata.sources.overwrite import COMPLETE, MARK_COMPLETE
 
 _PARTITIONS = "spark.sql.shuffle.partitions"
+_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+_CHANGELOG = "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled"
 _PREFIX = "micro_batch="
 
 
@@ -31,6 +35,8 @@ class StreamingJob:
         output_mode: which rows of a streaming aggregate a micro-batch holds.
         state_partitions: the partitions of such an aggregate, fixed when the job first starts.
             By default as many as the session has shuffle partitions.
+        large_state: keeps the aggregate in RocksDB, so that it need not fit in memory and a
+            micro-batch uploads only its changes.
     """
 
     stream: DataFrame
@@ -38,6 +44,7 @@ class StreamingJob:
     checkpoint: str
     output_mode: str = "append"
     state_partitions: int | None = None
+    large_state: bool = False
 
     def start(self, **trigger: str | bool) -> StreamingQuery:
         """Start or resume the job, with a trigger such as `processingTime="1 minute"`."""
@@ -48,7 +55,12 @@ class StreamingJob:
                 self.handle(batch, number)
 
         writer = self.stream.writeStream.outputMode(self.output_mode).foreachBatch(handle)
-        with setting(spark, _PARTITIONS, self.state_partitions or spark.conf.get(_PARTITIONS)):
+        settings = {_STATE_STORE: _ROCKSDB, _CHANGELOG: True} if self.large_state else {}
+        if self.state_partitions:
+            settings[_PARTITIONS] = self.state_partitions
+        with ExitStack() as changed:
+            for key, value in settings.items():
+                changed.enter_context(setting(spark, key, value))
             return writer.trigger(**trigger).start(checkpointLocation=self.checkpoint)
 
     def drain(self) -> None:

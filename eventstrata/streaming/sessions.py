@@ -7,10 +7,9 @@ from pyspark.sql.types import DateType, DoubleType, LongType, StringType, Timest
 from eventstrata.functions.dates import calendar_date
 from eventstrata.operators.dedup import normalise
 from eventstrata.operators.sessions import IDLE_SECONDS, join_pieces, session_pieces
-from eventstrata.runtime import checkpointed
 from eventstrata.schemas import schema_of
 from eventstrata.sources.table import DatedTable, distinct_dates
-from eventstrata.streaming.runner import StreamingJob
+from eventstrata.streaming.runner import BatchLog, StreamingJob
 
 _DAILY_SESSIONS = schema_of(
     user_id=StringType(),
@@ -27,33 +26,50 @@ _DAILY_SESSIONS = schema_of(
 class SessionTracker:
     """Extends and joins stored sessions as events arrive.
 
-    Sessions are stored cut at midnight, so that a micro-batch rewrites only the dates of its own
-    events however long a session runs. Each date carries the number of the micro-batch that last
-    wrote it, and a repeated batch skips the dates that already have its events.
+    A micro-batch only logs its own pieces of sessions, which are joined when they are read. The
+    log has `fold_every` places that are used in turn, and whenever it is full it is folded into
+    `table`. There sessions are cut at midnight, so that only the dates of the logged pieces are
+    rewritten, and each date carries the number of the last micro-batch that it includes.
     """
 
-    def __init__(self, spark: SparkSession, root: str, idle_seconds: int = IDLE_SECONDS) -> None:
+    def __init__(
+        self,
+        spark: SparkSession,
+        root: str,
+        idle_seconds: int = IDLE_SECONDS,
+        fold_every: int = 256,
+    ) -> None:
         self.table = DatedTable(spark, f"{root}/sessions", _DAILY_SESSIONS)
+        self._recent = BatchLog(spark, f"{root}/recent", _DAILY_SESSIONS)
         self._checkpoint = f"{root}/checkpoint"
         self._idle_seconds = idle_seconds
+        self._fold_every = fold_every
 
     def job(self, events: DataFrame) -> StreamingJob:
-        """The streaming job."""
+        """The streaming job. It has to keep the `fold_every` with which it first ran."""
         return StreamingJob(events, self.absorb, self._checkpoint)
 
     def absorb(self, batch: DataFrame, number: int) -> None:
         """Process one micro-batch."""
-        pieces = session_pieces(normalise(batch), self._idle_seconds)
-        fresh = checkpointed(pieces.withColumn("event_date", calendar_date("session_start")))
-        dates = distinct_dates(fresh)
-        stored = self.table.read(dates)
-        pending = dates - distinct_dates(stored.where(F.col("micro_batch") == number))
-        both = fresh.unionByName(stored.drop("micro_batch"))
-        joined = join_pieces(
-            both.where(F.col("event_date").isin(pending)), self._idle_seconds, "event_date"
-        )
-        self.table.replace(joined.withColumn("micro_batch", F.lit(number).cast("long")))
+        stamp = {"micro_batch": F.lit(number).cast("long")}
+        pieces = session_pieces(normalise(batch), self._idle_seconds).withColumns(stamp)
+        place = number % self._fold_every
+        self._recent.write(place, pieces.withColumn("event_date", calendar_date("session_start")))
+        if place == self._fold_every - 1:
+            unfolded = self._unfolded()
+            both = unfolded.unionByName(self.table.read(distinct_dates(unfolded)))
+            joined = join_pieces(both, self._idle_seconds, "event_date")
+            self.table.replace(joined.withColumns(stamp))
 
     def sessions(self) -> DataFrame:
         """All sessions so far, open ones too, joined across midnight."""
-        return join_pieces(self.table.read(), self._idle_seconds)
+        return join_pieces(self.table.read().unionByName(self._unfolded()), self._idle_seconds)
+
+    def _unfolded(self) -> DataFrame:
+        """The logged pieces that their date in `table` doesn't include yet."""
+        logged = self._recent.read_all()
+        stored = self.table.read(distinct_dates(logged))
+        # One row per date, so the calendar bounds the broadcast.
+        included = F.broadcast(stored.groupBy("event_date").agg(F.max("micro_batch").alias("last")))
+        is_new = F.col("micro_batch") > F.coalesce("last", F.lit(-1))
+        return logged.join(included, "event_date", "left").where(is_new).drop("last")

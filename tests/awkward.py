@@ -22,12 +22,16 @@ _EVENT = {
     "value": pa.float64(),
 }
 _USER = {"user_id": _TEXT, "country": _TEXT, "signup_date": _TEXT}
+_LINE = {"file_name": _TEXT, "batch_date": pa.date32(), "line": _TEXT}
 
 SCHEMAS = {
-    "event_lines": {"file_name": _TEXT, "batch_date": pa.date32(), "line": _TEXT},
-    "user_lines": {"line": _TEXT},
+    "event_lines": _LINE,
+    "relay_lines": _LINE,
+    "user_lines": {"line_id": pa.int64(), "line": _TEXT},
     "stored_events": _EVENT,
     "raw_events": {**_EVENT, "batch_date": pa.date32()},
+    "late_events": {**_EVENT, "batch_date": pa.date32()},
+    "erasure_requests": {"user_id": _TEXT},
     "user_ref": _USER,
     "user_updates": {"update_id": pa.int64(), **_USER, "changed_at": _TIME},
 }
@@ -62,6 +66,10 @@ _ODD_LINES = [
     '{"event_id": "numbers", "a": 0.001, "b": 1e40, "c": 1234567890123456789012, "d": -0}',
     '{"event_id": "cases", "Value": 3, "EVENT_TS": "x", "a.b": 1, "country": "FR", "reason": 1}',
     '{"event_id": "nested", "context": {"event_ts": "soon", "value": "b", "Value": 1}, "tags": []}',
+    '{"event_id": "map", "event_ts": "2026-03-02", "context": {"b": null, "a": 1}, "tags": [true]}',
+    '{"event_id": "map", "event_ts": "2026-03-02", "context": {"a": 1}, "tags": ["z"]}',
+    '{"event_id": "no-map", "event_ts": "2026-03-02", "context": "text"}',
+    '{"event_id": "no-list", "event_ts": "2026-03-02", "context": {}, "tags": "a,b"}',
     '{"event_id": "quoted-year", "event_ts": "2026"}',
     '{"event_id": "time-alone", "event_ts": "10:00"}',
     '{"event_id": "two-faults", "event_ts": "02/03/2026", "value": "3"}',
@@ -70,7 +78,7 @@ _ODD_LINES = [
 
 
 def write_dataset(folder: Path, **tables: list[tuple]) -> str:
-    """Write all six input tables; those not given are empty."""
+    """Write all input tables; those not given are empty."""
     for name, columns in SCHEMAS.items():
         rows = [dict(zip(columns, row, strict=True)) for row in tables.get(name, [])]
         pq.write_table(pa.Table.from_pylist(rows, pa.schema(columns)), folder / f"{name}.parquet")
@@ -91,8 +99,11 @@ def write_awkward_dataset(folder: Path, seed: int = 1, size: int = 900) -> str:
         raw_events=raw + raw[:30] + 40 * raw[:1],
         event_lines=[(maker.file_name(), maker.batch_date(), line) for line in lines],
         user_ref=users + users[:3],
-        user_lines=[(line,) for line in _csv_lines(users)],
+        user_lines=list(enumerate(_csv_lines(users))),
         user_updates=updates + updates[:5],
+        late_events=[(*maker.event(date(2026, 1, 25)), maker.batch_date()) for _ in range(40)],
+        relay_lines=[("relay", maker.batch_date(), maker.relay_line()) for _ in range(60)],
+        erasure_requests=[(user_id,) for user_id in (None, "", "7", "ü", "u1", "u1", "unknown")],
     )
 
 
@@ -139,6 +150,10 @@ class _Maker(random.Random):
         event["value"] = self.choice([*_VALUES, *_VALUES, None, "-7.5", "12,50", ""])
         return json.dumps(event | self.choice([{}, {"channel": "mail"}, {"channel": 3}]))
 
+    def relay_line(self) -> str:
+        array = f"[{self.line()}, {self.line()}]"
+        return self.choice([array, array[: self.randrange(len(array))]])
+
     def user(self) -> tuple:
         valid = str(date(2026, 1, 1) + timedelta(self.randrange(55)))
         signup = self.choices([valid, self.choice(_BAD_SIGNUPS)], [3, 1])[0]

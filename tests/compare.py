@@ -22,14 +22,20 @@ def assert_same_table(frame: DataFrame, expected: pa.Table) -> None:
     """Require the same columns, types and rows in any order, up to the noise of adding doubles."""
     actual = frame.toArrow()
     assert actual.schema.names == expected.schema.names
-    assert actual.schema.types == expected.schema.types
+    assert list(map(_plain, actual.schema.types)) == list(map(_plain, expected.schema.types))
     assert actual.num_rows == expected.num_rows
     for found, wanted in zip(_sorted_rows(actual), _sorted_rows(expected), strict=True):
         assert all(map(_same_value, found, wanted)), f"{found} != {wanted}"
 
 
+def _plain(kind: pa.DataType) -> pa.DataType:
+    """The type without Spark's promise that a list holds no null, which DuckDB never gives."""
+    return pa.list_(kind.value_type) if pa.types.is_list(kind) else kind
+
+
 def _sorted_rows(table: pa.Table) -> list[tuple]:
-    exact_first = sorted(table.schema, key=lambda column: pa.types.is_floating(column.type))
+    plain = (column for column in table.schema if not pa.types.is_nested(column.type))
+    exact_first = sorted(plain, key=lambda column: pa.types.is_floating(column.type))
     ordered = table.sort_by([(column.name, "ascending") for column in exact_first])
     return list(zip(*(column.to_pylist() for column in ordered.columns), strict=True))
 

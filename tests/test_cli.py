@@ -36,6 +36,11 @@ def test_repairs_in_turn(tmp_path, paths, published):
     main(["reenrich", *paths])
     assert published() == bag((march(2), "DE", 1.0), (march(3), "DE", 2.0))
 
+    write_lines(tmp_path / "users", HEADER, "u,BR,")
+    main(["expire", *paths, "2026-03-03"])
+    main(["repair", *paths])
+    assert published() == bag((march(2), "DE", 1.0), (march(3), "BR", 2.0))
+
 
 def test_following_a_folder_and_removing_rows(tmp_path, paths, published):
     main(["follow", *paths])

@@ -1,5 +1,7 @@
 """The batch job and the repair jobs. All lines here, the broken ones too, are made up."""
 
+import json
+import os
 from dataclasses import dataclass
 from pathlib import Path
 
@@ -7,19 +9,25 @@ import pytest
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import SparkSession
+from pyspark.sql.types import MapType, StringType
 
+from eventstrata.jobs import lake as lake_module
+from eventstrata.jobs.consistency import repair_layers
 from eventstrata.jobs.lake import Lake
 from eventstrata.jobs.medallion import IngestReport, RunHeldError, run
 from eventstrata.jobs.reconcile import reconcile
-from eventstrata.jobs.removal import erase_users, sweep_outdated_copies
+from eventstrata.jobs.removal import erase_users, expire, sweep_outdated_copies
 from eventstrata.jobs.repair import backfill, reenrich, replay_quarantine
 from eventstrata.jobs.user_table import UserTable
-from eventstrata.operators.quarantine import quarantine_table
-from eventstrata.schemas import REPLAYED, USER, USER_UPDATE
+from eventstrata.operators.compaction import compact
+from eventstrata.operators.quarantine import quarantine_corrupt, quarantine_table
+from eventstrata.runtime import shared_folder
+from eventstrata.schemas import EVENT, REPLAYED, USER, USER_UPDATE, schema_of
 from eventstrata.sources.events import EventFormat, read_events
 from eventstrata.sources.inference import infer_event_schema
 from eventstrata.sources.table import DatedTable
 from tests.builders import (
+    all_files,
     at,
     bag,
     bronze_rows,
@@ -27,6 +35,7 @@ from tests.builders import (
     event,
     frame,
     march,
+    physical_plan,
     rows_of,
     write_lines,
 )
@@ -63,6 +72,10 @@ def purchase(event_id, time, **fields):
     return event(event_id, time, kind="PURCHASE", **fields)
 
 
+def line_with(event_id, day, **further):
+    return json.dumps({"event_id": event_id, "event_ts": str(march(day)), **further})
+
+
 def test_clean_input_writes_no_quarantine(site):
     assert site.run("first", event("a", at(2))).verdict == "all_good"
     assert not Path(site.quarantine.path).exists()
@@ -106,16 +119,140 @@ def test_silver_keeps_events_that_bronze_has_expired(spark, site):
     assert rows_of(site.lake.silver.read(), "event_id") == bag(("a",), ("b",))
 
 
-def test_held_run_publishes_nothing_until_it_is_restarted(site):
+def test_held_run_changes_no_layer_and_no_other_run_publishes_it(site):
     lines = (purchase("a", at(2)), "junk")
-    with pytest.raises(RunHeldError, match="1 of 2"):
-        site.run("first", *lines, may_publish=lambda report: not report.corrupt_records)
-    assert (site.lake.bronze.dates(), site.lake.silver.dates()) == ({march(2)}, set())
-    site.run("first", *lines)
-    assert rows_of(site.lake.gold()) == bag((march(2), "FR", 1, 1.0, 1, 1, 1.0))
+    with pytest.raises(RunHeldError, match="1 of 2") as held:
+        site.run("first", *lines, max_corrupt_share=0.49)
+    assert held.value.report == IngestReport(2, 1, set())
+    assert data_files(site.lake.root) == set()
+    site.run("second", event("b", at(2)))
+    assert rows_of(site.lake.silver.read(), "event_id") == bag(("b",))
+
+    site.run("first", *lines, max_corrupt_share=0.5)
+    assert rows_of(site.lake.gold()) == bag((march(2), "FR", 2, 2.0, 1, 1, 1.0))
     assert site.quarantine.read().count() == 1
 
 
+def test_any_later_run_publishes_what_stopped_runs_left_in_bronze(site):
+    def stop(_):
+        raise InterruptedError("made-up stop")
+
+    for day in (2, 4):
+        with pytest.raises(InterruptedError):
+            site.run(f"stopped-{day}", event(f"a{day}", at(day)), after_bronze=stop)
+        assert march(day) not in site.lake.silver.dates()
+        site.run(f"other-{day}", event(f"b{day}", at(day + 1)))
+        assert site.lake.country_daily.dates() == set(map(march, range(2, day + 2)))
+
+
+def test_runs_leave_no_working_files_and_compare_no_ids_with_silver(spark, site, monkeypatch):
+    monkeypatch.setattr(lake_module, "supersedes", None)
+    before = all_files(shared_folder(spark))
+    for delivery in ("first", "second"):
+        site.run(delivery, event(delivery, at(2)), "junk")
+    assert all_files(shared_folder(spark)) <= before
+
+
+def test_touched_file_adds_nothing_and_no_line_is_broadcast(spark, site, monkeypatch):
+    path = site.folder / "inbox" / "a.jsonl"
+    folder, appended = write_lines(path, "junk"), []
+    quarantine_corrupt(site.quarantine, read_events(spark, folder))
+    os.utime(path, (0, path.stat().st_mtime - 2 * 86_400))
+    monkeypatch.setattr(DatedTable, "append", lambda _, rows: appended.append(rows))
+    quarantine_corrupt(site.quarantine, read_events(spark, folder))
+    assert appended[0].isEmpty()
+    broadcast = physical_plan(appended[0]).partition("BroadcastExchange")[2].splitlines()[1]
+    assert "_line" in broadcast and "corrupt_record" not in broadcast
+
+
+@pytest.mark.parametrize(("zone", "year_kept"), [("America/New_York", 9999), ("Europe/Berlin", 1)])
+def test_times_at_the_ends_of_the_calendar_disable_nothing(spark, site, zone, year_kept):
+    ends = [event("first", "0001-01-01T00:00:00Z"), event("last", "9999-12-31T23:59:59Z")]
+    site.run("first", *ends, form=EventFormat(zone=zone))
+    site.run("second", event("a", at(2)), form=EventFormat(zone=zone))
+    compact(site.lake.bronze)
+    backfill(site.lake, frame(spark, [], USER), march(2), march(2))
+    assert {day.year for day in site.lake.country_daily.dates()} == {year_kept, 2026}
+    assert rows_of(site.quarantine.read(), "reason") == bag(("bad_timestamp",))
+
+
+def test_retyped_field_is_kept_as_text_beside_the_stored_one(spark, site):
+    for name, day, items in (("a", 2, 3.5), ("b", 2, "three"), ("c", 3, [3]), ("d", 3, 3)):
+        line = line_with(name, day, items=items, more={name: 1})
+        schema = infer_event_schema(spark, write_lines(site.folder / name / f"{name}.jsonl", line))
+        site.run(name, line, form=EventFormat(schema))
+    site.run("both days", event("e", at(2)), event("f", at(3)))
+    compact(site.lake.bronze, max_rows=2)
+    backfill(site.lake, frame(spark, [], USER), march(2), march(3))
+    assert rows_of(site.lake.silver.read_evolved(), "items", "items_text", "more.d") == bag(
+        (3.5, None, None),
+        (None, "three", None),
+        (None, "[3]", None),
+        (3.0, None, 1),
+        *2 * [(None, None, None)],
+    )
+
+
+def test_map_reaches_silver_through_a_late_merge(site):
+    form = EventFormat(schema_of(*EVENT, props=MapType(StringType(), StringType())))
+    site.run("first", *(line_with("a", 2, props={"k": v}) for v in "yx"), form=form)
+    site.run("second", line_with("b", 2, props={"k": 1}), form=form)
+    stored = site.lake.silver.read_evolved()
+    assert rows_of(stored, "event_id", "props.k") == bag(("a", "y"), ("b", "1"))
+
+
+def test_erasure_outlasts_later_runs_and_replays(spark, site):
+    lines = (
+        event("a", at(2), user="u-1"),
+        event("b", at(2), user="u-12"),
+        event("quoted", at(2), "2", user="u-1"),
+        r'[{"user_id": "u\u002d1"}, {"user_id": "u-12", "value": "free"}]',
+        '{"event_id": "cut", "user_id": "u-1", "event_',
+        '{"event_id": "cut", "user_id": "u-12", "event_',
+    )
+    site.run("first", *lines)
+    erase_users(site.lake, site.quarantine, frame(spark, [("u-1",)], "user_id string"))
+    assert rows_of(site.quarantine.read(), "corrupt_record") == bag(lines[-1:])
+    site.run("first", *lines)
+    assert replay_quarantine(site.quarantine, site.lake) == set()
+    assert rows_of(site.quarantine.read(), "corrupt_record") == bag(lines[-1:])
+    for layer in (site.lake.bronze, site.lake.silver):
+        assert rows_of(layer.read(), "user_id") == bag(("u-12",))
+
+
+def test_expired_gold_survives_late_events_backfills_and_repairs(spark, site):
+    site.run("first", purchase("a", at(2)), event("b", at(3)), event("undated", None))
+    kept, users = site.files_of(3), frame(spark, [("u", "FR", march(1))], USER)
+    assert expire(site.lake, march(3)) == {march(2)}
+    assert expire(site.lake, march(3)) == expire(site.lake, march(1)) == set()
+    assert site.files_of(3) == kept
+
+    frozen = site.files_of(2)
+    for _ in range(2):
+        site.run("second", event("late", at(2)), event("c", at(3)))
+    backfill(site.lake, users, march(1), march(3))
+    assert repair_layers(site.lake, users).isEmpty()
+    assert site.files_of(2) == frozen | data_files(site.lake.admission.refused.path)
+    assert rows_of(site.lake.admission.refused.read(), "event_id") == bag(("late",))
+    on_disk = spark.read.parquet(site.lake.bronze.path)
+    assert rows_of(on_disk, "event_id") == bag(("b",), ("c",), ("undated",))
+    assert rows_of(site.lake.gold(), "total_events") == bag((1,), (2,))
+
+
+def test_repair_replaces_only_the_partitions_that_differ(spark, site):
+    site.run("first", purchase("a", at(2)), purchase("b", at(3)), event("c", at(4)))
+    site.lake.bronze.replace(bronze_rows(spark, purchase("b", at(3), value=1.0005)), {march(4)})
+    users = frame(spark, [("u", "FR", march(1))], USER)
+    sound = site.files_of(2) | data_files(site.lake.country_daily.folder(march(3)))
+    assert rows_of(repair_layers(site.lake, users)) == bag(
+        ("silver", march(3), 0, 0, 1, 1),
+        ("silver", march(4), 0, 1, 0, 0),
+        ("gold_activity", march(4), 0, 1, 0, 0),
+    )
+    assert sound <= data_files(site.lake.root)
+    assert repair_layers(site.lake, users).isEmpty()
+
+
 def test_unreadable_users_fail_the_run(site):
     (Path(site.users) / "more.csv.gz").write_bytes(b"made-up bytes that are no gzip")
     with pytest.raises(Py4JJavaError, match="more.csv.gz"):
@@ -177,7 +314,7 @@ def test_replay_repairs_quoted_amounts_only(site):
     )
     untouched, bronze = site.files_of(2), site.lake.bronze.declaring(REPLAYED)
     for _ in range(2):
-        assert replay_quarantine(site.quarantine, bronze) == {march(3)}
+        assert replay_quarantine(site.quarantine, site.lake) == {march(3)}
         assert rows_of(bronze.read(), "event_id", "value", "replayed") == bag(
             ("a", 1.0, None), ("b", 2.5, True)
         )

@@ -18,7 +18,19 @@ from eventstrata.streaming.attribution import ClickAttribution
 from eventstrata.streaming.lateness import LateRouter
 from eventstrata.streaming.runner import StreamingJob, stream_deliveries
 from eventstrata.streaming.sessions import SessionTracker
-from tests.builders import at, bag, data_files, event, frame, march, rows_of, write_lines
+from tests.builders import (
+    all_files,
+    at,
+    bag,
+    bronze_rows,
+    damage,
+    data_files,
+    event,
+    frame,
+    march,
+    rows_of,
+    write_lines,
+)
 
 
 class Feed:
@@ -65,10 +77,10 @@ def load_users(spark):
 
 
 def test_ingest_compares_versions_as_sent_and_reads_each_file_once(spark, feed):
-    bronze, quarantine = Lake(spark, feed.root).bronze, quarantine_table(spark, f"{feed.root}/q")
+    lake, quarantine = Lake(spark, feed.root), quarantine_table(spark, f"{feed.root}/q")
 
     def job(records):
-        return layers.ingest_stream(records, bronze, quarantine, feed.checkpoint)
+        return layers.ingest_stream(records, lake, quarantine, feed.checkpoint)
 
     first = [event("a", at(1), None), event("b", at(1), kind="click"), event("moved", at(2))]
     feed.lines(job, "first.jsonl", *first, "junk", "junk")
@@ -76,7 +88,7 @@ def test_ingest_compares_versions_as_sent_and_reads_each_file_once(spark, feed):
     second = [event("a", at(1), -1.0), event("b", at(1), kind="VIEW"), event("moved", at(3))]
     feed.lines(job, "second.jsonl", *second)
 
-    assert rows_of(bronze.read(), "event_id", "event_type", "value", "event_date") == bag(
+    assert rows_of(lake.bronze.read(), "event_id", "event_type", "value", "event_date") == bag(
         ("a", "VIEW", -1.0, march(1)),
         ("b", "CLICK", 1.0, march(1)),
         ("moved", "VIEW", 1.0, march(3)),
@@ -84,15 +96,35 @@ def test_ingest_compares_versions_as_sent_and_reads_each_file_once(spark, feed):
     assert rows_of(quarantine.read(), "corrupt_record", "file_name") == {("junk", "first.jsonl"): 2}
 
 
+@pytest.mark.parametrize("from_lines", [False, True])
+def test_upserts_find_inherited_events_and_read_no_other_date(spark, feed, load_users, from_lines):
+    lake, quarantine = Lake(spark, feed.root), quarantine_table(spark, f"{feed.root}/q")
+    lake.bronze.replace(bronze_rows(spark, event("moves", at(1)), event("stays", at(2))))
+
+    def deliver(row):
+        if from_lines:
+            records = parse_lines(stream_lines(spark, write_lines(feed.inbox / row[0], row)))
+            layers.ingest_stream(records, lake, quarantine, feed.checkpoint).drain()
+        else:
+            feed.put(row)
+            layers.gold_stream(feed.stream(), load_users, lake, feed.checkpoint).drain()
+
+    deliver(event("new", at(3)))
+    for day in (2, 3):
+        damage(lake.bronze.folder(march(day)))
+    deliver(event("moves", at(4)))
+    assert lake.bronze.dates() == {march(2), march(3), march(4)}
+
+
 def test_a_micro_batch_leaves_no_working_tables(spark, feed, load_users):
-    lake, before = Lake(spark, feed.root), data_files(shared_folder(spark))
+    lake, before = Lake(spark, feed.root), all_files(shared_folder(spark))
 
     def job(events):
         return layers.gold_stream(events, load_users, lake, feed.checkpoint)
 
     feed.events(job, event("a", at(2)))
     assert lake.gold().count() == 1
-    assert data_files(shared_folder(spark)) == before
+    assert all_files(shared_folder(spark)) <= before
 
 
 def test_version_log_only_appends_and_passes_each_version_once(spark, feed, load_users):
@@ -129,6 +161,8 @@ def test_gold_loses_a_moved_event_despite_a_stop_after_bronze(spark, feed, load_
         (march(3), "DE", 1, 1.0, 0, 1, None), (march(5), "FR", 1, 1.0, 0, 1, None)
     )
     assert data_files(lake.country_daily.folder(march(5))) == unaffected
+    for table in (lake.bronze, lake.country_daily, lake.days_to_purchase):
+        assert march(2) not in table.dates()
 
 
 def test_quality_alert_needs_more_than_three_percent(spark, feed):
@@ -202,8 +236,18 @@ def test_late_event_joins_two_sessions_across_midnight(spark, feed):
     assert rows_of(tracker.sessions(), *columns) == bag((at(1, "23:20"), at(2, "00:20"), 4, 2))
 
 
+def test_stored_sessions_are_rewritten_only_when_the_log_is_full(spark, feed):
+    tracker, stored = SessionTracker(spark, feed.root, fold_every=2), set()
+    for number in range(5):
+        for _ in range(2):
+            tracker.absorb(bronze_rows(spark, event("a", at(1, f"12:{number}0"))), number)
+        assert rows_of(tracker.sessions(), "event_count") == bag((number + 1,))
+        before, stored = stored, data_files(tracker.table.path)
+        assert (stored != before) == (number % 2 == 1)
+
+
 def test_sessions_count_once_when_only_some_dates_were_written(spark, feed, monkeypatch):
-    tracker, replace_dates = SessionTracker(spark, feed.root), DatedTable.replace
+    tracker, replace_dates = SessionTracker(spark, feed.root, fold_every=1), DatedTable.replace
 
     def replace_one_date(table, rows):
         replace_dates(table, rows.where(rows.event_date == march(1)))
@@ -225,8 +269,17 @@ def test_click_that_arrives_later_is_credited_across_midnight(spark, feed):
         event("too-late", at(2, "00:10:00.000001"), kind="purchase"),
     ]
     feed.events(attribution.job, *purchases, *purchases)
-    assert rows_of(attribution.credits.read(), "click_id") == {(None,): 2}
+    assert rows_of(attribution.credits(), "click_id") == {(None,): 2}
     feed.events(attribution.job, *(event(name, at(1, "23:40"), kind="click") for name in "ab"))
-    assert rows_of(attribution.credits.read(), "purchase_id", "click_id") == bag(
+    assert rows_of(attribution.credits(), "purchase_id", "click_id") == bag(
         ("in-time", "b"), ("too-late", None)
     )
+
+
+def test_only_changed_credits_are_written(spark, feed):
+    attribution = ClickAttribution(spark, feed.root)
+    purchases = (event(user, at(2), user=user, kind="purchase") for user in "uvw")
+    attribution.absorb(bronze_rows(spark, *purchases))
+    attribution.absorb(bronze_rows(spark, event("click", at(2), kind="click")))
+    written = spark.read.parquet(f"{feed.root}/credits")
+    assert rows_of(written, "user_id") == {("u",): 2, ("v",): 1, ("w",): 1}
