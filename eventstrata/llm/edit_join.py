@@ -62,25 +62,27 @@ def _entries(strings: DataFrame, max_edits: int) -> DataFrame:
     edits after it can account for.
     """
     segments = max_edits + 1
-
-    def key(shorter_by: int, segment: int, shift: int) -> Column:
-        length = F.col("length") - shorter_by
-        start, end = (F.floor(length * n / segments).cast("int") for n in (segment, segment + 1))
-        return F.xxhash64(length, F.lit(segment), F.substr("line", start + shift + 1, end - start))
-
-    own = [key(0, segment, 0) for segment in range(segments)]
-    probes = [
-        key(shorter_by, segment, shift)
+    probes = (
+        {"shorter_by": shorter_by, "segment": segment, "shift": shift}
         for shorter_by in range(max_edits + 1)
         for segment in range(segments)
         for shift in range(-segment, segment + 1)
-        if abs(shift - shorter_by) <= max_edits - segment and (shorter_by or shift)
-    ]
-    return (
-        strings.withColumn("length", F.length("line").cast("long"))
-        .select("id", F.array(*own, *probes).alias("keys"))
-        .select("id", F.posexplode("keys").alias("number", "key"))
-        .select("id", "key", (F.col("number") < segments).alias("is_segment"))
+        if abs(shift - shorter_by) <= max_edits - segment
+    )
+    probes = constants(probes, "struct<shorter_by: int, segment: int, shift: int>")
+
+    # With four bytes to each character, a substring is found without walking up to it.
+    encoded = strings.select("id", F.encode("line", "UTF-32").alias("utf_32"))
+    length = F.shiftright(F.length("utf_32"), 2).cast("long") - F.col("shorter_by")
+    start, end = (
+        F.call_function("div", length * (F.col("segment") + n), F.lit(segments)).cast("int")
+        for n in (0, 1)
+    )
+    piece = F.substr("utf_32", 4 * (start + F.col("shift")) + 1, 4 * (end - start))
+    return encoded.select("*", F.inline(probes)).select(
+        "id",
+        F.xxhash64(length, "segment", piece).alias("key"),
+        ((F.col("shorter_by") == 0) & (F.col("shift") == 0)).alias("is_segment"),
     )
 
 
