@@ -23,9 +23,9 @@ def bounded_distance(one: Column, other: Column, max_edits: int) -> Column:
             middles = (F.left(text, F.length(text) - shared) for text in (left, right))
             return let(lambda *both: _banded(*both, max_edits), *map(characters, middles))
 
-        return let(of_middles, _shared_length(left, right, F.right))
+        return let(of_middles, shared_length(left, right, F.right))
 
-    distance = let(without_head, one, other, _shared_length(one, other, F.left))
+    distance = let(without_head, one, other, shared_length(one, other, F.left))
     is_hopeless = F.abs(F.length(one) - F.length(other)) > max_edits
     return F.when(is_hopeless, max_edits + 1).otherwise(distance)
 
@@ -35,7 +35,7 @@ def characters(text: Column) -> Column:
     return F.when(text == "", F.array()).otherwise(F.split(text, ""))
 
 
-def _shared_length(one: Column, other: Column, end: Callable[[Column, Column], Column]) -> Column:
+def shared_length(one: Column, other: Column, end: Callable[[Column, Column], Column]) -> Column:
     """How many characters two texts share at one `end`, by binary search."""
     shorter = F.least(F.length(one), F.length(other))
 

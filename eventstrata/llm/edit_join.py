@@ -4,15 +4,13 @@ Cut a string into one segment more than edits are allowed. A string within that
 one of the segments unchanged, near its place, and the two lengths tell how near.
 """
 
-import random
-from itertools import combinations_with_replacement
-
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from eventstrata.llm.edit_distance import bounded_distance, characters
+from eventstrata.llm.edit_distance import bounded_distance
 from eventstrata.llm.expressions import constants
 from eventstrata.llm.joins import screened
+from eventstrata.llm.string_families import family_candidates
 from eventstrata.runtime import materialise
 
 # Buckets that a sample shows to be this large are marked without being brought together.
@@ -20,24 +18,23 @@ _GIANT_BUCKET = 100_000
 _MAX_GIANT_BUCKETS = 10_000
 _SAMPLED_PER_GIANT = 100
 
-_CHARACTER_CLASSES = 13
-_MODULUS = 1 << 61
-
 
 def similar_pairs(strings: DataFrame, max_edits: int, bucket_capacity: int = 32) -> DataFrame:
-    """Each pair of `strings` within `max_edits` once: both rows, `one` and `other`, and `distance`.
+    """Pairs of `strings` within `max_edits`: both rows, as `one` and `other`, and their `distance`.
+
+    `strings` should be stored, and has a unique long `id`, a unique `line` and a unique `place` by
+    which it is ordered. Every string that has an earlier one within the distance is paired with at
+    least one such. Only ids and hashes are shuffled to find candidates.
 
-    `strings` should be stored, and has a unique long `id` and a unique `line`. Only ids and hashes
-    are shuffled to find candidates. A segment that more than `bucket_capacity` strings share, as
-    the variants of a template do, pairs none of them; they are paired by their characters instead,
-    which loses no pair either.
+    A segment that more than `bucket_capacity` strings share pairs none of them. They are matched
+    as `string_families` describes, which is as exact but doesn't grow with the square of a family.
     """
     buckets = materialise(_shared_buckets(strings, max_edits, bucket_capacity), "buckets")
     candidates = _pairs_in_buckets(buckets.where(~F.col("is_crowded")))
     crowded = buckets.where("is_crowded").select("id").distinct()
     if not crowded.isEmpty():
-        by_characters = _pairs_by_characters(_among(strings, crowded), max_edits)
-        candidates = candidates.unionByName(by_characters)
+        in_families = family_candidates(_among(strings, crowded), max_edits, bucket_capacity)
+        candidates = candidates.unionByName(in_families)
     candidates = materialise(candidates.distinct(), "candidates")
 
     ids = candidates.select(F.explode(F.array("one_id", "other_id")).alias("id")).distinct()
@@ -116,43 +113,3 @@ def _pairs_in_buckets(buckets: DataFrame) -> DataFrame:
     return hits.select(
         F.least("id", "found").alias("one_id"), F.greatest("id", "found").alias("other_id")
     )
-
-
-def _pairs_by_characters(strings: DataFrame, max_edits: int) -> DataFrame:
-    """The pairs that hold the same characters once each has given up at most `max_edits`.
-
-    A string's bag of characters is hashed as a sum of weights, so giving one up is a subtraction.
-    The two sides give up different characters, which makes a pair meet only once.
-    """
-    draw = random.Random(0)
-    weights = [draw.randrange(_MODULUS) for _ in range(_CHARACTER_CLASSES)]
-    losses = [
-        given_up
-        for count in range(max_edits + 1)
-        for given_up in combinations_with_replacement(range(_CHARACTER_CLASSES), count)
-    ]
-    lost_weights = constants((sum(weights[n] for n in loss) % _MODULUS for loss in losses), "long")
-    lost_classes = constants((sum(1 << n for n in set(loss)) for loss in losses), "int")
-
-    def add(bag: Column, character: Column) -> Column:
-        weight = F.get(constants(weights, "long"), F.ascii(character) % _CHARACTER_CLASSES)
-        return (bag + weight) % _MODULUS
-
-    bag = F.aggregate(characters(F.col("line")), F.lit(0).cast("long"), add)
-    rests = (
-        strings.select("id", bag.alias("bag"))
-        .repartition("id")
-        .select("id", "bag", F.posexplode(lost_weights).alias("loss", "weight"))
-        .select(
-            "id",
-            F.pmod(F.col("bag") - F.col("weight"), F.lit(_MODULUS)),
-            F.get(lost_classes, "loss"),
-        )
-    )
-    return (
-        rests.toDF("one_id", "rest", "one_lost")
-        .join(rests.toDF("other_id", "rest", "other_lost").hint("merge"), "rest")
-        .where(F.col("one_id") < F.col("other_id"))
-        .where(F.col("one_lost").bitwiseAND(F.col("other_lost")) == 0)
-        .select("one_id", "other_id")
-    )

@@ -6,7 +6,7 @@ from itertools import combinations
 import pytest
 from pyspark.sql import functions as F
 
-from eventstrata.llm import edit_join
+from eventstrata.llm import edit_join, string_families
 from eventstrata.llm.edit_distance import bounded_distance
 from eventstrata.llm.line_dedup import dedup_lines
 from tests.llm.corpora import ODD_TEXTS, by_id, corpus, edited, numbered, prose
@@ -39,6 +39,11 @@ def brute_force(texts):
     return expected
 
 
+def in_order(spark, lines):
+    strings = spark.createDataFrame(enumerate(lines), "id long, line string")
+    return strings.withColumn("place", F.col("id"))
+
+
 def variants(draw, families, members):
     originals = [prose(draw, draw.randint(1, 7)) for _ in range(families)]
     return [edited(draw, line, draw.randint(0, 4)) for line in originals for _ in range(members)]
@@ -59,12 +64,12 @@ def test_bounded_distance(spark, max_edits):
 @pytest.mark.parametrize(
     "max_edits, capacity, giant", [(1, 999, 999), (2, 999, 999), (2, 3, 999), (3, 8, 4)]
 )
-def test_join_finds_all_pairs_on_every_route(spark, monkeypatch, max_edits, capacity, giant):
+def test_segments_and_characters_find_all_pairs(spark, monkeypatch, max_edits, capacity, giant):
     monkeypatch.setattr(edit_join, "_GIANT_BUCKET", giant)
     monkeypatch.setattr(edit_join, "_SAMPLED_PER_GIANT", giant // 2)
+    monkeypatch.setattr(string_families, "_PAIR_COST", 0)
     lines = sorted({*variants(random.Random(max_edits), 8, 20), "", "a", "ab", "ba"})
-    strings = spark.createDataFrame(enumerate(lines), "id long, line string")
-    pairs = edit_join.similar_pairs(strings, max_edits, capacity)
+    pairs = edit_join.similar_pairs(in_order(spark, lines), max_edits, capacity)
     assert sorted(map(tuple, pairs.select("one.line", "other.line", "distance").collect())) == [
         (one, other, levenshtein(one, other))
         for one, other in combinations(lines, 2)
@@ -72,6 +77,30 @@ def test_join_finds_all_pairs_on_every_route(spark, monkeypatch, max_edits, capa
     ]
 
 
+@pytest.mark.parametrize("max_edits, capacity, pair_cost", [(2, 1, 999), (2, 3, 8), (3, 1, 9999)])
+def test_deletions_find_an_earlier_string_wherever_there_is_one(
+    spark, monkeypatch, max_edits, capacity, pair_cost
+):
+    monkeypatch.setattr(string_families, "_PAIR_COST", pair_cost)
+    draw = random.Random(capacity)
+    codes = ["".join(draw.choices("abcé\U0001f600", k=draw.randint(0, 11))) for _ in range(90)]
+    codes += [edited(draw, code, draw.randint(1, 4), "aab") for code in codes]
+    lines = list(dict.fromkeys(f"Made-up a{code}a code" for code in codes))
+    pairs = edit_join.similar_pairs(in_order(spark, lines), max_edits, capacity)
+    assert {row.line for row in pairs.select("other.line").collect()} == {
+        later for earlier, later in combinations(lines, 2) if is_close(earlier, later, max_edits)
+    }
+
+
+def test_a_template_with_a_counter_gives_few_pairs_for_each_line(spark):
+    lines = [f"All rights reserved. This is page {n:04} of the made-up site" for n in range(3000)]
+    pairs = edit_join.similar_pairs(in_order(spark, lines), 2)
+    count, later = pairs.agg(F.count("*"), F.count_distinct("other.id")).first()
+    # Each line lies within two edits of more than 300 others.
+    assert later == len(lines) - 1
+    assert count < 10 * len(lines)
+
+
 def test_worked_example(spark):
     texts = {
         2: "Subscribe to our newsletter!\n\nSecond page\nPage 2",
