@@ -52,6 +52,6 @@ def lower_ascii(text: Column) -> Column:
     return F.when(is_ascii, F.lower(text)).otherwise(by_letter)
 
 
-def words(text: Column, pattern: str) -> Column:
-    """The matches of `pattern` in `text`, after A-Z are lower-cased."""
-    return F.regexp_extract_all(lower_ascii(text), F.lit(pattern), 0)
+def words(text: Column, separator: str) -> Column:
+    """What lies between the matches of `separator` in `text`, after A-Z are lower-cased."""
+    return F.array_remove(F.split(lower_ascii(text), separator), "")

@@ -10,7 +10,8 @@ from eventstrata.llm.corpus import texts, words
 from eventstrata.llm.joins import join_for, screened
 from eventstrata.runtime import materialise
 
-WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
+# All of ASCII but digits and lower-case letters.
+_SEPARATOR = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 
 _POSTINGS = "term string, doc_id long, position int"
 
@@ -20,7 +21,7 @@ _END = ""
 
 def terms(text: Column) -> Column:
     """The words of `text` as the index holds them."""
-    return words(text, WORD)
+    return words(text, _SEPARATOR)
 
 
 @dataclass(frozen=True)

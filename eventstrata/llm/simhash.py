@@ -17,7 +17,7 @@ from eventstrata.operators.identity import components
 from eventstrata.operators.skew import lookup
 from eventstrata.runtime import materialise
 
-WORD = r"[^\x20\x09-\x0D]+"
+_SEPARATOR = r"[\x20\x09-\x0D]+"
 
 
 def near_duplicates(
@@ -36,9 +36,11 @@ def near_duplicates(
         prints = materialise(fingerprints(documents, shingle_words), "fingerprints")
         points = prints.groupBy("fingerprint").agg(F.min("doc_id").alias("point"))
         roots = components(links(points, max_distance)).toDF("point", "root")
-        members = lookup(prints, points.join(roots, "point", "left"), "fingerprint")
         component = F.coalesce("root", "point").alias("component_id")
-        return keep(members.select("doc_id", "fingerprint", component), "components")
+        groups = points.join(roots, "point", "left").select("fingerprint", component)
+        # With both sides read from storage, Spark is free to split a large group's partition.
+        members = lookup(prints, materialise(groups, "groups"), "fingerprint")
+        return keep(members, "components")
 
 
 def fingerprints(documents: DataFrame, shingle_words: int = 3) -> DataFrame:
@@ -51,7 +53,7 @@ def fingerprints(documents: DataFrame, shingle_words: int = 3) -> DataFrame:
     shingle = F.concat_ws(" ", *(F.get("words", F.col("start") + n) for n in range(shingle_words)))
     hashes = (
         texts(documents)
-        .select("doc_id", words(F.col("text"), WORD).alias("words"))
+        .select("doc_id", words(F.col("text"), _SEPARATOR).alias("words"))
         .withColumn("start", F.explode_outer(starts))
         .select("doc_id", F.when(count > 0, F.xxhash64(shingle)).otherwise(0).alias("hash"))
     )
