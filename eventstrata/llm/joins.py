@@ -1,8 +1,8 @@
-"""Joins that spare a very large side its shuffle, or keep that shuffle even."""
+"""Joins and groupings that spare a very large table its shuffle, or keep that shuffle even."""
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 # A screen has at most SCREEN_BITS / 64 rows of two longs, however many keys it stands for.
@@ -13,6 +13,12 @@ _ROW_BYTES = 64
 _SALTS = 32
 
 
+def grouped_in_turn(rows: DataFrame, number: str) -> GroupedData:
+    """Group by a consecutive int `number`. Hashing would give some tasks many times their share."""
+    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return rows.repartitionById(tasks, number).groupBy(number)
+
+
 def screened(rows: DataFrame, keys: DataFrame, key: str) -> DataFrame:
     """At least those `rows` whose `key` occurs in `keys`; most others are dropped as they are read.
 

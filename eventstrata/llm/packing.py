@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from eventstrata.llm.arrays import binary_column, offsets_of, ranges
 from eventstrata.llm.bm25 import Bm25Index
 from eventstrata.llm.corpus import texts
+from eventstrata.llm.joins import grouped_in_turn
 from eventstrata.llm.tokens import Encoder, cut_words
 
 _PIECES = (
@@ -73,8 +74,8 @@ def pack(
             }
         )
 
-    sharded = corpus.withColumn("shard", F.pmod(F.xxhash64("doc_id"), F.lit(shards)))
-    return sharded.groupBy("shard").applyInArrow(pack_shard, _PIECES)
+    sharded = corpus.withColumn("shard", F.pmod(F.xxhash64("doc_id"), F.lit(shards)).cast("int"))
+    return grouped_in_turn(sharded, "shard").applyInArrow(pack_shard, _PIECES)
 
 
 def _sequences(
