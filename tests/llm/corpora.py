@@ -65,6 +65,12 @@ def corpus(spark: SparkSession, texts: Mapping[int, str | None]) -> DataFrame:
     return spark.createDataFrame(list(texts.items()), "doc_id long, text string")
 
 
+def stored_texts(folder: Path) -> dict[int, str | None]:
+    """The documents of a dataset folder."""
+    table = pq.read_table(folder / "documents.parquet").to_pydict()
+    return dict(zip(table["doc_id"], table["text"]))
+
+
 def with_clashing_columns(rows: DataFrame) -> DataFrame:
     further = {name: F.lit(name) for name in CLASHING if name not in rows.columns}
     return rows.withColumns(further | {"a.map": F.create_map(F.lit("key"), F.lit(1))})

@@ -2,6 +2,7 @@
 
 import math
 import random
+import zlib
 from collections import Counter, defaultdict
 
 import numpy as np
@@ -10,8 +11,10 @@ import pytest
 
 from eventstrata.llm.bm25 import Bm25Index
 from eventstrata.llm.packing import pack
+from eventstrata.llm.queries import retrieval_packing
 from eventstrata.llm.tokens import Encoder, cut_words, tokenizer_file
-from tests.llm.corpora import ODD_TEXTS, corpus, numbered, plain_ids, prose
+from tests.builders import physical_plan
+from tests.llm.corpora import ODD_TEXTS, corpus, numbered, plain_ids, prose, stored_texts
 
 VOCABULARY = "byte_bpe_50k.json"
 
@@ -53,6 +56,18 @@ def test_every_id_lies_in_one_piece(spark, encoder):
     assert sorted(again) == sorted(pieces)
 
 
+def test_query(spark, data_root):
+    folder = data_root / "sf0.001"
+    expected = plain_ids(stored_texts(folder), VOCABULARY, 0)
+    pieces = retrieval_packing(spark, str(folder)).collect()
+    for piece in pieces:
+        ids = expected[piece.doc_id][piece.start : piece.start + piece.length]
+        assert piece.ids_crc32 == zlib.crc32(np.array(ids, "<u4").tobytes())
+    total = sum(map(len, expected.values()))
+    assert sum(piece.length for piece in pieces) == total
+    assert total > 0.99 * 1024 * len(grouped(pieces, "sequence_id", "offset"))
+
+
 def test_sequences_keep_to_one_topic(spark, encoder):
     topics = ["cat dog cow hen pig", "red blue green pink grey", "one two six ten nine"]
     draw = random.Random(1)
@@ -63,6 +78,11 @@ def test_sequences_keep_to_one_topic(spark, encoder):
         assert len({piece.doc_id % 3 for piece in sequence}) == 1
 
 
+def test_texts_are_shuffled_to_their_shards_once(spark, encoder):
+    plan = physical_plan(pack(corpus(spark, {1: "a"}), encoder))
+    assert sum("Exchange" in line and "shard" in line for line in plan.splitlines()) == 1
+
+
 def test_only_empty_texts(spark, encoder):
     pieces = pack(corpus(spark, {2: None, 1: ""}), encoder).collect()
     assert sorted((piece.doc_id, piece.offset, piece.length) for piece in pieces) == [

@@ -1,13 +1,15 @@
 """Substring dedup against a dictionary of all windows."""
 
+import hashlib
 import random
 
 import numpy as np
 import pytest
 
+from eventstrata.llm.queries import repeated_substrings
 from eventstrata.llm.substring_dedup import dedup_substrings
 from eventstrata.llm.suffix_array import anchored_suffixes, multikey_quicksort
-from tests.llm.corpora import ODD_TEXTS, by_id, corpus, edited, numbered, prose
+from tests.llm.corpora import ODD_TEXTS, by_id, corpus, edited, numbered, prose, stored_texts
 
 
 def brute_force(texts, length):
@@ -72,6 +74,14 @@ def test_long_text_is_read_whole(spark):
     assert found[3][2] == b""
 
 
+def test_query(spark, data_root):
+    folder = data_root / "sf0.01"
+    assert sorted(map(tuple, repeated_substrings(spark, str(folder)).collect())) == [
+        (doc_id, size, size - len(kept), len(spans), hashlib.sha256(kept).hexdigest())
+        for doc_id, (size, spans, kept) in brute_force(stored_texts(folder), 50).items()
+    ]
+
+
 def test_every_window_has_exactly_one_anchor():
     data = np.frombuffer(random.Random(2).randbytes(400), np.uint8)
     suffixes = anchored_suffixes(data, np.array([0, 49, 49, 99, 400]), 50)

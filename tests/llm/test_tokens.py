@@ -5,7 +5,6 @@ import zlib
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.parquet as pq
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -15,7 +14,7 @@ from eventstrata.llm.grammar import Grammar, _sorted, compress
 from eventstrata.llm.queries import compressed_token_ids
 from eventstrata.llm.token_store import read_tokens, write_tokens
 from eventstrata.llm.tokens import Encoder, cut_words, tokenizer_file
-from tests.llm.corpora import ODD_TEXTS, by_id, corpus, numbered, plain_ids, prose
+from tests.llm.corpora import ODD_TEXTS, by_id, corpus, numbered, plain_ids, prose, stored_texts
 
 VOCABULARY = "word_bpe_49k.json"
 
@@ -94,6 +93,6 @@ def test_store_gives_back_all_or_some_documents(spark, tmp_path, as_if_large):
 
 
 def test_query(spark, data_root):
-    table = pq.read_table(data_root / "sf0.001" / "documents.parquet").to_pydict()
-    rows = by_id(compressed_token_ids(spark, str(data_root / "sf0.001")))
-    assert_round_trip(rows, dict(zip(table["doc_id"], table["text"])), zlib.crc32)
+    folder = data_root / "sf0.001"
+    rows = by_id(compressed_token_ids(spark, str(folder)))
+    assert_round_trip(rows, stored_texts(folder), zlib.crc32)
