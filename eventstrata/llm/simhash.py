@@ -8,10 +8,11 @@ allowed distance, and two points within that distance then share a cell.
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from eventstrata.llm.corpus import texts, words
+from eventstrata.llm.joins import screened
 from eventstrata.llm.workspace import scratch
 from eventstrata.operators.identity import components
 from eventstrata.operators.skew import lookup
@@ -81,8 +82,10 @@ def links(
     found = []
     while True:
         entries = _grid_entries(points, segment_bits, radius=(max_distance + 1) // 2)
-        entries = entries.withColumn("population", F.count("*").over(Window.partitionBy("cell")))
-        shared = materialise(entries.where(F.col("population") > 1), "cells")
+        populations = entries.groupBy("cell").agg(F.count("*").alias("population"))
+        populations = materialise(populations.where(F.col("population") > 1), "populations")
+        shared = screened(entries, populations, "cell").join(populations, "cell")
+        shared = materialise(shared, "cells")
         is_crowded = (F.col("population") > cell_capacity) & F.lit(segment_bits > 1)
         found.append(_close_pairs(shared.where(~is_crowded), segment_bits, max_distance))
         if shared.where(is_crowded).isEmpty():
