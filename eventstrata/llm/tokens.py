@@ -2,6 +2,7 @@
 
 import os
 from dataclasses import dataclass
+from itertools import batched, chain
 from pathlib import Path
 
 import numpy as np
@@ -14,6 +15,12 @@ from eventstrata.llm.arrays import binary_column, bytes_of
 _IDS = pa.list_(pa.uint32())
 _WORDS_PER_CALL = 4096
 
+# A text costs the tokenizer more than a word does. Words that hold no digit and have white space
+# only in front are therefore joined into texts, with a digit after each to tell them apart again.
+_JOINABLE = r"^[ \n]+[^\pN\pZ\pC]+$"
+_DIVIDER = " 7"
+_WORDS_PER_TEXT = 64
+
 
 def tokenizer_file(name: str, folder: str | None = None) -> Path:
     """The vocabulary file `name` in `folder`, by default the one that TOKENIZER_DIR names."""
@@ -68,7 +75,7 @@ class Encoder:
         self._tokenizer.no_padding()
         self._known = pa.table({"word": pa.array([], pa.string()), "ids": pa.array([], _IDS)})
         by_word, _ = self.encode(cut_words(pa.array([self._PROBE])))
-        if by_word[:-1].tolist() != self._tokenize(pa.array([self._PROBE]))[0].as_py():
+        if by_word[:-1].tolist() != self._tokenize([self._PROBE])[0]:
             raise ValueError(f"{path} does not encode the words of a text independently")
 
     def encode(self, words: Words) -> tuple[np.ndarray, np.ndarray]:
@@ -84,23 +91,39 @@ class Encoder:
         rows = np.full(len(distinct), -1)
         rows[places[seen]] = seen
         new = np.flatnonzero(rows < 0)
+        joinable = pc.match_substring_regex(distinct.take(new), _JOINABLE).to_numpy(False)
+        routes = {self._jointly: new[joinable], self._singly: new[~joinable]}
+        spelled = [
+            route(distinct.take(some[start : start + _WORDS_PER_CALL]).to_pylist())
+            for route, some in routes.items()
+            for start in range(0, len(some), _WORDS_PER_CALL)
+        ]
+        new = np.concatenate(list(routes.values()))
         rows[new] = len(self._known) + np.arange(len(new))
-        unseen = distinct.take(new)
-        added = pa.table({"word": unseen, "ids": self._tokenize(unseen)})
+        added = pa.table({"word": distinct.take(new), "ids": pa.chunked_array(spelled, _IDS)})
         known = pa.concat_tables([self._known, added]).combine_chunks()
         # Frequent words come early, so a full memory simply stops growing.
         if known.nbytes <= self._memory_bytes:
             self._known = known
         return known["ids"].take(rows).combine_chunks()
 
-    def _tokenize(self, words: pa.Array) -> pa.ChunkedArray:
+    def _jointly(self, words: list[str]) -> pa.Array:
+        texts = [_DIVIDER.join([*some, ""]) for some in batched(words, _WORDS_PER_TEXT)]
+        divider, *encoded = self._tokenize([_DIVIDER, *texts])
+        ids = np.fromiter(chain.from_iterable(encoded), np.uint32)
+        ends = np.flatnonzero(np.isin(ids, divider))
+        if len(divider) != 1 or len(ends) != len(words):
+            return self._singly(words)
+        offsets = np.append(0, ends - np.arange(len(ends))).astype(np.int32)
+        return pa.ListArray.from_arrays(offsets, np.delete(ids, ends))
+
+    def _singly(self, words: list[str]) -> pa.Array:
+        return pa.array(self._tokenize(words), _IDS)
+
+    def _tokenize(self, texts: list[str]) -> list[list[int]]:
         # Spark already runs a task on each core.
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         # This setting is lost when the tokenizer is sent to a worker.
         self._tokenizer.encode_special_tokens = True
-        chunks = []
-        for start in range(0, len(words), _WORDS_PER_CALL):
-            some = words.slice(start, _WORDS_PER_CALL).to_pylist()
-            encoded = self._tokenizer.encode_batch_fast(some, add_special_tokens=False)
-            chunks.append(pa.array([word.ids for word in encoded], _IDS))
-        return pa.chunked_array(chunks, _IDS)
+        encoded = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
+        return [text.ids for text in encoded]
