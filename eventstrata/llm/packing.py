@@ -12,6 +12,7 @@ from eventstrata.llm.bm25 import Bm25Index
 from eventstrata.llm.corpus import texts
 from eventstrata.llm.joins import grouped_in_turn
 from eventstrata.llm.tokens import Encoder, cut_words
+from eventstrata.llm.workspace import broadcast_with_code
 
 _PIECES = (
     "doc_id long, start long, length long, ids binary, doc_tokens long, "
@@ -51,7 +52,7 @@ def pack(
     corpus = texts(documents)
     total = corpus.agg(F.sum(F.octet_length("text").cast("long") + _DOCUMENT_BYTES)).first()[0]
     shards = (total or 0) // shard_bytes + 1
-    shared = documents.sparkSession.sparkContext.broadcast(encoder)
+    shared = broadcast_with_code(documents.sparkSession, encoder)
 
     def pack_shard(key: tuple[pa.Scalar, ...], shard: pa.Table) -> pa.Table:
         shard = shard.sort_by("doc_id")

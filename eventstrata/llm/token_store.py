@@ -16,6 +16,7 @@ from eventstrata.llm.arrays import binary_column, offsets_of, portions
 from eventstrata.llm.corpus import texts
 from eventstrata.llm.grammar import Grammar, compress
 from eventstrata.llm.tokens import Encoder, cut_words
+from eventstrata.llm.workspace import broadcast_with_code
 
 _SHARDS = (
     "part long, start_in_part long, n_tokens long, "
@@ -41,7 +42,7 @@ def write_tokens(
     without an id are left out, rows that share an id count once, further columns are ignored and
     an empty corpus gives a store without documents.
     """
-    shared = documents.sparkSession.sparkContext.broadcast(encoder)
+    shared = broadcast_with_code(documents.sparkSession, encoder)
 
     def shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         written = 0

@@ -1,10 +1,12 @@
-"""Working storage for operators whose intermediate data is as large as the corpus."""
+"""Working storage for corpus-sized intermediate data, and objects that all tasks share."""
 
+import pickle
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import copy_context
 from functools import partial
 
+from pyspark import Broadcast, cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 
 from eventstrata.runtime import materialise, setting, temporary_data
@@ -22,3 +24,13 @@ def scratch(spark: SparkSession) -> Iterator[Callable[[DataFrame, str], DataFram
     keep = partial(copy_context().run, materialise)
     with temporary_data(spark), setting(spark, _RELEASE_SHUFFLES, True):
         yield keep
+
+
+def broadcast_with_code(spark: SparkSession, value: object) -> Broadcast:
+    """Broadcast an object together with its class, where Spark would send only the class's name."""
+
+    class Parcel:
+        def __reduce__(self) -> tuple:
+            return pickle.loads, (cloudpickle.dumps(value),)
+
+    return spark.sparkContext.broadcast(Parcel())

@@ -1,6 +1,8 @@
 """The encoder against the tokenizer, and the token store by exact round trips."""
 
 import random
+import subprocess
+import sys
 import zlib
 
 import numpy as np
@@ -14,6 +16,7 @@ from eventstrata.llm.grammar import Grammar, _sorted, compress
 from eventstrata.llm.queries import compressed_token_ids
 from eventstrata.llm.token_store import read_tokens, write_tokens
 from eventstrata.llm.tokens import Encoder, cut_words, tokenizer_file
+from eventstrata.llm.workspace import broadcast_with_code
 from tests.llm.corpora import ODD_TEXTS, by_id, corpus, numbered, plain_ids, prose, stored_texts
 
 VOCABULARY = "word_bpe_49k.json"
@@ -41,6 +44,15 @@ def test_tokenizer_that_depends_on_the_whole_text_is_refused(tmp_path):
         Encoder(tmp_path / "prefixed.json", 0)
 
 
+def test_a_broadcast_encoder_loads_where_the_package_is_missing(spark, tmp_path):
+    shared = broadcast_with_code(spark, Encoder(tokenizer_file(VOCABULARY), 5))
+    program = f"""
+import pickle, sys
+sys.modules["eventstrata"] = None
+print(pickle.load(open({shared._path!r}, "rb")).end_id)"""
+    assert subprocess.check_output([sys.executable, "-c", program], cwd=tmp_path).strip() == b"5"
+
+
 @settings(deadline=None, database=None, derandomize=True)
 @given(st.lists(st.sampled_from([0, 1, 2, 70_000]), max_size=60), st.integers(1, 9), st.data())
 def test_any_range_of_a_grammar_expands_to_its_ids(motif, repeats, data):
