@@ -6,6 +6,7 @@ from typing import Self
 import numpy as np
 
 _MAX_STEPS = 50
+_BLOCK_ROWS = 1024
 
 
 def sigmoid(margins: np.ndarray) -> np.ndarray:
@@ -22,7 +23,8 @@ class Logistic:
 
     def margins(self, features: np.ndarray) -> np.ndarray:
         """The log odds of each row."""
-        return features @ self.weights + self.bias
+        # Unlike a matrix product, this makes no copy of the features in double precision.
+        return np.einsum("ij,j->i", features, self.weights) + self.bias
 
     @classmethod
     def fit(
@@ -38,20 +40,28 @@ class Logistic:
         The `ridge` draws the weights to `expected_weight` and the bias to 0, which is also the
         result when there are no rows.
         """
-        design = np.column_stack([features, np.ones(len(features))])
         prior = np.append(np.full(features.shape[1], expected_weight), 0.0)
 
+        def margins_of(tried: np.ndarray) -> np.ndarray:
+            return cls(tried[:-1], tried[-1]).margins(features)
+
         def loss(tried: np.ndarray) -> float:
-            margins = design @ tried
+            margins = margins_of(tried)
             misfit = np.sum(counts * (np.logaddexp(0, margins) - targets * margins))
             return misfit + ridge / 2 * np.sum((tried - prior) ** 2)
 
         fitted = prior
         for _ in range(_MAX_STEPS):
-            chances = sigmoid(design @ fitted)
-            slope = design.T @ (counts * (chances - targets)) + ridge * (fitted - prior)
-            scaled = design * np.sqrt(counts * chances * (1 - chances))[:, None]
-            step = np.linalg.solve(scaled.T @ scaled + ridge * np.eye(len(prior)), slope)
+            chances = sigmoid(margins_of(fitted))
+            errors, spreads = counts * (chances - targets), counts * chances * (1 - chances)
+            slope, curvature = ridge * (fitted - prior), ridge * np.eye(len(prior))
+            for start in range(0, len(features), _BLOCK_ROWS):
+                rows = slice(start, start + _BLOCK_ROWS)
+                block = np.column_stack([features[rows], np.ones_like(errors[rows])])
+                slope += errors[rows] @ block
+                block *= np.sqrt(spreads[rows, None])
+                curvature += block.T @ block
+            step = np.linalg.solve(curvature, slope)
             if slope @ step < 1e-4 * (1 + loss(fitted)):
                 break
             while loss(fitted - step) > loss(fitted):
