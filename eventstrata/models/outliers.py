@@ -33,6 +33,9 @@ TRAITS = (
 
 # About three times the distance of a typical account; ordinary traits have heavy tails too.
 FLAG_FROM = 10.0
+
+# A repeated fit leaves out the doubtful accounts too: those beyond this distance.
+FITTED_UP_TO = 6.0
 REFITS = 2
 
 # The distance between the quartiles of a normal distribution, in standard deviations.
@@ -60,7 +63,7 @@ def score_accounts(bronze: DataFrame) -> DataFrame:
     covariance = np.diag(((high - low) / _QUARTILE_SPREAD) ** 2)
     for _ in range(REFITS):
         scored = accounts.withColumn("score", _distance(centre, covariance + floor))
-        limit = max([FLAG_FROM, *scored.approxQuantile("score", [0.5], 0.001)])
+        limit = max([FITTED_UP_TO, *scored.approxQuantile("score", [0.5], 0.001)])
         centre, covariance = _moments(scored.where(F.col("score") <= limit))
 
     spreads = np.sqrt((covariance + floor).diagonal())
