@@ -10,7 +10,13 @@ from eventstrata.runtime import materialise
 
 
 def with_rank(rows: DataFrame, score: str) -> DataFrame:
-    """Put `rank` first: one more than the number of rows with a greater `score`, which isn't null.
+    """Put `rank` first: one more than the number of rows with a greater, non-null `score`."""
+    ranks = ranked_scores(rows, score).drop("count")
+    return lookup(rows, ranks, score).select("rank", *rows.columns)
+
+
+def ranked_scores(rows: DataFrame, score: str) -> DataFrame:
+    """Each distinct `score` with the `count` of its rows and the `rank` that they share.
 
     The distinct scores are cut into even ranges. Each range is ranked in a task of its own and
     shifted by the rows of those above it, for which one count per range is collected.
@@ -22,5 +28,4 @@ def with_rank(rows: DataFrame, score: str) -> DataFrame:
     above = list(accumulate((sizes.get(n, 0) for n in range(max(sizes, default=0))), initial=0))
     from_the_top = Window.partitionBy("range").orderBy(F.desc(score))
     within = F.sum("count").over(from_the_top) - F.col("count")
-    ranks = ranged.select(score, (F.get(F.lit(above), "range") + within + 1).alias("rank"))
-    return lookup(rows, ranks, score).select("rank", *rows.columns)
+    return ranged.select(score, "count", (F.get(F.lit(above), "range") + within + 1).alias("rank"))
