@@ -47,7 +47,9 @@ def components(edges: DataFrame) -> DataFrame:
     """
     edges = materialise(edges.distinct(), "links")
     while not _are_stars(edges):
-        edges = materialise(_small_star(_large_star(edges)), "links")
+        # Each step reads its edges more than once, so they are stored in between.
+        for step in (_large_star, _small_star):
+            edges = materialise(step(edges), "links")
     return edges
 
 
