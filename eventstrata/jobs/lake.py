@@ -16,7 +16,7 @@ from eventstrata.operators.gold import (
     sql_metric,
 )
 from eventstrata.operators.merge import MERGE_ORDER, merge_by_date, resolve, supersedes
-from eventstrata.operators.skew import fits_broadcast
+from eventstrata.operators.sizes import fits_broadcast
 from eventstrata.runtime import checkpointed, empty_frame, side_by_side
 from eventstrata.schemas import BRONZE, COUNTRY_DAILY, DAYS_TO_PURCHASE, SILVER
 from eventstrata.sources import files

@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 
 from eventstrata.jobs.lake import Lake
 from eventstrata.operators.quarantine import line_digest, lines_naming
-from eventstrata.operators.skew import fits_broadcast, lookup
+from eventstrata.operators.sizes import fits_broadcast
+from eventstrata.operators.skew import lookup
 from eventstrata.runtime import materialise, side_by_side, temporary_data
 from eventstrata.sources.table import DatedTable, Dates, distinct_dates
 

@@ -10,7 +10,7 @@ from eventstrata.jobs.lake import Lake
 from eventstrata.operators.dedup import clean
 from eventstrata.operators.enrich import enrich_again, user_changes
 from eventstrata.operators.quarantine import repaired_events
-from eventstrata.operators.skew import fits_broadcast
+from eventstrata.operators.sizes import fits_broadcast
 from eventstrata.runtime import materialise
 from eventstrata.schemas import REPLAYED
 from eventstrata.sources.events import STANDARD_FORMAT, EventFormat

@@ -14,7 +14,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from eventstrata.operators.dedup import keep_greatest, ranking
-from eventstrata.operators.skew import crowded, filter_by, fits_broadcast, thinned
+from eventstrata.operators.sizes import fits_broadcast, is_small
+from eventstrata.operators.skew import crowded, filter_by, thinned
 from eventstrata.runtime import checkpointed, materialise
 from eventstrata.sources.table import DatedTable, Dates, by_date, distinct_dates
 
@@ -61,7 +62,7 @@ def merge_by_date(
     stored = table.read_evolved(dates)
     if not dates & history:
         table.replace(batch)
-    elif fits_broadcast(stored) or stored.count() < _SMALL_BATCH_RATIO * sum(sizes.values()):
+    elif is_small(stored) or stored.count() < _SMALL_BATCH_RATIO * sum(sizes.values()):
         table.replace(resolve(batch, stored), dates)
     else:
         table.replace(_resolve_small_batch(batch, stored), dates, grouped=True)
@@ -139,7 +140,7 @@ def _settle(rivals: DataFrame, contested: DataFrame, order: Order = MERGE_ORDER)
     new, stored = rivals.where("_is_new"), rivals.where(~F.col("_is_new"))
     arriving = winners.unionByName(filter_by(new, contested, "anti"))
     staying = filter_by(stored, contested, "anti")
-    if fits_broadcast(stored):
+    if is_small(stored):
         return by_date(staying.unionByName(arriving).drop("_is_new"))
     return staying.unionByName(by_date(arriving)).drop("_is_new")
 

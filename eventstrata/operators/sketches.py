@@ -10,7 +10,7 @@ from pyspark.sql.types import BinaryType, DateType
 from eventstrata.operators.engagement import user_days
 from eventstrata.operators.enrich import enrich, enrich_days
 from eventstrata.operators.gold import GRAIN
-from eventstrata.operators.skew import fits_broadcast
+from eventstrata.operators.sizes import fits_broadcast
 from eventstrata.runtime import checkpointed, setting
 from eventstrata.schemas import PURCHASE, schema_of
 from eventstrata.sources.table import DatedTable, distinct_dates, one_task_per_date

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from eventstrata.functions.dates import HOUR, time_bucket
 from eventstrata.functions.values import column_named
+from eventstrata.operators.sizes import fits_broadcast, is_small
 from eventstrata.runtime import materialise
 
 # Session setting: the number of rows from which a group is too large for one task.
@@ -26,15 +27,6 @@ _TIMELESS = -(1 << 62)
 _Join = Callable[[DataFrame, DataFrame], DataFrame]
 
 
-def fits_broadcast(rows: DataFrame) -> bool:
-    """Whether the size of `rows` is within the session's broadcast threshold.
-
-    Spark derives it from the sizes of the files read, and takes no filter to remove anything.
-    """
-    size = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    return size <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()
-
-
 def crowded(rows: DataFrame, *keys: str) -> Column | None:
     """A filter for the values of `keys` that have too many `rows` for one task; None without any.
 
@@ -78,9 +70,9 @@ def thinned(rows: DataFrame, keys: DataFrame) -> DataFrame:
     If the rows are many and the keys few, as with a micro-batch, the others are dropped as they
     are read. Otherwise that would itself take a shuffle, and all rows stay.
     """
-    if fits_broadcast(rows) or not fits_broadcast(keys):
+    if is_small(rows) or not fits_broadcast(keys := keys.distinct()):
         return rows
-    return filter_by(rows, keys.distinct(), "semi")
+    return filter_by(rows, keys, "semi")
 
 
 def with_slices(rows: DataFrame, key: str, order: Sequence[str]) -> DataFrame:
@@ -116,15 +108,17 @@ def _balanced(join: _Join, left: DataFrame, right: DataFrame, keys: Sequence[str
     if fits_broadcast(right):
         return join(left, F.broadcast(right))
     stays = crowded(left, *keys)
+    # Spark would itself broadcast a side that only looks small.
+    shuffled = right.hint("merge") if is_small(right) else right
     if stays is None:
-        return join(left, thinned(right, left.select(*keys)))
+        return join(left, thinned(shuffled, left.select(*keys)))
     in_place = join(left.where(stays), F.broadcast(right.where(stays)))
-    return join(left.where(~stays), right).unionByName(in_place)
+    return join(left.where(~stays), shuffled).unionByName(in_place)
 
 
 def _crowds(rows: DataFrame, keys: Sequence[str], part: Column) -> dict[int, bool]:
     """The hashes of the crowded keys, each with whether one `part` of it is crowded by itself."""
-    if fits_broadcast(rows):
+    if is_small(rows):
         return {}
     crowd = int(rows.sparkSession.conf.get(CROWDED_ROWS_SETTING, str(DEFAULT_CROWDED_ROWS)))
     fraction = min(1.0, _SAMPLED_ROWS_PER_CROWD / crowd)
