@@ -2,7 +2,7 @@
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, GroupedData
+from pyspark.sql import DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 
 # A screen has at most SCREEN_BITS / 64 rows of two longs, however many keys it stands for.
@@ -13,10 +13,14 @@ _ROW_BYTES = 64
 _SALTS = 32
 
 
+def shuffle_tasks(spark: SparkSession) -> int:
+    """The number of tasks over which the session spreads a shuffle."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def grouped_in_turn(rows: DataFrame, number: str) -> GroupedData:
     """Group by a consecutive int `number`. Hashing would give some tasks many times their share."""
-    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return rows.repartitionById(tasks, number).groupBy(number)
+    return rows.repartitionById(shuffle_tasks(rows.sparkSession), number).groupBy(number)
 
 
 def screened(rows: DataFrame, keys: DataFrame, key: str) -> DataFrame:

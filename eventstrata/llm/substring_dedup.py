@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from eventstrata.llm.arrays import binary_column, bytes_of, offsets_of, portions, ranges
 from eventstrata.llm.corpus import texts
+from eventstrata.llm.joins import grouped_in_turn, shuffle_tasks
 from eventstrata.llm.suffix_array import (
     LEAD,
     Suffixes,
@@ -25,11 +26,13 @@ from eventstrata.llm.suffix_array import (
     repeated_windows,
 )
 from eventstrata.llm.workspace import scratch
+from eventstrata.operators.ranks import ranked_scores
 from eventstrata.runtime import materialise
 
 # A wave's splitters are broadcast; a corpus that needs more gets more waves.
 MAX_SPLITTERS = 1 << 20
 
+_MIN_BUCKET_SUFFIXES = 1000
 _SAMPLES_PER_BUCKET = 32
 _SLICE_BYTES = 1 << 18
 
@@ -48,7 +51,8 @@ def dedup_substrings(
     the middle of a character. Repeats within one document stay.
 
     The suffixes and their contexts take almost four times the bytes of the corpus. They are sorted
-    in `waves`, each of which reads the corpus and needs its share of that space.
+    in `waves`, each of which reads the corpus and needs its share of that space. A bucket holds
+    about `bucket_suffixes`, or fewer if that would leave some tasks without one.
 
     A null text is empty, and a long one is read in slices. Rows without an id are left out, rows
     that share an id count once, further columns are ignored and an empty corpus gives no rows.
@@ -58,9 +62,12 @@ def dedup_substrings(
     spark = documents.sparkSession
     corpus = texts(documents).withColumn("text", F.col("text").cast("binary"))
     slices = _slices(corpus, length)
-    bucket_bytes = bucket_suffixes * (length - LEAD + 2) // 2
-    total = corpus.agg(F.sum(F.length("text"))).first()[0] or 0
-    waves = max(waves, total // (bucket_bytes * MAX_SPLITTERS) + 1)
+    bytes_per_suffix = (length - LEAD + 2) / 2
+    suffixes = int((corpus.agg(F.sum(F.length("text"))).first()[0] or 0) / bytes_per_suffix)
+    waves = max(waves, suffixes // (bucket_suffixes * MAX_SPLITTERS) + 1)
+    per_task = suffixes // (waves * shuffle_tasks(spark))
+    bucket_suffixes = min(bucket_suffixes, max(per_task, _MIN_BUCKET_SUFFIXES))
+    bucket_bytes = int(bucket_suffixes * bytes_per_suffix)
 
     def compare(bucket: pa.Table) -> pa.Table:
         return _compare(bucket, length)
@@ -71,7 +78,7 @@ def dedup_substrings(
             choose = partial(anchored_suffixes, length=length, wave=wave, waves=waves)
             splitters = _splitters(slices, choose, bucket_suffixes, bucket_bytes)
             deal = partial(_deal, choose, spark.sparkContext.broadcast(splitters), length)
-            buckets = slices.mapInArrow(deal, _SUFFIXES).groupBy("bucket")
+            buckets = grouped_in_turn(slices.mapInArrow(deal, _SUFFIXES), "bucket")
             findings.append(materialise(buckets.applyInArrow(compare, _FINDINGS), "findings"))
         spans = keep(_removed_spans(reduce(DataFrame.union, findings)), "removed-spans")
     return corpus.join(spans, "doc_id", "left").mapInArrow(_cut, _RESULT)
@@ -108,10 +115,19 @@ def _splitters(
 
     drawn = drawn.where(F.col("lot") < F.col("chance") * (1 << 32))
     leads = materialise(drawn.mapInArrow(sample, "lead binary"), "sample")
-    step = max(_SAMPLES_PER_BUCKET, leads.count() // MAX_SPLITTERS + 1)
-    ordered = leads.orderBy("lead").withColumn("number", F.monotonically_increasing_id())
-    picked = ordered.where(F.col("number") % step == 0).select("lead").toArrow()
-    return np.sort(bytes_of(picked["lead"])[0].view(f"S{LEAD}"))
+    return evenly_spaced(leads, max(_SAMPLES_PER_BUCKET, leads.count() // MAX_SPLITTERS + 1))
+
+
+def evenly_spaced(leads: DataFrame, step: int) -> np.ndarray:
+    """Every `step`th `lead`, counted from the greatest, in ascending order.
+
+    Equal leads are counted rather than sorted, so a frequent one fills no task. It is returned
+    once for each step that ends on it.
+    """
+    above = F.col("rank") - 1
+    times = F.floor((above % step + F.col("count")) / step).alias("times")
+    picked = ranked_scores(leads, "lead").select("lead", times).where("times > 0").toArrow()
+    return np.sort(bytes_of(picked["lead"])[0].view(f"S{LEAD}").repeat(picked["times"].to_numpy()))
 
 
 def _owners(offsets: np.ndarray, suffixes: Suffixes) -> np.ndarray:

@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 
 from eventstrata.llm.queries import repeated_substrings
-from eventstrata.llm.substring_dedup import dedup_substrings
+from eventstrata.llm.substring_dedup import dedup_substrings, evenly_spaced
 from eventstrata.llm.suffix_array import anchored_suffixes, multikey_quicksort
 from tests.llm.corpora import ODD_TEXTS, by_id, corpus, edited, numbered, prose, stored_texts
 
@@ -82,6 +82,17 @@ def test_query(spark, data_root):
     ]
 
 
+@pytest.mark.parametrize("partitions", [1, 13])
+def test_splitters_are_evenly_spaced_however_the_sample_is_partitioned(
+    spark, configure, partitions
+):
+    configure("spark.sql.shuffle.partitions", partitions)
+    configure("spark.sql.adaptive.coalescePartitions.enabled", False)
+    leads = [bytes([n]) * 16 for n in [*range(1, 256, 3), *45 * [130]]]
+    sample = spark.createDataFrame([(lead,) for lead in leads], "lead binary")
+    assert evenly_spaced(sample, 10).tolist() == sorted(sorted(leads, reverse=True)[9::10])
+
+
 def test_every_window_has_exactly_one_anchor():
     data = np.frombuffer(random.Random(2).randbytes(400), np.uint8)
     suffixes = anchored_suffixes(data, np.array([0, 49, 49, 99, 400]), 50)
