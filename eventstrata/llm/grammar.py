@@ -77,12 +77,19 @@ def compress(ids: np.ndarray, min_count: int = 4, min_gain: float = 0.02) -> Gra
     sequence = ids.astype(np.int64)
     left = right = np.empty(0, np.int64)
     spans = np.ones(terminals, np.int64)
+    is_open = np.ones(len(sequence), bool)
     while len(sequence) >= 2 * min_count:
-        places, counts = _replaceable(sequence, len(spans), min_count)
+        frequent, counts = _frequent(sequence, np.flatnonzero(is_open[:-1]), len(spans), min_count)
+        places, counts = _replaceable(frequent, counts, len(sequence), min_count)
         examples = places[offsets_of(counts)[:-1]]
         new_left, new_right = sequence[examples], sequence[examples + 1]
         sequence[places] = np.repeat(len(spans) + np.arange(len(counts)), counts)
-        sequence = np.delete(sequence, places + 1)
+        # A rare pair stays rare, so only the others and those with a new symbol are counted again.
+        is_open = np.zeros(len(sequence), bool)
+        is_open[frequent] = is_open[places - 1] = True
+        stays = np.ones(len(sequence), bool)
+        stays[places + 1] = False
+        sequence, is_open = sequence.compress(stays), is_open.compress(stays)
         left, right = np.append(left, new_left), np.append(right, new_right)
         spans = np.append(spans, spans[new_left] + spans[new_right])
         if len(places) <= min_gain * len(sequence):
@@ -90,38 +97,51 @@ def compress(ids: np.ndarray, min_count: int = 4, min_gain: float = 0.02) -> Gra
     return Grammar(terminals, left, right, spans[terminals:], sequence)
 
 
-def _replaceable(
-    sequence: np.ndarray, symbols: int, min_count: int
+def _frequent(
+    sequence: np.ndarray, places: np.ndarray, symbols: int, min_count: int
 ) -> tuple[np.ndarray, np.ndarray]:
-    """Places of pairs to replace, none overlapping and equal pairs together, and their counts."""
-    pairs = sequence[:-1] * symbols + sequence[1:]
-    ordered, order = _sorted(pairs, symbols * symbols)
-    starts, counts = runs(ordered)
+    """The `places` whose pair is frequent among them, by pair and place, and the pairs' counts."""
+    pairs = sequence[places] * symbols + sequence[1:][places]
+    pairs, places = _sorted(pairs, places, symbols * symbols)
+    ahead = pairs[min_count - 1 :]
+    recurs = pairs[: len(ahead)] == ahead
+    is_frequent = np.zeros(len(pairs), bool)
+    for step in range(min_count):
+        is_frequent[step : step + len(recurs)] |= recurs
+    return places.compress(is_frequent), runs(pairs.compress(is_frequent))[1]
+
 
+def _replaceable(
+    places: np.ndarray, counts: np.ndarray, size: int, min_count: int
+) -> tuple[np.ndarray, np.ndarray]:
+    """Of frequent pairs in a sequence of `size`, the places that overlap no better one, counted."""
     # Ties are broken alike everywhere, so that repeats parse alike, and in a scrambled order, so
     # that a row of equally frequent pairs has many winners.
-    ranks = np.where(counts >= min_count, counts << 32 | starts * 0x9E3779B1 & 0xFFFFFFFF, 0)
-    rank = np.zeros(len(pairs) + 2, np.int64)
-    own = rank[1:-1]
-    own[order] = np.repeat(ranks, counts)
+    numbers = np.arange(len(counts))
+    ranks = np.empty(len(counts), np.int32)
+    ranks[np.argsort(counts << 32 | numbers * 0x9E3779B1 & 0xFFFFFFFF)] = numbers + 1
+    own = np.repeat(ranks, counts)
     # In a run of one symbol only every other pair can be replaced.
-    repeats = np.flatnonzero(pairs[1:] == pairs[:-1]) + 1
+    repeats = np.flatnonzero((np.diff(places) == 1) & (own[1:] == own[:-1])) + 1
     firsts, lengths = runs(repeats - np.arange(len(repeats)))
     own[repeats[(repeats - np.repeat(repeats[firsts], lengths)) % 2 == 0]] = 0
 
-    wins = ((own > rank[:-2]) & (own > rank[2:]))[order]
-    won = np.add.reduceat(wins, starts, dtype=np.int64)
+    # No pair begins at the last place, which also stands in for the one before the first.
+    rank = np.zeros(size, np.int32)
+    rank[places] = own
+    wins = (own > rank[places - 1]) & (own > rank[1:][places])
+    won = np.add.reduceat(wins, offsets_of(counts)[:-1], dtype=np.int64)
     wins &= np.repeat(won >= min_count, counts)
-    return order[wins], won[won >= min_count]
+    return places.compress(wins), won[won >= min_count]
 
 
-def _sorted(keys: np.ndarray, bound: int) -> tuple[np.ndarray, np.ndarray]:
-    """`keys`, which are below `bound`, in order, and where each came from."""
-    bits = len(keys).bit_length()
+def _sorted(keys: np.ndarray, places: np.ndarray, bound: int) -> tuple[np.ndarray, np.ndarray]:
+    """`keys`, which are below `bound`, in order, and their `places`, which ascend among equals."""
+    bits = int(places.max(initial=0)).bit_length()
     if bound.bit_length() + bits > 63:
         order = np.argsort(keys, kind="stable")
-        return keys[order], order
+        return keys[order], places[order]
     # Sorting numbers that carry their place is several times faster than sorting indirectly.
-    packed = keys << bits | np.arange(len(keys))
+    packed = keys << bits | places
     packed.sort()
     return packed >> bits, packed & (1 << bits) - 1

@@ -76,8 +76,16 @@ def test_repetition_compresses():
 
 
 def test_keys_too_large_to_carry_their_place_sort_alike():
-    keys = np.random.default_rng(0).integers(0, 9, 100)
-    assert np.array_equal(_sorted(keys, 9), _sorted(keys, 1 << 62))
+    keys, places = np.random.default_rng(0).integers(0, 9, 100), np.arange(100) * 3
+    assert np.array_equal(_sorted(keys, places, 9), _sorted(keys, places, 1 << 62))
+
+
+def test_pairs_with_a_new_symbol_on_either_side_are_counted():
+    phrase = [1, 2, 3, 4]
+    ids = [*phrase, 5, *phrase, 6, 2, 3, 7, *phrase]
+    grammar = compress(np.array(ids), min_count=2, min_gain=0)
+    assert grammar.lengths.tolist() == [2, 3, 4]
+    assert grammar.sequence.tolist() == [10, 5, 10, 6, 8, 7, 10]
 
 
 def assert_round_trip(rows, texts, digest):
