@@ -2,7 +2,7 @@
 
 import os
 from dataclasses import dataclass
-from itertools import batched, chain
+from itertools import batched, chain, product
 from pathlib import Path
 
 import numpy as np
@@ -21,6 +21,11 @@ _JOINABLE = r"^[ \n]+[^\pN\pZ\pC]+$"
 _DIVIDER = " 7"
 _WORDS_PER_TEXT = 64
 
+# Most words are a space and Latin letters. The tokenizer takes longer to normalise and split such a
+# word than to encode it, although that only respells it character by character.
+_LETTERS = "".join(filter(str.isalpha, map(chr, [*range(0x80), *range(0xC0, 0x100)])))
+_PLAIN = f"^ [{_LETTERS}]+$"
+
 
 def tokenizer_file(name: str, folder: str | None = None) -> Path:
     """The vocabulary file `name` in `folder`, by default the one that TOKENIZER_DIR names."""
@@ -74,6 +79,7 @@ class Encoder:
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._known = pa.table({"word": pa.array([], pa.string()), "ids": pa.array([], _IDS)})
+        self._spellings = _spellings(self._tokenizer)
         by_word, _ = self.encode(cut_words(pa.array([self._PROBE])))
         if by_word[:-1].tolist() != self._tokenize([self._PROBE])[0]:
             raise ValueError(f"{path} does not encode the words of a text independently")
@@ -91,8 +97,14 @@ class Encoder:
         rows = np.full(len(distinct), -1)
         rows[places[seen]] = seen
         new = np.flatnonzero(rows < 0)
-        joinable = pc.match_substring_regex(distinct.take(new), _JOINABLE).to_numpy(False)
-        routes = {self._jointly: new[joinable], self._singly: new[~joinable]}
+        plain = _matching(distinct.take(new), _PLAIN) & bool(self._spellings)
+        others = new[~plain]
+        joinable = _matching(distinct.take(others), _JOINABLE)
+        routes = {
+            self._respelled: new[plain],
+            self._jointly: others[joinable],
+            self._singly: others[~joinable],
+        }
         spelled = [
             route(distinct.take(some[start : start + _WORDS_PER_CALL]).to_pylist())
             for route, some in routes.items()
@@ -107,6 +119,11 @@ class Encoder:
             self._known = known
         return known["ids"].take(rows).combine_chunks()
 
+    def _respelled(self, words: list[str]) -> pa.Array:
+        tokenize = self._tokenizer.model.tokenize
+        pieces = (tokenize(word.translate(self._spellings)) for word in words)
+        return pa.array([[token.id for token in tokens] for tokens in pieces], _IDS)
+
     def _jointly(self, words: list[str]) -> pa.Array:
         texts = [_DIVIDER.join([*some, ""]) for some in batched(words, _WORDS_PER_TEXT)]
         divider, *encoded = self._tokenize([_DIVIDER, *texts])
@@ -127,3 +144,23 @@ class Encoder:
         self._tokenizer.encode_special_tokens = True
         encoded = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
         return [text.ids for text in encoded]
+
+
+def _spellings(tokenizer: Tokenizer) -> dict[int, str]:
+    """How each character of a plain word reaches the model; empty if more happens to such words."""
+
+    def pieces(text: str) -> list[str]:
+        if tokenizer.normalizer is not None:
+            text = tokenizer.normalizer.normalize_str(text)
+        return [piece for piece, _ in tokenizer.pre_tokenizer.pre_tokenize_str(text)]
+
+    added = tokenizer.get_added_tokens_decoder().values()
+    if tokenizer.pre_tokenizer is None or not all(token.special for token in added):
+        return {}
+    table = {ord(character): "".join(pieces(character)) for character in f" {_LETTERS}"}
+    every_pair = " " + "".join(chain.from_iterable(product(_LETTERS, repeat=2)))
+    return table if pieces(every_pair) == [every_pair.translate(table)] else {}
+
+
+def _matching(words: pa.Array, pattern: str) -> np.ndarray:
+    return pc.match_substring_regex(words, pattern).to_numpy(False)

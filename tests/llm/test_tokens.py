@@ -10,7 +10,7 @@ import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
-from tokenizers import Tokenizer, pre_tokenizers
+from tokenizers import Regex, Tokenizer, pre_tokenizers
 
 from eventstrata.llm.grammar import Grammar, _sorted, compress
 from eventstrata.llm.queries import compressed_token_ids
@@ -36,6 +36,22 @@ def test_words_encode_like_whole_texts(name, memory_bytes):
         assert found == list(plain_ids(dict(enumerate(texts)), name, 7).values())
 
 
+@pytest.mark.parametrize("name", ["byte_bpe_50k.json", VOCABULARY])
+@pytest.mark.parametrize("change", ["none", "added word", "split at capitals"])
+def test_words_of_letters_encode_like_whole_texts(name, change, tmp_path):
+    tokenizer = Tokenizer.from_file(str(tokenizer_file(name)))
+    if change == "added word":
+        tokenizer.add_tokens(["heth"])
+    if change == "split at capitals":
+        capitals = pre_tokenizers.Split(Regex("(?<=[a-z])[A-Z]"), "merged_with_next")
+        tokenizer.pre_tokenizer = pre_tokenizers.Sequence([capitals, tokenizer.pre_tokenizer])
+    tokenizer.save(str(tmp_path / name))
+    latin = "".join(map(chr, range(0xC0, 0x100)))
+    text = "an iPhone " + "".join(random.Random(0).choices("the THE " * 9 + latin, k=20_000))
+    ids, _ = Encoder(tmp_path / name, 0).encode(cut_words(pa.array([f"{text} whether"])))
+    assert ids[:-1].tolist() == tokenizer.encode(f"{text} whether", add_special_tokens=False).ids
+
+
 def test_tokenizer_that_depends_on_the_whole_text_is_refused(tmp_path):
     tokenizer = Tokenizer.from_file(str(tokenizer_file("byte_bpe_50k.json")))
     tokenizer.pre_tokenizer = pre_tokenizers.ByteLevel(add_prefix_space=True)
