@@ -1,35 +1,62 @@
-"""The BM25 inverted index of one shard, in which whole documents are the queries."""
+"""A BM25 inverted index in shards, in which whole documents are the queries."""
 
+from collections.abc import Callable, Iterator
+from dataclasses import dataclass
 from string import punctuation, whitespace
+from typing import NamedTuple, Self
 
 import numpy as np
+import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from eventstrata.llm.arrays import offsets_of, ranges, runs
-from eventstrata.llm.tokens import Words
+from eventstrata.llm.joins import grouped_in_turn
+from eventstrata.llm.tokens import Words, cut_words
+from eventstrata.runtime import materialise
+
+# So many scores are added up at once, which keeps them in the processor's cache.
+_SCORES_AT_ONCE = 1 << 17
+
+# A term of so large a share of all pairs, and of a shard, is cheaper to score by matrix product.
+_DENSE_PAIRS, _DENSE_DOCUMENTS = 1 / 200, 1 / 32
+
+
+class Statistics(NamedTuple):
+    """A corpus's size, and for each `term` of one shard its `key` and its `holders` in all."""
+
+    documents: int
+    mean_length: float
+    terms: pa.Table
 
 
 class Bm25Index:
-    """Postings with Okapi BM25 weights. Terms are words in lower case without outer punctuation."""
+    """Postings with Okapi BM25 weights. Terms are words in lower case without outer punctuation.
+
+    Without `statistics`, the documents of `words` are the whole corpus.
+    """
 
-    def __init__(self, words: Words, k1: float = 1.2, b: float = 0.75):
+    def __init__(
+        self, words: Words, k1: float = 1.2, b: float = 0.75, statistics: Statistics | None = None
+    ):
         self._size = len(words.offsets) - 1
-        stems = pc.utf8_lower(pc.ascii_trim(words.distinct, whitespace + punctuation))
-        terms = pc.if_else(pc.equal(stems, ""), None, stems).dictionary_encode()
-        term = terms.indices.fill_null(-1).to_numpy().astype(np.int64)[words.codes]
-        document = np.repeat(np.arange(self._size), np.diff(words.offsets))
-
-        occurrences = np.sort((term << 32 | document)[term >= 0])
-        firsts, frequency = runs(occurrences)
-        term, document = occurrences[firsts] >> 32, occurrences[firsts] & 0xFFFFFFFF
+        names, term, document, frequency = _postings(words)
         length = np.bincount(document, frequency, self._size)
-        holders = np.bincount(term, minlength=len(terms.dictionary))
-        idf = np.log1p((self._size - holders + 0.5) / (holders + 0.5))
-        damping = k1 * (1 - b + b * length * self._size / max(len(occurrences), 1))
+        if statistics is None:
+            own = {"term": names, "key": np.arange(len(names)), "holders": np.bincount(term)}
+            statistics = Statistics(self._size, length.sum() / max(self._size, 1), pa.table(own))
 
         # A term of just one document can't lead to another.
-        is_shared = holders[term] > 1
-        term, document, frequency = term[is_shared], document[is_shared], frequency[is_shared]
+        shared = statistics.terms.filter(pc.greater(statistics.terms["holders"], 1)).sort_by("key")
+        self._keys, holders = shared["key"].to_numpy(), shared["holders"].to_numpy()
+        numbers = pc.index_in(names, value_set=shared["term"].combine_chunks()).fill_null(-1)
+        term = numbers.to_numpy().astype(np.int64)[term]
+        order = np.argsort(term, kind="stable")[np.count_nonzero(term < 0) :]
+        term, document, frequency = term[order], document[order], frequency[order]
+
+        idf = np.log1p((statistics.documents - holders + 0.5) / (holders + 0.5))
+        damping = k1 * (1 - b + b * length / (statistics.mean_length or 1))
         self._term, self._document = term, document
         self._weight = idf[term] * frequency * (k1 + 1) / (frequency + damping[document])
         self._lists = offsets_of(np.bincount(term, minlength=len(holders)))
@@ -50,3 +77,121 @@ class Bm25Index:
         self._document = self._document[stays]
         self._weight = self._weight[stays]
         self._lists = offsets_of(np.bincount(self._term, minlength=len(self._lists) - 1))
+
+    def queries(self) -> tuple[np.ndarray, ...]:
+        """The terms of every document, as `cross_scores` takes them."""
+        return self._keys, self._queries, _narrowed(self._query_terms)
+
+    def postings(self) -> tuple[np.ndarray, ...]:
+        """The documents of every term, as `cross_scores` takes them."""
+        weights = self._weight.astype(np.float32)
+        return self._keys, self._lists.astype(np.int32), _narrowed(self._document), weights
+
+
+def cross_scores(queries: tuple, postings: tuple, size: int) -> Iterator[np.ndarray]:
+    """The scores of a shard's `size` documents for another's queries, in blocks of query rows."""
+    query_keys, offsets, query_terms = queries
+    keys, lists, documents, weights = postings
+    # An unpickled array has its own copy of its type, which sends `add.at` down a slow path.
+    weights = weights.view(np.float32)
+    seeds = len(offsets) - 1
+    starts = lists[np.searchsorted(keys, query_keys)]
+    counts = lists[np.searchsorted(keys, query_keys, "right")] - starts
+
+    pairs = np.bincount(query_terms, minlength=len(query_keys)) * counts
+    is_dense = (pairs > _DENSE_PAIRS * seeds * size) & (counts > _DENSE_DOCUMENTS * size)
+    column = np.cumsum(is_dense) - 1
+    dense = np.zeros((np.count_nonzero(is_dense), size), np.float32)
+    places = ranges(starts[is_dense], counts[is_dense])
+    dense[np.repeat(column[is_dense], counts[is_dense]), documents[places]] = weights[places]
+    is_sparse = ~is_dense & (counts > 0)
+
+    step = max(_SCORES_AT_ONCE // max(dense.shape), 1)
+    for first in range(0, seeds, step):
+        bounds = offsets[first : first + step + 1]
+        terms = query_terms[bounds[0] : bounds[-1]].astype(np.int64)
+        rows = np.repeat(np.arange(len(bounds) - 1), np.diff(bounds))
+        frequent, rare = np.flatnonzero(is_dense[terms]), np.flatnonzero(is_sparse[terms])
+        asked = np.zeros((len(bounds) - 1, len(dense)), np.float32)
+        asked[rows[frequent], column[terms[frequent]]] = 1
+        scores = asked @ dense
+
+        lengths = counts[terms[rare]]
+        places = ranges(starts[terms[rare]], lengths)
+        cells = np.repeat(rows[rare] * size, lengths)
+        cells += documents.take(places)
+        np.add.at(scores.reshape(-1), cells, weights.take(places))
+        yield scores
+
+
+def shard_terms(sharded: DataFrame) -> DataFrame:
+    """Each `term` of each `shard` of texts (as `part`), with its `holders` and `uses` there."""
+
+    def count(key: tuple[pa.Scalar, ...], shard: pa.Table) -> pa.Table:
+        names, term, _, frequency = _postings(cut_words(shard["text"]))
+        return pa.table(
+            {
+                "part": pa.repeat(key[0], len(names)),
+                "term": names,
+                "holders": np.bincount(term),
+                "uses": np.bincount(term, frequency).astype(np.int64),
+            }
+        )
+
+    schema = "part int, term string, holders long, uses long"
+    return grouped_in_turn(sharded, "shard").applyInArrow(count, schema)
+
+
+@dataclass(frozen=True)
+class CorpusStatistics:
+    """What BM25 needs to know of a whole corpus; `holders` has a row for each shared term."""
+
+    documents: int
+    mean_length: float
+    holders: DataFrame
+
+    @classmethod
+    def of(cls, terms: DataFrame, documents: int) -> Self:
+        """Add up the stored `shard_terms` of so many documents."""
+        holders = terms.groupBy("term").agg(F.sum("holders").alias("holders"))
+        shared = materialise(holders.where(F.col("holders") > 1), "holders")
+        uses = terms.agg(F.sum("uses")).first()[0] or 0
+        return cls(documents, uses / max(documents, 1), shared)
+
+    def weighed(self, terms: DataFrame) -> DataFrame:
+        """`shard_terms` with their holders in the whole corpus."""
+        return terms.select("part", "term").join(self.holders, "term")
+
+    def map_indexes(
+        self,
+        sharded: DataFrame,
+        weighed: DataFrame,
+        function: Callable[[int, pa.ChunkedArray, Words, Bm25Index], pa.Table],
+        schema: str,
+    ) -> DataFrame:
+        """Call `function` with each shard's number, ascending ids, words and index."""
+        documents, mean_length = self.documents, self.mean_length
+
+        def call(key: tuple[pa.Scalar, ...], shard: pa.Table, terms: pa.Table) -> pa.Table:
+            shard = shard.sort_by("doc_id")
+            words = cut_words(shard["text"])
+            index = Bm25Index(words, statistics=Statistics(documents, mean_length, terms))
+            return function(key[0].as_py(), shard["doc_id"], words, index)
+
+        keyed = grouped_in_turn(weighed.withColumn("key", F.xxhash64("term")), "part")
+        return grouped_in_turn(sharded, "shard").cogroup(keyed).applyInArrow(call, schema)
+
+
+def _postings(words: Words) -> tuple[pa.Array, np.ndarray, np.ndarray, np.ndarray]:
+    """The distinct terms, and each posting's term number, document and frequency, in that order."""
+    stems = pc.utf8_lower(pc.ascii_trim(words.distinct, whitespace + punctuation))
+    terms = pc.if_else(pc.equal(stems, ""), None, stems).dictionary_encode()
+    term = terms.indices.fill_null(-1).to_numpy().astype(np.int64)[words.codes]
+    document = np.repeat(np.arange(len(words.offsets) - 1), np.diff(words.offsets))
+    occurrences = np.sort((term << 32 | document)[term >= 0])
+    firsts, frequency = runs(occurrences)
+    return terms.dictionary, occurrences[firsts] >> 32, occurrences[firsts] & 0xFFFFFFFF, frequency
+
+
+def _narrowed(numbers: np.ndarray) -> np.ndarray:
+    return numbers.astype(np.min_scalar_type(numbers.max(initial=0)))

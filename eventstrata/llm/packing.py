@@ -8,11 +8,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from eventstrata.llm.arrays import binary_column, offsets_of, ranges
-from eventstrata.llm.bm25 import Bm25Index
+from eventstrata.llm.bm25 import Bm25Index, CorpusStatistics, shard_terms
 from eventstrata.llm.corpus import texts
 from eventstrata.llm.joins import grouped_in_turn
+from eventstrata.llm.neighbours import best_neighbours, linked_groups
 from eventstrata.llm.tokens import Encoder, cut_words
-from eventstrata.llm.workspace import broadcast_with_code
+from eventstrata.llm.workspace import broadcast_with_code, scratch
+from eventstrata.runtime import materialise
 
 _PIECES = (
     "doc_id long, start long, length long, ids binary, doc_tokens long, "
@@ -32,6 +34,7 @@ def pack(
     window: int = 1024,
     max_padding: int = 4,
     shard_bytes: int = 4 << 20,
+    neighbours: int = 10,
 ) -> DataFrame:
     """Cut the documents' ids into pieces and lay them into sequences of at most `window` ids.
 
@@ -39,9 +42,10 @@ def pack(
     `offset` of `sequence_id`. `ids` holds them as little-endian unsigned 32-bit integers. Every
     sequence but the last of a shard lacks at most `max_padding` ids.
 
-    Documents are dealt by id into shards of about `shard_bytes`, so no source or group of copies
-    makes one large. Each shard is tokenized, indexed and packed in one task. Sequence ids are
-    unique but not consecutive, and don't depend on how the input is partitioned.
+    Every document is linked to its best `neighbours` by BM25 in the whole corpus. Shards of about
+    `shard_bytes` follow the strongest links, so no source or group of copies makes one large. Each
+    is tokenized, indexed and packed in one task. Sequence ids are unique but not consecutive, and
+    don't depend on how the input is partitioned.
 
     A null or empty text is just the end id, and a long one fills sequences of its own. Ties go to
     the smallest `doc_id`. Rows without an id are left out, rows that share an id count once,
@@ -50,7 +54,8 @@ def pack(
     if not 0 <= max_padding < window:
         raise ValueError("max_padding must be at least 0 and less than the window")
     corpus = texts(documents)
-    total = corpus.agg(F.sum(F.octet_length("text").cast("long") + _DOCUMENT_BYTES)).first()[0]
+    weight = F.octet_length("text").cast("long") + _DOCUMENT_BYTES
+    count, total = corpus.agg(F.count("*"), F.sum(weight)).first()
     shards = (total or 0) // shard_bytes + 1
     shared = broadcast_with_code(documents.sparkSession, encoder)
 
@@ -76,6 +81,14 @@ def pack(
         )
 
     sharded = corpus.withColumn("shard", F.pmod(F.xxhash64("doc_id"), F.lit(shards)).cast("int"))
+    if shards > 1:
+        with scratch(documents.sparkSession) as keep:
+            terms = materialise(shard_terms(sharded), "terms")
+            statistics = CorpusStatistics.of(terms, count)
+            links = best_neighbours(sharded, terms, statistics, shards, neighbours)
+            weights = corpus.select("doc_id", weight.alias("bytes"))
+            groups = keep(linked_groups(weights, links, shard_bytes), "groups")
+            sharded = corpus.join(groups, "doc_id")
     return grouped_in_turn(sharded, "shard").applyInArrow(pack_shard, _PIECES)
 
 

@@ -8,8 +8,10 @@ from collections import Counter, defaultdict
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
-from eventstrata.llm.bm25 import Bm25Index
+from eventstrata.llm.bm25 import Bm25Index, CorpusStatistics, shard_terms
+from eventstrata.llm.neighbours import best_neighbours, linked_groups
 from eventstrata.llm.packing import pack
 from eventstrata.llm.queries import retrieval_packing
 from eventstrata.llm.tokens import Encoder, cut_words, tokenizer_file
@@ -78,6 +80,55 @@ def test_sequences_keep_to_one_topic(spark, encoder):
         assert len({piece.doc_id % 3 for piece in sequence}) == 1
 
 
+def test_small_topics_meet_across_shards(spark, encoder):
+    topics = "cat dog cow hen pig red blue green pink one two six ten nine sun moon".split()
+    texts = numbered(f" {topic}" * 14 + " the" for topic in topics for _ in range(4))
+    pieces = pack(corpus(spark, texts), encoder, window=64, shard_bytes=5000).collect()
+    sequences = grouped(pieces, "sequence_id", "offset").values()
+    counts = [Counter(texts[piece.doc_id] for piece in sequence) for sequence in sequences]
+    whole = [count for count in counts if list(count.values()) == [4]]
+    # Each of the four cuts between five shards can part one topic.
+    assert len(whole) >= len(topics) - 4
+
+
+def test_neighbours_in_many_shards_are_those_of_brute_force(spark):
+    draw = random.Random(3)
+    texts = numbered([*(prose(draw, draw.randint(1, 60)) for _ in range(400)), "", "alone"])
+    bags = {doc_id: Counter(text.lower().rstrip(".").split()) for doc_id, text in texts.items()}
+    holders = Counter(term for bag in bags.values() for term in bag)
+    mean = sum(bag.total() for bag in bags.values()) / len(bags)
+
+    def score(seed, other):
+        bag = bags[other]
+        damping = 1.2 * (0.25 + 0.75 * bag.total() / mean)
+        return sum(
+            math.log(1 + (len(bags) - holders[term] + 0.5) / (holders[term] + 0.5))
+            * (bag[term] * 2.2 / (bag[term] + damping))
+            for term in bags[seed].keys() & bag.keys()
+        )
+
+    sharded = corpus(spark, texts).withColumn("shard", F.pmod(F.hash("doc_id"), F.lit(9)))
+    terms = shard_terms(sharded)
+    links = best_neighbours(sharded, terms, CorpusStatistics.of(terms, len(texts)), 9, 5)
+    found = defaultdict(dict)
+    for seed, other, points in links.collect():
+        assert points == pytest.approx(score(seed, other), rel=1e-5)
+        found[seed][other] = points
+    for seed in texts:
+        best = sorted(filter(None, (score(seed, other) for other in texts if other != seed)))[-5:]
+        assert sorted(found[seed].values()) == pytest.approx(best, rel=1e-5)
+
+
+def test_groups_follow_links_and_stay_bounded(spark):
+    chains = [(n, n + 4, 10.0 + n) for n in range(36)] + [(0, 1, 1.0)]
+    star = [(n, 40, 5.0) for n in range(41, 70)]
+    links = spark.createDataFrame(chains + star, "doc_id long, neighbour long, score double")
+    sizes = spark.range(80).select(F.col("id").alias("doc_id"), F.lit(1).alias("bytes"))
+    shards = dict(linked_groups(sizes, links, 10).collect())
+    assert Counter(shards.values()) == dict.fromkeys(range(8), 10)
+    assert all(shards[n] == shards[n % 4] for n in range(40))
+
+
 def test_texts_are_shuffled_to_their_shards_once(spark, encoder):
     plan = physical_plan(pack(corpus(spark, {1: "a"}), encoder))
     assert sum("Exchange" in line and "shard" in line for line in plan.splitlines()) == 1
