@@ -12,7 +12,7 @@ from eventstrata.llm.bm25 import Bm25Index, CorpusStatistics, shard_terms
 from eventstrata.llm.corpus import texts
 from eventstrata.llm.joins import grouped_in_turn
 from eventstrata.llm.neighbours import best_neighbours, linked_groups
-from eventstrata.llm.tokens import Encoder, cut_words
+from eventstrata.llm.tokens import Encoder, Words, cut_words
 from eventstrata.llm.workspace import broadcast_with_code, scratch
 from eventstrata.runtime import materialise
 
@@ -59,37 +59,42 @@ def pack(
     shards = (total or 0) // shard_bytes + 1
     shared = broadcast_with_code(documents.sparkSession, encoder)
 
-    def pack_shard(key: tuple[pa.Scalar, ...], shard: pa.Table) -> pa.Table:
-        shard = shard.sort_by("doc_id")
-        words = cut_words(shard["text"])
+    def pack_shard(shard: int, doc_ids: pa.ChunkedArray, words: Words, index: Bm25Index):
         ids, offsets = shared.value.encode(words)
         sizes = np.diff(offsets)
-        sequences = list(_sequences(sizes, Bm25Index(words), window, max_padding))
+        sequences = list(_sequences(sizes, index, window, max_padding))
         counts = np.array([len(pieces) for pieces in sequences])
         document, start, length = np.concatenate(sequences).T
         places = offsets_of(length)
         return pa.table(
             {
-                "doc_id": shard["doc_id"].take(document),
+                "doc_id": doc_ids.take(document),
                 "start": start,
                 "length": length,
                 "ids": binary_column(ids[ranges(offsets[document] + start, length)], places),
                 "doc_tokens": sizes[document],
-                "sequence_id": np.repeat(np.arange(len(counts)) * shards + key[0].as_py(), counts),
+                "sequence_id": np.repeat(np.arange(len(counts)) * shards + shard, counts),
                 "offset": places[:-1] - np.repeat(places[offsets_of(counts)[:-1]], counts),
             }
         )
 
+    def pack_whole_corpus(rows: pa.Table) -> pa.Table:
+        rows = rows.sort_by("doc_id")
+        words = cut_words(rows["text"])
+        return pack_shard(0, rows["doc_id"], words, Bm25Index(words))
+
     sharded = corpus.withColumn("shard", F.pmod(F.xxhash64("doc_id"), F.lit(shards)).cast("int"))
-    if shards > 1:
-        with scratch(documents.sparkSession) as keep:
-            terms = materialise(shard_terms(sharded), "terms")
-            statistics = CorpusStatistics.of(terms, count)
-            links = best_neighbours(sharded, terms, statistics, shards, neighbours)
-            weights = corpus.select("doc_id", weight.alias("bytes"))
-            groups = keep(linked_groups(weights, links, shard_bytes), "groups")
-            sharded = corpus.join(groups, "doc_id")
-    return grouped_in_turn(sharded, "shard").applyInArrow(pack_shard, _PIECES)
+    if shards == 1:
+        return grouped_in_turn(sharded, "shard").applyInArrow(pack_whole_corpus, _PIECES)
+
+    with scratch(documents.sparkSession) as keep:
+        terms = materialise(shard_terms(sharded), "terms")
+        statistics = CorpusStatistics.of(terms, count)
+        links = best_neighbours(sharded, terms, statistics, shards, neighbours)
+        weights = corpus.select("doc_id", weight.alias("bytes"))
+        grouped = corpus.join(keep(linked_groups(weights, links, shard_bytes), "groups"), "doc_id")
+        weighed = keep(statistics.weighed(shard_terms(grouped)), "group-terms")
+    return statistics.map_indexes(grouped, weighed, pack_shard, _PIECES)
 
 
 def _sequences(

@@ -129,6 +129,18 @@ def test_groups_follow_links_and_stay_bounded(spark):
     assert all(shards[n] == shards[n % 4] for n in range(40))
 
 
+def test_a_term_is_as_rare_as_it_is_in_the_whole_corpus(spark, encoder, monkeypatch):
+    def by_hundreds(sizes, *_):
+        return sizes.select("doc_id", (F.col("doc_id") / 100).cast("int").alias("shard"))
+
+    monkeypatch.setattr("eventstrata.llm.packing.linked_groups", by_hundreds)
+    # "cat" is rarer than "dog" in the first group, but more frequent in the corpus.
+    texts = {1: " cat dog hen", 2: " cat", 3: " dog", 4: " dog"}
+    texts |= dict.fromkeys(range(100, 110), " cat")
+    pieces = pack(corpus(spark, texts), encoder, window=64, shard_bytes=3000).collect()
+    assert [piece.doc_id for piece in grouped(pieces, "sequence_id", "offset")[0]] == [1, 3, 4, 2]
+
+
 def test_texts_are_shuffled_to_their_shards_once(spark, encoder):
     plan = physical_plan(pack(corpus(spark, {1: "a"}), encoder))
     assert sum("Exchange" in line and "shard" in line for line in plan.splitlines()) == 1
