@@ -3,7 +3,7 @@
 import re
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from eventstrata.llm.corpus import texts
@@ -13,18 +13,26 @@ from eventstrata.llm.spans import CONTEXT_CHARACTERS, matches
 from eventstrata.llm.workspace import scratch
 from eventstrata.runtime import materialise
 
-# A value of 8 or more characters after = or :, or a token of 16 or more that is no plain word.
-CANDIDATE = (
-    r"(?<![\w+/-])(?=\S{8})(?:(?<=[:=] {0,2}[\"']?)(?!/)[\w+/.!@#$%^&*~-]{8,}+"
-    r"|(?![A-Z]?[a-z]++(?![\w+/-]))[\w+/-]{16,}+)={0,2}"
-)
-
 # Words near a credential, near a harmless look-alike, and in the paths that hold each.
 SECRET_WORDS = "api apikey auth bearer credential key passwd password private pwd secret token"
 HARMLESS_WORDS = "checksum commit digest dummy example fake hash id md placeholder sha uuid version"
 SECRET_PATHS = "conf config credentials deploy env ini properties secrets settings yaml yml"
 HARMLESS_PATHS = "doc docs example examples fixture fixtures lock mock readme sample test tests"
 
+# What parts a name from its value: an assignment or white space, and quotes.
+_LEAD = r"""(?:["']?\s*+(?:=>|[:=]++))?\s*+["']?"""
+_SECRET_WORD = any_word(SECRET_WORDS)
+_LONG_VALUE = r"[\w+/.!@#$%^&*~-]{8,}+"
+
+# With its lead, a value of any length after a secret word or of 8 or more characters after = or :.
+# Or a token of 16 or more that is no plain word.
+CANDIDATE = (
+    rf"""(?:(?=["']?[\s:=])(?<={_SECRET_WORD})(?>{_LEAD})(?:{_LONG_VALUE}|[^\s"':=]++)"""
+    rf"""|(?<=[:=])\s*+["']?(?!/){_LONG_VALUE}"""
+    r"|(?<![\w+/-])(?![A-Z]?[a-z]++(?![\w+/-]))[\w+/-]{16,}+)"
+    rf"(?:(?<!{_SECRET_WORD})={{1,2}})?"
+)
+
 # The lengths of the words in a dictionary.
 _SHORTEST, _LONGEST = 3, 12
 
@@ -71,7 +79,7 @@ def scan_secrets(
         is_candidate = F.col("value").isNotNull()
         verdicts = (
             corpus.select("doc_id", "path")
-            .join(matches(corpus, {"secret": CANDIDATE}), "doc_id", "left")
+            .join(candidates(corpus), "doc_id", "left")
             .withColumn("probability", F.when(is_candidate, forest.probability(vector)))
             .groupBy("doc_id")
             .agg(
@@ -82,6 +90,34 @@ def scan_secrets(
         return keep(verdicts.withColumn("spans", F.sort_array("spans")), "secrets")
 
 
+def candidates(corpus: DataFrame) -> DataFrame:
+    """The `matches` of CANDIDATE without their leads, between the text that surrounds them.
+
+    One candidate can be the name of the next, as in "api key abc", so they count as each other's
+    surroundings. In a lead, each run of white space counts as one space, however wide it is.
+    """
+    lead = F.regexp_extract("value", f"^{_LEAD}", 0)
+    found = matches(corpus, {"secret": CANDIDATE}).withColumns(
+        {
+            "start": F.col("start") + F.length(lead),
+            "value": F.substr("value", F.length(lead) + 1),
+            "before": F.concat("before", F.regexp_replace(lead, r"\s+", " ")),
+        }
+    )
+    reach, in_order = CONTEXT_CHARACTERS, Window.partitionBy("doc_id", "kind").orderBy("end")
+    piece, width = F.concat("before", "value"), F.lit(reach)
+    earlier = F.collect_list(F.right(piece, width)).over(in_order.rowsBetween(-reach, -1))
+    later = F.collect_list(F.left(piece, width)).over(in_order.rowsBetween(1, reach))
+    rest = F.last("after").over(in_order.rowsBetween(0, reach))
+    after = F.when(F.length("after") < reach, F.left(F.concat_ws("", later, rest), width))
+    return found.withColumns(
+        {
+            "before": F.right(F.concat_ws("", earlier, "before"), width),
+            "after": F.coalesce(after, "after"),
+        }
+    )
+
+
 def frequent_words(corpus: DataFrame, size: int = 4000) -> list[str]:
     """The `size` words of 3 to 12 letters a-z that occur most often, and more than once."""
     pattern = rf"(?<!\S)[a-z]{{{_SHORTEST},{_LONGEST}}}+(?!\S)"

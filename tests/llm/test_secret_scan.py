@@ -7,9 +7,9 @@ from string import ascii_letters, digits
 from pyspark.sql import functions as F
 
 from eventstrata.llm.forest import Forest
-from eventstrata.llm.secret_scan import features, scan_secrets
+from eventstrata.llm.secret_scan import candidates, features, scan_secrets
 from eventstrata.runtime import materialise
-from tests.llm.corpora import FINDINGS, ODD_TEXTS, by_id
+from tests.llm.corpora import FINDINGS, ODD_TEXTS, by_id, corpus
 
 WORDS = "account default manager request service handler your value here".split()
 
@@ -53,6 +53,36 @@ def test_held_out_findings_are_told_apart(spark):
     assert all(rows[doc_id].spans == [] for doc_id in range(len(unseen), len(pages)))
 
 
+def test_any_value_after_a_secret_word_reaches_the_forest(spark):
+    # These credentials are made up for the test.
+    cases = [
+        ("password=", "hunter2", ""),
+        ("pwd:\t", "x", "\nnext"),
+        ("Authorization: Bearer ", "a1B2c3D4e5", " sent"),
+        ("token" + " " * 300 + "=" + " " * 300 + "'", "pä(5)", "'"),
+        ('{"secret":\n  "', "k9z", '"}'),
+        ("api key=", "Zq4", ""),
+        ("DATABASE_ADMIN_PASSWORD=", "Zq4", ""),
+        ("auth => ", "WnE0eA==", ""),
+        ("login:\t\t", "a1B2c3D4e5", ""),
+    ]
+    texts = {n: "".join(case) for n, case in enumerate(cases)} | {99: "monkey 12, keys 3, a key's"}
+    rows = by_id(scan_secrets(corpus(spark, texts), spark.createDataFrame([], FINDINGS)))
+    for doc_id, (before, value, _) in enumerate(cases):
+        places = [(span.start, span.end) for span in rows[doc_id].spans]
+        assert (len(before), len(before + value)) in places, texts[doc_id]
+    assert rows[99].n_candidates == 0
+
+
+def test_candidates_see_past_wide_gaps_and_each_other(spark):
+    # This credential is made up for the test.
+    found = candidates(corpus(spark, {1: "an api key" + " " * 90 + "=\tZq4 here"}))
+    assert found.orderBy("start").select("before", "value", "after").collect() == [
+        ("an api ", "key", " = Zq4 here"),
+        ("an api key = ", "Zq4", " here"),
+    ]
+
+
 def test_features_of_a_finding(spark):
     rows = [("docs/a.md", "my API_KEY = '", "YourKey12-value", "", True)]
     rows.append((None, None, "Ab1" * 20_000, None, True))
