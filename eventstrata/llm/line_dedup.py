@@ -35,9 +35,9 @@ def kept_lines(documents: DataFrame, max_edits: int = 2, min_length: int = 20) -
     """The numbers (from 0) of the lines that are `kept`, for each document that keeps any.
 
     Lines end at line feeds and are ordered by `doc_id`, then by number. A line goes if an earlier
-    one, kept or not, equals it, or if both have `min_length` characters and lie within `max_edits`.
-    Blank lines take no part and are not listed. Equal lines are reduced to their first before the
-    join, so a line that is on every page costs no pairs.
+    one, kept or not, equals it, or if it has `min_length` characters and an earlier one of any
+    length lies within `max_edits`. Blank lines take no part and are not listed. Equal lines are
+    reduced to their first before the join, so a line that is on every page costs no pairs.
     """
     lines = texts(documents).select(
         "doc_id", F.posexplode(F.split("text", "\n")).alias("number", "line")
@@ -50,9 +50,10 @@ def kept_lines(documents: DataFrame, max_edits: int = 2, min_length: int = 20) -
     )
     with scratch(documents.sparkSession) as keep:
         firsts = materialise(firsts, "lines")
-        pairs = similar_pairs(firsts.where(F.length("line") >= min_length), max_edits)
-        later = pairs.select(F.greatest("one.place", "other.place").alias("place"))
-        repeats = later.select("place.*").distinct()
+        pairs = similar_pairs(firsts.where(F.length("line") >= min_length - max_edits), max_edits)
+        one, other = F.col("one"), F.col("other")
+        later = pairs.select(F.when(one.place > other.place, one).otherwise(other).alias("row"))
+        repeats = later.where(F.length("row.line") >= min_length).select("row.place.*").distinct()
         kept = firsts.select("place.*").join(repeats, ["doc_id", "number"], "anti")
         numbers = kept.groupBy("doc_id").agg(F.collect_list("number").alias("kept"))
         return keep(numbers, "kept-lines")

@@ -30,7 +30,7 @@ def brute_force(texts):
     for doc_id in sorted(texts):
         lines, kept = (texts[doc_id] or "").split("\n"), []
         for line in lines:
-            rivals = (other for other in earlier if min(len(line), len(other)) >= 20)
+            rivals = (other for other in earlier if len(line) >= 20)
             repeats = line in earlier or any(is_close(line, other, 2) for other in rivals)
             if not line.strip(" \t\r") or not repeats:
                 kept.append(line)
@@ -115,6 +115,16 @@ def test_worked_example(spark):
     }
 
 
+def test_only_the_later_line_has_to_be_long_enough(spark):
+    # These lines, some of them cut short, are made up for the test.
+    texts = {
+        1: "All rights reserved\nSkip to the conten\nRead our cookie note",
+        2: "All rights reserved.\nSkip to the content.\nRead our cookie not",
+    }
+    rows = by_id(dedup_lines(corpus(spark, texts)))
+    assert [rows[1].text, rows[2].text] == [texts[1], "Read our cookie not"]
+
+
 def test_as_brute_force(spark, as_if_large):
     draw = random.Random(3)
     lines = variants(draw, 3, 60) + ["", " ", "On every page of this made-up site"] * 30
