@@ -67,11 +67,12 @@ class Grammar:
         return cls(int(header[0]), *arrays)
 
 
-def compress(ids: np.ndarray, min_count: int = 4, min_gain: float = 0.02) -> Grammar:
-    """Replace frequent pairs by new symbols until a pass shortens by less than `min_gain`.
+def compress(ids: np.ndarray, min_count: int = 4, min_gain: float = 0) -> Grammar:
+    """Replace frequent pairs by new symbols until no pair occurs `min_count` times.
 
     Where pairs overlap the more frequent is replaced, as in Re-Pair, but one pass makes all
     replacements that don't compete. A rule takes three numbers to store, hence the `min_count`.
+    A `min_gain` above 0 stops sooner, after a pass that shortens by no more than that share.
     """
     terminals = int(ids.max(initial=0)) + 1
     sequence = ids.astype(np.int64)
@@ -125,6 +126,9 @@ def _replaceable(
     repeats = np.flatnonzero((np.diff(places) == 1) & (own[1:] == own[:-1])) + 1
     firsts, lengths = runs(repeats - np.arange(len(repeats)))
     own[repeats[(repeats - np.repeat(repeats[firsts], lengths)) % 2 == 0]] = 0
+    # A pair that is rare without those must not keep its neighbours from being replaced.
+    apart = np.add.reduceat(own > 0, offsets_of(counts)[:-1], dtype=np.int64)
+    own *= np.repeat(apart >= min_count, counts)
 
     # No pair begins at the last place, which also stands in for the one before the first.
     rank = np.zeros(size, np.int32)

@@ -91,6 +91,20 @@ def test_repetition_compresses():
     assert len(compress(np.tile(np.arange(500), 200)).to_bytes()) < 4000
 
 
+def test_a_shared_passage_that_is_a_small_part_of_the_ids_is_folded_whole():
+    passage, own = np.arange(200), np.arange(200, 100_200).reshape(10, -1)
+    ids = np.concatenate([np.append(part, passage) for part in own])
+    grammar = compress(ids)
+    assert len(grammar.sequence) == own.size + 10
+    assert np.array_equal(grammar.expand(0, len(ids)), ids)
+
+
+def test_a_run_that_is_too_rare_blocks_no_frequent_pair():
+    ids = [2, 1, 1, 1, 3, 2, 1, 1, 1, 4, 2, 1, 1, 1, 5, 2, 1]
+    grammar = compress(np.array(ids))
+    assert list(zip(grammar.left, grammar.right)) == [(2, 1)]
+
+
 def test_keys_too_large_to_carry_their_place_sort_alike():
     keys, places = np.random.default_rng(0).integers(0, 9, 100), np.arange(100) * 3
     assert np.array_equal(_sorted(keys, places, 9), _sorted(keys, places, 1 << 62))
