@@ -2,6 +2,7 @@
 
 import math
 import random
+import tracemalloc
 import zlib
 from collections import Counter, defaultdict
 
@@ -10,7 +11,13 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from eventstrata.llm.bm25 import Bm25Index, CorpusStatistics, shard_terms
+from eventstrata.llm.bm25 import (
+    Bm25Index,
+    CorpusStatistics,
+    cross_scores,
+    posting_rows,
+    shard_terms,
+)
 from eventstrata.llm.neighbours import best_neighbours, linked_groups
 from eventstrata.llm.packing import pack
 from eventstrata.llm.queries import retrieval_packing
@@ -171,3 +178,28 @@ def test_scores_follow_the_formula():
     is_odd = np.arange(len(texts)) % 2 == 1
     index.retain(is_odd)
     assert index.scores(0) == pytest.approx(expected * is_odd)
+
+
+def test_rare_terms_are_all_scored_without_listing_their_matches():
+    draw = random.Random(4)
+    texts = [" ".join(f"w{n}" for n in draw.sample(range(20_000), 1000)) for _ in range(300)]
+    index = Bm25Index(cut_words(pa.array(texts)))
+    holders = Counter(term for text in texts for term in text.split())
+    matches = sum(count**2 for count in holders.values())
+    queries, postings = index.queries(), posting_rows(index.postings())
+
+    tracemalloc.start()
+    try:
+        scores = np.vstack(list(cross_scores(queries, postings, len(texts))))
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    np.testing.assert_allclose(scores, [index.scores(n) for n in range(len(texts))], rtol=1e-5)
+    # A cell and a weight for each match would take twelve bytes.
+    assert peak < 12 * matches
+
+
+def test_a_shard_without_shared_terms_scores_nothing():
+    asking, searched = (Bm25Index(cut_words(pa.array(two))) for two in (["a", "a"], ["b", ""]))
+    [scores] = cross_scores(asking.queries(), posting_rows(searched.postings()), 2)
+    assert scores.tolist() == [[0, 0], [0, 0]]
