@@ -2,6 +2,7 @@
 
 import math
 import random
+import re
 import tracemalloc
 import zlib
 from collections import Counter, defaultdict
@@ -9,6 +10,7 @@ from collections import Counter, defaultdict
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from eventstrata.llm.bm25 import (
@@ -16,13 +18,14 @@ from eventstrata.llm.bm25 import (
     CorpusStatistics,
     cross_scores,
     posting_rows,
+    queries_of,
     shard_terms,
 )
 from eventstrata.llm.neighbours import best_neighbours, linked_groups
 from eventstrata.llm.packing import pack
 from eventstrata.llm.queries import retrieval_packing
 from eventstrata.llm.tokens import Encoder, cut_words, tokenizer_file
-from tests.builders import physical_plan
+from tests.builders import data_files, physical_plan
 from tests.llm.corpora import ODD_TEXTS, corpus, numbered, plain_ids, prose, stored_texts
 
 VOCABULARY = "byte_bpe_50k.json"
@@ -153,6 +156,32 @@ def test_texts_are_shuffled_to_their_shards_once(spark, encoder):
     assert sum("Exchange" in line and "shard" in line for line in plan.splitlines()) == 1
 
 
+def test_no_step_holds_two_shuffles_of_texts_or_terms_and_the_index_is_small(
+    spark, encoder, tmp_path, configure, monkeypatch, capsys
+):
+    configure("spark.sql.autoBroadcastJoinThreshold", -1)
+    draw = random.Random(5)
+    bags = [draw.sample(range(1500), draw.randint(100, 500)) for _ in range(600)]
+    texts = numbered(" ".join(f"w{n}" for n in bag) for bag in bags)
+    corpus(spark, texts).repartition(8).write.parquet(str(tmp_path / "texts"))
+    plans, stored_bytes, write = [], {}, DataFrameWriter.parquet
+
+    def watched(writer, path):
+        writer._df.explain("formatted")
+        plans.append(capsys.readouterr().out)
+        write(writer, path)
+        files = data_files(path.removeprefix("file:"))
+        stored_bytes[path.rpartition("/")[2]] = sum(file.stat().st_size for file in files)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", watched)
+    pieces = pack(spark.read.parquet(str(tmp_path / "texts")), encoder, shard_bytes=600_000)
+    pieces.write.parquet(str(tmp_path / "pieces"))
+    for column in ("text", "part"):
+        shuffle = rf"\) Exchange\nInput .*\b{column}#"
+        assert max(len(re.findall(shuffle, plan)) for plan in plans) == 1
+    assert 0 < stored_bytes["index"] < 3 * sum(map(len, bags))
+
+
 def test_only_empty_texts(spark, encoder):
     pieces = pack(corpus(spark, {2: None, 1: ""}), encoder).collect()
     assert sorted((piece.doc_id, piece.offset, piece.length) for piece in pieces) == [
@@ -186,7 +215,7 @@ def test_rare_terms_are_all_scored_without_listing_their_matches():
     index = Bm25Index(cut_words(pa.array(texts)))
     holders = Counter(term for text in texts for term in text.split())
     matches = sum(count**2 for count in holders.values())
-    queries, postings = index.queries(), posting_rows(index.postings())
+    queries, postings = queries_of(index.postings(), len(texts)), posting_rows(index.postings())
 
     tracemalloc.start()
     try:
@@ -201,5 +230,5 @@ def test_rare_terms_are_all_scored_without_listing_their_matches():
 
 def test_a_shard_without_shared_terms_scores_nothing():
     asking, searched = (Bm25Index(cut_words(pa.array(two))) for two in (["a", "a"], ["b", ""]))
-    [scores] = cross_scores(asking.queries(), posting_rows(searched.postings()), 2)
+    [scores] = cross_scores(queries_of(asking.postings(), 2), posting_rows(searched.postings()), 2)
     assert scores.tolist() == [[0, 0], [0, 0]]
