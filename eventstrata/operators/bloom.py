@@ -6,12 +6,17 @@ equi-join on the block. At 16 ids per block about one new id in 700 is taken for
 """
 
 import math
+from collections.abc import Callable
 from functools import reduce
 from operator import and_
+from typing import Literal
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from eventstrata.operators.sizes import broadcast_capacity
+from eventstrata.runtime import materialise
+
 IDS_PER_BLOCK = 16
 
 _WORDS = ("word_0", "word_1", "word_2", "word_3")
@@ -20,11 +25,7 @@ _WORDS = ("word_0", "word_1", "word_2", "word_3")
 def write_id_filter(events: DataFrame, path: str) -> None:
     """Store a filter of the non-null `event_id`s at `path`, sized by the number of rows."""
     blocks = max(1, math.ceil(events.count() / IDS_PER_BLOCK))
-    id_filter = (
-        events.where(F.col("event_id").isNotNull())
-        .groupBy(_block(blocks).alias("block"))
-        .agg(*(F.bit_or(mask).alias(word) for word, mask in _masks().items()))
-    )
+    id_filter = _filter_of(events.where(F.col("event_id").isNotNull()), blocks)
     id_filter.withColumn("blocks", F.lit(blocks).cast("long")).write.parquet(path)
 
 
@@ -48,6 +49,32 @@ def screen_ids(events: DataFrame, id_filter: DataFrame) -> DataFrame:
     )
 
 
+def broadcast_sieve(ids: DataFrame) -> Callable[..., DataFrame] | None:
+    """A function that parts rows without a shuffle; None if the session allows no broadcast.
+
+    It gives the rows whose `event_id` may be among the stored `ids` (`semi`), or the rest (`anti`).
+    Null matches null. The filter stays within the broadcast threshold, and once that leaves fewer
+    than three bytes for each id, more and more other rows pass.
+    """
+    capacity = broadcast_capacity(ids, 1 + len(_WORDS))
+    if not capacity:
+        return None
+    blocks = min(capacity, ids.count() // IDS_PER_BLOCK + 1)
+    id_filter = F.broadcast(materialise(_filter_of(ids, blocks), "id-filter"))
+    has_bits = (id_filter[word].bitwiseAND(mask) == mask for word, mask in _masks().items())
+    matches = [id_filter["block"] == _block(blocks), *has_bits]
+
+    def sieve(rows: DataFrame, how: Literal["semi", "anti"]) -> DataFrame:
+        return rows.join(id_filter, matches, how)
+
+    return sieve
+
+
+def _filter_of(events: DataFrame, blocks: int) -> DataFrame:
+    words = (F.bit_or(mask).alias(word) for word, mask in _masks().items())
+    return events.groupBy(_block(blocks).alias("block")).agg(*words)
+
+
 def _block(blocks: int) -> Column:
     return F.pmod(F.xxhash64("event_id"), F.lit(blocks))
 

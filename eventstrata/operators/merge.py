@@ -9,10 +9,12 @@ merges therefore look for these contested ids first, and compare only their rows
 """
 
 from collections.abc import Callable, Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from eventstrata.operators.bloom import broadcast_sieve
 from eventstrata.operators.dedup import keep_greatest, ranking
 from eventstrata.operators.sizes import fits_broadcast, is_small
 from eventstrata.operators.skew import crowded, filter_by, thinned
@@ -131,15 +133,20 @@ def _resolve_small_batch(batch: DataFrame, stored: DataFrame) -> DataFrame:
 def _settle(rivals: DataFrame, contested: DataFrame, order: Order = MERGE_ORDER) -> DataFrame:
     """The winner of each `contested` id and all other rows, grouped by date for writing.
 
-    If those ids can be broadcast, the other rows of a large history are not shuffled at all: each
-    task writes back what it has read. Otherwise all rows meet by id once.
+    Those ids are broadcast, or a Bloom filter of them if they are too many. The other rows of a
+    large history are then not shuffled at all: each task writes back what it has read. In a session
+    without broadcasts, all rows meet by id once.
     """
-    if not fits_broadcast(contested):
+    if fits_broadcast(contested):
+        sieve = partial(filter_by, keys=contested)
+        settled = _winners(sieve(rivals, how="semi"), order)
+    elif sieve := broadcast_sieve(contested):
+        settled = _settle_by_id(sieve(rivals, how="semi"), contested, order)
+    else:
         return by_date(_settle_by_id(rivals, contested, order).drop("_is_new"))
-    winners = _winners(filter_by(rivals, contested, "semi"), order)
     new, stored = rivals.where("_is_new"), rivals.where(~F.col("_is_new"))
-    arriving = winners.unionByName(filter_by(new, contested, "anti"))
-    staying = filter_by(stored, contested, "anti")
+    arriving = settled.unionByName(sieve(new, how="anti"))
+    staying = sieve(stored, how="anti")
     if is_small(stored):
         return by_date(staying.unionByName(arriving).drop("_is_new"))
     return staying.unionByName(by_date(arriving)).drop("_is_new")

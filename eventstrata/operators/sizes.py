@@ -32,6 +32,11 @@ def fits_broadcast(rows: DataFrame) -> bool:
     return _remembered_bytes(plan) <= threshold
 
 
+def broadcast_capacity(rows: DataFrame, numbers: int) -> int:
+    """How many rows of so many `numbers` are within the threshold of the session of `rows`."""
+    return max(_threshold(rows), 0) // (_WORD_BYTES * (numbers + 1))
+
+
 def measured_bytes(rows: DataFrame) -> int:
     """The bytes that `rows` take uncompressed. Nested values count as much as their text."""
     names = [f"c{number}" for number in range(len(rows.schema))]

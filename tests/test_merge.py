@@ -134,6 +134,31 @@ def test_uncontested_history_is_not_shuffled(spark, table, configure, monkeypatc
     assert "Exchange" not in above_first_scan
 
 
+def test_upsert_of_too_many_ids_to_broadcast_leaves_the_rest_unshuffled(
+    spark, table, configure, monkeypatch
+):
+    # So small a filter also lets through many repeated ids that the batch lacks.
+    configure("spark.sql.autoBroadcastJoinThreshold", 200)
+    configure(CROWDED_ROWS_SETTING, 50)
+    ids = [None, "", *(f"e{n}" for n in range(1500))]
+    stored = [event(name, at(day), user="old") for name in ids + 60 * [None] for day in (1, 3)]
+    batch = [event(name, at(2 + n % 3), user="new") for n, name in enumerate(["fresh", *ids[:300]])]
+    table.replace(bronze_rows(spark, *stored))
+    plans, replace = [], DatedTable.replace
+
+    def watched(self, rows, *args, **options):
+        plans.append(physical_plan(rows))
+        replace(self, rows, *args, **options)
+
+    monkeypatch.setattr(DatedTable, "replace", watched)
+    sent = {row[0] for row in batch}
+    expected = merged_by_hand(stored, batch, lambda row: row[0] in sent)
+    for _ in range(2):
+        merge_by_key(table, bronze_rows(spark, *batch).withColumn("block", F.lit(0)))
+        assert rows_of(table.read(), *EVENT.names) == expected
+    assert "Exchange" not in plans[0].partition("FileScan")[0]
+
+
 def test_upsert_without_broadcasts_shuffles_by_id_once(spark, table, configure, monkeypatch):
     configure("spark.sql.autoBroadcastJoinThreshold", -1)
     table.replace(bronze_rows(spark, *(event(f"e{n}", at(1)) for n in range(100))))
