@@ -1,6 +1,7 @@
 """Packing loses and repeats no id, pads little and puts related documents together."""
 
 import math
+import os
 import random
 import re
 import tracemalloc
@@ -182,6 +183,22 @@ def test_no_step_holds_two_shuffles_of_texts_or_terms_and_the_index_is_small(
     assert 0 < stored_bytes["index"] < 3 * sum(map(len, bags))
 
 
+def test_the_search_starts_no_second_pool_of_python_workers(spark, encoder, tmp_path, monkeypatch):
+    def noting(step, function):
+        def noted(*arguments):
+            (tmp_path / f"{step}-{os.getppid()}").touch()
+            return function(*arguments)
+
+        return noted
+
+    monkeypatch.setattr("eventstrata.llm.bm25.cut_words", noting("index", cut_words))
+    monkeypatch.setattr("eventstrata.llm.neighbours.posting_rows", noting("search", posting_rows))
+    pack(corpus(spark, numbered(["cat dog", "dog hen", "hen cat"])), encoder, shard_bytes=500)
+    steps, pools = zip(*(note.name.split("-") for note in tmp_path.iterdir()), strict=True)
+    assert set(steps) == {"index", "search"}
+    assert len(set(pools)) == 1
+
+
 def test_only_empty_texts(spark, encoder):
     pieces = pack(corpus(spark, {2: None, 1: ""}), encoder).collect()
     assert sorted((piece.doc_id, piece.offset, piece.length) for piece in pieces) == [
