@@ -22,7 +22,7 @@ from eventstrata.llm.bm25 import (
     queries_of,
     shard_terms,
 )
-from eventstrata.llm.neighbours import best_neighbours, linked_groups
+from eventstrata.llm.neighbours import best_neighbours, linked_groups, similar_shards
 from eventstrata.llm.packing import pack
 from eventstrata.llm.queries import retrieval_packing
 from eventstrata.llm.tokens import Encoder, cut_words, tokenizer_file
@@ -130,6 +130,38 @@ def test_neighbours_in_many_shards_are_those_of_brute_force(spark):
         assert sorted(found[seed].values()) == pytest.approx(best, rel=1e-5)
 
 
+def test_index_shards_hold_texts_of_one_vocabulary_and_like_length(spark):
+    texts = {n: ("the cat the ", "der Hut der ")[n % 2] * (1 + n // 2) for n in range(20)}
+    texts |= {20: "", 21: "...", 22: "", 23: " ", 24: "a zoo"}
+    sized = corpus(spark, texts).withColumn("bytes", F.length("text") + 10_000)
+    shards = dict(similar_shards(sized, 50_000).collect())
+    line = [21, 23, 20, 22, 24, *range(19, 0, -2), *range(18, -1, -2)]
+    assert shards == {doc_id: place // 5 for place, doc_id in enumerate(line)}
+
+
+def test_shards_that_ask_together_in_small_blocks_miss_no_neighbour(spark, monkeypatch):
+    for name, value in {"SCORES_AT_ONCE": 200, "MATCHES_AT_ONCE": 300, "DENSE_CELLS": 150}.items():
+        monkeypatch.setattr(f"eventstrata.llm.bm25._{name}", value)
+    draw = random.Random(6)
+    texts = [prose(draw, draw.randint(1, 60)) for _ in range(300)] + ["twin"] * 60 + ["", "alone"]
+    sharded = corpus(spark, dict(enumerate(texts)))
+    sharded = sharded.withColumn("shard", F.pmod(F.hash("doc_id"), F.lit(25)))
+    terms = shard_terms(sharded)
+    links = best_neighbours(sharded, terms, CorpusStatistics.of(terms, len(texts)), 25, 3)
+    found = defaultdict(dict)
+    for seed, other, points in links.collect():
+        found[seed][other] = points
+
+    index = Bm25Index(cut_words(pa.array(texts)))
+    for seed in range(len(texts)):
+        scores, points = index.scores(seed), list(found[seed].values())
+        scores[seed] = 0
+        assert points == pytest.approx([scores[other] for other in found[seed]], rel=1e-5)
+        assert sorted(points) == pytest.approx(sorted(scores[scores > 0])[-3:], rel=1e-5)
+    assert set(found[301]) == {300, 302, 303}
+    assert all(set(found[seed]) == {300, 301, 302} for seed in range(303, 360))
+
+
 def test_groups_follow_links_and_stay_bounded(spark):
     chains = [(n, n + 4, 10.0 + n) for n in range(36)] + [(0, 1, 1.0)]
     star = [(n, 40, 5.0) for n in range(41, 70)]
