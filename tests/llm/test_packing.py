@@ -162,6 +162,19 @@ def test_shards_that_ask_together_in_small_blocks_miss_no_neighbour(spark, monke
     assert all(set(found[seed]) == {300, 301, 302} for seed in range(303, 360))
 
 
+def test_search_tasks_with_more_queries_start_first(spark):
+    sizes = {0: 2, 1: 1, 2: 4, 3: 5, 6: 2, 9: 12, 16: 6}
+    shards = [shard for shard, size in sizes.items() for _ in range(size)]
+    rows = [(doc_id, "cat dog", shard) for doc_id, shard in enumerate(shards)]
+    sharded = spark.createDataFrame(rows, "doc_id long, text string, shard int")
+    terms = shard_terms(sharded)
+    links = best_neighbours(sharded, terms, CorpusStatistics.of(terms, len(rows)), 17, 1)
+    by_task = sorted(links.groupBy("_metadata.file_name").count().collect())
+    assert [count for _, count in by_task] == [12, 9, 6, 3, 2]
+    found = sorted(links.select("doc_id", "neighbour").collect())
+    assert found == [(0, 1), *((doc_id, 0) for doc_id in range(1, len(rows)))]
+
+
 def test_groups_follow_links_and_stay_bounded(spark):
     chains = [(n, n + 4, 10.0 + n) for n in range(36)] + [(0, 1, 1.0)]
     star = [(n, 40, 5.0) for n in range(41, 70)]
