@@ -162,6 +162,31 @@ def test_shards_that_ask_together_in_small_blocks_miss_no_neighbour(spark, monke
     assert all(set(found[seed]) == {300, 301, 302} for seed in range(303, 360))
 
 
+def test_copies_are_scored_once_and_ranked_under_their_own_ids(spark, tmp_path, monkeypatch):
+    def noted(queries, postings, size):
+        (tmp_path / f"{queries.size}-by-{size}").touch()
+        return cross_scores(queries, postings, size)
+
+    monkeypatch.setattr("eventstrata.llm.neighbours.cross_scores", noted)
+    # For the query "cat", the copies with "dog" tie with those with "hen", and their ids alternate.
+    tied = ["cat dog", "cat hen", "Dog, cat!", "hen cat"] * 3
+    texts = [*tied, "cat cow cow cow", "cat cow cow", "cat", "", "..."] * 2
+    rows = [(doc_id, text, 2 * doc_id // len(texts)) for doc_id, text in enumerate(texts)]
+    sharded = spark.createDataFrame(rows, "doc_id long, text string, shard int")
+    terms = shard_terms(sharded)
+    links = best_neighbours(sharded, terms, CorpusStatistics.of(terms, len(texts)), 2, 4)
+
+    index, expected = Bm25Index(cut_words(pa.array(texts))), {}
+    for seed in range(len(texts)):
+        scores = index.scores(seed)
+        scores[seed] = 0
+        best = np.argsort(-scores, kind="stable")[:4]
+        expected |= {(seed, other): scores[other] for other in best if scores[other]}
+    found = {(seed, other): points for seed, other, points in links.collect()}
+    assert found == pytest.approx(expected, rel=1e-5)
+    assert [note.name for note in tmp_path.iterdir()] == ["6-by-6"]
+
+
 def test_search_tasks_with_more_queries_start_first(spark):
     sizes = {0: 2, 1: 1, 2: 4, 3: 5, 6: 2, 9: 12, 16: 6}
     shards = [shard for shard, size in sizes.items() for _ in range(size)]
